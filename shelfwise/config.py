@@ -1,6 +1,7 @@
 """The business rules that decide which items are planned, how they are priced and what is bought."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from datetime import date
 
 # Jobs never read the clock, so that a rerun repeats its result. This day applies when the caller
@@ -34,5 +35,17 @@ class Rules:
     cover_months: int = 3
     quote_preamble_rows: int = 11
 
+    @classmethod
+    def from_mapping(cls, settings: Mapping[str, object]) -> "Rules":
+        """The default rules with some replaced, as read from a settings file."""
+        defaults, checked = asdict(cls()), {}
+        for name, value in settings.items():
+            if name not in defaults:
+                raise ValueError(f"Unknown rule {name!r}; the rules are {', '.join(defaults)}")
+            checked[name] = tuple(value) if isinstance(value, list) else value
+            if not isinstance(checked[name], type(defaults[name])):
+                raise ValueError(f"Rule {name!r} needs a value like {defaults[name]!r}")
+        return cls(**checked)
+
 
 DEFAULT_RULES = Rules()
