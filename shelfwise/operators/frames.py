@@ -39,18 +39,8 @@ def require_present(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls in numeric ``columns`` by 0, keeping their types and metadata."""
-    if not columns:
-        return df
-    zero, wanted = F.lit(0), set(columns)
-    return df.select(
-        *(
-            F.coalesce(field.name, zero).alias(field.name, metadata=field.metadata)
-            if field.name in wanted
-            else field.name
-            for field in df.schema
-        )
-    )
+    """Replace missing values in the numeric ones of ``columns`` by 0."""
+    return df.fillna(0, list(columns))
 
 
 def decimals_as_doubles(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Labels may hold dots or line breaks, or differ only in case, so they can't be column names. Each
 column gets a plain name, and its label and caption travel in the column's metadata.
+
+Cells are shuffled and joined as one sparse map per row, and spread over columns only at the end.
 """
 
 import re
@@ -11,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfwise.operators.frames import fill_zero, project
-from shelfwise.operators.skew import salted_join
-
 _WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
 
@@ -33,10 +32,10 @@ class Heading:
     label: str
     caption: str
 
-    @property
-    def metadata(self) -> dict[str, str]:
-        """The heading as column metadata, which Parquet files keep."""
-        return {"section": self.section, "label": self.label, "caption": self.caption}
+    def over(self, cells: Column) -> Column:
+        """The cells under this heading, recorded in column metadata, which Parquet files keep."""
+        described = {"section": self.section, "label": self.label, "caption": self.caption}
+        return cells.alias(self.name, metadata=described)
 
 
 def headings_of(wide: DataFrame, section: str | None = None) -> list[Heading]:
@@ -78,22 +77,22 @@ def column_names(prefix: str, labels: Iterable[str]) -> list[str]:
     return names
 
 
-def to_wide(
-    cells: DataFrame, keys: Sequence[str], label: Column, amount: Column, headings: Sequence[Heading]
-) -> DataFrame:
-    """Pivot cells, at most one per key and label, into one column per heading with gaps as 0."""
-    # A pivot aggregates twice; partitioning by the keys first lets one shuffle serve both steps.
-    pivoted = (
-        cells.select(*keys, label.alias("_label"), amount.cast("double").alias("_amount"))
-        .repartition(*keys)
-        .groupBy(*keys)
-        .pivot("_label", [heading.label for heading in headings])
-        .agg(F.first("_amount"))
-        .toDF(*keys, *(heading.name for heading in headings))
-    )
-    zero = F.lit(0.0)
-    filled = (F.coalesce(h.name, zero).alias(h.name, metadata=h.metadata) for h in headings)
-    return pivoted.select(*keys, *filled)
+def cell_map(label: Column, amount: Column) -> Column:
+    """Aggregate a row's cells, at most one per label, into a map from label to amount."""
+    return F.map_from_entries(F.collect_list(F.struct(label, amount.cast("double"))))
+
+
+def widen(df: DataFrame, **headings_by_map: Sequence[Heading]) -> DataFrame:
+    """Replace each named ``cell_map`` column by one column per heading; absent cells are 0."""
+    dense = {name: _dense(name, headings) for name, headings in headings_by_map.items()}
+    columns = []
+    for name in df.columns:
+        if name in headings_by_map:
+            numbered = enumerate(headings_by_map[name])
+            columns += (heading.over(F.expr(f"{name}[{no}]")) for no, heading in numbered)
+        else:
+            columns.append(name)
+    return df.withColumns(dense).select(*columns)
 
 
 def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,11 +118,6 @@ def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def attach(report: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Append a matrix's columns to each report row by item; absent cells are 0.
-
-    Items found only in the matrix get no row.
-    """
-    measures = [name for name in matrix.columns if name != "item"]
-    joined = project(salted_join(report, matrix, "item"), [*report.columns, *measures])
-    return fill_zero(joined, measures)
+def _dense(cells: str, headings: Sequence[Heading]) -> Column:
+    labels = F.lit([heading.label for heading in headings]).cast("array<string>")
+    return F.transform(labels, lambda label: F.coalesce(F.try_element_at(cells, label), F.lit(0.0)))

@@ -9,7 +9,8 @@ from shelfwise.functions.dates import days_until, leading_iso_date, typed_date
 from shelfwise.functions.numbers import exact_sum, finite_or_zero, nan_as_null
 from shelfwise.functions.text import order_label
 from shelfwise.operators.frames import require_present
-from shelfwise.operators.matrix import Heading, attach, collect_labels, column_names, to_wide
+from shelfwise.operators.matrix import Heading, cell_map, collect_labels, column_names, widen
+from shelfwise.operators.skew import salted_join
 
 TRANSACTION = "Transaction"
 
@@ -72,33 +73,37 @@ def order_headings(orders: DataFrame) -> list[Heading]:
     return [Heading(name, "order", *row) for name, row in zip(names, rows)]
 
 
-def order_matrix(
-    lines: DataFrame, headings: Sequence[Heading], on_duplicate: str = "sum"
-) -> DataFrame:
-    """One row per item and one column per order number, with gaps as 0.
+def order_cells(orders: DataFrame, on_duplicate: str = "sum") -> DataFrame:
+    """Each ordered ``item`` with the cell map ``orders``: its quantity by order number.
 
     Args:
-        lines: Item lines of the orders.
-        headings: The order numbers to show.
+        orders: Purchase orders with their nested lines.
         on_duplicate: How to show an item that is on several lines under one number. ``sum`` adds
             the lines up. ``fanout`` repeats the item instead: its n-th row holds the n-th
             smallest distinct quantity of each order number.
     """
+    lines = item_lines(orders)
     if on_duplicate == "sum":
-        cells, keys = ordered_quantities(lines, "po_number"), ["item"]
+        cells = ordered_quantities(lines, "po_number").groupBy("item")
     elif on_duplicate == "fanout":
         quantity = finite_or_zero(F.col("quantity")).alias("quantity")
         nth = F.row_number().over(Window.partitionBy("item", "po_number").orderBy("quantity"))
-        cells = lines.select("item", "po_number", quantity).distinct().withColumn("nth", nth)
-        keys = ["item", "nth"]
+        distinct = lines.select("item", "po_number", quantity).distinct()
+        cells = distinct.withColumn("nth", nth).groupBy("item", "nth")
     else:
         raise ValueError(f"on_duplicate is 'sum' or 'fanout', not {on_duplicate!r}")
-    return to_wide(cells, keys, F.col("po_number"), F.col("quantity"), headings).drop("nth")
+    return cells.agg(cell_map(F.col("po_number"), F.col("quantity")).alias("orders")).drop("nth")
+
+
+def order_matrix(orders: DataFrame, on_duplicate: str = "sum") -> DataFrame:
+    """One row per ordered item and one column per order number, with gaps as 0."""
+    return widen(order_cells(orders, on_duplicate), orders=order_headings(orders))
 
 
 def attach_orders(report: DataFrame, orders: DataFrame, on_duplicate: str = "sum") -> DataFrame:
-    """Append one quantity column per order number, with one join however many there are."""
-    return attach(report, order_matrix(item_lines(orders), order_headings(orders), on_duplicate))
+    """Append one column per order number, in one join. Items found only on orders get no row."""
+    joined = salted_join(report, order_cells(orders, on_duplicate), "item")
+    return widen(joined, orders=order_headings(orders))
 
 
 def _unnest(orders: DataFrame, generator: Column) -> DataFrame:

@@ -14,8 +14,9 @@ from shelfwise.config import DEFAULT_RULES
 from shelfwise.functions.numbers import whole_units
 from shelfwise.functions.text import quote_label
 from shelfwise.operators.frames import require_present
-from shelfwise.operators.matrix import Heading, attach, collect_labels, to_wide
+from shelfwise.operators.matrix import Heading, cell_map, collect_labels, widen
 from shelfwise.operators.ordered import forward_fill
+from shelfwise.operators.skew import salted_join
 
 # The report's columns, left to right.
 REPORT_COLUMNS = (
@@ -90,13 +91,20 @@ def quote_headings(quoted: DataFrame) -> list[Heading]:
     return [Heading(f"quote_{no}", "quote", label, label) for no, label in enumerate(labels, 1)]
 
 
-def quote_matrix(quoted: DataFrame, headings: Sequence[Heading], agg: str = "mean") -> DataFrame:
-    """``quoted_quantities`` as one column per quote, holding the ``mean`` or ``sum``."""
+def quote_cells(quoted: DataFrame, agg: str = "mean") -> DataFrame:
+    """Each quoted ``item`` with the cell map ``quotes``: the ``mean`` or ``sum`` by label."""
     if agg not in _CELL_BY_AGGREGATE:
         raise ValueError(f"agg is 'mean' or 'sum', not {agg!r}")
-    return to_wide(quoted, ["item"], F.col("label"), F.col(_CELL_BY_AGGREGATE[agg]), headings)
+    cells = cell_map(F.col("label"), F.col(_CELL_BY_AGGREGATE[agg]))
+    return quoted.groupBy("item").agg(cells.alias("quotes"))
+
+
+def quote_matrix(quoted: DataFrame, agg: str = "mean") -> DataFrame:
+    """``quoted_quantities`` as one row per item and one column per quote, with gaps as 0."""
+    return widen(quote_cells(quoted, agg), quotes=quote_headings(quoted))
 
 
 def attach_quotes(report: DataFrame, quoted: DataFrame, agg: str = "mean") -> DataFrame:
-    """Append one column per quote in ``quoted_quantities`` to the report."""
-    return attach(report, quote_matrix(quoted, quote_headings(quoted), agg))
+    """Append one column per quote, in one join. Items found only on quotes get no row."""
+    joined = salted_join(report, quote_cells(quoted, agg), "item")
+    return widen(joined, quotes=quote_headings(quoted))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import month_bucket, month_text
 from shelfwise.functions.numbers import exact_sum, or_zero
 from shelfwise.operators.frames import require_present
-from shelfwise.operators.matrix import Heading, collect_labels, column_names, to_wide
+from shelfwise.operators.matrix import Heading, cell_map, collect_labels, column_names, widen
 from shelfwise.operators.period import Period
+from shelfwise.session import materialize
 
 
 def union_sales(*exports: DataFrame) -> DataFrame:
@@ -45,17 +46,23 @@ def monthly_sales(sales: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def month_headings(monthly: DataFrame) -> list[Heading]:
-    """One heading per month that occurs, ascending, named like ``m_2022_03``."""
-    months = monthly.select("month").distinct().withColumn("label", month_text(F.col("month")))
-    labels = [row.label for row in collect_labels(months)]
+def month_cells() -> Column:
+    """Aggregate an item's rows of ``monthly_sales`` into the cell map ``months``."""
+    return cell_map(month_text(F.col("month")), F.col("quantity")).alias("months")
+
+
+def month_headings(by_item: DataFrame) -> list[Heading]:
+    """One heading per month in any row's ``months``, ascending, named like ``m_2022_03``."""
+    months = by_item.select(F.explode(F.map_keys("months")).alias("month")).distinct()
+    labels = [row.month for row in collect_labels(months)]
     names = column_names("m", labels)
     return [Heading(name, "month", label, label) for name, label in zip(names, labels)]
 
 
-def sales_matrix(monthly: DataFrame, months: Sequence[Heading]) -> DataFrame:
-    """One row per item and one column per month, with gaps as 0."""
-    return to_wide(monthly, ["item"], month_text(F.col("month")), F.col("quantity"), months)
+def sales_matrix(monthly: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` with one column per month in which any of them has a line; gaps are 0."""
+    by_item = materialize(items.join(monthly.groupBy("item").agg(month_cells()), "item", "left"))
+    return widen(by_item, months=month_headings(by_item))
 
 
 def demand_series(monthly: DataFrame, period: Period, *aggregates: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, orders
+from shelfwise.operators.frames import move_to_end
 from shelfwise.session import output_folder
 from shelfwise.sources import pages
 from shelfwise.sources.tables import quarantine
@@ -20,18 +21,6 @@ def read_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """One row per order line in the order responses. Unreadable pages go to ``quarantine``."""
     parsed = pages.parse_order_pages(Inputs(spark, data_dir).table("order_pages"))
     quarantine(pages.unreadable_pages(parsed), output_folder(spark, out_dir), "order_pages")
-    return orders.all_lines(pages.order_records(parsed)).select(
-        "page_id",
-        "position",
-        "line_no",
-        "fetched_at",
-        "uid",
-        "po_number",
-        "comment",
-        "promised_date",
-        "memo",
-        "ship_via",
-        "line_type",
-        "item",
-        "quantity",
-    )
+    lines = orders.all_lines(pages.order_records(parsed)).drop("supplier")
+    key = ("page_id", "position", "line_no")
+    return move_to_end(lines, [name for name in lines.columns if name not in key])

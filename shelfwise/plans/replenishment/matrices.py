@@ -11,8 +11,8 @@ from shelfwise.config import DEFAULT_RULES, Rules
 from shelfwise.functions.numbers import or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, orders, quotes, sales
-from shelfwise.operators.matrix import to_long
-from shelfwise.session import cached, materialize, output_folder
+from shelfwise.operators.matrix import headings_of, to_long
+from shelfwise.session import materialize, output_folder
 from shelfwise.sources.tables import store, write_table
 
 
@@ -22,9 +22,8 @@ def sales_matrix(
     """Demand of every named item in every month with sales; unsold items and gaps show 0."""
     inputs = Inputs(spark, data_dir)
     items = catalogue.named_items(inputs.items(), rules).select("item").distinct()
-    with cached(items.join(inputs.family_demand(rules), "item", "left")) as demand:
-        wide = sales.sales_matrix(demand, sales.month_headings(demand.dropna(subset="month")))
-        stored = store(wide, f"{output_folder(spark, out_dir)}/sales_matrix")
+    wide = sales.sales_matrix(inputs.family_demand(rules), items)
+    stored = store(wide, f"{output_folder(spark, out_dir)}/sales_matrix")
     return to_long(stored, ["item"]).select(
         "item",
         F.col("label").cast("date").alias("month"),
@@ -36,10 +35,9 @@ def sales_matrix(
 
 def order_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quantities coming in per item and selected order number, zeros included."""
-    selected = materialize(Inputs(spark, data_dir).selected_orders())
+    selected = Inputs(spark, data_dir).selected_orders()
+    stored = store(orders.order_matrix(selected), f"{output_folder(spark, out_dir)}/order_matrix")
     lines = orders.item_lines(selected)
-    wide = orders.order_matrix(lines, orders.order_headings(selected))
-    stored = store(wide, f"{output_folder(spark, out_dir)}/order_matrix")
     line_counts = lines.groupBy("item", F.col("po_number").alias("label")).count()
     return (
         to_long(stored, ["item"])
@@ -59,10 +57,9 @@ def quote_matrix(
 ) -> DataFrame:
     """Quoted quantities per item and quote. Only cells that have a line are returned."""
     quoted = materialize(quotes.quoted_quantities(Inputs(spark, data_dir).quote_lines(rules)))
-    headings = quotes.quote_headings(quoted)
-    wide = quotes.quote_matrix(quoted, headings)
+    wide = quotes.quote_matrix(quoted)
     write_table(wide, f"{output_folder(spark, out_dir)}/quote_matrix")
-    labels = F.lit([heading.label for heading in headings]).cast("array<string>")
+    labels = F.lit([heading.label for heading in headings_of(wide)]).cast("array<string>")
     column_no = F.array_position(labels, F.col("label")).cast("int")
     return quoted.select(
         "item", "label", column_no.alias("column_no"), "mean_qty", "sum_qty", "line_count"

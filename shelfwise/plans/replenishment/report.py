@@ -17,8 +17,8 @@ from shelfwise.functions.numbers import EXACT, or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, demand, orders, quotes, sales
 from shelfwise.operators.demand import METRICS
-from shelfwise.operators.frames import keep_prefix, move_to_end, sort_rows
-from shelfwise.operators.matrix import Heading, attach, headings_of, to_long
+from shelfwise.operators.frames import keep_prefix, sort_rows
+from shelfwise.operators.matrix import Heading, headings_of, to_long, widen
 from shelfwise.session import materialize, output_folder
 from shelfwise.sources import reports
 
@@ -42,17 +42,16 @@ def build_plan(
         on_duplicate: How ``orders.order_matrix`` shows an item repeated under one order number.
     """
     named = catalogue.named_items(items, rules).select("item").distinct()
-    sold = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix)).drop("line_count")
-    monthly = materialize(sold.join(named, "item", "left_semi"))
-    by_month = sales.sales_matrix(monthly, sales.month_headings(monthly))
-    by_order = orders.order_matrix(
-        orders.item_lines(selected_orders), orders.order_headings(selected_orders), on_duplicate
+    monthly = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix))
+    sold = materialize(demand.sales_totals(monthly, sales.month_cells()).join(named, "item"))
+    measures = orders.order_cells(selected_orders, on_duplicate).join(sold, "item", "full")
+    rows = demand.add_metrics(demand.item_demand(measures, catalogue.plan_rows(items, rules)), rules)
+    metrics = (Heading(name, "metric", name, name).over(F.col(name)) for name in METRICS)
+    return widen(
+        rows.select(*ROW_KEY, "orders", "months", *metrics),
+        orders=orders.order_headings(selected_orders),
+        months=sales.month_headings(sold),
     )
-    measures = by_order.join(demand.sales_totals(monthly).join(by_month, "item"), "item", "full")
-    plan = demand.add_metrics(attach(catalogue.plan_rows(items, rules), measures), rules)
-    for name in METRICS:
-        plan = plan.withMetadata(name, Heading(name, "metric", name, name).metadata)
-    return move_to_end(plan, METRICS)
 
 
 def build_report(plan: DataFrame, quote_lines: DataFrame, agg: str = "mean") -> DataFrame:
