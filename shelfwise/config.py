@@ -1,4 +1,4 @@
-"""The business rules that decide which items are planned, how they are priced and what is bought."""
+"""The rules that decide which items are planned, how they are priced and what is bought."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass

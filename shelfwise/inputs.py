@@ -9,9 +9,8 @@ from shelfwise.config import Rules
 from shelfwise.operators import catalogue, orders, quotes, sales
 from shelfwise.operators.frames import keep_prefix, stack
 from shelfwise.operators.period import Period
-from shelfwise.sources import files
-from shelfwise.sources.schemas import TABLE_SCHEMAS
-from shelfwise.sources.tables import read_table
+from shelfwise.sources import files, folders
+from shelfwise.sources.tables import first_existing
 
 
 @dataclass(frozen=True)
@@ -23,15 +22,15 @@ class Inputs:
 
     def location(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return first_existing(self.spark, folders.candidates(self.folder, name))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
-        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return any(files.exists(self.spark, path) for path in folders.candidates(self.folder, name))
 
     def table(self, name: str) -> DataFrame:
         """A table, under its declared schema."""
-        return read_table(self.spark, [f"{self.folder}/{name}.parquet"], TABLE_SCHEMAS[name])
+        return folders.read_input(self.spark, self.location(name), name)
 
     @cached_property
     def period(self) -> Period:

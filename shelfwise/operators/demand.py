@@ -53,6 +53,8 @@ def add_metrics(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def reorder_metrics(monthly: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reorder_metrics(
+    monthly: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Append the five metrics to each named row of ``items``; zeros for an unsold item."""
     return add_metrics(item_demand(sales_totals(monthly), items), rules)

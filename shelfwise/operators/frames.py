@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+def project(
+    df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
     """The columns in ``keep`` (all by default), less those in ``drop``."""
     return df.select(*(name for name in keep or df.columns if name not in drop))
 

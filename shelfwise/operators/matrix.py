@@ -41,7 +41,7 @@ class Heading:
 def headings_of(wide: DataFrame, section: str | None = None) -> list[Heading]:
     """The headings of a wide table's measure columns, left to right."""
     return [
-        Heading(field.name, **field.metadata)
+        Heading(field.name, *map(field.metadata.get, ("section", "label", "caption")))
         for field in wide.schema
         if "section" in field.metadata and section in (None, field.metadata["section"])
     ]
@@ -84,15 +84,14 @@ def cell_map(label: Column, amount: Column) -> Column:
 
 def widen(df: DataFrame, **headings_by_map: Sequence[Heading]) -> DataFrame:
     """Replace each named ``cell_map`` column by one column per heading; absent cells are 0."""
-    dense = {name: _dense(name, headings) for name, headings in headings_by_map.items()}
-    columns = []
+    columns, zero = [], F.lit(0.0)
     for name in df.columns:
         if name in headings_by_map:
-            numbered = enumerate(headings_by_map[name])
-            columns += (heading.over(F.expr(f"{name}[{no}]")) for no, heading in numbered)
+            cells = F.col(name)
+            columns += (h.over(F.coalesce(cells[h.label], zero)) for h in headings_by_map[name])
         else:
             columns.append(name)
-    return df.withColumns(dense).select(*columns)
+    return df.select(*columns)
 
 
 def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,8 +115,3 @@ def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
         of_heading(heading.label for heading in headings).alias("label"),
         "amount",
     )
-
-
-def _dense(cells: str, headings: Sequence[Heading]) -> Column:
-    labels = F.lit([heading.label for heading in headings]).cast("array<string>")
-    return F.transform(labels, lambda label: F.coalesce(F.try_element_at(cells, label), F.lit(0.0)))

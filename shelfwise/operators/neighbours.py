@@ -53,18 +53,18 @@ def nearest_neighbours(
 
     # Equal vectors are interchangeable as neighbours, so k + 1 of them answer for all their copies.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+    members = vectors.withColumn("needed", copy_no <= k + 1).where("needed").drop("needed")
     seeds = _draw(members, min(2 * math.isqrt(count), _MAX_CELLS), "seeds")
     members = materialize(_with_cells(members, seeds, 1).withColumn("cell", F.col("cells")[0]))
     seeds = seeds.loc[sorted(row.cell for row in members.select("cell").distinct().collect())]
 
+    pilots = _draw(members, _PILOTS, "pilots")
     # No cell is empty now, so k + 1 of them always hold enough neighbours.
-    probes = max(k + 1, _probes_needed(members, seeds, _draw(members, _PILOTS, "pilots"), k, recall))
+    probes = max(k + 1, _probes_needed(members, seeds, pilots, k, recall))
     log.info("Searching %d of %d cells for each of %d vectors", probes, len(seeds), count)
-    searchers = materialize(_with_cells(vectors, seeds, probes)).withColumn("cell", F.explode("cells"))
-    return _best(_search_cells(searchers, members, k, tile_rows), k).select(
-        "id", "place", "neighbour", "similarity"
-    )
+    searchers = materialize(_with_cells(vectors, seeds, probes))
+    matches = _search_cells(searchers.withColumn("cell", F.explode("cells")), members, k, tile_rows)
+    return _best(matches, k).select("id", "place", "neighbour", "similarity")
 
 
 def _draw(vectors: DataFrame, size: int, salt: str) -> pd.DataFrame:
@@ -73,7 +73,8 @@ def _draw(vectors: DataFrame, size: int, salt: str) -> pd.DataFrame:
 
 def _with_cells(vectors: DataFrame, seeds: pd.DataFrame, count: int) -> DataFrame:
     """Add the ``cells`` of the ``count`` closest seeds."""
-    shared = vectors.sparkSession.sparkContext.broadcast((seeds.index.values, _matrix(seeds.vector)))
+    context = vectors.sparkSession.sparkContext
+    shared = context.broadcast((seeds.index.values, _matrix(seeds.vector)))
 
     @F.pandas_udf("array<int>")
     def closest(batch: pd.Series) -> pd.Series:

@@ -4,12 +4,14 @@ A plain window sends a whole group to one task. Here each group is cut into bloc
 rows. Blocks are scanned in parallel, and only one summary row per block goes through a window
 over the whole group, to hand each block what precedes it.
 
-A ``block`` argument is a non-null expression that never decreases along the row order.
+A ``block`` argument is a non-null expression that never decreases along the row order, and
+group keys must not be null.
 """
 
+import decimal
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +30,17 @@ def range_blocks(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
 
 def running_max(
-    df: DataFrame, name: str, value: Column, keys: Sequence[str], order_by: str, block: Column
+    df: DataFrame, keys: Sequence[str], order_by: str, block: Column, **values: Column
 ) -> DataFrame:
-    """Add the largest ``value`` of each group up to and including the row."""
-    return _running(df, name, F.max(value), F.max, F.greatest, keys, order_by, block)
+    """Add each group's largest of the named ``values``, up to and including the row."""
+    return _running(df, keys, order_by, block, values, F.max, F.greatest)
 
 
 def running_sum(
-    df: DataFrame, name: str, value: Column, keys: Sequence[str], order_by: str, block: Column
+    df: DataFrame, keys: Sequence[str], order_by: str, block: Column, **values: Column
 ) -> DataFrame:
-    """Add the total ``value`` of each group up to and including the row."""
-
-    def add(before: Column, within: Column) -> Column:
-        return or_zero(before) + or_zero(within)
-
-    return _running(df, name, F.sum(value), F.sum, add, keys, order_by, block)
+    """Add each group's total of the named ``values``, up to and including the row."""
+    return _running(df, keys, order_by, block, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
 
 
 def forward_fill(
@@ -55,34 +53,33 @@ def forward_fill(
     """Fill nulls in ``column`` with the latest value above them. ``order_by`` is a row number."""
     known = F.when(F.col(column).isNotNull(), F.struct(order_by, column))
     block = F.floor(F.col(order_by) / block_rows)
-    scanned = running_max(df, "_known", known, partition_by, order_by, block)
+    scanned = running_max(df, partition_by, order_by, block, _known=known)
     return scanned.withColumn(column, F.col("_known")[column]).drop("_known")
 
 
 def cumulative_ranking(df: DataFrame, value: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Rank a whole table, adding ``place``, ``running_total`` and ``grand_total`` of ``value``.
 
-    Only one count and one sum per shuffle partition are collected.
+    Only one count and one sum per shuffle partition are collected and broadcast.
     """
     blocks = range_blocks(df, order_by)
-    summaries = blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect()
-    by_block = {block: (rows, total) for block, rows, total in summaries}
-    counts, totals = zip(*(by_block.get(no, (0, 0)) for no in range(max(by_block, default=0) + 1)))
-    value_type = df.schema[value].dataType
-
-    def before_block(amounts: Sequence) -> Column:
-        starts = ",".join(str(start) for start in accumulate(amounts, initial=0))
-        return F.split(F.lit(starts), ",")[F.col("block")]
+    starts, rows, total = [], 0, 0
+    with decimal.localcontext(prec=decimal.MAX_PREC):
+        for summary in sorted(blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect()):
+            starts.append({"block": summary.block, "_rows": rows, "_total": str(total)})
+            rows, total = rows + summary[1], total + summary[2]
+    schema = pa.schema({"block": pa.int32(), "_rows": pa.int64(), "_total": pa.string()})
+    before = df.sparkSession.createDataFrame(pa.Table.from_pylist(starts, schema))
 
+    value_type = df.schema[value].dataType
     within = Window.partitionBy("block").orderBy(*order_by)
     so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)).cast(value_type)
-    return blocks.withColumns(
-        {
-            "place": before_block(counts).cast("long") + F.row_number().over(within),
-            "running_total": (before_block(totals).cast(value_type) + so_far).cast(value_type),
-            "grand_total": F.lit(str(sum(totals))).cast(value_type),
-        }
-    ).drop("block")
+    return blocks.join(F.broadcast(before), "block").select(
+        *df.columns,
+        (F.col("_rows") + F.row_number().over(within)).alias("place"),
+        (F.col("_total").cast(value_type) + so_far).cast(value_type).alias("running_total"),
+        F.lit(str(total)).cast(value_type).alias("grand_total"),
+    )
 
 
 def value_runs(
@@ -149,27 +146,27 @@ def value_runs(
 
 def _running(
     df: DataFrame,
-    name: str,
-    over_rows: Column,
-    over_blocks: Callable[[str], Column],
-    merge: Callable[[Column, Column], Column],
     keys: Sequence[str],
     order_by: str,
     block: Column,
+    values: dict[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    merge: Callable[[str, str], Column],
 ) -> DataFrame:
     rows = df.withColumn("_block", block)
     block_keys = [*keys, "_block"]
     start = Window.unboundedPreceding
     within = Window.partitionBy(*block_keys).orderBy(order_by).rowsBetween(start, 0)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)
+    before = (aggregate(name).over(earlier).alias(f"_before_{name}") for name in values)
     carried = (
         rows.groupBy(*block_keys)
-        .agg(over_rows.alias("_summary"))
-        .select(*block_keys, over_blocks("_summary").over(earlier).alias("_before"))
-        .where(F.col("_before").isNotNull())
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .select(*block_keys, *before, F.count("*").over(earlier).alias("_earlier_blocks"))
+        .where(F.col("_earlier_blocks") > 0)
     )
     return (
-        rows.withColumn("_within", over_rows.over(within))
+        rows.withColumns({name: aggregate(value).over(within) for name, value in values.items()})
         .join(carried, block_keys, "left")
-        .select(*df.columns, merge(F.col("_before"), F.col("_within")).alias(name))
+        .select(*df.columns, *(merge(f"_before_{name}", name).alias(name) for name in values))
     )

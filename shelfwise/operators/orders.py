@@ -1,7 +1,5 @@
 """Purchase orders: selecting them, unnesting their lines and laying them out by item."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +56,13 @@ def item_lines(orders: DataFrame) -> DataFrame:
     return require_present(transaction_lines(orders), "item")
 
 
+def distinct_items(orders: DataFrame) -> DataFrame:
+    """One row per order and ``item`` on its transaction lines, found without a shuffle."""
+    goods = F.filter("order_lines", lambda line: line["line_type"] == TRANSACTION)
+    items = F.explode(F.array_distinct(goods["item"]["number"]))
+    return require_present(orders.withColumn("item", items).drop("order_lines"), "item")
+
+
 def ordered_quantities(lines: DataFrame, *per: Column | str) -> DataFrame:
     """Exact ``quantity`` and ``line_count`` per item and ``per``."""
     return lines.groupBy("item", *per).agg(

@@ -43,7 +43,14 @@ class Period:
     @property
     def months(self) -> int:
         """The number of calendar months from the first to the last; at least 1."""
-        return max((self.end.year - self.start.year) * 12 + self.end.month - self.start.month, 0) + 1
+        apart = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month
+        return max(apart, 0) + 1
+
+    @property
+    def month_starts(self) -> list[date]:
+        """The first day of each of those months."""
+        numbers = range(self.start.month - 1, self.start.month - 1 + self.months)
+        return [date(self.start.year + number // 12, number % 12 + 1, 1) for number in numbers]
 
     def contains(self, moment: Column) -> Column:
         """Whether a timestamp lies in the period. The bounds are literals, so scans can prune."""
@@ -53,6 +60,6 @@ class Period:
         """A month's place in the period, from 0."""
         return months_apart(F.lit(self.first_month), month)
 
-    def month_at(self, index: Column) -> Column:
-        """The first day of the month at a place in the period."""
-        return F.add_months(F.lit(self.first_month), index)
+    def months_from(self, month: Column) -> Column:
+        """The number of months from the given one to the period's last, both included."""
+        return self.months - self.index_of(month)

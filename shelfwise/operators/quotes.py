@@ -51,7 +51,9 @@ def promote_group_key(report: DataFrame) -> DataFrame:
     return report.withColumn("item", own_item)
 
 
-def quote_lines(raw: DataFrame, preamble_rows: int = DEFAULT_RULES.quote_preamble_rows) -> DataFrame:
+def quote_lines(
+    raw: DataFrame, preamble_rows: int = DEFAULT_RULES.quote_preamble_rows
+) -> DataFrame:
     """One row per quoted line, with its band's ``item``, a whole ``quantity`` and a ``label``."""
     report = promote_group_key(slice_report(raw, preamble_rows))
     details = require_present(forward_fill(report, "item", ["source_file"], "row_no"), "status")

@@ -5,13 +5,12 @@ taken partly inside each scan task, so a best seller weighs no more on later ste
 item: from there on an item has at most one row per calendar month.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import month_bucket, month_text
+from shelfwise.functions.dates import month_bucket, month_text, months_apart
 from shelfwise.functions.numbers import exact_sum, or_zero
 from shelfwise.operators.frames import require_present
 from shelfwise.operators.matrix import Heading, cell_map, collect_labels, column_names, widen
@@ -51,9 +50,9 @@ def month_cells() -> Column:
     return cell_map(month_text(F.col("month")), F.col("quantity")).alias("months")
 
 
-def month_headings(by_item: DataFrame) -> list[Heading]:
+def month_headings(rows: DataFrame) -> list[Heading]:
     """One heading per month in any row's ``months``, ascending, named like ``m_2022_03``."""
-    months = by_item.select(F.explode(F.map_keys("months")).alias("month")).distinct()
+    months = rows.select(F.explode(F.map_keys("months")).alias("month")).distinct()
     labels = [row.month for row in collect_labels(months)]
     names = column_names("m", labels)
     return [Heading(name, "month", label, label) for name, label in zip(names, labels)]
@@ -61,41 +60,47 @@ def month_headings(by_item: DataFrame) -> list[Heading]:
 
 def sales_matrix(monthly: DataFrame, items: DataFrame) -> DataFrame:
     """``items`` with one column per month in which any of them has a line; gaps are 0."""
-    by_item = materialize(items.join(monthly.groupBy("item").agg(month_cells()), "item", "left"))
-    return widen(by_item, months=month_headings(by_item))
+    rows = materialize(items.join(monthly.groupBy("item").agg(month_cells()), "item", "left"))
+    return widen(rows, months=month_headings(rows))
 
 
-def demand_series(monthly: DataFrame, period: Period, *aggregates: Column) -> DataFrame:
-    """One row per item, with its ``demand`` in every month of the period as an array.
+def by_item(monthly: DataFrame) -> GroupedData:
+    """Group for an aggregate that is wider than an item's few rows, by shuffling the rows."""
+    return monthly.repartition("item").groupBy("item")
 
-    ``first_index`` is the place, from 0, of the item's first row in ``monthly``. Further
-    ``aggregates`` over the item's rows are taken in the same pass.
+
+def demand_series(period: Period, months: int | None = None) -> Column:
+    """Aggregate an item's rows of ``monthly_sales`` into an array of doubles, gaps as 0.
+
+    It covers the period's first ``months`` months, or else all of them.
     """
-    index = period.index_of(F.col("month"))
-    sparse = monthly.groupBy("item").agg(
-        F.min(index).alias("first_index"),
-        F.map_from_entries(F.collect_list(F.struct(index, "quantity"))).alias("by_index"),
-        *aggregates,
-    )
-    every_month = F.sequence(F.lit(0), F.lit(period.months - 1))
-    demand = F.transform(every_month, lambda at: or_zero(F.try_element_at("by_index", at)))
-    return sparse.withColumn("demand", demand).drop("by_index")
+    quantity, month, zero = F.col("quantity").cast("double"), F.col("month"), F.lit(0.0)
+    starts = period.month_starts[:months]
+    cells = (F.sum(F.when(month == start, quantity).otherwise(zero)) for start in starts)
+    return F.array(*cells).cast("array<double>")
+
+
+def by_month_of_year() -> Column:
+    """Aggregate an item's rows of ``monthly_sales`` into twelve exact totals, January first."""
+    quantity, month_no = F.col("quantity"), F.month("month")
+    return F.array(*(or_zero(F.sum(F.when(month_no == no, quantity))) for no in range(1, 13)))
 
 
 def fill_months(monthly: DataFrame, period: Period) -> DataFrame:
     """One row per item and month, from the item's first month to the period's last, gaps as 0.
 
-    ``age`` counts the months since the item's first. The rows stay partitioned by item.
+    Each row is repeated up to the item's next one. The result stays partitioned by item.
     """
-    since_first = F.slice("demand", F.col("first_index") + 1, period.months)
+    month, step = F.col("month"), F.col("step")
+    following = F.lead("month").over(Window.partitionBy("item").orderBy("month"))
+    until = F.coalesce(following, F.add_months(F.lit(period.last_month), 1))
     return (
-        demand_series(monthly, period)
-        .select("item", "first_index", F.posexplode(since_first).alias("age", "quantity"))
+        monthly.withColumn("span", months_apart(month, until))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .select(
             "item",
-            period.month_at(F.col("first_index") + F.col("age")).alias("month"),
-            "age",
-            "quantity",
+            F.add_months(month, step).alias("month"),
+            F.when(step == 0, F.col("quantity")).otherwise(0).alias("quantity"),
         )
     )
 

@@ -1,5 +1,7 @@
 """Keeping tasks evenly loaded when one key, or one input file, holds much of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,39 +9,55 @@ ROWS_PER_TASK = 1_000_000
 
 # A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
 _HEAVIEST_KEYS = 10_000
+_MAX_SHARDS = 10_000
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join on ``key`` like ``rows.join(lookup, key, how)``, splitting heavy keys over many tasks.
+    """Join like ``rows.join(lookup, on, how)``, splitting heavy keys over many tasks.
 
     Keys with more than ``rows_per_task`` rows are counted first. Their rows are dealt out to
     shards by the partition they are in, which also separates identical copies, and only their
-    ``lookup`` rows are repeated per shard. All other keys join as usual.
+    ``lookup`` rows are repeated per shard. All other keys join as usual. Spark's own skew
+    handling doesn't apply when ``lookup`` comes straight from an aggregation, as it mostly does.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
+    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_SHARDS))
     heavy = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_shards"))
+        rows.groupBy(*keys)
+        .agg(needed.cast("int").alias("_shards"))
         .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), key)
+        .orderBy(F.desc("_shards"), *keys)
         .limit(_HEAVIEST_KEYS)
     )
-    shards = F.coalesce("_shards", F.lit(1))
-    origin = F.spark_partition_id()
-    dealt = rows.join(heavy, key, "left").withColumn(
-        "_shard", F.when(F.col(key).isNull(), origin).otherwise(F.pmod(origin, shards))
-    )
-    repeated = lookup.join(heavy, key, "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    return dealt.drop("_shards").join(repeated.drop("_shards"), [key, "_shard"], how).drop("_shard")
+    shards, origin = F.coalesce("_shards", F.lit(1)), F.spark_partition_id()
+    own_shard = F.when(F.col(keys[0]).isNull(), origin).otherwise(F.pmod(origin, shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    dealt = rows.join(heavy, keys, "left").withColumn("_shard", own_shard).drop("_shards")
+    repeated = lookup.join(heavy, keys, "left").withColumn("_shard", every_shard).drop("_shards")
+    return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
+
+
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows that equal a row of ``wanted`` in all of its columns.
+
+    The wanted keys are counted. A few are broadcast, so that ``rows`` isn't shuffled at all; more
+    go through a salted join.
+    """
+    keys = wanted.distinct()
+    if keys.count() <= max_broadcast_keys:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return salted_join(rows, keys, keys.columns, "inner")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 SELECT * EXCLUDE (line),
        line.item.number AS item,
        line.quantity AS quantity,
-       CAST(CASE WHEN isfinite(line.quantity) THEN line.quantity ELSE 0 END AS DECIMAL(28, 6)) AS qty
+       CAST(CASE WHEN isfinite(line.quantity) THEN line.quantity ELSE 0 END AS DECIMAL(28, 6))
+           AS qty
 FROM (
     SELECT * EXCLUDE (order_lines),
            unnest(order_lines) AS line,

@@ -18,6 +18,7 @@ WITH fields AS (
 SELECT uid, key AS field, count(DISTINCT value) AS versions, count(*) AS records,
        arg_max(number, record_no) AS latest_item,
        min(record_no) FILTER (value <> original) AS changed_at
-FROM (SELECT *, first(value) OVER (PARTITION BY uid, key ORDER BY record_no) AS original FROM fields)
+FROM (SELECT *, first(value) OVER (PARTITION BY uid, key ORDER BY record_no) AS original
+    FROM fields)
 GROUP BY uid, key
 HAVING versions > 1

@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_RUN_DATE
+from shelfwise.config import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from shelfwise.functions.numbers import exact, exact_sum, finite_or_zero, or_zero
+from shelfwise.functions.text import folded
 from shelfwise.inputs import Inputs
-from shelfwise.operators import orders
+from shelfwise.operators import orders, quotes
 from shelfwise.operators.catalogue import STOCK_COUNTS
-from shelfwise.operators.frames import decimals_as_doubles
+from shelfwise.operators.frames import decimals_as_doubles, require_present, stack
+from shelfwise.operators.skew import keep_matching
+from shelfwise.plans.audits.sales import COUNTED, UNKNOWN_ITEM, item_reasons
 
 
 def find_repeated_lines(lines: DataFrame) -> DataFrame:
@@ -58,3 +61,60 @@ def on_order_reconciliation(
     inputs = Inputs(spark, data_dir)
     open_lines = orders.item_lines(inputs.dated_orders().where(F.col("arrival") >= run_date))
     return decimals_as_doubles(find_count_gaps(inputs.current_items(*STOCK_COUNTS), open_lines))
+
+
+def check_selection(purchase_orders: DataFrame, selected: DataFrame) -> DataFrame:
+    """A verdict on each selected order number: ``ok``, ``no_lines`` or ``unknown``.
+
+    An unknown number gets a ``suggestion`` if a real one differs only in case or outer spaces.
+    """
+    spelling = folded(F.col("po_number"))
+    wanted = require_present(selected, "po_number").distinct().withColumn("folded", spelling)
+    similar = keep_matching(purchase_orders.withColumn("folded", spelling), wanted.select("folded"))
+    is_item_line = (F.col("line_type") == orders.TRANSACTION) & F.col("item").isNotNull()
+    found = (
+        orders.all_lines(similar)
+        .groupBy("folded", "po_number")
+        .agg(
+            F.count_if(F.col("line_no") <= 1).alias("order_count"),
+            F.count_if(is_item_line).alias("line_count"),
+        )
+    )
+    suggestions = found.groupBy("folded").agg(F.min("po_number").alias("suggestion"))
+    unknown = F.col("order_count").isNull()
+    verdict = F.when(unknown, "unknown").when(F.col("line_count") == 0, "no_lines").otherwise("ok")
+    return (
+        wanted.join(found, ["folded", "po_number"], "left")
+        .join(suggestions, "folded", "left")
+        .select(
+            "po_number",
+            or_zero("order_count").alias("order_count"),
+            or_zero("line_count").alias("line_count"),
+            verdict.alias("verdict"),
+            F.when(unknown, F.col("suggestion")).alias("suggestion"),
+        )
+    )
+
+
+def order_selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each order number that the buyer typed reaches the report; a typo shows no column."""
+    inputs = Inputs(spark, data_dir)
+    return check_selection(inputs.table("purchase_orders"), inputs.table("selected_orders"))
+
+
+def unplanned_supply(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Goods on selected orders and on quotes that the report has no row for, and why."""
+    inputs = Inputs(spark, data_dir)
+    columns = ("item", F.col("quantity").cast("double"))
+    lines = stack(
+        "source",
+        order=orders.item_lines(inputs.selected_orders()).select(*columns),
+        quote=quotes.labelled_lines(inputs.quote_lines(rules)).select(*columns),
+    )
+    reason = F.coalesce("item_reason", F.lit(UNKNOWN_ITEM)).alias("reason")
+    return (
+        orders.ordered_quantities(lines, "source")
+        .join(item_reasons(inputs.items(), rules), "item", "left")
+        .select("source", "item", reason, F.col("quantity").cast("double"), "line_count")
+        .where(F.col("reason") != COUNTED)
+    )

@@ -15,6 +15,7 @@ from shelfwise.session import output_folder
 from shelfwise.sources.tables import write_table
 
 COUNTED = "counted"
+UNKNOWN_ITEM = "unknown_item"
 
 
 def control_totals(lines: DataFrame, *per: str) -> DataFrame:
@@ -76,7 +77,7 @@ def sales_line_disposition(
     inputs = Inputs(spark, data_dir)
     lines = with_line_reason(inputs.sales_by_source(), inputs.period)
     reasons = item_reasons(inputs.items(), rules)
-    reason = F.coalesce("reason", "item_reason", F.lit("unknown_item"))
+    reason = F.coalesce("reason", "item_reason", F.lit(UNKNOWN_ITEM))
     judged = salted_join(lines, reasons, "item").withColumn("reason", reason)
     left_out = judged.where(F.col("reason") != COUNTED).select(*lines.columns)
     write_table(left_out, f"{output_folder(spark, out_dir)}/left_out")
@@ -134,3 +135,25 @@ def doubled_sales(lines: DataFrame) -> DataFrame:
 def sales_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much demand counts twice because the historical and the recent export overlap."""
     return decimals_as_doubles(doubled_sales(Inputs(spark, data_dir).sales_by_source()))
+
+
+def measure_posting_delays(lines: DataFrame) -> DataFrame:
+    """Per invoice month, the posted lines and the part of them entered after the month ended."""
+    days_late = F.datediff("posted_at", F.last_day("invoice_ts"))
+    return (
+        require_present(lines, "item", "invoice_ts", "posted_at")
+        .groupBy(month_bucket(F.col("invoice_ts")).alias("month"))
+        .agg(
+            F.count("*").alias("line_count"),
+            exact_sum(F.col("quantity")).alias("quantity"),
+            F.count_if(days_late > 0).alias("late_lines"),
+            exact_sum(F.when(days_late > 0, F.col("quantity"))).alias("late_qty"),
+            F.greatest(F.max(days_late), F.lit(0)).alias("days_until_complete"),
+        )
+    )
+
+
+def posting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's demand a plan made at the month's end would have missed."""
+    lines = Inputs(spark, data_dir).table("invoice_recent")
+    return decimals_as_doubles(measure_posting_delays(lines))

@@ -4,6 +4,7 @@ WITH listed AS (
     FROM flat_items WHERE is_listed
 )
 SELECT item, item_name, stock, month, CAST(qty AS DOUBLE) AS quantity,
-       CASE WHEN month IS NULL THEN 'catalogue_only' WHEN is_listed THEN 'both' ELSE 'sales_only' END
+       CASE WHEN month IS NULL THEN 'catalogue_only' WHEN is_listed THEN 'both'
+           ELSE 'sales_only' END
            AS status
 FROM monthly_demand FULL JOIN listed USING (item)

@@ -1,7 +1,8 @@
 -- uses: invoice_lines
 WITH lines AS (
     SELECT item, month, qty, count(*) AS copies,
-           least(count(*) FILTER (source = 'history'), count(*) FILTER (source = 'recent')) AS doubled
+           least(count(*) FILTER (source = 'history'), count(*) FILTER (source = 'recent'))
+               AS doubled
     FROM invoice_lines
     WHERE item IS NOT NULL AND invoice_ts IS NOT NULL
     GROUP BY item, month, qty, invoice_no, if(isfinite(quantity), quantity, NULL), invoice_ts,

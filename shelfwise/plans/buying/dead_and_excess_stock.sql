@@ -7,6 +7,7 @@ WITH last_sales AS (
     GROUP BY item
 )
 SELECT item, if(alive, 'excess', 'dead') AS status, stock, avg_per_month, last_sale_ts,
-       if(alive, CAST(exact_stock - 12 * greatest(avg_per_month, 0) AS DOUBLE), stock) AS surplus_qty
+       if(alive, CAST(exact_stock - 12 * greatest(avg_per_month, 0) AS DOUBLE), stock)
+           AS surplus_qty
 FROM current_plan LEFT JOIN last_sales USING (item)
 WHERE stock > 0 AND surplus_qty > 0

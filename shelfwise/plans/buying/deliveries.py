@@ -23,7 +23,9 @@ def schedule_inbound(order_lines: DataFrame, quote_lines: DataFrame, run_date: d
         "source",
         order=order_lines.select(*shared, "arrival", F.col("uid").alias("document")),
         quote=quotes.labelled_lines(quote_lines).select(
-            *shared, typed_date(F.col("promised")).alias("arrival"), F.col("label").alias("document")
+            *shared,
+            typed_date(F.col("promised")).alias("arrival"),
+            F.col("label").alias("document"),
         ),
     )
     return (

@@ -2,7 +2,8 @@
 WITH entries(source, item, arrival, document, ship_via, qty) AS (
     SELECT 'order', item, arrival, uid, ship_via, qty FROM transaction_lines
     UNION ALL
-    SELECT 'quote', item, arrival, label, ship_via, quantity FROM quoted_lines WHERE label IS NOT NULL
+    SELECT 'quote', item, arrival, label, ship_via, quantity
+    FROM quoted_lines WHERE label IS NOT NULL
 )
 SELECT CAST(date_trunc('week', arrival) AS DATE) AS week, source,
        coalesce(nullif(upper(trim(ship_via, ' ')), ''), 'UNKNOWN') AS container,

@@ -3,7 +3,8 @@ WITH needs AS (
     SELECT item, stock, reorder_qty, bale_qty, coalesce(coming, 0) AS incoming,
            reorder_qty - exact_stock - incoming AS short
     FROM current_plan
-    LEFT JOIN (SELECT item, sum(qty) AS coming FROM transaction_lines WHERE is_selected GROUP BY item)
+    LEFT JOIN (SELECT item, sum(qty) AS coming
+        FROM transaction_lines WHERE is_selected GROUP BY item)
         USING (item)
 )
 SELECT item, stock, reorder_qty, CAST(incoming AS DOUBLE) AS incoming_qty,

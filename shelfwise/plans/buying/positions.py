@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
@@ -70,44 +70,33 @@ def stockout_before_arrival(
 
 
 def project_stock(plan: DataFrame, lines: DataFrame, run_date: date, periods: int = 6) -> DataFrame:
-    """Roll each item's stock through month-long periods from ``run_date``; unmet demand is lost.
-
-    No loop is needed: the demand lost so far is the deepest that an unclamped running balance has
-    sunk below zero, and the closing stock is that balance plus the loss.
-    """
-    start, arrival = F.lit(run_date), F.col("arrival")
+    """Roll each item's stock through month-long periods from ``run_date``; unmet demand is lost."""
+    numbers = range(1, periods + 1)
+    start, arrival, zero = F.lit(run_date), F.col("arrival"), F.lit(0)
     months = months_apart(start, arrival)
-    due_in = months + (arrival >= F.add_months(start, months)).cast("int")
-    due = lines.withColumn("period", due_in).where(F.col("period").between(1, periods))
-    by_period = F.map_from_entries(F.collect_list(F.struct("period", "quantity")))
-    arriving = orders.ordered_quantities(due, "period").groupBy("item").agg(by_period.alias("due"))
-    grid = (
-        plan.join(arriving, "item", "left")
-        .withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(periods))))
-        .select(
-            "item",
-            "period",
-            F.greatest(exact(F.col("stock")), F.lit(0)).alias("on_hand"),
-            or_zero(F.try_element_at("due", "period")).alias("arrivals"),
-            F.greatest("avg_per_month", F.lit(0)).alias("demand"),
-        )
+    arriving = (
+        lines.withColumn("period", months + (arrival >= F.add_months(start, months)).cast("int"))
+        .where(F.col("period").between(1, periods))
+        .transform(orders.ordered_quantities, "period")
+        .groupBy("item")
+        .agg(*(F.sum(F.when(F.col("period") == no, F.col("quantity"))) for no in numbers))
+        .toDF("item", *(f"due_{no}" for no in numbers))
     )
-    so_far = Window.partitionBy("item").orderBy("period")
-    balance = F.col("on_hand") + F.sum(F.col("arrivals") - F.col("demand")).over(so_far)
-    return (
-        grid.withColumn("balance", balance)
-        .withColumn("lost", F.greatest(-F.min("balance").over(so_far), F.lit(0)))
-        .withColumn("closing", F.col("balance") + F.col("lost"))
-        .select(
-            "item",
-            "period",
-            F.coalesce(F.lag("closing").over(so_far), "on_hand").alias("opening"),
-            "arrivals",
-            "demand",
-            "closing",
-            (F.col("lost") - or_zero(F.lag("lost").over(so_far))).alias("lost_qty"),
+    rolled = plan.join(arriving, "item", "left").withColumn("balance_0", exact(F.col("stock")))
+    wanted, steps = F.greatest("avg_per_month", zero), []
+    for no in numbers:
+        opening, arrivals = F.greatest(f"balance_{no - 1}", zero), or_zero(f"due_{no}")
+        rolled = rolled.withColumn(f"balance_{no}", opening + arrivals - wanted)
+        step = F.struct(
+            F.lit(no).alias("period"),
+            opening.alias("opening"),
+            arrivals.alias("arrivals"),
+            wanted.alias("demand"),
+            F.greatest(f"balance_{no}", zero).alias("closing"),
+            F.greatest(-F.col(f"balance_{no}"), zero).alias("lost_qty"),
         )
-    )
+        steps.append(step)
+    return rolled.select("item", F.inline(F.array(*steps)))
 
 
 def stock_projection(

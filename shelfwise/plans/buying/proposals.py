@@ -1,14 +1,16 @@
 """What to buy, from which quotes, and at what stock level to buy again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_RULES, Rules
 from shelfwise.functions.dates import typed_date
 from shelfwise.functions.numbers import exact, or_zero, whole_quotient
+from shelfwise.functions.series import series_mean, series_variance
 from shelfwise.inputs import Inputs
-from shelfwise.operators import orders, quotes, sales
+from shelfwise.operators import orders, quotes
 from shelfwise.operators.frames import decimals_as_doubles, require_present
+from shelfwise.operators.ordered import range_blocks, running_sum
 from shelfwise.operators.period import Period
 from shelfwise.plans.buying.positions import DAYS_PER_MONTH, current_plan
 
@@ -55,18 +57,25 @@ def allocate_quotes(needs: DataFrame, quote_lines: DataFrame) -> DataFrame:
         )
         .where(F.col("offered_qty") > 0)
     )
-    # The need joins the item's offers as one more row, last in line, that takes whatever is left.
-    steps = offers.unionByName(needs.select("item", "buy_qty"), allowMissingColumns=True)
-    in_turn = Window.partitionBy("item").orderBy(F.asc_nulls_last("eta"), F.asc_nulls_last("label"))
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    need = F.max("buy_qty").over(in_turn.rowsBetween(first, last))
-    covered = or_zero(F.sum("offered_qty").over(in_turn.rowsBetween(first, -1)))
-    return (
-        steps.withColumns({"step": F.row_number().over(in_turn), "open_qty": need - covered})
-        .where(F.col("open_qty") > 0)
-        .withColumn("take_qty", F.least("offered_qty", "open_qty"))
-        .select("item", "step", "label", "eta", "offered_qty", "take_qty")
+    # Each item gets a ledger: its need opens it, each offer draws on it, and a last entry takes
+    # whatever is left.
+    opening, offering, closing = (F.lit(stage) for stage in range(3))
+    ends = needs.select("item", "buy_qty", F.explode(F.array(opening, closing)).alias("stage"))
+    entries = offers.withColumn("stage", offering).unionByName(ends, allowMissingColumns=True)
+    turn = F.struct("stage", F.col("eta").isNull(), "eta", "label")
+    offered = or_zero("offered_qty")
+    ledger = running_sum(
+        range_blocks(entries.withColumn("turn", turn), ["item", "turn"]),
+        keys=["item"],
+        order_by="turn",
+        block=F.col("block"),
+        step=(F.col("stage") != opening).cast("int"),
+        left_after=F.when(F.col("stage") == opening, F.col("buy_qty")).otherwise(-offered),
     )
+    take_qty = F.least("offered_qty", F.col("left_after") + offered).alias("take_qty")
+    step = F.col("step").cast("int")
+    steps = ledger.select("item", step, "label", "eta", "offered_qty", take_qty)
+    return steps.where((step > 0) & (F.col("take_qty") > 0))
 
 
 def quote_allocation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,18 +91,13 @@ def set_reorder_points(
 
     The default ``safety_factor`` avoids a stockout in 95% of lead times if demand is normal.
     """
-    lead_times = (
-        orders.item_lines(require_present(dated_orders, "lead_days"))
-        .select("item", "uid", "lead_days")
-        .distinct()
-        .groupBy("item")
-        .agg(F.avg("lead_days").alias("lead_days"))
-    )
+    ordered = orders.distinct_items(require_present(dated_orders, "lead_days"))
+    lead_times = ordered.groupBy("item").agg(F.avg("lead_days").alias("lead_days"))
     sold = F.greatest(F.col("quantity").cast("double"), F.lit(0.0))
-    spread = (
-        sales.fill_months(monthly, period)
-        .groupBy("item")
-        .agg(F.avg(sold).alias("mean_qty"), F.stddev_pop(sold).alias("stddev_qty"))
+    months = period.months_from(F.min("month"))
+    spread = monthly.groupBy("item").agg(
+        series_mean(sold, months).alias("mean_qty"),
+        F.sqrt(series_variance(sold, months)).alias("stddev_qty"),
     )
     lead_months = F.col("lead_days") / DAYS_PER_MONTH
     return (

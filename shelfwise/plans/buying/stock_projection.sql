@@ -5,7 +5,8 @@ WITH RECURSIVE due AS (
     WHERE arrival >= DATE '2024-09-16'
     GROUP BY ALL
 ), rolled(item, period, opening, arrivals, demand, balance) AS (
-    SELECT item, 0, CAST(0 AS DECIMAL(38, 6)), CAST(0 AS DECIMAL(38, 6)), greatest(avg_per_month, 0),
+    SELECT item, 0, CAST(0 AS DECIMAL(38, 6)), CAST(0 AS DECIMAL(38, 6)),
+           greatest(avg_per_month, 0),
            CAST(exact_stock AS DECIMAL(38, 6))
     FROM current_plan
     UNION ALL
@@ -14,7 +15,8 @@ WITH RECURSIVE due AS (
     FROM rolled LEFT JOIN due ON due.item = rolled.item AND due.period = rolled.period + 1
     WHERE rolled.period < 6
 )
-SELECT item, period, CAST(opening AS DOUBLE) AS opening, CAST(arrivals AS DOUBLE) AS arrivals, demand,
+SELECT item, period, CAST(opening AS DOUBLE) AS opening, CAST(arrivals AS DOUBLE) AS arrivals,
+       demand,
        CAST(greatest(balance, 0) AS DOUBLE) AS closing,
        CAST(greatest(-balance, 0) AS DOUBLE) AS lost_qty
 FROM rolled

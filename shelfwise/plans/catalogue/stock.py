@@ -30,11 +30,11 @@ def daily_stock_list(
     items for, and sets unreadable pages aside in ``quarantine/item_pages``.
     """
     out_dir = output_folder(spark, out_dir)
-    parsed = pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))
-    quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages")
-    records = pages.item_records(parsed).withColumn("list_date", F.to_date("fetched_at"))
-    lists = catalogue.stock_list(records, rules, per=["list_date"])
-    replace_partitions(lists, f"{out_dir}/stock_lists", "list_date")
+    with cached(pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))) as parsed:
+        quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages")
+        records = pages.item_records(parsed).withColumn("list_date", F.to_date("fetched_at"))
+        lists = catalogue.stock_list(records, rules, per=["list_date"])
+        replace_partitions(lists, f"{out_dir}/stock_lists", "list_date")
     return spark.read.schema(lists.schema).parquet(f"{out_dir}/stock_lists").select(*lists.columns)
 
 
@@ -85,7 +85,7 @@ def price_periods(prices: DataFrame) -> DataFrame:
 def item_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each item's wholesale prices over time, from repeated fetches; stored as ``price_history``."""
+    """Each item's wholesale price over time, from repeated fetches; kept as ``price_history``."""
     parsed = pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))
     records = require_present(catalogue.flatten_items(pages.item_records(parsed)), "uid")
     price = extract_price(F.col("price_text"), rules.price_pattern).alias("wholesale_price")

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM gapless_demand
     WINDOW by_month AS (PARTITION BY item ORDER BY month)
 )
-SELECT item, min(month) AS gap_start, max(month) AS gap_end, CAST(count(*) AS INTEGER) AS gap_months,
+SELECT item, min(month) AS gap_start, max(month) AS gap_end,
+       CAST(count(*) AS INTEGER) AS gap_months,
        CAST(arg_min(before, month) AS DOUBLE) AS qty_before,
        CAST(arg_max_null(after, month) AS DOUBLE) AS qty_after,
        qty_after IS NULL AS is_open

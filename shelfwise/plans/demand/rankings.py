@@ -17,7 +17,9 @@ def rank_sellers(monthly: DataFrame, places: int = 20) -> DataFrame:
     No month is ever sorted in one task. The leaders are picked per scan task first, and a previous
     place is found by counting the items that did at least as well.
     """
-    sellers = materialize(sales.active_only(monthly).select("item", "month", "quantity"))
+    quantity, mark = F.col("quantity"), F.col("mark")
+    sold = sales.active_only(monthly)
+    sellers = materialize(sold.select("item", "month", quantity.cast("double")))
     place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("quantity"), "item"))
     leaders = sellers.withColumn("place", place).where(F.col("place") <= places)
     month_totals = sellers.groupBy("month").agg(F.sum("quantity").alias("month_total"))
@@ -25,20 +27,19 @@ def rank_sellers(monthly: DataFrame, places: int = 20) -> DataFrame:
     # Both broadcasts hold at most ``places`` rows per calendar month.
     month_before = leaders.select("item", F.add_months("month", -1).alias("month"))
     marks = sellers.join(F.broadcast(month_before), ["item", "month"]).select(
-        "month", F.col("item").alias("leader"), F.col("quantity").alias("mark")
+        "month", F.col("item").alias("leader"), quantity.alias("mark")
     )
-    ahead = F.struct(-F.col("quantity"), "item") <= F.struct(-F.col("mark"), "leader")
+    ahead = (quantity > mark) | ((quantity == mark) & (F.col("item") <= F.col("leader")))
     previous_places = (
         sellers.join(F.broadcast(marks), "month")
         .where(ahead)
         .groupBy(F.col("leader").alias("item"), F.add_months("month", 1).alias("month"))
         .agg(F.count("*").alias("previous_place"))
     )
-    quantity = F.col("quantity").cast("double")
     return (
         leaders.join(month_totals, "month")
         .join(previous_places, ["item", "month"], "left")
-        .withColumn("share", quantity / F.col("month_total").cast("double"))
+        .withColumn("share", quantity / F.col("month_total"))
         .select("month", "place", "item", quantity, "share", "previous_place")
     )
 

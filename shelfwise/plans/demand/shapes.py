@@ -52,22 +52,25 @@ def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_seasons(monthly: DataFrame, period: Period, min_months: int = 24) -> DataFrame:
     """Twelve seasonal indices for each item that started selling at least ``min_months`` ago."""
-    whole_item = Window.partitionBy("item")
+    span, month_no = F.col("span"), F.col("index") + 1
+    # The span holds every month of the year equally often, plus its first few once more.
+    is_extra = F.pmod(month_no - F.month("first_month"), 12) < span % 12
+    observations = F.floor(span / 12) + is_extra.cast("int")
     return (
-        sales.fill_months(sales.active_only(monthly), period)
-        .groupBy("item", F.month("month").alias("month_no"))
-        .agg(
-            F.count("*").alias("observations"),
-            (F.sum("quantity").cast("double") / F.count("*")).alias("mean_qty"),
+        sales.by_item(sales.active_only(monthly))
+        .agg(F.min("month").alias("first_month"), sales.by_month_of_year().alias("totals"))
+        .withColumn("span", period.months_from(F.col("first_month")))
+        .where(span >= max(min_months, 12))
+        .select("*", F.posexplode("totals").alias("index", "total"))
+        .select(
+            "item",
+            month_no.alias("month_no"),
+            observations.alias("observations"),
+            (F.col("total").cast("double") / observations).alias("mean_qty"),
         )
-        .withColumns(
-            {
-                "seasonal_index": F.col("mean_qty") / F.avg("mean_qty").over(whole_item),
-                "span": F.sum("observations").over(whole_item),
-            }
+        .withColumn(
+            "seasonal_index", F.col("mean_qty") / F.avg("mean_qty").over(Window.partitionBy("item"))
         )
-        .where(F.col("span") >= min_months)
-        .drop("span")
     )
 
 
@@ -109,13 +112,14 @@ def find_spikes(monthly: DataFrame, min_months: int = 6, deviations: int = 5) ->
     A deviation below one unit counts as one, so that very steady items aren't flagged for noise.
     """
     quantities, median = F.col("months.quantity"), F.col("median_qty")
+    distances = F.transform(quantities, lambda quantity: F.abs(quantity - median))
     return (
         sales.active_only(monthly)
         .groupBy("item")
         .agg(F.collect_list(F.struct("month", "quantity")).alias("months"))
         .where(F.size("months") >= min_months)
         .withColumn("median_qty", _exact_median(quantities))
-        .withColumn("deviation", _exact_median(F.transform(quantities, lambda q: F.abs(q - median))))
+        .withColumn("deviation", _exact_median(distances))
         .withColumn("ceiling_qty", median + F.greatest("deviation", F.lit(1)) * deviations)
         .select("item", F.inline("months"), "median_qty", "deviation", "ceiling_qty")
         .withColumn("excess_qty", F.col("quantity") - F.col("ceiling_qty"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import array_total
+from shelfwise.functions.metrics import active_months
+from shelfwise.functions.series import series_mean, series_variance
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.operators.neighbours import nearest_neighbours
@@ -15,19 +16,18 @@ def demand_shapes(monthly: DataFrame, period: Period, min_active_months: int = 1
 
     The dot product of two such vectors is the Pearson correlation of the two items' demand.
     """
-    demand, centred = F.col("demand"), F.col("centred")
-    regular = F.size(F.filter(demand, lambda quantity: quantity > 0)) >= min_active_months
-    # Pairing with a repeated value computes the mean and the length once, not once per month.
-    means = F.array_repeat(array_total(demand) / period.months, period.months)
-    length = F.sqrt(array_total(F.transform(centred, lambda value: value * value)))
+    quantity, months = F.col("quantity").cast("double"), F.lit(period.months)
+    vector = F.transform("demand", lambda sold: (sold - F.col("mean")) / F.col("length"))
     return (
-        sales.demand_series(monthly.withColumn("quantity", F.col("quantity").cast("double")), period)
-        .where(regular & (F.array_min(demand) < F.array_max(demand)))
-        .withColumn("centred", F.zip_with(demand, means, lambda value, mean: value - mean))
-        .select(
-            F.col("item").alias("id"),
-            F.zip_with(centred, F.array_repeat(length, period.months), F.try_divide).alias("vector"),
+        sales.by_item(monthly)
+        .agg(
+            sales.demand_series(period).alias("demand"),
+            active_months(quantity).alias("active_months"),
+            series_mean(quantity, months).alias("mean"),
+            F.sqrt(series_variance(quantity, months) * months).alias("length"),
         )
+        .where((F.col("active_months") >= min_active_months) & (F.col("length") > 0))
+        .select(F.col("item").alias("id"), vector.alias("vector"))
     )
 
 

@@ -1,13 +1,13 @@
 """Demand totalled over time, by product family, and against returns."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import invoice_year
-from shelfwise.functions.numbers import exact_sum, finite
+from shelfwise.functions.numbers import exact_sum, finite, or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
-from shelfwise.operators.frames import decimals_as_doubles
+from shelfwise.operators.frames import decimals_as_doubles, require_present
 from shelfwise.operators.period import Period
 
 
@@ -16,16 +16,16 @@ def add_trailing_totals(monthly: DataFrame, period: Period) -> DataFrame:
     by_month = Window.partitionBy("item").orderBy("month")
     year_ago = F.col("year_ago")
     growth = (F.col("quantity") - year_ago).cast("double") / year_ago.cast("double")
+
+    def trailing(months: int) -> Column:
+        before = or_zero(F.lag("so_far", months).over(by_month))
+        return (F.col("so_far") - before).alias(f"trailing_{months}")
+
     return (
         sales.fill_months(monthly, period)
-        .select(
-            "item",
-            "month",
-            "quantity",
-            F.sum("quantity").over(by_month.rowsBetween(-2, 0)).alias("trailing_3"),
-            F.sum("quantity").over(by_month.rowsBetween(-11, 0)).alias("trailing_12"),
-            F.lag("quantity", 12).over(by_month).alias("year_ago"),
-        )
+        .withColumn("so_far", F.sum("quantity").over(by_month))
+        .withColumn("year_ago", F.lag("quantity", 12).over(by_month))
+        .select("item", "month", "quantity", trailing(3), trailing(12), "year_ago")
         .withColumn("growth", F.when(year_ago > 0, growth))
     )
 
@@ -48,32 +48,47 @@ def monthly_returns(lines: DataFrame) -> DataFrame:
 
 
 def roll_up(monthly: DataFrame) -> DataFrame:
-    """Total ``monthly_returns`` by family, year and month. A family is the number up to its dash."""
-    dash = F.instr("item", "-")
-    level = (
-        F.when(F.grouping("family") == 1, "total")
-        .when(F.grouping("year") == 1, "family")
-        .when(F.grouping("month_no") == 1, "year")
-        .otherwise("month")
-    )
+    """Total ``monthly_returns`` by family (the number up to its dash), year and month.
+
+    Marking each item's first row of a year, and its very first, makes distinct items add up like
+    any other count. The subtotals then only need one row per family and month.
+    """
+    dash, year = F.instr("item", "-"), invoice_year(F.col("month"))
+    year_before = F.lag(year).over(Window.partitionBy("item").orderBy("month"))
     keys = {
         "family": F.when(dash > 0, F.left("item", dash)).otherwise("none"),
-        "year": invoice_year(F.col("month")),
+        "year": year,
         "month_no": F.month("month"),
     }
-    totals = (
-        monthly.withColumns(keys)
-        .rollup(*keys)
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("item").alias("item_count"),
-            F.sum("sold_qty").alias("sold_qty"),
-            F.sum("returned_qty").alias("returned_qty"),
-            F.sum("quantity").alias("net_qty"),
-            level.alias("level"),
-        )
+    firsts = {
+        "in_month": F.lit(1),
+        "in_year": (~year.eqNullSafe(year_before)).cast("int"),
+        "ever": year_before.isNull().cast("int"),
+    }
+    amounts = ("line_count", "sold_qty", "returned_qty", "quantity")
+    sums = [F.sum(name).alias(name) for name in (*firsts, *amounts)]
+    level = (
+        F.when(F.col("family").isNull(), "total")
+        .when(F.col("year").isNull(), "family")
+        .when(F.col("month_no").isNull(), "year")
+        .otherwise("month")
+    )
+    item_count = (
+        F.when(level == "month", F.col("in_month"))
+        .when(level == "year", F.col("in_year"))
+        .otherwise(F.col("ever"))
+    )
+    by_month = monthly.withColumns(keys | firsts).groupBy(*keys).agg(*sums)
+    totals = by_month.rollup(*keys).agg(*sums)
+    return totals.select(
+        level.alias("level"),
+        *keys,
+        "line_count",
+        item_count.alias("item_count"),
+        "sold_qty",
+        "returned_qty",
+        F.col("quantity").alias("net_qty"),
     )
-    return totals.select("level", *totals.columns[:-1])
 
 
 def demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +117,32 @@ def summarise_returns(monthly: DataFrame) -> DataFrame:
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per item, and the months in which they cancelled out or exceeded its sales."""
     return summarise_returns(monthly_returns(Inputs(spark, data_dir).period_sales()))
+
+
+def find_main_customers(lines: DataFrame, min_percent: int = 50) -> DataFrame:
+    """The items of which one named customer bought at least ``min_percent``, returns aside.
+
+    Cash sales count toward an item's total but belong to no customer.
+    """
+    sold = require_present(lines, "item").where(finite(F.col("quantity")) > 0)
+    named = F.col("customer_no").isNotNull()
+    largest_first = F.struct(-F.col("bought"), "customer_no", "bought")
+    bought, total = F.col("main.bought"), F.col("sold_qty")
+    return (
+        sold.groupBy("item", "customer_no")
+        .agg(exact_sum(F.col("quantity")).alias("bought"))
+        .groupBy("item")
+        .agg(
+            F.sum("bought").alias("sold_qty"),
+            F.count("customer_no").alias("customers"),
+            F.min(F.when(named, largest_first)).alias("main"),
+        )
+        .where(bought * 100 >= total * min_percent)
+        .withColumn("share", F.try_divide(bought.cast("double"), total.cast("double")))
+        .select("item", "sold_qty", "customers", "main.customer_no", "share")
+    )
+
+
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose demand, and so whose reorder quantity, rests mostly on a single customer."""
+    return decimals_as_doubles(find_main_customers(Inputs(spark, data_dir).period_sales()))

@@ -5,7 +5,8 @@ WITH fitted AS (
            CASE WHEN min(qty) < max(qty) THEN regr_r2(qty, age) END AS r_squared,
            greatest(intercept + slope * months, 0) + greatest(intercept + slope * (months + 1), 0)
                + greatest(intercept + slope * (months + 2), 0) AS next_quarter_qty
-    FROM (SELECT *, row_number() OVER (PARTITION BY item ORDER BY month) - 1 AS age FROM gapless_demand)
+    FROM (SELECT *, row_number() OVER (PARTITION BY item ORDER BY month) - 1 AS age
+        FROM gapless_demand)
     GROUP BY item
     HAVING count(*) >= 6
 )

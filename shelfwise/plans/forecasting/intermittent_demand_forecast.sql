@@ -3,7 +3,8 @@ WITH histories AS (
     SELECT item, list(CAST(qty AS DOUBLE) ORDER BY month) AS sizes,
            list(CAST(wait AS DOUBLE) ORDER BY month)[2:] AS waits
     FROM (
-        SELECT *, date_diff('month', lag(month) OVER (PARTITION BY item ORDER BY month), month) AS wait
+        SELECT *, date_diff('month', lag(month) OVER (PARTITION BY item ORDER BY month), month)
+            AS wait
         FROM monthly_demand
         WHERE qty > 0
     )

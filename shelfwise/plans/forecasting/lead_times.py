@@ -24,8 +24,9 @@ def forecast_lead_times(dated_orders: DataFrame, train_before: date) -> DataFram
     shipping method. The effects are fitted in turn on each other's residuals and stay tables, so
     the number of suppliers is not limited by the memory of any one machine.
     """
+    container = container_size(F.col("ship_via")).alias("container")
     timed = require_present(dated_orders, "lead_days").select(
-        "uid", "supplier", container_size(F.col("ship_via")).alias("container"), "ordered_on", "lead_days"
+        "uid", "supplier", container, "ordered_on", "lead_days"
     )
     training = materialize(
         timed.where(F.col("ordered_on") < train_before)
@@ -45,9 +46,10 @@ def forecast_lead_times(dated_orders: DataFrame, train_before: date) -> DataFram
 
     by_container = materialize(fit("container", given=fit("supplier")))
     by_supplier = fit("supplier", given=by_container)
-    new_orders = salted_join(timed.where(F.col("ordered_on") >= train_before), by_container, "container")
+    new_orders = timed.where(F.col("ordered_on") >= train_before)
+    shipped = materialize(salted_join(new_orders, by_container, "container"))
     forecast = baseline + F.col("supplier_days") + or_zero("container_days")
-    return salted_join(materialize(new_orders), by_supplier, "supplier", "inner").select(
+    return salted_join(shipped, by_supplier, "supplier", "inner").select(
         "uid",
         "supplier",
         "lead_days",
@@ -63,7 +65,8 @@ def lead_time_forecast(
     train_before: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Learned lead times of recent orders; their error and the plain mean's go to ``scores``."""
-    forecasts = materialize(forecast_lead_times(Inputs(spark, data_dir).dated_orders(), train_before))
+    dated_orders = Inputs(spark, data_dir).dated_orders()
+    forecasts = materialize(forecast_lead_times(dated_orders, train_before))
     errors = forecasts.agg(
         F.count("*").alias("orders"),
         F.avg(F.abs(F.col("forecast_days") - F.col("lead_days"))).alias("model_mean_error"),

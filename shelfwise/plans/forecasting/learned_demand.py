@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import metrics
-from shelfwise.functions.numbers import array_total, or_zero
+from shelfwise.functions.numbers import or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.operators.period import Period
@@ -24,19 +24,22 @@ from shelfwise.session import materialize
 QUARTER = 3
 HALF_YEAR = 6
 
+_MONTHS_BACK = 18
+
 
 def forecast_quarter(monthly: DataFrame, period: Period) -> DataFrame:
     """Forecast the period's last quarter per item, beside the reorder rule and the actual demand.
 
     One linear model weighs recent demand against the same season a year earlier. Examples are
-    weighted down by the item's size, so that a few best sellers don't decide the fit alone.
+    weighted down by the item's size, so that a few best sellers don't decide the fit alone. If the
+    period is too short to learn from, the recent rate of sale is carried forward.
     """
     holdout = period.months - QUARTER
     known = F.when(period.index_of(F.col("month")) < holdout, F.col("quantity"))
     average = metrics.avg_per_month(metrics.total_sales(known), metrics.active_months(known))
     actual = or_zero(F.sum(F.when(known.isNull(), F.col("quantity")))).cast("double")
-    rule_qty = metrics.reorder_qty(average, QUARTER)
-    items = _histories(monthly, period, holdout, actual.alias("actual_qty"), rule_qty.alias("rule_qty"))
+    rule_qty = metrics.reorder_qty(average, QUARTER).alias("rule_qty")
+    items = _histories(monthly, period, holdout, actual.alias("actual_qty"), rule_qty)
 
     same_quarter = _sold(9, 12)
     growth = F.least((_sold(0, 6) + 5) / (_sold(12, 18) + 5), F.lit(2.0))
@@ -45,12 +48,13 @@ def forecast_quarter(monthly: DataFrame, period: Period) -> DataFrame:
     cutoffs = [holdout - QUARTER * back for back in range(1, 5)]
     examples = _at_cutoffs(items, cutoffs).select(
         features,
-        array_total(_after_cutoff(QUARTER)).alias("label"),
+        _sold_next(QUARTER).alias("label"),
         (1 / (1 + _sold(0, 12) / 4)).alias("weight"),
     )
     cases = _at_cutoffs(items, [holdout]).select("*", features)
     if examples.isEmpty():
-        predicted = cases.withColumn("prediction", _sold(0, QUARTER))
+        recent_rate = _sold(0, QUARTER) / F.least("cutoff", F.lit(QUARTER))
+        predicted = cases.withColumn("prediction", recent_rate * QUARTER)
     else:
         regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6)
         predicted = regression.fit(examples).transform(cases)
@@ -74,28 +78,30 @@ def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def estimate_dormancy(monthly: DataFrame, period: Period) -> DataFrame:
     """The probability that a selling item sells nothing in the period's last half year.
 
-    A logistic model reads how often, how lately and how much the item sold before.
+    A logistic model reads how often, how lately and how much the item sold before. If the past
+    doesn't show both outcomes, every item gets the smoothed overall rate.
     """
     holdout = period.months - HALF_YEAR
     sold_later = (period.index_of(F.col("month")) >= holdout) & (F.col("quantity") > 0)
     items = _histories(monthly, period, holdout, (~F.bool_or(sold_later)).alias("went_dormant"))
 
-    latest_first = F.transform(F.reverse(_before_cutoff(0, HALF_YEAR)), lambda sold: sold > 0)
+    quiet_months = sum((_sold(0, months) == 0).cast("int") for months in range(1, HALF_YEAR))
     spans = [(0, 3), (3, 6), (6, 12)]
     features = _features(
         [
-            F.array_position(latest_first, True),
+            quiet_months,
             *(_active(*span) for span in spans),
             *(F.log1p(_sold(*span)) for span in spans),
         ]
     )
     selling = _active(0, HALF_YEAR) > 0
     cutoffs = [holdout - HALF_YEAR - QUARTER * back for back in range(5)]
-    stopped = (array_total(_after_cutoff(HALF_YEAR)) == 0).cast("double").alias("label")
+    stopped = (_sold_next(HALF_YEAR) == 0).cast("double").alias("label")
     examples = _at_cutoffs(items, cutoffs).where(selling).select(features, stopped)
     cases = _at_cutoffs(items, [holdout]).where(selling).select("*", features)
-    if examples.isEmpty():
-        scored = cases.withColumn("risk", F.lit(0.5))
+    seen, stops = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if stops in (0, seen):
+        scored = cases.withColumn("risk", F.lit((stops + 1) / (seen + 2)))
     else:
         model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
         scored = model.transform(cases).withColumn("risk", vector_to_array("probability")[1])
@@ -119,37 +125,37 @@ def dormancy_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _histories(monthly: DataFrame, period: Period, holdout: int, *outcomes: Column) -> DataFrame:
-    """Per item, its non-negative ``history`` before month ``holdout``, and the ``outcomes``."""
-    series = sales.demand_series(monthly, period, *outcomes)
-    known = F.slice("demand", 1, max(holdout, 0))
-    history = F.transform(known, lambda quantity: F.greatest(quantity.cast("double"), F.lit(0.0)))
-    return materialize(series.withColumn("history", history).drop("demand"))
+    """Per item, its ``history`` before month ``holdout``, and the ``outcomes``."""
+    history = sales.demand_series(period, max(holdout, 0)).alias("history")
+    first_index = period.index_of(F.min("month")).alias("first_index")
+    return materialize(sales.by_item(monthly).agg(history, first_index, *outcomes))
 
 
 def _at_cutoffs(items: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """One row per item and ``cutoff`` that it had a line before."""
+    """One row per item and cutoff that it had a line before, with the demand around the cutoff.
+
+    ``back_0`` is the last month before it and ``ahead_0`` the first after. None is negative.
+    """
+    offsets = {f"back_{no}": -1 - no for no in range(_MONTHS_BACK)}
+    offsets |= {f"ahead_{no}": no for no in range(HALF_YEAR)}
+    months = (f"greatest(get(history, cutoff + {by}), 0) AS {name}" for name, by in offsets.items())
     rows = items.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-    return rows.where(F.col("first_index") < F.col("cutoff"))
+    return rows.where(F.col("first_index") < F.col("cutoff")).selectExpr("*", *months)
 
 
 def _features(values: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*values).cast("array<double>")).alias("features")
 
 
-def _before_cutoff(nearest: int, farthest: int) -> Column:
-    """The history from ``farthest`` up to ``nearest`` months before the cutoff."""
-    start = F.greatest(F.col("cutoff") - farthest, F.lit(0))
-    end = F.greatest(F.col("cutoff") - nearest, F.lit(0))
-    return F.slice("history", start + 1, end - start)
-
-
-def _after_cutoff(months: int) -> Column:
-    return F.slice("history", F.col("cutoff") + 1, months)
-
-
 def _sold(nearest: int, farthest: int) -> Column:
-    return array_total(_before_cutoff(nearest, farthest))
+    """The demand from ``farthest`` up to ``nearest`` months before the cutoff."""
+    return F.expr(" + ".join(f"back_{no}" for no in range(nearest, farthest)))
 
 
 def _active(nearest: int, farthest: int) -> Column:
-    return F.size(F.array_remove(_before_cutoff(nearest, farthest), 0.0))
+    """How many of those months had any demand."""
+    return F.expr(" + ".join(f"int(back_{no} > 0)" for no in range(nearest, farthest)))
+
+
+def _sold_next(months: int) -> Column:
+    return F.expr(" + ".join(f"ahead_{no}" for no in range(months)))

@@ -1,9 +1,7 @@
-"""Forecasts made from each item's own history, and a backtest of the reorder rule.
-
-An item's history is at most one value per calendar month, so the recursions run as array
-expressions inside the JVM.
-"""
+"""Forecasts made from each item's own history, and a backtest of the reorder rule."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shelfwise.config import DEFAULT_RULES, Rules
 from shelfwise.functions import metrics
 from shelfwise.functions.dates import months_apart
 from shelfwise.functions.numbers import truncate_int
+from shelfwise.functions.series import series_covariance, series_mean, series_variance
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.operators.frames import decimals_as_doubles
@@ -59,25 +58,29 @@ def reorder_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 def smooth_exponentially(monthly: DataFrame, period: Period, horizon: int = 3) -> DataFrame:
     """Simple exponential smoothing, with the smallest weight that fits each item's past best."""
-    series = F.col("series")
-
-    def fit(alpha: Column) -> Column:
-        def state(level: Column, squares: Column) -> Column:
-            return F.struct(alpha.alias("alpha"), level.alias("level"), squares.alias("squares"))
-
-        def step(before: Column, demand: Column) -> Column:
-            error = demand - before["level"]
-            return state(before["level"] + alpha * error, before["squares"] + error * error)
+    weights = np.array(SMOOTHING_WEIGHTS)
+
+    # Every weight needs its own pass over the series; numpy makes them all at once per batch.
+    @F.pandas_udf("alpha double, level double")
+    def best_fit(series: pd.Series) -> pd.DataFrame:
+        levels, squares = np.zeros((2, len(series), len(weights)))
+        started = np.zeros((len(series), 1), dtype=bool)
+        for demand in np.stack(series.values).T[:, :, None]:
+            errors = np.where(started, demand - levels, 0.0)
+            levels = np.where(started, levels + weights * errors, demand)
+            squares += errors * errors
+            started |= demand > 0
+        best = (squares <= squares.min(axis=1, keepdims=True) * (1 + _NEGLIGIBLE)).argmax(axis=1)
+        return pd.DataFrame({"alpha": weights[best], "level": levels[np.arange(len(best)), best]})
 
-        return F.aggregate(series, state(series[0], F.lit(0.0)), step)
-
-    good_enough = F.array_min("fits.squares") * (1 + _NEGLIGIBLE)
     return (
-        sales.demand_series(decimals_as_doubles(sales.active_only(monthly)), period)
-        .withColumn("series", F.slice("demand", F.col("first_index") + 1, period.months))
-        .withColumn("fits", F.transform(F.lit(SMOOTHING_WEIGHTS), fit))
-        .withColumn("best", F.filter("fits", lambda tried: tried["squares"] <= good_enough)[0])
-        .select("item", F.size(series).alias("months"), "best.alpha", "best.level")
+        sales.by_item(sales.active_only(monthly))
+        .agg(
+            period.months_from(F.min("month")).alias("months"),
+            sales.demand_series(period).alias("series"),
+        )
+        .withColumn("fit", best_fit("series"))
+        .select("item", "months", "fit.alpha", "fit.level")
         .withColumn("forecast_qty", F.col("level") * horizon)
     )
 
@@ -120,21 +123,27 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 def fit_trends(monthly: DataFrame, period: Period, min_months: int = 6) -> DataFrame:
     """A least-squares line through each item's demand, from the month of its first line on."""
-    demand, age = F.col("quantity"), F.col("age")
-    ahead = (F.col("intercept") + F.col("slope") * (F.col("months") + step) for step in range(3))
+    demand, index = F.col("quantity").cast("double"), period.index_of(F.col("month"))
+    length = period.months_from(F.min("month"))
+    months, slope = F.col("months"), F.col("slope")
+    ahead = (F.col("intercept") + slope * (months + step) for step in range(3))
     fitted = (
-        sales.fill_months(decimals_as_doubles(monthly), period)
-        .groupBy("item")
+        monthly.groupBy("item")
         .agg(
-            F.count("*").cast("int").alias("months"),
-            F.regr_slope(demand, age).alias("slope"),
-            F.regr_intercept(demand, age).alias("intercept"),
-            F.when(
-                F.min(demand) < F.max(demand),
-                F.try_divide(F.covar_pop(demand, age) ** 2, F.var_pop(demand) * F.var_pop(age)),
-            ).alias("r_squared"),
+            length.alias("months"),
+            series_mean(demand, length).alias("mean"),
+            series_variance(demand, length).alias("variance"),
+            series_covariance(demand, index, length).alias("covariance"),
+        )
+        .where(months >= min_months)
+        .withColumn("slope", F.try_divide(F.col("covariance") * 12, months * months - 1))
+        .select(
+            "item",
+            "months",
+            "slope",
+            (F.col("mean") - slope * (months - 1) / 2).alias("intercept"),
+            F.try_divide(slope * F.col("covariance"), "variance").alias("r_squared"),
         )
-        .where(F.col("months") >= min_months)
         .withColumn("next_quarter_qty", sum(F.greatest(value, F.lit(0.0)) for value in ahead))
     )
     return fitted.withColumns(

@@ -5,26 +5,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import array_total, or_zero
+from shelfwise.functions.numbers import array_total
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.plans.forecasting.scores import report_scores
 from shelfwise.session import materialize
 
-_MONTHS = range(12)
-
 
 def seasonal_profiles(monthly: DataFrame, min_active_months: int = 12) -> DataFrame:
     """Each regular seller's ``profile``, twelve shares from January on, and its ``peak_month``."""
-    quantity, month_no = F.col("quantity"), F.month("month")
-    by_month = F.array(*(or_zero(F.sum(F.when(month_no == at + 1, quantity))) for at in _MONTHS))
     shares = F.transform("by_month", lambda part: part.cast("double") / F.col("total"))
     return (
-        sales.active_only(monthly)
-        .groupBy("item")
+        sales.by_item(sales.active_only(monthly))
         .agg(
-            by_month.alias("by_month"),
-            F.sum(quantity).cast("double").alias("total"),
+            sales.by_month_of_year().alias("by_month"),
+            F.sum("quantity").cast("double").alias("total"),
             F.count("*").alias("active_months"),
         )
         .where(F.col("active_months") >= min_active_months)
@@ -55,7 +50,7 @@ def seasonal_clusters(
     """
     profiles = seasonal_profiles(Inputs(spark, data_dir).monthly_demand())
     grouped = cluster_profiles(profiles, clusters)
-    mean_profile = F.array(*(F.avg(F.col("profile")[at]) for at in _MONTHS))
+    mean_profile = F.array(*(F.avg(F.col("profile")[at]) for at in range(12)))
     summary = grouped.groupBy("cluster").agg(
         F.count("*").alias("items"), mean_profile.alias("mean_profile")
     )

@@ -5,21 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, orders
 from shelfwise.operators.frames import move_to_end
-from shelfwise.session import output_folder
+from shelfwise.session import materialize, output_folder
 from shelfwise.sources import pages
 from shelfwise.sources.tables import quarantine
 
 
 def read_item_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per record in the item responses. Unreadable pages go to ``quarantine``."""
-    parsed = pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))
+    parsed = materialize(pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages")))
     quarantine(pages.unreadable_pages(parsed), output_folder(spark, out_dir), "item_pages")
     return catalogue.flatten_items(pages.item_records(parsed))
 
 
 def read_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per order line in the order responses. Unreadable pages go to ``quarantine``."""
-    parsed = pages.parse_order_pages(Inputs(spark, data_dir).table("order_pages"))
+    parsed = materialize(pages.parse_order_pages(Inputs(spark, data_dir).table("order_pages")))
     quarantine(pages.unreadable_pages(parsed), output_folder(spark, out_dir), "order_pages")
     lines = orders.all_lines(pages.order_records(parsed)).drop("supplier")
     key = ("page_id", "position", "line_no")

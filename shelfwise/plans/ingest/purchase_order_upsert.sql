@@ -9,6 +9,7 @@ WITH newest AS (
 SELECT uid, CAST(line_no AS INTEGER) AS line_no, po_number, promised_date,
        line.item.number AS item, nullif(line.quantity, 'NaN') AS quantity, fetched_at
 FROM (
-    SELECT *, unnest(order_lines) AS line, generate_subscripts(order_lines, 1) AS line_no FROM newest
+    SELECT *, unnest(order_lines) AS line, generate_subscripts(order_lines, 1) AS line_no
+    FROM newest
 )
 WHERE line.line_type = 'Transaction'

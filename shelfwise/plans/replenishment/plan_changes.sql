@@ -1,7 +1,8 @@
 -- uses: reorder_metrics
 WITH old AS (
     SELECT item,
-           CAST(round_even(CAST(trunc(sum(qty)) AS BIGINT) / count(*) FILTER (qty > 0), 0) AS BIGINT)
+           CAST(round_even(CAST(trunc(sum(qty)) AS BIGINT) / count(*) FILTER (qty > 0), 0)
+               AS BIGINT)
                AS average
     FROM monthly_demand
     WHERE month < (SELECT date_trunc('month', end_ts) FROM report_window)

@@ -45,10 +45,10 @@ def build_plan(
     monthly = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix))
     sold = materialize(demand.sales_totals(monthly, sales.month_cells()).join(named, "item"))
     measures = orders.order_cells(selected_orders, on_duplicate).join(sold, "item", "full")
-    rows = demand.add_metrics(demand.item_demand(measures, catalogue.plan_rows(items, rules)), rules)
+    planned = demand.item_demand(measures, catalogue.plan_rows(items, rules))
     metrics = (Heading(name, "metric", name, name).over(F.col(name)) for name in METRICS)
     return widen(
-        rows.select(*ROW_KEY, "orders", "months", *metrics),
+        demand.add_metrics(planned, rules).select(*ROW_KEY, "orders", "months", *metrics),
         orders=orders.order_headings(selected_orders),
         months=sales.month_headings(sold),
     )
@@ -67,14 +67,6 @@ def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) ->
     return reports.read_snapshot(inputs.spark, f"{out_dir}/snapshots", run_date)
 
 
-def publish_report(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
-    """Store the day's snapshot, then replace ``report``; return the published table."""
-    plan = snapshot_plan(inputs, out_dir, run_date, rules)
-    report = build_report(plan, inputs.quote_lines(rules))
-    reports.write_report(report, f"{out_dir}/report")
-    return inputs.spark.read.schema(report.schema).parquet(f"{out_dir}/report")
-
-
 def replenishment_plan(
     spark: SparkSession,
     data_dir: str,
@@ -105,12 +97,16 @@ def replenishment_report(
     run_date: date = DEFAULT_RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The whole run: snapshot and publish the report, and return each published row in brief.
+    """The whole run: store the day's snapshot, replace ``report``, and summarise its rows."""
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    plan = snapshot_plan(inputs, out_dir, run_date, rules)
+    report = build_report(plan, inputs.quote_lines(rules))
+    reports.write_report(report, f"{out_dir}/report")
+    return summarise_rows(spark.read.schema(report.schema).parquet(f"{out_dir}/report"))
 
-    The order, month and quote columns are summed into ``ordered_qty``, ``sold_qty`` and
-    ``quoted_qty``.
-    """
-    report = publish_report(Inputs(spark, data_dir), output_folder(spark, out_dir), run_date, rules)
+
+def summarise_rows(report: DataFrame) -> DataFrame:
+    """A wide report under a fixed schema, with its order, month and quote cells each summed."""
 
     def row_total(section: str, number_type: str) -> Column:
         names = (heading.name for heading in headings_of(report, section))
@@ -139,11 +135,16 @@ def replenishment_report_export(
 
     Captions and totals are taken from the written files, so they prove what a reader will get.
     """
-    out_dir = output_folder(spark, out_dir)
-    report = publish_report(Inputs(spark, data_dir), out_dir, run_date, rules)
-    path = f"{out_dir}/report_csv"
-    reports.write_report(sort_rows(report, ROW_KEY), path, "csv")
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    plan = snapshot_plan(inputs, out_dir, run_date, rules)
+    report = build_report(plan, inputs.quote_lines(rules))
+    reports.write_report(report, f"{out_dir}/report_csv", "csv")
+    return total_exported_columns(report, f"{out_dir}/report_csv")
+
 
+def total_exported_columns(report: DataFrame, path: str) -> DataFrame:
+    """Caption and totals of each number column, read from the report's CSV files at ``path``."""
+    spark = report.sparkSession
     first_number = report.columns.index("stock") + 1
     sections = F.lit(["stock", *(heading.section for heading in headings_of(report))])
     cells = F.posexplode(F.array(*report.columns[first_number - 1 :])).alias("index", "amount")
@@ -163,7 +164,7 @@ def replenishment_report_export(
         .join(totals, "column_no", "left")
         .select(
             "column_no",
-            sections[F.col("column_no") - first_number].alias("section"),
+            F.get(sections, F.col("column_no") - first_number).alias("section"),
             "caption",
             *(or_zero(name).alias(name) for name in ("row_count", "nonzero_cells", "total")),
         )

@@ -2,7 +2,8 @@
 -- uses: reorder_metrics, order_matrix, quote_matrix, report_columns
 WITH by_item(item, section, label, amount) AS (
     SELECT item, 'order', po_number, quantity FROM order_matrix
-    UNION ALL SELECT item, 'month', strftime(month, '%Y-%m'), CAST(qty AS DOUBLE) FROM monthly_demand
+    UNION ALL SELECT item, 'month', strftime(month, '%Y-%m'), CAST(qty AS DOUBLE)
+        FROM monthly_demand
     UNION ALL SELECT item, 'quote', label, mean_qty FROM quote_matrix
 ), cells AS (
     SELECT item, item_name, stock, section, label, amount

@@ -2,7 +2,8 @@
 -- uses: dated_orders, sales_matrix, quote_matrix
 WITH headings(place, section, label, caption) AS (
     SELECT 0, 'stock', 'stock', 'stock'
-    UNION SELECT 1, 'order', po_number, min(caption) FROM dated_orders WHERE is_selected GROUP BY ALL
+    UNION SELECT 1, 'order', po_number, min(caption)
+        FROM dated_orders WHERE is_selected GROUP BY ALL
     UNION SELECT 2, 'month', strftime(month, '%Y-%m'), strftime(month, '%Y-%m') FROM sales_matrix
     UNION SELECT 2 + no, 'metric', name, name
           FROM unnest(['total_sales', 'active_months', 'avg_per_month', 'months_supply',

@@ -3,7 +3,8 @@ WITH named AS (
     SELECT DISTINCT item FROM flat_items WHERE is_listed AND item_name IS NOT NULL
 ), cells AS (
     SELECT item,
-           unnest((SELECT list(DISTINCT month) FROM monthly_demand JOIN named USING (item))) AS month
+           unnest((SELECT list(DISTINCT month) FROM monthly_demand JOIN named USING (item)))
+               AS month
     FROM named
 )
 SELECT item, month, strftime(month, 'm_%Y_%m') AS column_name,

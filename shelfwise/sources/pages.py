@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.skew import spread
+from shelfwise.sources.tables import read_files
 
 # Of two page records the newer has the later fetch, then the later page, then the later place.
 RECORD_ORDER = ("fetched_at", "page_id", "position")
@@ -30,40 +31,37 @@ _ORDER = """struct<
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _END_MARK = "shelfwise_end_of_page"
-_PAGE_FILE_NAME = r"/([0-9]{1,18})(?:_([0-9]{8}T[0-9]{6}))?\.json\z"
+_PAGE_FILE_NAME = r"(?:\A|/)([0-9]{1,18})(?:_([0-9]{8}T[0-9]{6}))?\.json\z"
 
 
-def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder with one response per file as a table of pages.
+def as_pages(landed: DataFrame) -> DataFrame:
+    """Landed files with one response each, as pages. Works on a table or a stream.
 
     A file called ``<page_id>_<yyyyMMddTHHmmss>.json`` states its own id and fetch time. What the
-    name leaves out comes from a hash of the path and from the modification time.
+    name leaves out comes from a hash of the path and from the time of landing.
     """
-    page_id = F.regexp_extract("path", _PAGE_FILE_NAME, 1).try_cast("long")
-    stamp = F.regexp_extract("path", _PAGE_FILE_NAME, 2)
+    page_id = F.regexp_extract("source_file", _PAGE_FILE_NAME, 1).try_cast("long")
+    stamp = F.regexp_extract("source_file", _PAGE_FILE_NAME, 2)
     fetched_at = F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    landed = spark.read.format("binaryFile").load(path)
     return landed.select(
-        F.coalesce(page_id, F.xxhash64("path")).alias("page_id"),
-        F.coalesce(
-            fetched_at.try_cast("timestamp_ntz"), F.col("modificationTime").cast("timestamp_ntz")
-        ).alias("fetched_at"),
+        F.coalesce(page_id, F.xxhash64("source_file")).alias("page_id"),
+        F.coalesce(fetched_at.try_cast("timestamp_ntz"), "landed_at").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
 def parse_item_pages(pages: DataFrame) -> DataFrame:
-    """Add each item page's ``records``, or the ``problem`` that makes it unreadable."""
-    return _parse(pages, _ITEM)
+    """Replace each item page's body by its ``records``, or add the ``problem`` with it."""
+    return _parse(pages, _ITEM).withColumn("body", _body_if_unreadable())
 
 
 def parse_order_pages(pages: DataFrame) -> DataFrame:
-    """Add each order page's ``records``, or the ``problem`` that makes it unreadable."""
-    return _parse(pages, _ORDER)
+    """Replace each order page's body by its ``records``, or add the ``problem`` with it."""
+    return _parse(pages, _ORDER).withColumn("body", _body_if_unreadable())
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
-    """Check and count the records of any kind of page without decoding their fields."""
+    """Check and count the records of any kind of page, keeping its body."""
     return _parse(pages, "struct<UID: string>")
 
 
@@ -123,12 +121,12 @@ def before_all_pages(rows: DataFrame) -> DataFrame:
 
 def read_item_pages(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue records from a folder of landed item responses."""
-    return item_records(parse_item_pages(read_page_files(spark, path)))
+    return item_records(parse_item_pages(as_pages(read_files(spark, path, "json"))))
 
 
 def read_order_pages(spark: SparkSession, path: str) -> DataFrame:
     """Purchase orders from a folder of landed order responses."""
-    return order_records(parse_order_pages(read_page_files(spark, path)))
+    return order_records(parse_order_pages(as_pages(read_files(spark, path, "json"))))
 
 
 def _parse(pages: DataFrame, record_type: str) -> DataFrame:
@@ -136,7 +134,7 @@ def _parse(pages: DataFrame, record_type: str) -> DataFrame:
     envelope = F.explode(F.array(_envelope(F.col("body"), record_type)))
     page = F.col("envelope.page")
     complete = page.isNotNull() & F.col("envelope")[_END_MARK].isNotNull()
-    # An element that is not an object voids the typed array; such pages are read element by element.
+    # An element that is no object voids the typed array, so such pages are read element-wise.
     one_by_one = F.transform(
         _envelope(F.col("body"), "string")["page"]["Items"],
         lambda element: F.from_json(element, record_type, _STRICT_JSON),
@@ -166,6 +164,10 @@ def _envelope(body: Column, element_type: str) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
+def _body_if_unreadable() -> Column:
+    return F.when(F.col("problem").isNotNull(), F.col("body"))
+
+
 def _records(parsed: DataFrame) -> DataFrame:
     elements = F.posexplode("records").alias("index", "record")
     return parsed.select("page_id", "fetched_at", elements).withColumn(

@@ -46,5 +46,12 @@ TABLE_SCHEMAS = {
     "workbook_files": "source_file string, landed_at timestamp_ntz, content binary",
 }
 
-# The headers under which a sales workbook holds each column.
+# The headers under which the sales and control workbooks hold each column.
 SALES_HEADERS = {"item": "Item", "quantity": "Quantity", "invoice_ts": "Invoice Date"}
+WORKBOOK_HEADERS = {
+    "invoice_history": SALES_HEADERS,
+    "invoice_recent": SALES_HEADERS,
+    "report_window": {"start_ts": "StartDate YYYY-MM-DD", "end_ts": "EndDate YYYY-MM-DD"},
+    "selected_orders": {"po_number": "PurchaseOrderNumber"},
+    "reject_list": {"item": "Item"},
+}

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfwise.sources import files
 
+Reader = DataFrameReader | DataStreamReader
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 
@@ -55,6 +60,26 @@ def read_table(
     return reader.load(first_existing(spark, candidates))
 
 
+def read_files(
+    spark: SparkSession, path: str, extension: str, reader: Reader | None = None
+) -> DataFrame:
+    """One ``(source_file, landed_at, content)`` row per matching file at or below ``path``.
+
+    ``source_file`` is the path relative to the folder, or the name of a single file. Pass a
+    ``readStream`` as the ``reader`` to follow the folder.
+    """
+    root = files.qualified(spark, path)
+    if not files.is_folder(spark, path):
+        root = root.rpartition("/")[0]
+    binary = (reader or spark.read).format("binaryFile").schema(_BINARY_FILE)
+    landed = binary.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}").load(path)
+    return landed.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("source_file"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        "content",
+    )
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table in place of any earlier one at ``path``."""
     df.write.mode("overwrite").format(fmt).options(**_options(WRITE_OPTIONS, fmt)).save(path)

@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfwise.functions.dates import iso_timestamp, serial_timestamp
 from shelfwise.functions.numbers import finite, plain_decimal
 from shelfwise.operators.skew import spread
-from shelfwise.sources import files, xlsx
+from shelfwise.session import materialize
+from shelfwise.sources import xlsx
+from shelfwise.sources.tables import read_files
 
 # The decoder travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -19,28 +21,29 @@ cloudpickle.register_pickle_by_value(xlsx)
 FIRST_SHEET = 1
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``(source_file, landed_at, content)`` row per xlsx file at or below ``path``.
+def read_workbooks(
+    spark: SparkSession,
+    path: str,
+    sheet: int | str = FIRST_SHEET,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One sheet of every workbook at ``path``, for input that must be complete.
 
-    ``source_file`` is the path relative to the folder, or the name of a single file.
+    A file that is unreadable or lacks a header fails the job. Returns ``by_header`` rows if
+    ``headers`` are given, else ``sheet_rows``.
     """
-    root = files.qualified(spark, path)
-    if not files.is_folder(spark, path):
-        root = root.rpartition("/")[0]
-    reader = spark.read.format("binaryFile")
-    landed = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(path)
-    return landed.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("source_file"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
+    decoded = materialize(decode_workbooks(read_files(spark, path, "xlsx"), sheet))
+    checked = decoded if headers is None else header_columns(decoded, headers)
+    if damaged := unreadable_files(checked).first():
+        raise ValueError(f"Can't read {damaged.source_file} at {path}: {damaged.problem}")
+    return sheet_rows(decoded) if headers is None else by_header(sheet_rows(decoded), checked)
 
 
 def decode_workbooks(workbooks: DataFrame, sheet: int | str | None = None) -> DataFrame:
     """Decode workbook files into one row per sheet row that holds a value.
 
-    ``cells`` maps a column number to the cell's ``kind`` and stored ``text``. An unreadable file
-    gives a single row with a ``problem`` instead; see ``sheet_rows`` and ``unreadable_files``.
+    ``cells`` maps a column number to the cell's ``kind`` and stored ``text``. A file without such
+    rows gives one row without a ``row_no``, which names the ``problem`` if it is unreadable.
 
     Args:
         workbooks: Rows of ``source_file`` and ``content``.
@@ -53,7 +56,7 @@ def decode_workbooks(workbooks: DataFrame, sheet: int | str | None = None) -> Da
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The rows of the readable workbooks."""
-    return decoded.where(F.col("problem").isNull()).drop("problem")
+    return decoded.where(F.col("row_no").isNotNull()).drop("problem")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
@@ -82,26 +85,25 @@ def by_position(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("source_file", "row_no", *texts)
 
 
-def header_columns(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def header_columns(decoded: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Find each header in row 1 of one sheet per file; the leftmost exact match counts.
 
     Returns one row per file with a column number under each key of ``headers``, and a
-    ``problem`` if any header is missing.
+    ``problem`` if the file is unreadable or any header is missing.
     """
 
     def leftmost(header: str) -> Column:
         matches = F.map_filter("cells", lambda _, cell: cell["text"] == header)
         return F.min(F.when(F.col("row_no") == 1, F.array_min(F.map_keys(matches))))
 
-    found = rows.groupBy("source_file").agg(
+    found = decoded.groupBy("source_file", "problem").agg(
         *(leftmost(header).alias(name) for name, header in headers.items())
     )
     missing = F.concat_ws(
         ", ", *(F.when(F.col(name).isNull(), header) for name, header in headers.items())
     )
-    return found.withColumn(
-        "problem", F.when(missing != "", F.concat(F.lit("missing header: "), missing))
-    )
+    incomplete = F.when(missing != "", F.concat(F.lit("missing header: "), missing))
+    return found.withColumn("problem", F.coalesce("problem", incomplete))
 
 
 def by_header(rows: DataFrame, columns: DataFrame) -> DataFrame:

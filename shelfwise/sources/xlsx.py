@@ -47,17 +47,17 @@ def decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Turn ``(source_file, content)`` rows into ``SHEET_ROWS``.
 
-    A file gives either all its rows or, if any part is damaged, one row that names the problem.
+    A file gives all its rows or none. With none, a single row stands for it and names any damage.
     """
     for batch in batches:
         for source_file, content in zip(batch["source_file"].to_pylist(), batch["content"]):
             rows = ((source_file, *row, None) for row in _workbook_rows(content.as_py(), sheet))
             try:
-                decoded = list(_in_batches(rows))
+                decoded, problem = list(_in_batches(rows)), None
             except _DAMAGE as error:
-                problem = f"{type(error).__name__}: {error}"
-                decoded = _in_batches(iter([(source_file, None, None, None, None, problem)]))
-            yield from decoded
+                decoded, problem = [], f"{type(error).__name__}: {error}"
+            stand_in = {"source_file": source_file, "problem": problem}
+            yield from decoded or [pa.RecordBatch.from_pylist([stand_in], SHEET_ROWS)]
 
 
 def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

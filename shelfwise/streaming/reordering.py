@@ -50,7 +50,7 @@ class ReorderMetrics(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sold = self._monthly_demand(batch)
         self.monthly.merge(batch_id, sold, _add_quantities)
-        affected = sold.select("item").distinct()
+        affected = sold.select("item")
         monthly, rows = self.monthly.lookup(affected), self.plan.lookup(affected)
         self.plan.upsert(
             batch_id, demand.reorder_metrics(monthly, rows.drop(*demand.METRICS), self.rules)
@@ -96,8 +96,7 @@ class DemandSurges(StreamJob):
         )
         watched_sales = salted_join(sold, self.watched.read(), "item", "inner")
         self.instants.merge(batch_id, watched_sales, _add_quantities)
-        touched = self.instants.lookup(sold.select("item", "month").distinct())
-        with cached(touched):
+        with cached(self.instants.lookup(sold.select("item", "month"))) as touched:
             self.alerts.upsert(batch_id, find_surges(touched))
 
     def result(self) -> DataFrame:
@@ -108,7 +107,7 @@ def find_surges(instants: DataFrame) -> DataFrame:
     """The item months whose sales per instant add up to more than ``reorder_qty``, and when."""
     by_minute = minute_number(F.col("invoice_ts"))
     keys = ["item", "month"]
-    running = running_sum(instants, "so_far", F.col("quantity"), keys, "invoice_ts", by_minute)
+    running = running_sum(instants, keys, "invoice_ts", by_minute, so_far=F.col("quantity"))
     above = F.when(F.col("so_far") > F.col("reorder_qty"), F.col("invoice_ts"))
     months = running.groupBy(*keys, "reorder_qty").agg(
         F.max("so_far").alias("sold_qty"), F.min(above).alias("crossed_at")

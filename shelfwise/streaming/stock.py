@@ -81,9 +81,10 @@ class StockoutSpells(_ItemPageJob):
         self.spells = self._table("stockout_spells", _SPELLS, ["uid", "out_at"])
 
     def apply_records(self, records: DataFrame, batch_id: int) -> None:
-        fresh = require_present(records, "stock").select("uid", "item", "stock", *pages.RECORD_ORDER)
+        counted = require_present(records, "stock")
+        fresh = counted.select("uid", "item", "stock", *pages.RECORD_ORDER)
         self.readings.merge(batch_id, _one_per_fetch(fresh), _one_per_fetch)
-        affected = fresh.select("uid").distinct()
+        affected = fresh.select("uid")
         with cached(self.readings.lookup(affected)) as readings:
             self.spells.upsert(batch_id, find_spells(readings), self.spells.lookup(affected))
 

@@ -11,6 +11,8 @@ from tests.support.tables import write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        # Keeps even tiny inputs in several partitions, as real ones are.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",

@@ -13,7 +13,7 @@ from tests.support.rows import band, subtotal, window
 NAN, INF = float("nan"), float("inf")
 
 ITEMS = ["23-1", "23-a", "23-A", "23-A ", "23-X1", "23-x1", "23-PACK P2", "24-1", "x23-1", "230-1"]
-ITEMS += ["23-é", "23-é", "23-ß", "23-SS", "23-\U0001f4e6", "23-Ａ", "", "FREIGHT"]
+ITEMS += ["23-é", "23-e\u0301", "23-ß", "23-SS", "23-\U0001f4e6", "23-Ａ", "", "FREIGHT"]
 ITEMS += [f"23-{number}" for number in range(10, 24)]
 STRAYS = [None, "23-unknown", " 23-1", "23-pack p2"]
 NAMES = ["Mug", "Mug", "Standard Lamp", "lamp stand", "", None, 'Tray, "large"\nblue', " 箱\r\n"]
@@ -30,10 +30,12 @@ PROMISES = ["2024-09-15T23:00:00", "2024-09-16T00:00:00", "2024-10-15", "2024-10
 PROMISES += ["2025-03-15", "2025-03-16", "2023-08-01", "2024-02-30", "2024-9-20", "soon", None]
 SHIPPING = ["20ft", "20FT ", "Air", " ", "", None]
 PO_NUMBERS = ["P1", "p1", "P.1", "P/1", "P 1", "P2", "item", "P3 "]
-QUOTED = ["10", "15.9", " 7 ", "-3.9", "0", "0.99999999999999999999", "1,200", "TBA", "5.", "5\n", ""]
+QUOTED = ["10", "15.9", " 7 ", "-3.9", "0", "0.99999999999999999999"]
+QUOTED += ["1,200", "TBA", "5.", "5\n", ""]
 BROKEN_BODIES = [None, "", "<html>Too slow</html>", '{"Errors": []}', '{"Items": "none"}', "null"]
 BROKEN_BODIES += ['{"Items": [{"UID": "u1"}', '{"Items": [{"UID": "u1"}]} {', '[{"Items": []}]']
-BROKEN_BODIES += ["{'Items': [{'UID': 'u1'}]}", '{"Items": []}', '{"Items": [null, 5, {"UID": "u2"}]}']
+BROKEN_BODIES += ["{'Items': [{'UID': 'u1'}]}", '{"Items": []}']
+BROKEN_BODIES += ['{"Items": [null, 5, {"UID": "u2"}]}']
 
 
 def awkward_tables(seed):
@@ -53,8 +55,8 @@ def awkward_tables(seed):
         "item_pages": maker.pages(maker.page_item),
         "purchase_orders": [maker.order(f"u{no}") for no in range(60)],
         "order_pages": maker.pages(maker.page_order),
-        "selected_orders": [{"po_number": number} for number in [*PO_NUMBERS[:-1], "P1", "P3", None]],
-        "quote_report": maker.quotes("big", 260) + maker.quotes("BIG", 60) + maker.quotes("bare", 5),
+        "selected_orders": [{"po_number": no} for no in [*PO_NUMBERS[:-1], "P1", "P3", None]],
+        "quote_report": maker.quotes("big", 260) + maker.quotes("BIG", 60) + maker.quotes("no", 5),
         "reject_list": [{"item": item} for item in ["23-a", "23-a", "23-11", "23-12 ", *STRAYS]],
     }
 
@@ -64,7 +66,8 @@ class _Maker(Random):
         return ITEMS[0] if self.random() < 1 / 3 else self.choice(ITEMS + strays)
 
     def line(self, first_day, days):
-        moment = first_day + timedelta(self.randrange(days), self.choice([0, 0, 9000, 86399.999999]))
+        day, seconds = self.randrange(days), self.choice([0, 0, 9000, 86399.999999])
+        moment = first_day + timedelta(day, seconds)
         return {
             "invoice_no": self.choice([None, *range(40)]),
             "item": self.item(),
@@ -76,7 +79,9 @@ class _Maker(Random):
         }
 
     def wrapper(self, values, value="value", label="label"):
-        return None if self.random() < 0.2 else {label: self.choice("ab"), value: self.choice(values)}
+        if self.random() < 0.2:
+            return None
+        return {label: self.choice("ab"), value: self.choice(values)}
 
     def record(self):
         item = self.item(strays=[])
@@ -101,8 +106,8 @@ class _Maker(Random):
 
     def order(self, uid):
         lines = [
-            {"line_type": kind, "item": self.choice([{"number": item}] * 9 + [None]), "quantity": qty}
-            for kind, item, qty in self.goods()
+            {"line_type": kind, "item": self.choice([{"number": no}] * 9 + [None]), "quantity": qty}
+            for kind, no, qty in self.goods()
         ]
         return {
             "uid": uid,
@@ -131,8 +136,8 @@ class _Maker(Random):
 
     def page_order(self):
         lines = [
-            {"Type": kind, "Item": {"Number": item}, "BillQuantity": self.choice([1, 0.1, -2, None])}
-            for kind, item, _ in self.goods()
+            {"Type": kind, "Item": {"Number": no}, "BillQuantity": self.choice([1, 0.1, -2, None])}
+            for kind, no, _ in self.goods()
         ]
         return {
             "Number": self.choice(PO_NUMBERS),
@@ -154,7 +159,8 @@ class _Maker(Random):
             for _ in range(40)
         ]
         moments = [timedelta(day, seconds) for day in range(4) for seconds in (0, 1, 2, 61, 9000)]
-        fetches = [(datetime(2024, 9, 27) + self.choice(moments), b) for b in bodies + BROKEN_BODIES]
+        first_day = datetime(2024, 9, 27)
+        fetches = [(first_day + self.choice(moments), body) for body in bodies + BROKEN_BODIES]
         fetches += fetches[::4] + fetches[:1]
         self.shuffle(fetches)
         return [
@@ -172,7 +178,7 @@ class _Maker(Random):
             own_item = self.choice([None] * 9 + ["23-10"])
             quantity, status = self.choice([*QUOTED, None]), self.choice(["Quote"] * 8 + ["", None])
             promised, quote = self.choice(TYPED_DATES[1:5]), self.choice(["Q1", "q1", "Q1", None])
-            return [own_item, "Supplier", "1", "d", quantity, status, promised, quote, "m", "c", "20ft "]
+            return [own_item, "S", "1", "d", quantity, status, promised, quote, "m", "c", "20ft "]
 
         return [
             {"source_file": source_file, "row_no": no, **{f"c{i}": c for i, c in enumerate(row())}}

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfwise.sources.schemas import TABLE_SCHEMAS
+from shelfwise.specs import spec_sql
 
 DEFAULT_WINDOW = [{"start_ts": datetime(2021, 9, 1), "end_ts": datetime(2024, 8, 31)}]
 
@@ -31,11 +32,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def write_inputs(folder, report_window=DEFAULT_WINDOW, **tables):
+def write_inputs(folder, report_window=DEFAULT_WINDOW, without=(), **tables):
     """Write an input folder in which every table that isn't given is empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     tables["report_window"] = report_window
-    for name in TABLE_SCHEMAS:
+    for name in TABLE_SCHEMAS.keys() - set(without):
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -48,6 +49,12 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def demand_grid(data_dir):
+    """Net sales in pandas, items down and months across; NaN where an item has no line."""
+    monthly = run_sql(data_dir, spec_sql("monthly_demand")).to_pandas()
+    return monthly.pivot(index="item", columns="month", values="qty").astype(float)
+
+
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

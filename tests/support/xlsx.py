@@ -26,15 +26,15 @@ def workbook(sheets, shared=True, replace=None):
     for place, (name, rows) in enumerate(sheets.items()):
         target = f"worksheets/sheet{len(sheets) - place}.xml"
         body = "".join(_row(no, row, strings if shared else None) for no, row in enumerate(rows, 1))
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/{target}"] = _part("worksheet", _MAIN, f"<sheetData>{body}</sheetData>")
         listed += f'<sheet name="{html.escape(name)}" sheetId="{place + 7}" r:id="s{place}"/>'
         links += _link(f"s{place}", "worksheet", target)
     if shared:
-        parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
+        parts["xl/sharedStrings.xml"] = _part("sst", _MAIN, "".join(strings))
         links += _link("strings", "sharedStrings", "/xl/sharedStrings.xml")
     root = _link("book", "officeDocument", "xl/workbook.xml")
-    parts["_rels/.rels"] = f'<Relationships xmlns="{_PACKAGE}">{root}</Relationships>'
-    parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
+    parts["_rels/.rels"] = _part("Relationships", _PACKAGE, root)
+    parts["xl/_rels/workbook.xml.rels"] = _part("Relationships", _PACKAGE, links)
     parts["xl/workbook.xml"] = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_DOCUMENT}"><sheets>{listed}</sheets></workbook>'
     )
@@ -69,6 +69,10 @@ def plain_cells(content):
             yield sheet_no, html.unescape(name), int(row_no), _COLUMNS.index(column) + 1, kind, text
 
 
+def _part(tag, namespace, content):
+    return f'<{tag} xmlns="{namespace}">{content}</{tag}>'
+
+
 def _link(link_id, kind, target):
     return f'<Relationship Id="{link_id}" Type="{_DOCUMENT}/{kind}" Target="{target}"/>'
 
