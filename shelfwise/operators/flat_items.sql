@@ -6,8 +6,8 @@ SELECT *,
        custom_list2.value AS price_text,
        nullif(regexp_extract(price_text, '0|[0-9]{1,5}[.]?[0-9]{1,5}'), '') AS price_token,
        CASE WHEN price_text IS NULL THEN 0 ELSE CAST(price_token AS DOUBLE) END AS wholesale,
-       CASE WHEN contains(item, 'PACK P') OR contains(item, 'PACK S') OR contains(item_name,
-           'Stand')
+       CASE WHEN contains(item, 'PACK P') OR contains(item, 'PACK S')
+                 OR contains(item_name, 'Stand')
             THEN wholesale
             ELSE CAST(printf('%.2f', wholesale * 0.75) AS DOUBLE) END AS per_bale,
        is_active AND item LIKE '23-%' AND item NOT LIKE '23-X%' AS is_listed,

@@ -76,3 +76,12 @@ def latest_by(
         *(F.sum(name).alias(name) for name in sums),
     )
     return latest.select(*(f"_latest.{name}" if name in carried else name for name in df.columns))
+
+
+def add_up(
+    df: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce partial totals to one row per key, adding ``sums`` and taking the ``maxima``."""
+    return df.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
+    )

@@ -46,18 +46,22 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
 
 
-def keep_matching(
-    rows: DataFrame, wanted: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in all of its columns.
+class KeySet:
+    """The distinct rows of ``wanted``, as a filter for tables that have the same columns.
 
-    The wanted keys are counted. A few are broadcast, so that ``rows`` isn't shuffled at all; more
-    go through a salted join.
+    The keys are counted once. A few are broadcast, so that the filtered table isn't shuffled at
+    all; more go through a salted join.
     """
-    keys = wanted.distinct()
-    if keys.count() <= max_broadcast_keys:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return salted_join(rows, keys, keys.columns, "inner")
+
+    def __init__(self, wanted: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS):
+        self._keys = wanted.distinct()
+        self._is_small = self._keys.count() <= max_broadcast_keys
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
+        return salted_join(rows, self._keys, self._keys.columns, "inner")
 
 
 def spread(scan: DataFrame) -> DataFrame:

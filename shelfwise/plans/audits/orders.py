@@ -12,7 +12,7 @@ from shelfwise.inputs import Inputs
 from shelfwise.operators import orders, quotes
 from shelfwise.operators.catalogue import STOCK_COUNTS
 from shelfwise.operators.frames import decimals_as_doubles, require_present, stack
-from shelfwise.operators.skew import keep_matching
+from shelfwise.operators.skew import KeySet
 from shelfwise.plans.audits.sales import COUNTED, UNKNOWN_ITEM, item_reasons
 
 
@@ -70,10 +70,10 @@ def check_selection(purchase_orders: DataFrame, selected: DataFrame) -> DataFram
     """
     spelling = folded(F.col("po_number"))
     wanted = require_present(selected, "po_number").distinct().withColumn("folded", spelling)
-    similar = keep_matching(purchase_orders.withColumn("folded", spelling), wanted.select("folded"))
+    spellings = KeySet(wanted.select("folded"))
     is_item_line = (F.col("line_type") == orders.TRANSACTION) & F.col("item").isNotNull()
     found = (
-        orders.all_lines(similar)
+        orders.all_lines(spellings.matching(purchase_orders.withColumn("folded", spelling)))
         .groupBy("folded", "po_number")
         .agg(
             F.count_if(F.col("line_no") <= 1).alias("order_count"),

@@ -16,8 +16,7 @@ WITH RECURSIVE due AS (
     WHERE rolled.period < 6
 )
 SELECT item, period, CAST(opening AS DOUBLE) AS opening, CAST(arrivals AS DOUBLE) AS arrivals,
-       demand,
-       CAST(greatest(balance, 0) AS DOUBLE) AS closing,
+       demand, CAST(greatest(balance, 0) AS DOUBLE) AS closing,
        CAST(greatest(-balance, 0) AS DOUBLE) AS lost_qty
 FROM rolled
 WHERE period > 0

@@ -2,8 +2,9 @@
 WITH prices AS (
     SELECT * FROM page_items
     WHERE uid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY uid, fetched_at ORDER BY page_id DESC,
-        position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY uid, fetched_at ORDER BY page_id DESC, position DESC
+    ) = 1
 ), changes AS (
     SELECT * FROM prices
     WINDOW in_time AS (PARTITION BY uid ORDER BY fetched_at)

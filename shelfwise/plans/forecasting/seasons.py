@@ -36,8 +36,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0)).drop("features")
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
+    return model.transform(points).withColumnRenamed("prediction", "cluster").drop("features")
 
 
 def seasonal_clusters(

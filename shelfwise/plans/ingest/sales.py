@@ -1,6 +1,7 @@
 """Stored sales history and stored monthly totals."""
 
 from collections.abc import Iterator
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from shelfwise.functions.dates import month_bucket
 from shelfwise.functions.numbers import exact_sum
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
-from shelfwise.operators.frames import require_present
+from shelfwise.operators.frames import add_up, require_present
 from shelfwise.session import output_folder
 from shelfwise.sources import files, schemas
 from shelfwise.sources.keyed_table import BatchId, KeyedTable
@@ -93,7 +94,9 @@ def sales_history_rollover(
 
 def monthly_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Stored net sales per item and invoice month."""
-    return KeyedTable(spark, f"{out_dir}/monthly_totals", _MONTHLY_TOTALS, ["item", "month"])
+    keys = ["item", "month"]
+    combine = partial(add_up, keys=keys, sums=["quantity", "line_count"], maxima=["last_posted_at"])
+    return KeyedTable(spark, f"{out_dir}/monthly_totals", _MONTHLY_TOTALS, keys, combine)
 
 
 def add_posted_lines(totals: KeyedTable, batch_id: BatchId, lines: DataFrame) -> None:
@@ -102,7 +105,7 @@ def add_posted_lines(totals: KeyedTable, batch_id: BatchId, lines: DataFrame) ->
     A batch that was added before is skipped.
     """
     last_posted = F.max("posted_at").alias("last_posted_at")
-    totals.merge(batch_id, sales.monthly_sales(with_posted_at(lines), last_posted), _add_totals)
+    totals.upsert(batch_id, sales.monthly_sales(with_posted_at(lines), last_posted))
 
 
 def quarterly_batches(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -123,11 +126,3 @@ def with_posted_at(lines: DataFrame) -> DataFrame:
 def _as_stored(lines: DataFrame, source: str) -> DataFrame:
     dated = require_present(lines, "invoice_ts")
     return dated.withColumns({"source": F.lit(source), "month": month_bucket(F.col("invoice_ts"))})
-
-
-def _add_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("item", "month").agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("line_count").alias("line_count"),
-        F.max("last_posted_at").alias("last_posted_at"),
-    )

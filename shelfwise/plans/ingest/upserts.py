@@ -5,7 +5,6 @@ therefore the same however the pages are batched, ordered or repeated.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +14,27 @@ from shelfwise.operators import catalogue, orders
 from shelfwise.operators.frames import latest_by, require_present
 from shelfwise.session import cached, output_folder
 from shelfwise.sources import pages, schemas
-from shelfwise.sources.keyed_table import BatchId, KeyedTable
+from shelfwise.sources.keyed_table import KeyedTable
 from shelfwise.sources.tables import quarantine
 
 _COMPARED_FIELDS = ("item", "item_name", "is_active", "stock", "price_text")
 
-newest_per_uid = partial(latest_by, keys=["uid"], order_by=pages.RECORD_ORDER)
+
+def newest_per_uid(records: DataFrame) -> DataFrame:
+    """Each uid's newest record, whole. Records without a uid are dropped."""
+    return latest_by(require_present(records, "uid"), ["uid"], pages.RECORD_ORDER)
 
 
 def catalogue_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The stored catalogue: the newest record of each uid."""
     schema = f"{schemas.ITEM_FIELDS}, {pages.RECORD_ORDER_SCHEMA}"
-    return KeyedTable(spark, f"{out_dir}/catalogue", schema, ["uid"])
+    return KeyedTable(spark, f"{out_dir}/catalogue", schema, ["uid"], newest_per_uid)
 
 
 def orders_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The stored orders. Lines stay nested, so replacing an order drops the lines it lost."""
     schema = f"{schemas.PURCHASE_ORDERS}, {pages.RECORD_ORDER_SCHEMA}"
-    return KeyedTable(spark, f"{out_dir}/orders", schema, ["uid"])
-
-
-def merge_records(table: KeyedTable, batch_id: BatchId, records: DataFrame) -> None:
-    """Upsert page records; each replaces an older row of its uid whole."""
-    table.merge(batch_id, newest_per_uid(require_present(records, "uid")), newest_per_uid)
+    return KeyedTable(spark, f"{out_dir}/orders", schema, ["uid"], newest_per_uid)
 
 
 def catalogue_upsert(
@@ -51,7 +48,7 @@ def catalogue_upsert(
     feed = inputs.table("item_pages")
     for batch_id, parsed in _parsed_batches(feed, pages.parse_item_pages, table, batches):
         quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages", batch_id)
-        merge_records(table, batch_id, pages.item_records(parsed))
+        table.upsert(batch_id, pages.item_records(parsed))
 
     fields = F.struct(*_COMPARED_FIELDS)
     before = catalogue.flatten_items(loaded).select("uid", fields.alias("loaded"))
@@ -77,7 +74,7 @@ def purchase_order_upsert(
     feed = inputs.table("order_pages")
     for batch_id, parsed in _parsed_batches(feed, pages.parse_order_pages, table, batches):
         quarantine(pages.unreadable_pages(parsed), out_dir, "order_pages", batch_id)
-        merge_records(table, batch_id, pages.order_records(parsed))
+        table.upsert(batch_id, pages.order_records(parsed))
     return orders.transaction_lines(table.read()).select(
         "uid", "line_no", "po_number", "promised_date", "item", "quantity", "fetched_at"
     )

@@ -9,10 +9,10 @@ from shelfwise.functions.dates import minute_number, month_bucket
 from shelfwise.functions.numbers import EXACT, exact_sum, finite
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, demand, sales
-from shelfwise.operators.frames import keep_prefix, require_present
+from shelfwise.operators.frames import add_up, keep_prefix, require_present
 from shelfwise.operators.ordered import running_sum
 from shelfwise.operators.period import Period
-from shelfwise.operators.skew import salted_join
+from shelfwise.operators.skew import KeySet, salted_join
 from shelfwise.session import cached
 from shelfwise.streaming.job import StreamJob
 
@@ -38,7 +38,7 @@ class ReorderMetrics(StreamJob):
     ):
         super().__init__(spark, out_dir)
         self.period, self.rules = period, rules
-        self.monthly = self._table("monthly_demand", _MONTHLY, ["item", "month"])
+        self.monthly = self._table("monthly_demand", _MONTHLY, ["item", "month"], _add_quantities)
         self.plan = self._table("plan", demand.METRICS_SCHEMA, ["item", "item_name", "stock"])
 
     def load(self, history: DataFrame, items: DataFrame) -> None:
@@ -49,8 +49,8 @@ class ReorderMetrics(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sold = self._monthly_demand(batch)
-        self.monthly.merge(batch_id, sold, _add_quantities)
-        affected = sold.select("item")
+        self.monthly.upsert(batch_id, sold)
+        affected = KeySet(sold.select("item"))
         monthly, rows = self.monthly.lookup(affected), self.plan.lookup(affected)
         self.plan.upsert(
             batch_id, demand.reorder_metrics(monthly, rows.drop(*demand.METRICS), self.rules)
@@ -76,7 +76,9 @@ class DemandSurges(StreamJob):
         super().__init__(spark, out_dir)
         self.rules = rules
         self.watched = self._table("watched_items", "item string, reorder_qty bigint", ["item"])
-        self.instants = self._table("sales_by_instant", _INSTANTS, ["item", "month", "invoice_ts"])
+        self.instants = self._table(
+            "sales_by_instant", _INSTANTS, ["item", "month", "invoice_ts"], _add_quantities
+        )
         self.alerts = self._table("alerts", _ALERTS, ["item", "month"])
 
     def load(self, history: DataFrame) -> None:
@@ -94,9 +96,8 @@ class DemandSurges(StreamJob):
             .groupBy("item", month_bucket(F.col("invoice_ts")).alias("month"), "invoice_ts")
             .agg(exact_sum(F.col("quantity")).alias("quantity"))
         )
-        watched_sales = salted_join(sold, self.watched.read(), "item", "inner")
-        self.instants.merge(batch_id, watched_sales, _add_quantities)
-        with cached(self.instants.lookup(sold.select("item", "month"))) as touched:
+        self.instants.upsert(batch_id, salted_join(sold, self.watched.read(), "item", "inner"))
+        with cached(self.instants.lookup(KeySet(sold.select("item", "month")))) as touched:
             self.alerts.upsert(batch_id, find_surges(touched))
 
     def result(self) -> DataFrame:
@@ -136,5 +137,4 @@ def stream_demand_surges(
 
 
 def _add_quantities(parts: DataFrame) -> DataFrame:
-    keys = [name for name in parts.columns if name != "quantity"]
-    return parts.groupBy(*keys).agg(F.sum("quantity").alias("quantity"))
+    return add_up(parts, parts.drop("quantity").columns, sums=["quantity"])

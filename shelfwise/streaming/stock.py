@@ -11,6 +11,7 @@ from shelfwise.inputs import Inputs
 from shelfwise.operators.catalogue import STOCK_COUNTS
 from shelfwise.operators.frames import latest_by, require_present
 from shelfwise.operators.ordered import value_runs
+from shelfwise.operators.skew import KeySet
 from shelfwise.session import cached
 from shelfwise.sources import pages
 from shelfwise.sources.tables import quarantine
@@ -28,6 +29,7 @@ _SPELLS = """
 """
 
 _one_per_fetch = partial(latest_by, keys=_FETCH_KEY, order_by=pages.RECORD_ORDER)
+_one_per_uid = partial(latest_by, keys=["uid"], order_by=pages.RECORD_ORDER, sums=["readings"])
 
 
 class _ItemPageJob(StreamJob):
@@ -48,17 +50,16 @@ class CurrentStock(_ItemPageJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.positions = self._table("current_stock", _POSITIONS, ["uid"])
+        self.positions = self._table("current_stock", _POSITIONS, ["uid"], _one_per_uid)
         self.fetches = self._table("fetches", "uid string, fetched_at timestamp_ntz", _FETCH_KEY)
 
     def apply_records(self, records: DataFrame, batch_id: int) -> None:
         fields = records.select("uid", "item", "is_active", *STOCK_COUNTS, *pages.RECORD_ORDER)
         fetches = records.select(*_FETCH_KEY)
-        known = self.fetches.lookup(fetches).withColumn("readings", F.lit(0))
+        known = self.fetches.lookup(KeySet(fetches)).withColumn("readings", F.lit(0))
         counted = _one_per_fetch(fields).join(known, _FETCH_KEY, "left").fillna({"readings": 1})
-        newest = partial(latest_by, keys=["uid"], order_by=pages.RECORD_ORDER, sums=["readings"])
         # The fetches are recorded last, so that a batch stopped in between still finds them new.
-        self.positions.merge(batch_id, newest(counted), newest)
+        self.positions.upsert(batch_id, counted)
         self.fetches.upsert(batch_id, fetches.distinct())
 
     def result(self) -> DataFrame:
@@ -77,14 +78,14 @@ class StockoutSpells(_ItemPageJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.readings = self._table("stock_readings", _READINGS, _FETCH_KEY)
+        self.readings = self._table("stock_readings", _READINGS, _FETCH_KEY, _one_per_fetch)
         self.spells = self._table("stockout_spells", _SPELLS, ["uid", "out_at"])
 
     def apply_records(self, records: DataFrame, batch_id: int) -> None:
         counted = require_present(records, "stock")
         fresh = counted.select("uid", "item", "stock", *pages.RECORD_ORDER)
-        self.readings.merge(batch_id, _one_per_fetch(fresh), _one_per_fetch)
-        affected = fresh.select("uid")
+        self.readings.upsert(batch_id, fresh)
+        affected = KeySet(fresh.select("uid"))
         with cached(self.readings.lookup(affected)) as readings:
             self.spells.upsert(batch_id, find_spells(readings), self.spells.lookup(affected))
 

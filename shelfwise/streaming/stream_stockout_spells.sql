@@ -2,8 +2,9 @@
 WITH readings AS (
     SELECT * FROM page_items
     WHERE uid IS NOT NULL AND stock IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY uid, fetched_at ORDER BY page_id DESC,
-        position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY uid, fetched_at ORDER BY page_id DESC, position DESC
+    ) = 1
 ), marked AS (
     SELECT *, count(*) FILTER (stock > 0) OVER in_time AS stocked_so_far,
            lead(fetched_at) OVER in_time AS next_at

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import ordered
 from shelfwise.operators.components import connected_components, link_by_key
 from shelfwise.operators.neighbours import nearest_neighbours
-from shelfwise.operators.skew import keep_matching, salted_join
+from shelfwise.operators.skew import KeySet, salted_join
 from tests.support.tables import rows_of
 
 
@@ -101,7 +101,7 @@ def test_matching_rows_are_kept_once_with_and_without_a_broadcast(
 ):
     wanted = [("hot", 1), ("hot", 1), ("warm", 2), ("unknown", 1)]
     keys = spark.createDataFrame(wanted, "key string, value long")
-    kept = keep_matching(shuffled, keys, max_broadcast_keys).select(*shuffled.columns)
+    kept = KeySet(keys, max_broadcast_keys).matching(shuffled).select(*shuffled.columns)
     assert rows_of(kept) == [row for row in sequences if (row[0], row[2]) in wanted]
 
 

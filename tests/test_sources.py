@@ -1,11 +1,14 @@
 """Tables, snapshots, JSON pages and keyed tables."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
+from shelfwise.operators.frames import add_up
+from shelfwise.operators.skew import KeySet
 from shelfwise.plans.catalogue.selections import items_without_rejects
 from shelfwise.plans.ingest.pages import read_item_pages
 from shelfwise.sources import files, pages, reports
@@ -92,41 +95,51 @@ def test_landed_page_files_take_id_and_time_from_their_name(spark, tmp_path):
     assert rows_of(orders.select("page_id", "fetched_at", "uid", "supplier")) == expected
 
 
-def add_up(parts):
-    return parts.groupBy("key").agg(F.sum("total").alias("total"))
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), "key string, total long", ["key"], compact_after=2)
 
 
+@pytest.fixture
+def adding_table(table):
+    return replace(table, combine=partial(add_up, keys=["key"], sums=["total"]))
+
+
 @pytest.fixture
 def totals(spark):
     return lambda **values: spark.createDataFrame(values.items(), "key string, total long")
 
 
-def test_keyed_table_merges_withdraws_and_compacts(table, totals):
+def test_keyed_table_replaces_withdraws_and_compacts(table, totals):
     assert rows_of(table.read()) == []
-    table.merge("2024-01/a", totals(a=1, b=1, c=1), add_up)
+    table.upsert(0, totals(a=1, b=1, c=1))
     table.upsert(1, totals(a=5), replacing=totals(a=1, b=1))
     assert rows_of(table.read()) == [("a", 5), ("c", 1)]
-    table.merge(2, totals(a=1, d=1), add_up)
+    assert rows_of(table.lookup(KeySet(totals(a=0, b=0).select("key")))) == [("a", 5)]
+    table.upsert(2, totals(d=1))
+    assert rows_of(table.read()) == [("a", 5), ("c", 1), ("d", 1)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 1
-    assert len(table.superseded_folders()) == 2
-    table.merge(3, totals(b=2), add_up)
-    table.merge("2024-01/a", totals(a=100), add_up)
-    assert rows_of(table.read()) == [("a", 6), ("b", 2), ("c", 1), ("d", 1)]
+    assert len(table.superseded_folders()) == 3
+    table.upsert(3, totals(b=2))
+    assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1), ("d", 1)]
+
+
+def test_keyed_table_adds_each_batch_once_even_after_a_compaction(adding_table, totals):
+    for batch_id in ["2024-01/a", "second", "third", "fourth", "2024-01/a"]:
+        adding_table.upsert(batch_id, totals(**{"all": 1, batch_id[0]: 5}))
+    assert rows_of(adding_table.read()) == [("2", 5), ("all", 4), ("f", 5), ("s", 5), ("t", 5)]
 
 
-def test_keyed_table_ignores_a_write_that_stopped_before_its_marker(table, totals, monkeypatch):
+def test_keyed_table_ignores_a_write_that_stopped_before_its_marker(
+    adding_table, totals, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
-    table.upsert(0, totals(a=1))
+    adding_table.upsert(0, totals(a=1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "touch", stop)
-        table.merge(1, totals(a=10), add_up)
-    assert rows_of(table.read()) == [("a", 1)]
-    table.merge(1, totals(a=10), add_up)
-    assert rows_of(table.read()) == [("a", 11)]
+        adding_table.upsert(1, totals(a=10))
+    assert rows_of(adding_table.read()) == [("a", 1)]
+    adding_table.upsert(1, totals(a=10))
+    assert rows_of(adding_table.read()) == [("a", 11)]
