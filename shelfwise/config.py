@@ -23,6 +23,9 @@ class Rules:
         full_price_names: Pattern of the item names that get no bale discount.
         cover_months: Months of average demand that one reorder covers.
         quote_preamble_rows: Sheet rows that precede the first band of a quote report.
+        repeated_order_lines: How the report shows an item that is on several lines under one order
+            number: their ``sum``, or a ``fanout`` into one row per distinct quantity.
+        repeated_quote_lines: Likewise for a quote: their ``mean`` or their ``sum``.
     """
 
     family_prefix: str = "23-"
@@ -34,6 +37,8 @@ class Rules:
     full_price_names: str = "Stand"
     cover_months: int = 3
     quote_preamble_rows: int = 11
+    repeated_order_lines: str = "sum"
+    repeated_quote_lines: str = "mean"
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, object]) -> "Rules":

@@ -57,7 +57,7 @@ def quote_matrix(
 ) -> DataFrame:
     """Quoted quantities per item and quote. Only cells that have a line are returned."""
     quoted = materialize(quotes.quoted_quantities(Inputs(spark, data_dir).quote_lines(rules)))
-    wide = quotes.quote_matrix(quoted)
+    wide = quotes.quote_matrix(quoted, rules.repeated_quote_lines)
     write_table(wide, f"{output_folder(spark, out_dir)}/quote_matrix")
     labels = F.lit([heading.label for heading in headings_of(wide)]).cast("array<string>")
     column_no = F.array_position(labels, F.col("label")).cast("int")

@@ -26,11 +26,7 @@ ROW_KEY = ("item", "item_name", "stock")
 
 
 def build_plan(
-    lines: DataFrame,
-    items: DataFrame,
-    selected_orders: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    on_duplicate: str = "sum",
+    lines: DataFrame, items: DataFrame, selected_orders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The wide plan.
 
@@ -39,12 +35,12 @@ def build_plan(
         items: Flat catalogue records.
         selected_orders: The purchase orders to show.
         rules: The buying rules.
-        on_duplicate: How ``orders.order_matrix`` shows an item repeated under one order number.
     """
     named = catalogue.named_items(items, rules).select("item").distinct()
     monthly = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix))
     sold = materialize(demand.sales_totals(monthly, sales.month_cells()).join(named, "item"))
-    measures = orders.order_cells(selected_orders, on_duplicate).join(sold, "item", "full")
+    ordered = orders.order_cells(selected_orders, rules.repeated_order_lines)
+    measures = ordered.join(sold, "item", "full")
     planned = demand.item_demand(measures, catalogue.plan_rows(items, rules))
     metrics = (Heading(name, "metric", name, name).over(F.col(name)) for name in METRICS)
     return widen(
@@ -54,10 +50,12 @@ def build_plan(
     )
 
 
-def build_report(plan: DataFrame, quote_lines: DataFrame, agg: str = "mean") -> DataFrame:
+def build_report(
+    plan: DataFrame, quote_lines: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The plan with one column per quote, sorted by item."""
     quoted = materialize(quotes.quoted_quantities(quote_lines))
-    return sort_rows(quotes.attach_quotes(plan, quoted, agg), ROW_KEY)
+    return sort_rows(quotes.attach_quotes(plan, quoted, rules.repeated_quote_lines), ROW_KEY)
 
 
 def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
@@ -100,7 +98,7 @@ def replenishment_report(
     """The whole run: store the day's snapshot, replace ``report``, and summarise its rows."""
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     plan = snapshot_plan(inputs, out_dir, run_date, rules)
-    report = build_report(plan, inputs.quote_lines(rules))
+    report = build_report(plan, inputs.quote_lines(rules), rules)
     reports.write_report(report, f"{out_dir}/report")
     return summarise_rows(spark.read.schema(report.schema).parquet(f"{out_dir}/report"))
 
@@ -137,7 +135,7 @@ def replenishment_report_export(
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     plan = snapshot_plan(inputs, out_dir, run_date, rules)
-    report = build_report(plan, inputs.quote_lines(rules))
+    report = build_report(plan, inputs.quote_lines(rules), rules)
     reports.write_report(report, f"{out_dir}/report_csv", "csv")
     return total_exported_columns(report, f"{out_dir}/report_csv")
 

@@ -12,6 +12,7 @@ from shelfwise.sources import files
 Reader = DataFrameReader | DataStreamReader
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 
@@ -81,7 +82,13 @@ def read_files(
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a table in place of any earlier one at ``path``."""
+    """Write a table in place of any earlier one at ``path``.
+
+    Spark's overwrite clears the whole folder, so a path that holds anything else is refused.
+    """
+    for name in files.list_names(df.sparkSession, path):
+        if not name.startswith(_SPARK_OUTPUT):
+            raise FileExistsError(f"{path} is not a table that may be replaced: it holds {name}")
     df.write.mode("overwrite").format(fmt).options(**_options(WRITE_OPTIONS, fmt)).save(path)
 
 

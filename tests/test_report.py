@@ -164,6 +164,15 @@ def test_rules_choose_the_family_and_the_cover(spark, tmp_path):
     assert rows_of(plan) == [("23-x2", "Older", 1, 3, 1, 3, 0, 18)]
 
 
+def test_rules_choose_how_repeated_lines_show(spark, tmp_path):
+    purchases = [order("1", "P1", ("23-A", 5), ("23-A", 7))]
+    data_dir = write_inputs(tmp_path, **TABLES | {"purchase_orders": purchases})
+    rules = Rules(repeated_order_lines="fanout", repeated_quote_lines="sum")
+    mugs = report.replenishment_report(spark, data_dir, rules=rules).where("item = '23-A'")
+    cells = mugs.select("ordered_qty", "total_sales", "quoted_qty")
+    assert rows_of(cells) == [(5, 21, 25), (7, 21, 25)]
+
+
 @pytest.mark.parametrize("rows", [0, 2])
 def test_window_must_have_exactly_one_row(spark, tmp_path, rows):
     data_dir = write_inputs(tmp_path, report_window=TABLES["report_window"] * rows)

@@ -44,6 +44,14 @@ def test_corrupt_location_fails_rather_than_falling_back(spark, tmp_path, fmt, c
         read_table(spark, [f"{tmp_path}/first", f"{tmp_path}/second"], "id long", fmt).collect()
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_writing_never_replaces_files_that_are_not_a_table(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        reports.write_report(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_missing_table_names_every_candidate(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="here.*there"):
         read_table(spark, [f"{tmp_path}/here", f"{tmp_path}/there"], "id long")
