@@ -31,13 +31,15 @@ def seasonal_profiles(monthly: DataFrame, min_active_months: int = 12) -> DataFr
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add a k-means ``cluster`` number to each profile."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Add a k-means ``cluster`` number to each profile, from the best of several random starts."""
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0)).drop("features")
     # The default block solver fails when there are fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
+    k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, solver="row")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(points).withColumnRenamed("prediction", "cluster").drop("features")
 
 
