@@ -31,11 +31,13 @@ def item_demand(demand: DataFrame, items: DataFrame) -> DataFrame:
 
 def reconcile_sales_items(monthly: DataFrame, items: DataFrame) -> DataFrame:
     """Full outer join by item; ``status`` is ``both``, ``sales_only`` or ``catalogue_only``."""
-    matched = salted_join(items, monthly.withColumn("status", F.lit("both")), "item")
-    strays = monthly.join(items.select("item").distinct(), "item", "left_anti")
-    return matched.fillna({"status": "catalogue_only"}).unionByName(
-        strays.withColumn("status", F.lit("sales_only")), allowMissingColumns=True
+    status = (
+        F.when(F.col("listed").isNull(), "sales_only")
+        .when(F.col("month").isNull(), "catalogue_only")
+        .otherwise("both")
     )
+    joined = salted_join(items.withColumn("listed", F.lit(True)), monthly, "item", "full")
+    return joined.withColumn("status", status).drop("listed")
 
 
 def add_metrics(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -84,14 +84,15 @@ def cell_map(label: Column, amount: Column) -> Column:
 
 def widen(df: DataFrame, **headings_by_map: Sequence[Heading]) -> DataFrame:
     """Replace each named ``cell_map`` column by one column per heading; absent cells are 0."""
-    columns, zero = [], F.lit(0.0)
+    columns = []
     for name in df.columns:
         if name in headings_by_map:
-            cells = F.col(name)
-            columns += (h.over(F.coalesce(cells[h.label], zero)) for h in headings_by_map[name])
+            numbered = enumerate(headings_by_map[name])
+            columns += (heading.over(F.expr(f"{name}[{no}]")) for no, heading in numbered)
         else:
             columns.append(name)
-    return df.select(*columns)
+    dense = {name: _in_order(name, headings) for name, headings in headings_by_map.items()}
+    return df.withColumns(dense).select(*columns)
 
 
 def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,3 +116,11 @@ def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
         of_heading(heading.label for heading in headings).alias("label"),
         "amount",
     )
+
+
+def _in_order(cells: str, headings: Sequence[Heading]) -> Column:
+    """A cell map as an array in heading order, in one pass rather than one search per column."""
+    labels = F.lit([heading.label for heading in headings]).cast("array<string>")
+    zeros = F.map_from_arrays(labels, F.array_repeat(F.lit(0.0), len(headings)))
+    given = F.coalesce(cells, F.create_map())
+    return F.map_values(F.map_zip_with(zeros, given, lambda _, zero, cell: F.coalesce(cell, zero)))

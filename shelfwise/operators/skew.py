@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.frames import require_present
+
 ROWS_PER_TASK = 1_000_000
 
 # A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
@@ -27,12 +29,13 @@ def salted_join(
     ``lookup`` rows are repeated per shard. All other keys join as usual. Spark's own skew
     handling doesn't apply when ``lookup`` comes straight from an aggregation, as it mostly does.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"A salted join is 'inner', 'left' or 'full', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_SHARDS))
     heavy = F.broadcast(
-        rows.groupBy(*keys)
+        require_present(rows, *keys)
+        .groupBy(*keys)
         .agg(needed.cast("int").alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), *keys)
@@ -42,8 +45,12 @@ def salted_join(
     own_shard = F.when(F.col(keys[0]).isNull(), origin).otherwise(F.pmod(origin, shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     dealt = rows.join(heavy, keys, "left").withColumn("_shard", own_shard).drop("_shards")
-    repeated = lookup.join(heavy, keys, "left").withColumn("_shard", every_shard).drop("_shards")
-    return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
+    repeated = lookup.join(heavy, keys, "left").withColumn("_shard", every_shard)
+    joined = dealt.withColumn("_dealt", F.lit(True)).join(repeated, [*keys, "_shard"], how)
+    if how == "full":
+        # A heavy key does have rows, even if one of its shards was dealt none.
+        joined = joined.where(F.col("_dealt") | F.col("_shards").isNull())
+    return joined.drop("_shard", "_shards", "_dealt")
 
 
 class KeySet:

@@ -111,15 +111,17 @@ def find_spikes(monthly: DataFrame, min_months: int = 6, deviations: int = 5) ->
 
     A deviation below one unit counts as one, so that very steady items aren't flagged for noise.
     """
-    quantities, median = F.col("months.quantity"), F.col("median_qty")
-    distances = F.transform(quantities, lambda quantity: F.abs(quantity - median))
+    median = F.col("median_qty")
+    distances = F.transform("quantities", lambda quantity: F.abs(quantity - median))
     return (
         sales.active_only(monthly)
         .groupBy("item")
         .agg(F.collect_list(F.struct("month", "quantity")).alias("months"))
         .where(F.size("months") >= min_months)
-        .withColumn("median_qty", _exact_median(quantities))
-        .withColumn("deviation", _exact_median(distances))
+        .withColumn("quantities", F.sort_array("months.quantity"))
+        .withColumn("median_qty", _exact_median("quantities"))
+        .withColumn("distances", F.sort_array(distances))
+        .withColumn("deviation", _exact_median("distances"))
         .withColumn("ceiling_qty", median + F.greatest("deviation", F.lit(1)) * deviations)
         .select("item", F.inline("months"), "median_qty", "deviation", "ceiling_qty")
         .withColumn("excess_qty", F.col("quantity") - F.col("ceiling_qty"))
@@ -132,8 +134,8 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(find_spikes(Inputs(spark, data_dir).monthly_demand()))
 
 
-def _exact_median(decimals: Column) -> Column:
-    """The median of an array, in decimals; Spark's own ``median`` works in doubles."""
-    ordered, count = F.sort_array(decimals), F.size(decimals)
+def _exact_median(ordered: str) -> Column:
+    """The median of a sorted array, in decimals; Spark's own ``median`` works in doubles."""
+    count = F.size(ordered)
     middle_two = F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))
     return (middle_two * F.lit(Decimal("0.5"))).cast("decimal(30,8)")

@@ -42,6 +42,7 @@ def forecast_quarter(monthly: DataFrame, period: Period) -> DataFrame:
     items = _histories(monthly, period, holdout, actual.alias("actual_qty"), rule_qty)
 
     same_quarter = _sold(9, 12)
+    # Growth on a year ago is damped and capped, as a ratio of small numbers is mostly noise.
     growth = F.least((_sold(0, 6) + 5) / (_sold(12, 18) + 5), F.lit(2.0))
     spans = [(0, 1), (1, 3), (3, 6), (6, 9), (9, 12), (12, 15)]
     features = _features([*(_sold(*span) for span in spans), same_quarter * growth])

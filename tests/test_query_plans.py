@@ -31,6 +31,13 @@ def test_sales_scan_is_pruned_filtered_and_summed_before_the_shuffle(spark, smal
     assert "partial_sum" in plan and "custom_field" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["sales_item_reconciliation", "plan_changes", "dead_and_excess_stock", "demand_rollup"]
+)
+def test_invoice_lines_are_scanned_once(spark, small_dir, name):
+    assert explain(JOBS[name](spark, small_dir)).count("invoice_history.parquet") == 1
+
+
 def test_overlap_audit_scans_only_the_months_that_both_exports_reach(spark, small_dir):
     plan = explain(JOBS["sales_overlap_audit"](spark, small_dir))
     assert plan.count("GreaterThanOrEqual(invoice_ts,2024-03-01") == 2

@@ -76,11 +76,11 @@ def test_cumulative_ranking_is_exact_beyond_the_default_decimal_precision(spark)
     assert [row[2:] for row in ranked] == [(no, t, totals[-1]) for no, t in enumerate(totals, 1)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_salted_join_spreads_identical_rows_and_loses_none(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key")
     rows = spark.range(0, 3000, numPartitions=8).select(key)
-    lookup = spark.range(1000).select((F.col("id") % 500).alias("key"), "id")
+    lookup = spark.range(1000).select(F.expr("nullif(id % 500, 7)").alias("key"), "id")
     joined = salted_join(rows, lookup.hint("merge"), "key", how, rows_per_task=100)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
