@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numbers import or_zero
 from shelfwise.session import materialize
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 5_000
 
 
 def range_blocks(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.frames import require_present
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 
 # A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
 _HEAVIEST_KEYS = 10_000

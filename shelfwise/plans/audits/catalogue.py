@@ -34,7 +34,11 @@ def find_unknown(uses: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def unknown_items(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Item numbers in sales, orders, quotes and rejects that the catalogue lacks."""
+    """Item numbers in sales, orders, quotes and rejects that the catalogue lacks.
+
+    Returns the number of ``uses`` per source and item, with a ``suggestion`` if the number matches
+    a real one once case and outer spaces are ignored.
+    """
     inputs = Inputs(spark, data_dir)
     sources = {
         "sales": inputs.sales(),
@@ -79,12 +83,20 @@ def find_conflicts(records: DataFrame) -> DataFrame:
 
 
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that changed between catalogue passes, and so list an item twice."""
+    """The fields that changed between catalogue passes, and so list an item twice.
+
+    Per uid and field, ``versions`` counts the distinct values, and ``changed_at`` is the first
+    record that differs from the uid's earliest.
+    """
     return find_conflicts(Inputs(spark, data_dir).table("item_records"))
 
 
 def price_text_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Prices of active items that the price rule can't read, or reads unlike a person."""
+    """Prices of active items that the price rule can't read, or reads unlike a person.
+
+    The ``verdict`` is ``no_number`` for ``POA``, ``unread`` for ``$5``, and ``misread`` for
+    ``1,250.00``, which the rule lists as 250.
+    """
     current = Inputs(spark, data_dir).current_items("is_active", "price_text")
     readings = require_present(catalogue.active_items(current), "price_text").select(
         "item",

@@ -32,7 +32,11 @@ def find_repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items listed more than once on a purchase order, which an unsummed plan would repeat."""
+    """Items listed more than once on a purchase order, which an unsummed plan would repeat.
+
+    ``copies`` counts the lines with one quantity; ``item_lines`` and ``item_qty`` cover all the
+    item's lines in the order.
+    """
     lines = orders.item_lines(Inputs(spark, data_dir).table("purchase_orders"))
     return decimals_as_doubles(find_repeated_lines(lines))
 
@@ -57,7 +61,11 @@ def find_count_gaps(items: DataFrame, open_lines: DataFrame) -> DataFrame:
 def on_order_reconciliation(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Items whose stock counts disagree with each other or with the orders still to arrive."""
+    """Items whose stock counts disagree with each other or with the orders still to arrive.
+
+    ``order_gap`` is the on-order count less what is promised from ``run_date`` on. ``balance_gap``
+    is what is available beyond stock, less committed, plus on order.
+    """
     inputs = Inputs(spark, data_dir)
     open_lines = orders.item_lines(inputs.dated_orders().where(F.col("arrival") >= run_date))
     return decimals_as_doubles(find_count_gaps(inputs.current_items(*STOCK_COUNTS), open_lines))

@@ -47,6 +47,10 @@ def check_subtotals(report: DataFrame) -> DataFrame:
 def quote_subtotal_audit(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """A verdict on each band of the quote reports, to catch lost or misplaced lines."""
+    """A verdict on each band of the quote reports, to catch lost or misplaced lines.
+
+    A band is ``ok`` if its details add up to its printed subtotal, else a ``mismatch`` or
+    ``no_total``.
+    """
     raw = Inputs(spark, data_dir).table("quote_report")
     return decimals_as_doubles(check_subtotals(quotes.slice_report(raw, rules.quote_preamble_rows)))

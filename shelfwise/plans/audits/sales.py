@@ -34,7 +34,10 @@ def control_totals(lines: DataFrame, *per: str) -> DataFrame:
 def sales_item_reconciliation(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Monthly sales against the stock list, keeping sales without an item and unsold items."""
+    """Monthly sales against the stock list, keeping sales without an item and unsold items.
+
+    Returns one row per version of a listed item and month; ``status`` says which sides it is on.
+    """
     inputs = Inputs(spark, data_dir)
     listed = catalogue.listed_items(inputs.items(), rules)
     items = listed.select("item", "item_name", nan_as_null(F.col("stock")).alias("stock"))
@@ -133,7 +136,11 @@ def doubled_sales(lines: DataFrame) -> DataFrame:
 
 
 def sales_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much demand counts twice because the historical and the recent export overlap."""
+    """How much demand counts twice because the historical and the recent export overlap.
+
+    Per item and month, ``stacked_qty`` is what the plan counts, ``doubled_qty`` the part that it
+    counts twice, and ``corrected_qty`` the difference.
+    """
     return decimals_as_doubles(doubled_sales(Inputs(spark, data_dir).sales_by_source()))
 
 

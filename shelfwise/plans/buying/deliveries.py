@@ -49,7 +49,10 @@ def inbound_schedule(
     run_date: date = DEFAULT_RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The warehouse's weekly calendar of goods due in, on firm orders and on quotes."""
+    """The warehouse's weekly calendar of goods due in, on firm orders and on quotes.
+
+    Weeks start on Monday. ``documents`` counts the distinct orders or quotes behind each row.
+    """
     inputs = Inputs(spark, data_dir)
     order_lines = orders.item_lines(inputs.dated_orders())
     return schedule_inbound(order_lines, inputs.quote_lines(rules), run_date)
@@ -76,7 +79,10 @@ def summarise_lead_times(dated_orders: DataFrame) -> DataFrame:
 
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead times per supplier and shipping method, from the dates typed on purchase orders."""
+    """Lead times per supplier and shipping method, from the dates typed on purchase orders.
+
+    ``timed_orders`` are those whose order date and promised arrival are readable and in order.
+    """
     return summarise_lead_times(Inputs(spark, data_dir).dated_orders())
 
 
@@ -103,7 +109,11 @@ def track_slippage(versions: DataFrame) -> DataFrame:
 
 
 def order_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase orders whose promised date has moved: how often, and how far in all."""
+    """The purchase orders whose promised date has moved: how often, and how far in all.
+
+    ``moves`` counts every change of date and ``delays`` those to a later one. ``slip_days`` runs
+    from the first promise to the last, so it may be 0 or negative.
+    """
     inputs = Inputs(spark, data_dir)
     amendments = pages.order_records(pages.parse_order_pages(inputs.table("order_pages")))
     originals = pages.before_all_pages(inputs.table("purchase_orders"))

@@ -63,7 +63,11 @@ def stockout_before_arrival(
     run_date: date = DEFAULT_RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Items that will run out before their next order arrives, or soon with nothing on order."""
+    """Items that will run out before their next order arrives, or soon with nothing on order.
+
+    ``cover_days`` is how long the stock lasts at average demand, and ``gap_days`` how long the item
+    will then be out.
+    """
     inputs = Inputs(spark, data_dir)
     lines = orders.item_lines(inputs.dated_orders())
     return find_stockouts(current_plan(inputs, rules), lines, run_date)
@@ -105,7 +109,11 @@ def stock_projection(
     run_date: date = DEFAULT_RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Six months of stock per item, given its orders and average demand, with the sales lost."""
+    """Six months of stock per item, given its orders and average demand, with the sales lost.
+
+    Each period's ``closing`` stock opens the next. Demand that can't be met is ``lost_qty`` and is
+    not carried forward.
+    """
     inputs = Inputs(spark, data_dir)
     lines = orders.item_lines(inputs.dated_orders())
     return decimals_as_doubles(project_stock(current_plan(inputs, rules), lines, run_date))

@@ -37,7 +37,10 @@ def propose_purchases(plan: DataFrame, incoming_lines: DataFrame) -> DataFrame:
 def net_reorder_proposal(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """What to buy, once the stock on hand and the selected orders are taken into account."""
+    """What to buy, once the stock on hand and the selected orders are taken into account.
+
+    Returns the items with a positive ``shortfall``; ``buy_qty`` is that, rounded up to whole bales.
+    """
     inputs = Inputs(spark, data_dir)
     incoming = orders.item_lines(inputs.selected_orders())
     return decimals_as_doubles(propose_purchases(current_plan(inputs, rules), incoming))
@@ -79,7 +82,10 @@ def allocate_quotes(needs: DataFrame, quote_lines: DataFrame) -> DataFrame:
 
 
 def quote_allocation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Which open quotes cover each proposed purchase, and what stays uncovered."""
+    """Which open quotes cover each proposed purchase, and what stays uncovered.
+
+    Returns one ``step`` per quote used, with its mean ``offered_qty`` and the ``take_qty`` from it.
+    """
     needs = net_reorder_proposal(spark, data_dir, rules)
     return allocate_quotes(needs, Inputs(spark, data_dir).quote_lines(rules))
 
@@ -108,7 +114,11 @@ def set_reorder_points(
 
 
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock level at which to reorder each item, from its demand's spread and its lead time."""
+    """The stock level at which to reorder each item, from its demand's spread and its lead time.
+
+    Demand counts from the item's first month on, with gaps and negative months as 0. The reorder
+    point is the demand over one mean lead time plus the safety stock.
+    """
     inputs = Inputs(spark, data_dir)
     return set_reorder_points(inputs.monthly_demand(), inputs.dated_orders(), inputs.period)
 

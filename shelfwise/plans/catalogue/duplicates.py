@@ -42,5 +42,9 @@ def group_duplicates(items: DataFrame) -> DataFrame:
 
 
 def duplicate_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of item numbers that are probably one product, with their combined stock."""
+    """Groups of item numbers that are probably one product, with their combined stock.
+
+    Returns one row per item in a group of two or more. ``group_item`` is the group's smallest
+    number.
+    """
     return group_duplicates(Inputs(spark, data_dir).items())

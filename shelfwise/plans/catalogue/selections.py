@@ -48,7 +48,10 @@ def items_without_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight of one unit of each item, from its free-text bale weight and bale size."""
+    """The weight of one unit of each item, from its free-text bale weight and bale size.
+
+    ``has_letters`` flags bale sizes like ``24 pcs``, by which the weight can't be divided.
+    """
     weight_text, bale_qty = F.col("weight_text"), F.col("bale_qty")
     current = Inputs(spark, data_dir).current_items("bale_qty", "weight_text")
     return current.select(

@@ -17,7 +17,11 @@ from shelfwise.sources.tables import quarantine, replace_partitions, store
 
 
 def stock_list(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The priced list of the family's active items, merged from overlapping catalogue passes."""
+    """The priced list of the family's active items, merged from overlapping catalogue passes.
+
+    Prices are printed like ``$12.5``: ``$0.0`` if the item has none, null if its text can't be
+    read. An item that changed between the passes appears once per version.
+    """
     return catalogue.stock_list(Inputs(spark, data_dir).table("item_records"), rules)
 
 
@@ -26,16 +30,18 @@ def daily_stock_list(
 ) -> DataFrame:
     """One stock list per day of raw item responses; returns all the lists stored so far.
 
-    Lists are stored under ``stock_lists`` by ``list_date``. A run replaces only the days it has
-    items for, and sets unreadable pages aside in ``quarantine/item_pages``.
+    Lists are stored under ``stock_lists`` by ``list_date``. A run replaces only the days it has a
+    readable page for, and sets unreadable pages aside in ``quarantine/item_pages``.
     """
     out_dir = output_folder(spark, out_dir)
+    path = f"{out_dir}/stock_lists"
     with cached(pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))) as parsed:
         quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages")
         records = pages.item_records(parsed).withColumn("list_date", F.to_date("fetched_at"))
         lists = catalogue.stock_list(records, rules, per=["list_date"])
-        replace_partitions(lists, f"{out_dir}/stock_lists", "list_date")
-    return spark.read.schema(lists.schema).parquet(f"{out_dir}/stock_lists").select(*lists.columns)
+        days = parsed.where(F.col("problem").isNull()).select(F.to_date("fetched_at")).distinct()
+        replace_partitions(lists, path, "list_date", [str(row[0]) for row in days.collect()])
+    return spark.read.schema(lists.schema).parquet(path).select(*lists.columns)
 
 
 def value_by_zone(items: DataFrame) -> DataFrame:
@@ -58,7 +64,10 @@ def value_by_zone(items: DataFrame) -> DataFrame:
 
 
 def stock_valuation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The value of the stock on hand at wholesale and at bale price, per zone and in total."""
+    """The value of the stock on hand at wholesale and at bale price, per zone and in total.
+
+    It covers the listed items with positive stock. ``unpriced_items`` add units but no value.
+    """
     current = Inputs(spark, data_dir).current_items(
         "item_name", "is_active", "stock", "bin_loc", "price_text"
     )

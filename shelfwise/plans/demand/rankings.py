@@ -45,7 +45,10 @@ def rank_sellers(monthly: DataFrame, places: int = 20) -> DataFrame:
 
 
 def top_sellers_by_month(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """The best-selling items of each month of the planning period."""
+    """The best-selling items of each month of the planning period.
+
+    Ties go to the smaller item number. ``previous_place`` may lie beyond ``places``.
+    """
     return rank_sellers(Inputs(spark, data_dir).monthly_demand(), places)
 
 
@@ -80,6 +83,10 @@ def classify_by_value(
 
 
 def abc_classes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Items classed A, B or C by their share of sales value, to direct the buyer's attention."""
+    """Items classed A, B or C by their share of sales value, to direct the buyer's attention.
+
+    Class A makes up the first 80% of the value and class B the next 15%. Items without a price or
+    without positive sales are left out.
+    """
     inputs = Inputs(spark, data_dir)
     return classify_by_value(inputs.monthly_demand(), inputs.current_items("price_text"), rules)

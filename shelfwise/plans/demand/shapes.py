@@ -46,7 +46,11 @@ def classify_patterns(monthly: DataFrame) -> DataFrame:
 
 
 def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's demand classed as smooth, erratic, intermittent or lumpy."""
+    """Each item's demand classed as smooth, erratic, intermittent or lumpy.
+
+    ``mean_interval`` is the months between active months, and ``cv_squared`` the variance of their
+    demand over its squared mean. The plan's average suits only the smooth items.
+    """
     return classify_patterns(Inputs(spark, data_dir).monthly_demand())
 
 
@@ -75,7 +79,10 @@ def index_seasons(monthly: DataFrame, period: Period, min_months: int = 24) -> D
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor by which each month of the year differs from an item's average month."""
+    """The factor by which each month of the year differs from an item's average month.
+
+    Items with two years of history get twelve rows, whose indices add up to 12.
+    """
     inputs = Inputs(spark, data_dir)
     return index_seasons(inputs.monthly_demand(), inputs.period)
 
@@ -101,7 +108,10 @@ def find_gaps(monthly: DataFrame, period: Period, min_months: int = 3) -> DataFr
 
 
 def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of three or more months without sales: likely stockouts or discontinued lines."""
+    """Stretches of three or more months without sales: likely stockouts or discontinued lines.
+
+    A gap ``is_open`` if it lasts until the end of the planning period.
+    """
     inputs = Inputs(spark, data_dir)
     return decimals_as_doubles(find_gaps(inputs.monthly_demand(), inputs.period))
 
@@ -130,7 +140,10 @@ def find_spikes(monthly: DataFrame, min_months: int = 6, deviations: int = 5) ->
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months of exceptional demand, which inflate an item's monthly average."""
+    """Months of exceptional demand, which inflate an item's monthly average.
+
+    ``ceiling_qty`` is the most that would still be normal, and ``excess_qty`` the rest.
+    """
     return decimals_as_doubles(find_spikes(Inputs(spark, data_dir).monthly_demand()))
 
 

@@ -31,7 +31,10 @@ def add_trailing_totals(monthly: DataFrame, period: Period) -> DataFrame:
 
 
 def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing demand per item and month, and the change on the same month a year earlier."""
+    """Trailing demand per item and month, and the change on the same month a year earlier.
+
+    An item has a row for every month from its first sale on. ``growth`` needs a positive year ago.
+    """
     inputs = Inputs(spark, data_dir)
     return decimals_as_doubles(add_trailing_totals(inputs.monthly_demand(), inputs.period))
 
@@ -92,7 +95,10 @@ def roll_up(monthly: DataFrame) -> DataFrame:
 
 
 def demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand by product family, year and month, with subtotals and a grand total."""
+    """Demand by product family, year and month, with subtotals and a grand total.
+
+    ``level`` is ``month``, ``year``, ``family`` or ``total``. Distinct items are exact at each.
+    """
     return decimals_as_doubles(roll_up(monthly_returns(Inputs(spark, data_dir).period_sales())))
 
 
@@ -115,7 +121,10 @@ def summarise_returns(monthly: DataFrame) -> DataFrame:
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns per item, and the months in which they cancelled out or exceeded its sales."""
+    """Returns per item, and the months in which they cancelled out or exceeded its sales.
+
+    ``return_rate`` is the returned over the sold quantity, and may exceed 1.
+    """
     return summarise_returns(monthly_returns(Inputs(spark, data_dir).period_sales()))
 
 

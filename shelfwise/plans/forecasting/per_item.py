@@ -51,7 +51,10 @@ def backtest_rule(monthly: DataFrame, period: Period, rules: Rules = DEFAULT_RUL
 
 
 def reorder_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How well the reorder rule would have done at every past month end."""
+    """How well the reorder rule would have done at every past month end.
+
+    Per ``cutoff`` month, ``under_items`` would have been bought short and ``over_items`` in excess.
+    """
     inputs = Inputs(spark, data_dir)
     return decimals_as_doubles(backtest_rule(inputs.monthly_demand(), inputs.period, rules))
 
@@ -86,7 +89,10 @@ def smooth_exponentially(monthly: DataFrame, period: Period, horizon: int = 3) -
 
 
 def smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A three-month forecast per item that gives recent months more weight than old ones."""
+    """A three-month forecast per item that gives recent months more weight than old ones.
+
+    ``alpha`` is the weight that fitted the item's past best, and ``level`` its demand per month.
+    """
     inputs = Inputs(spark, data_dir)
     return smooth_exponentially(inputs.monthly_demand(), inputs.period)
 
@@ -117,7 +123,10 @@ def smooth_intermittent(monthly: DataFrame, weight: float = 0.1, horizon: int =
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A three-month forecast per item that suits slow, irregular sellers."""
+    """A three-month forecast per item that suits slow, irregular sellers.
+
+    ``monthly_rate`` is the smoothed size of a demand over the smoothed months between demands.
+    """
     return smooth_intermittent(Inputs(spark, data_dir).monthly_demand())
 
 
@@ -155,6 +164,9 @@ def fit_trends(monthly: DataFrame, period: Period, min_months: int = 6) -> DataF
 
 
 def demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's demand trend, to tell growing from fading items."""
+    """Each item's demand trend, to tell growing from fading items.
+
+    ``slope`` is in units per month. ``next_quarter_qty`` follows the line for three more months.
+    """
     inputs = Inputs(spark, data_dir)
     return fit_trends(inputs.monthly_demand(), inputs.period)

@@ -40,7 +40,11 @@ def orders_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def catalogue_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the item responses into the stored catalogue, and say what became of each uid."""
+    """Merge the item responses into the stored catalogue, and say what became of each uid.
+
+    The catalogue starts from ``item_records``. A uid is ``inserted``, ``updated`` or ``unchanged``
+    against that load. Unreadable pages go to ``quarantine``.
+    """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     table = catalogue_table(spark, out_dir)
     loaded = latest_by(inputs.table("item_records"), ["uid"], ["record_no"]).drop("record_no")
@@ -67,7 +71,11 @@ def catalogue_upsert(
 def purchase_order_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge new and amended orders into the stored ones, and return their transaction lines."""
+    """Merge new and amended orders into the stored ones, and return their transaction lines.
+
+    The table starts from ``purchase_orders``. ``fetched_at`` is null for an order that no page has
+    replaced. Unreadable pages go to ``quarantine``.
+    """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     table = orders_table(spark, out_dir)
     table.upsert("load", pages.before_all_pages(inputs.table("purchase_orders")))

@@ -13,7 +13,10 @@ from shelfwise.sources.tables import quarantine
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net sales per item and calendar month of the planning period, sorted by month and item."""
+    """Net sales per item and calendar month of the planning period, sorted by month and item.
+
+    Both exports are stacked, so a line in both counts twice. Items need not be in the catalogue.
+    """
     monthly = sort_rows(Inputs(spark, data_dir).monthly_demand(), ["month", "item"])
     return monthly.select(
         "item",
@@ -26,7 +29,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction lines of the orders that the buyer selected, under their captions."""
+    """The transaction lines of the orders that the buyer selected, under their captions.
+
+    All orders that share a selected number count. ``line_no`` is the line's place among all of its
+    order's lines, headers and subtotals included.
+    """
     lines = orders.transaction_lines(orders.with_caption(Inputs(spark, data_dir).selected_orders()))
     return lines.select("uid", "line_no", "po_number", "item", "quantity", "caption")
 

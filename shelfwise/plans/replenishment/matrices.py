@@ -34,7 +34,10 @@ def sales_matrix(
 
 
 def order_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quantities coming in per item and selected order number, zeros included."""
+    """Quantities coming in per item and selected order number, zeros included.
+
+    Lines of all orders under one number are added up. A number without lines still has a column.
+    """
     selected = Inputs(spark, data_dir).selected_orders()
     stored = store(orders.order_matrix(selected), f"{output_folder(spark, out_dir)}/order_matrix")
     lines = orders.item_lines(selected)

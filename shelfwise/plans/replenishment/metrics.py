@@ -61,7 +61,11 @@ def compare_with_previous_month(
 
 
 def plan_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Reorder quantities that moved since the previous month's plan, for the buyer to review."""
+    """Reorder quantities that moved since the previous month's plan, for the buyer to review.
+
+    Both plans use today's catalogue and stock. ``change`` is ``started`` for an item without an
+    earlier active month, else ``up`` or ``down``.
+    """
     inputs = Inputs(spark, data_dir)
     rows = catalogue.plan_rows(inputs.items(), rules)
     return compare_with_previous_month(inputs.family_demand(rules), rows, inputs.period, rules)

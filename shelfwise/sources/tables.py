@@ -98,8 +98,16 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions that ``df`` has rows for, and leave the table's others alone."""
+def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence[str] = ()) -> None:
+    """Replace the partitions that ``df`` has rows for, and leave the table's others alone.
+
+    The partitions whose values are listed in ``covered`` are replaced even if it has no rows there.
+    """
+    stored = set(files.list_names(df.sparkSession, path))
+    if stale := {value for value in covered if f"{column}={value}" in stored}:
+        filled = df.select(F.col(column).cast("string")).distinct().collect()
+        for value in stale - {row[0] for row in filled}:
+            write_table(df.drop(column).limit(0), f"{path}/{column}={value}")
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
 

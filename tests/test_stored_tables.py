@@ -86,8 +86,9 @@ def test_rerunning_a_day_replaces_only_that_days_stock_list(spark, tmp_path):
         lists = daily_stock_list(spark, write_inputs(tmp_path, item_pages=pages), f"{tmp_path}/out")
         return [(str(day), item) for day, item in rows_of(lists.select("list_date", "item"))]
 
-    run(("2024-09-17", "23-1"), ("2024-09-18", "23-2"))
-    assert run(("2024-09-18", "23-3")) == [("2024-09-17", "23-1"), ("2024-09-18", "23-3")]
+    run(("2024-09-17", "23-1"), ("2024-09-18", "23-2"), ("2024-09-19", "23-2"))
+    lists = run(("2024-09-18", "23-3"), ("2024-09-19", "24-not listed"))
+    assert lists == [("2024-09-17", "23-1"), ("2024-09-18", "23-3")]
 
 
 def test_lines_left_out_are_written_with_their_reason(spark, awkward_dir, tmp_path):

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwise.jobs import all_jobs
 from shelfwise.sources import files
+from shelfwise.sources.folders import follow_input
 from shelfwise.specs import spec_sql
 from shelfwise.streaming.reordering import stream_demand_surges
-from shelfwise.streaming.sales_totals import stream_monthly_sales
+from shelfwise.streaming.sales_totals import SlidingDemand, stream_monthly_sales
 from shelfwise.streaming.stock import stream_current_stock, stream_stockout_spells
 from shelfwise.streaming.supply import stream_quote_workbooks
 from tests.support.awkward import awkward_tables
@@ -41,7 +42,9 @@ class Landing:
 
     def add(self, *rows):
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.streamed, rows), self.folder / name)
+        # A running stream must never see the file half written.
+        pq.write_table(arrow_table(self.streamed, rows), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -102,6 +105,20 @@ def test_incomplete_lines_are_quarantined(spark, tmp_path):
     assert rows_of(set_aside.select("quantity")) == [(2,), (3,)]
 
 
+def test_running_job_keeps_up_with_files_as_they_land(spark, tmp_path):
+    landing = Landing(tmp_path, "invoice_recent")
+    job = SlidingDemand(spark, f"{tmp_path}/out")
+    stream = follow_input(spark, str(landing.folder), "invoice_recent", files_per_batch=1)
+    (query,) = job.start(stream, every="1 second")
+    try:
+        for expected in (1, 2):
+            landing.add(line("a", "2024-09-16", 1))
+            query.processAllAvailable()
+            assert rows_of(job.result().select("quantity")) == [(expected,)] * 4
+    finally:
+        query.stop()
+
+
 def test_quoted_mean_is_over_lines_and_each_file_counts_once(spark, tmp_path):
     def file(day, *quantities):
         sheet = [*[[]] * 11, band("a"), *(detail("Q", quantity) for quantity in quantities)]

@@ -1,16 +1,19 @@
 """Workbook jobs, on built files and against a plain reading of the test collection."""
 
 import re
+import zipfile
 from collections import defaultdict
 from contextlib import suppress
 from datetime import datetime, timedelta
+from random import Random
 from statistics import fmean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans.ingest import workbooks as jobs
-from shelfwise.sources import workbooks
+from shelfwise.sources import workbooks, xlsx
 from shelfwise.streaming.supply import stream_quote_workbooks
 from tests.support.rows import at, band, detail
 from tests.support.tables import rows_of, write_inputs
@@ -67,6 +70,20 @@ def test_damaged_files_give_no_cells_at_all_and_are_reported(spark, tmp_path):
     assert [name for name, _ in rows_of(reported)] == list(damaged)
 
 
+def test_no_damaged_byte_fails_the_decoder():
+    content, random = workbook({"Sales": [HEADERS, ["23-1", 2, 45000]]}), Random(7)
+    # Made-up damage: each copy of the file has one byte replaced.
+    copies = [
+        content[:place] + bytes([byte]) + content[place + 1 :]
+        for place in range(len(content))
+        for byte in (zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA, random.randrange(256))
+    ]
+    names = [str(no) for no in range(len(copies))]
+    files = pa.record_batch({"source_file": names, "content": copies})
+    decoded = pa.Table.from_batches(xlsx.decode_batches([files], None))
+    assert decoded["source_file"].unique().to_pylist() == names
+
+
 def test_named_sheet_from_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "workbook_files" / "show room"
     folder.mkdir(parents=True)
