@@ -63,11 +63,12 @@ def cumulative_ranking(df: DataFrame, value: str, order_by: Sequence[Column | st
     Only one count and one sum per shuffle partition are collected and broadcast.
     """
     blocks = range_blocks(df, order_by)
+    summaries = blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect()
     starts, rows, total = [], 0, 0
     with decimal.localcontext(prec=decimal.MAX_PREC):
-        for summary in sorted(blocks.groupBy("block").agg(F.count("*"), F.sum(value)).collect()):
-            starts.append({"block": summary.block, "_rows": rows, "_total": str(total)})
-            rows, total = rows + summary[1], total + summary[2]
+        for block, block_rows, block_total in sorted(summaries):
+            starts.append({"block": block, "_rows": rows, "_total": str(total)})
+            rows, total = rows + block_rows, total + block_total
     schema = pa.schema({"block": pa.int32(), "_rows": pa.int64(), "_total": pa.string()})
     before = df.sparkSession.createDataFrame(pa.Table.from_pylist(starts, schema))
 
@@ -115,33 +116,41 @@ def value_runs(
         F.min(F.struct(order_by, value)).alias("first"),
         F.max(F.struct(order_by, value)).alias("last"),
     )
+    previous = F.when(F.col("_opens_block"), F.col("_before_block")).otherwise(F.col("_previous"))
+    return (
+        rows.withColumn("_changes", changes.over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(_run_borders(summaries, keys, order_by, value), block_keys)
+        .groupBy(*keys, (F.col("_opening_run") + F.col("_changes")).alias("run_no"), value)
+        .agg(
+            F.min_by(previous, order_by).alias("previous_value"),
+            F.min(order_by).alias("run_start"),
+            F.max_by(F.coalesce("_next", "_after_block"), order_by).alias("next_start"),
+            *aggregates,
+        )
+    )
+
+
+def _run_borders(summaries: DataFrame, keys: Sequence[str], order_by: str, value: str) -> DataFrame:
+    """Per block: the value just before it, the position just after it, and its first run's number.
+
+    A block's first run is a new one unless it carries on the value that the block before ended on.
+    """
     across = Window.partitionBy(*keys).orderBy("_block")
     last_before = F.lag("last").over(across)
     continues = last_before.isNotNull() & last_before[value].eqNullSafe(F.col("first")[value])
-    borders = summaries.withColumns(
+    return summaries.withColumns(
         {
             "new_runs": F.col("changes") + (~continues).cast("long"),
             "_before_block": last_before[value],
             "_after_block": F.lead("first").over(across)[order_by],
         }
     ).select(
-        *block_keys,
+        *keys,
+        "_block",
         "_before_block",
         "_after_block",
         (F.sum("new_runs").over(across) - F.col("changes")).alias("_opening_run"),
     )
-    previous = F.when(F.col("_opens_block"), F.col("_before_block")).otherwise(F.col("_previous"))
-    return (
-        rows.withColumn("_changes", changes.over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(borders, block_keys)
-        .groupBy(*keys, (F.col("_opening_run") + F.col("_changes")).alias("run_no"), value)
-        .agg(
-            F.min_by(previous, order_by).alias("previous_value"),
-            F.min(order_by).alias("run_start"),
-            F.max_by(F.coalesce("_next", "_after_block"), order_by).alias("next_start"),
-            *aggregates,
-        )
-    )
 
 
 def _running(

@@ -109,7 +109,10 @@ def add_posted_lines(totals: KeyedTable, batch_id: BatchId, lines: DataFrame) ->
 
 
 def quarterly_batches(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Split lines by the quarter in which they were posted: oldest first, unposted last."""
+    """Split lines by the quarter in which they were posted: oldest first, unposted last.
+
+    Meant for a backfill: once a quarter's batch is added, lines posted later in it are skipped.
+    """
     quarter = F.trunc("posted_at", "quarter")
     starts = [row[0] for row in lines.select(quarter).distinct().collect()]
     for start in sorted(starts, key=lambda start: (start is None, start)):

@@ -57,7 +57,7 @@ def demand_grid(data_dir):
 
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
+    arrow = _as_arrow(table)
     floats = [pa.types.is_floating(field.type) for field in arrow.schema]
 
     def order(row):
@@ -70,7 +70,7 @@ def rows_of(table):
 
 def assert_same_table(result, expected):
     """Require equal names, types and rows; doubles may differ by rounding."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
@@ -78,6 +78,10 @@ def assert_same_table(result, expected):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _roughly(number):
     if number is None or math.isnan(number):
         return str(number), 0

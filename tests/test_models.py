@@ -1,6 +1,7 @@
 """Learned models: held-out accuracy, and that held-out data can't reach them."""
 
 from datetime import date, datetime
+from random import Random
 
 import numpy as np
 import pytest
@@ -18,13 +19,36 @@ def by_item(result):
     return result.toPandas().set_index("item").sort_index()
 
 
-def test_demand_forecast_beats_the_reorder_rule(spark, medium_dir, tmp_path):
-    demand = demand_grid(medium_dir)
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Made-up sales: every item has one of four seasons, and every third one fades out."""
+    random, sales = Random(8), []
+    for no in range(240):
+        size, end = random.uniform(2, 40), random.randrange(14, 44) if no % 3 == 0 else 99
+        for index in range(36):
+            year, month = divmod(2021 * 12 + 8 + index, 12)
+            level = size * (6 if month // 3 == no % 4 else 1) * min((end - index) / 12, 1)
+            if level > 0:
+                quantity = round(level * random.uniform(0.8, 1.2), 1)
+                sales.append(line(f"{no % 4}/{no}", f"{year}-{month + 1:02}-05", quantity))
+    odd = [line("0/4", "2023-05-01", quantity) for quantity in (None, np.nan, np.inf, -500)]
+    odd += [line(None, "2023-05-01", 1), line("0/4", None, 1), line("", "2024-07-01", 1)]
+    folder = tmp_path_factory.mktemp("planted")
+    return write_inputs(folder, invoice_history=sales, invoice_recent=odd * 2)
+
+
+@pytest.fixture(params=["medium_dir", "planted_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_demand_forecast_beats_the_reorder_rule(spark, data_dir, tmp_path):
+    demand = demand_grid(data_dir)
     demand = demand[demand.iloc[:, :-3].notna().any(axis=1)].fillna(0)
     known, actual = demand.iloc[:, :-3], demand.iloc[:, -3:].sum(axis=1)
     average = np.trunc(known.sum(axis=1).round(6)) / (known > 0).sum(axis=1).replace(0, np.inf)
 
-    result = by_item(demand_forecast(spark, medium_dir, str(tmp_path)))
+    result = by_item(demand_forecast(spark, data_dir, str(tmp_path)))
 
     assert list(result.index) == list(demand.index)
     np.testing.assert_allclose(result.actual_qty, actual, atol=1e-9)
@@ -35,11 +59,11 @@ def test_demand_forecast_beats_the_reorder_rule(spark, medium_dir, tmp_path):
     assert list(scores) == pytest.approx([len(result), *errors])
 
 
-def test_dormant_items_get_the_higher_risk(spark, medium_dir, tmp_path):
-    active = demand_grid(medium_dir) > 0
+def test_dormant_items_get_the_higher_risk(spark, data_dir, tmp_path):
+    active = demand_grid(data_dir) > 0
     active = active[active.iloc[:, -12:-6].any(axis=1)]
 
-    result = by_item(dormancy_risk(spark, medium_dir, str(tmp_path)))
+    result = by_item(dormancy_risk(spark, data_dir, str(tmp_path)))
 
     assert result.recent_active_months.to_dict() == active.iloc[:, -12:-6].sum(axis=1).to_dict()
     assert result.went_dormant.to_dict() == (~active.iloc[:, -6:].any(axis=1)).to_dict()
@@ -100,6 +124,11 @@ def test_seasonal_clusters_are_tight_and_stable(spark, request, tmp_path, folder
     assert sizes == result.cluster.value_counts().to_dict()
 
 
+def test_planted_seasons_are_found(spark, planted_dir):
+    pairs = {(row.item[0], row.cluster) for row in seasonal_clusters(spark, planted_dir).collect()}
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
+
+
 def test_lead_time_forecast_beats_the_overall_mean(spark, medium_dir):
     orders = run_sql(medium_dir, spec_sql("dated_orders")).to_pandas().dropna(subset="lead_days")
     is_training = orders.ordered_on < date(2024, 1, 1)

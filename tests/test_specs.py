@@ -2,15 +2,28 @@
 
 import pytest
 
+from shelfwise import Rules
 from shelfwise.jobs import all_jobs
 from shelfwise.specs import has_spec, spec_sql
+from tests.support.runs import run_selected
 from tests.support.tables import assert_same_table, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if has_spec(name)}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir):
+    yield from run_selected(request, JOBS, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql_on_awkward_tables(spark, awkward_dir, name):
+def test_job_agrees_with_its_sql_on_awkward_tables(runs, awkward_dir, name):
     expected = run_sql(awkward_dir, spec_sql(name))
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, awkward_dir), expected)
+    assert_same_table(runs[name].result(), expected)
+
+
+def test_comparison_notices_a_different_result(spark, awkward_dir):
+    result = JOBS["stock_valuation"](spark, awkward_dir, Rules(bale_factor=0.76))
+    with pytest.raises(AssertionError):
+        assert_same_table(result, run_sql(awkward_dir, spec_sql("stock_valuation")))
