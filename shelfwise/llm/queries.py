@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.dedup.exact import exact_duplicates
+from shelfwise.llm.dedup.passages import remove_copied_passages
 from shelfwise.llm.dedup.simhash import near_duplicates
+from shelfwise.llm.dedup.substrings import remove_repeats
 from shelfwise.llm.language.identify import identify_languages, train_languages
 from shelfwise.llm.leaks.decontamination import contamination, find_leaks
+from shelfwise.llm.ngrams.model import train_and_score
 from shelfwise.llm.packing.sequences import pack_documents
 from shelfwise.llm.pii import RECOGNIZERS, find_personal_data
 from shelfwise.llm.support.corpus import KEY, in_fold, pick
@@ -23,12 +26,33 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document copies from earlier ones, and a digest of what is left."""
+    return remove_copied_passages(spread(read_documents(spark, data_dir))).select(
+        "doc_id",
+        (F.col("n_removed") > 0).alias("has_repeat"),
+        "n_words",
+        "n_removed",
+        F.size("passages").cast("long").alias("n_passages"),
+        F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        F.to_json("passages").alias("passages"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document copies or paraphrases a benchmark item, and which."""
     docs = spread(read_documents(spark, data_dir))
     return contamination(docs, find_leaks(docs, read_benchmark(spark, data_dir)))
 
 
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of them is held out from training."""
+    held_out = in_fold(F.col("doc_id"), folds=7, fold=2)
+    scores = train_and_score(spread(read_documents(spark, data_dir)), learn=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the size of its group of identical texts, and the one that stays."""
     return exact_duplicates(read_documents(spark, data_dir)).drop(*KEY)
@@ -46,7 +70,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(pick(read_documents(spark, data_dir), "doc_id", "text", "lang"))
     held_out = in_fold(F.col("doc_id"), folds=5, fold=0)
     return identify_languages(docs, train_languages(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans"
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.to_json("spans").alias("spans"),
     )
 
 
@@ -69,6 +97,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in long repeats, and a digest of what is left."""
+    zero = F.lit(0).cast("long")
+    removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(spread(read_documents(spark, data_dir))).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     return pack_documents(spread(read_documents(spark, data_dir))).manifest()
