@@ -5,7 +5,7 @@ and words nearby raise or lower their score. Only the proposals are made in Pyth
 reports no match positions. Nothing is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.support.batches import text_function
+from shelfwise.llm.support.batches import Batches, Columns, map_batches, portions, text_function
 from shelfwise.llm.support.corpus import readable, texts
 
 MIN_SCORE = 0.5
@@ -205,11 +205,11 @@ def find_personal_data(
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the spans of ``find_personal_data`` by tags such as ``<EMAIL>`` in ``text``.
+    """``doc_id`` and ``text`` of ``find_personal_data``, with tags like ``<EMAIL>`` for its spans.
 
     Overlapping spans become a single tag, that of the first.
     """
-    return found.withColumn("text", F.arrow_udf(_masked, "string")("text", "spans"))
+    return map_batches(found.select("doc_id", "text", "spans"), _mask, "doc_id long, text string")
 
 
 def _propose(batch: pa.Array, searches: Sequence[tuple[str, str, int]]) -> list[list[tuple]]:
@@ -252,13 +252,14 @@ def _judge(span: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     return F.coalesce(*verdicts)
 
 
-def _masked(batch: pa.Array, spans: pa.Array) -> pa.Array:
-    masked = []
-    for text, found in zip(batch.to_pylist(), spans.to_pylist()):
-        parts, done = [], 0
-        for span in found:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-            done = max(done, span["end"])
-        masked.append("".join(parts) + text[done:])
-    return pa.array(masked, pa.string())
+def _mask(batches: Batches) -> Iterator[Columns]:
+    for batch in portions(batches):
+        masked = []
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            parts, done = [], 0
+            for span in spans:
+                if span["start"] >= done:
+                    parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
+                done = max(done, span["end"])
+            masked.append("".join(parts) + text[done:])
+        yield batch["doc_id"], masked
