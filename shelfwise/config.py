@@ -26,6 +26,10 @@ class Rules:
         repeated_order_lines: How the report shows an item that is on several lines under one order
             number: their ``sum``, or a ``fanout`` into one row per distinct quantity.
         repeated_quote_lines: Likewise for a quote: their ``mean`` or their ``sum``.
+        date_formats: Spark patterns for dates typed into workbooks, tried after the ISO form.
+        control_sheet: The sheet that holds the period, the selected orders or the rejects.
+        on_unreadable: What the report does about a landed page, file or row that can't be read:
+            ``fail``, or ``quarantine`` it and go on.
     """
 
     family_prefix: str = "23-"
@@ -39,6 +43,13 @@ class Rules:
     quote_preamble_rows: int = 11
     repeated_order_lines: str = "sum"
     repeated_quote_lines: str = "mean"
+    date_formats: tuple[str, ...] = ()
+    control_sheet: str = "Sheet1"
+    on_unreadable: str = "fail"
+
+    def __post_init__(self) -> None:
+        if self.on_unreadable not in ("fail", "quarantine"):
+            raise ValueError(f"on_unreadable is 'fail' or 'quarantine', not {self.on_unreadable!r}")
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, object]) -> "Rules":

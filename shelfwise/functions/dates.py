@@ -23,6 +23,13 @@ def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd[ HH:mm:ss]") -> Column:
     return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
 
+def formatted_timestamp(text: Column, fmt: str) -> Column:
+    """The timestamp if the whole text fits ``fmt``, else null."""
+    # The JSON reader is the only lenient parser that leaves the session's time zone out of it.
+    wrapped = F.to_json(F.struct(text.alias("moment")))
+    return F.from_json(wrapped, "moment timestamp_ntz", {"timestampNTZFormat": fmt})["moment"]
+
+
 def iso_timestamp(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
     return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))

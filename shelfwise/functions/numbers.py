@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(28,6)"
 
+_BLOCK = 2**32
 _MILLIONTH = Decimal("0.000001")
 _PLAIN_DECIMAL = r"\A *-?[0-9]{1,15}(\.[0-9]+)? *\z"
 
@@ -43,13 +44,16 @@ def or_zero(number: Column | str) -> Column:
 def exact_sum(number: Column) -> Column:
     """Aggregate doubles into a six-decimal total; missing and non-finite values count 0.
 
-    Whole units and millionths are added as two integers, which costs about as much per row as a
-    floating-point sum. A decimal is formed only once per group.
+    Multiples of 2**32, whole units and millionths are added as three integers, which costs little
+    more per row than a floating-point sum. A decimal is formed only once per group.
     """
     value = finite_or_zero(number)
-    units = value.cast("long")
-    millionths = ((value - units) * 1e6 + F.signum(value) * 0.5).cast("long")
-    return or_zero(F.sum(units) + F.sum(millionths) * F.lit(_MILLIONTH)).cast(EXACT)
+    blocks = (value / _BLOCK).cast("long")
+    rest = value - blocks * float(_BLOCK)
+    units = rest.cast("long")
+    millionths = ((rest - units) * 1e6 + F.signum(value) * 0.5).cast("long")
+    whole = F.sum(blocks) * F.lit(Decimal(_BLOCK)) + F.sum(units)
+    return or_zero(whole + F.sum(millionths) * F.lit(_MILLIONTH)).cast(EXACT)
 
 
 def array_total(numbers: Column) -> Column:

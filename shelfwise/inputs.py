@@ -1,24 +1,33 @@
 """The input folder of a run, and the views of it that many jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.config import Rules
+from shelfwise.config import DEFAULT_RULES, Rules
 from shelfwise.operators import catalogue, orders, quotes, sales
 from shelfwise.operators.frames import keep_prefix, stack
 from shelfwise.operators.period import Period
 from shelfwise.sources import files, folders
+from shelfwise.sources.intake import Intake
 from shelfwise.sources.tables import first_existing
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in one input folder."""
+    """The tables in one input folder.
+
+    Attributes:
+        rules: Tell how raw responses and workbooks are read.
+        out_dir: Where unreadable ones may be quarantined. Without it they always fail the job.
+    """
 
     spark: SparkSession
     folder: str
+    rules: Rules = DEFAULT_RULES
+    out_dir: str | None = None
 
     def location(self, name: str) -> str:
         """Where a table lies."""
@@ -28,9 +37,14 @@ class Inputs:
         """Whether the folder holds the table."""
         return any(files.exists(self.spark, path) for path in folders.candidates(self.folder, name))
 
-    def table(self, name: str) -> DataFrame:
-        """A table, under its declared schema."""
-        return folders.read_input(self.spark, self.location(name), name)
+    def table(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
+        """A table under its declared schema; of landed files, ``only`` the listed ones if given."""
+        return folders.read_input(self.spark, self.location(name), name, self.intake, only)
+
+    @cached_property
+    def intake(self) -> Intake:
+        """Decodes raw input, and counts what it had to set aside."""
+        return Intake(self.rules, self.out_dir)
 
     @cached_property
     def period(self) -> Period:

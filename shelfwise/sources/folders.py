@@ -4,19 +4,22 @@ A table is ``<name>.parquet``, ``.csv``, ``.json`` or ``.xlsx``, or else a plain
 of landed files: JSON responses for items and orders, and workbooks for the others.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from shelfwise.functions.dates import parse_timestamp
 from shelfwise.operators.frames import latest_by, require_present
 from shelfwise.session import materialize
-from shelfwise.sources import files, pages, workbooks
-from shelfwise.sources.schemas import QUOTE_REPORT_WIDTH, TABLE_SCHEMAS, WORKBOOK_HEADERS
-from shelfwise.sources.tables import READ_OPTIONS, Reader, read_files, read_table
+from shelfwise.sources import files, pages
+from shelfwise.sources.intake import Intake
+from shelfwise.sources.schemas import TABLE_SCHEMAS
+from shelfwise.sources.tables import READ_OPTIONS, read_files, read_table
 
-# The tables that have one row per landed file, with the files' extension.
-_RAW_FILES = {"item_pages": "json", "order_pages": "json", "workbook_files": "xlsx"}
+# The tables that have one row per landed file.
+_RAW_FILES = ("item_pages", "order_pages", "workbook_files")
+_FROM_RESPONSES = ("item_pages", "order_pages", "item_records", "purchase_orders")
 
 
 def candidates(folder: str, name: str) -> list[str]:
@@ -24,15 +27,20 @@ def candidates(folder: str, name: str) -> list[str]:
     return [*(f"{folder}/{name}.{fmt}" for fmt in (*READ_OPTIONS, "xlsx")), f"{folder}/{name}"]
 
 
-def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the input table ``name`` from one of its ``candidates``, under its declared schema."""
+def read_input(
+    spark: SparkSession, path: str, name: str, intake: Intake, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the input table ``name`` from one of its ``candidates``, under its declared schema.
+
+    Of a plain folder of landed files, ``only`` the listed ones are read if a list is given.
+    """
     fmt = _format(path)
     if fmt in READ_OPTIONS:
         return read_table(spark, [path], TABLE_SCHEMAS[name], fmt)
+    landed = read_files(spark, path, _extension(name), only=only)
     if name in _RAW_FILES:
-        return _read_raw(spark, path, name, spark.read)
-    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-    return _decode(spark, path, name, schema).select(*schema.names)
+        return _as_rows(landed, name)
+    return _decode(landed, name, intake).select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
 
 
 def can_follow(spark: SparkSession, path: str, name: str) -> bool:
@@ -47,43 +55,32 @@ def follow_input(spark: SparkSession, path: str, name: str, files_per_batch: int
     fmt = _format(path)
     if fmt in READ_OPTIONS:
         return reader.schema(TABLE_SCHEMAS[name]).options(**READ_OPTIONS[fmt]).load(path, fmt)
-    return _read_raw(spark, path, name, reader)
+    return _as_rows(read_files(spark, path, _extension(name), reader), name)
 
 
 def _format(path: str) -> str:
     return path.rpartition(".")[2]
 
 
-def _read_raw(spark: SparkSession, path: str, name: str, reader: Reader) -> DataFrame:
-    landed = read_files(spark, path, _RAW_FILES[name], reader)
-    return landed if name == "workbook_files" else pages.as_pages(landed)
+def _extension(name: str) -> str:
+    return "json" if name in _FROM_RESPONSES else "xlsx"
+
 
+def _as_rows(landed: DataFrame, name: str) -> DataFrame:
+    return pages.as_pages(landed) if name in _FROM_RESPONSES else landed
 
-def _decode(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+
+def _decode(landed: DataFrame, name: str, intake: Intake) -> DataFrame:
     match name:
         case "item_records":
-            records = require_present(pages.read_item_pages(spark, path), "uid", "item")
+            records = require_present(intake.item_records(pages.as_pages(landed)), "uid", "item")
             received = records.orderBy(*pages.RECORD_ORDER)
             return materialize(received.withColumn("record_no", F.monotonically_increasing_id()))
         case "purchase_orders":
-            orders = require_present(pages.read_order_pages(spark, path), "uid", "po_number")
+            orders = intake.order_records(pages.as_pages(landed))
+            orders = require_present(orders, "uid", "po_number")
             return latest_by(orders, ["uid"], pages.RECORD_ORDER)
         case "quote_report":
-            return workbooks.by_position(workbooks.read_workbooks(spark, path), QUOTE_REPORT_WIDTH)
-        case _:
-            cells = workbooks.read_workbooks(spark, path, headers=WORKBOOK_HEADERS[name])
-            return cells.select(*(_typed(cells, field).alias(field.name) for field in schema))
-
-
-def _typed(cells: DataFrame, field: StructField) -> Column:
-    """A workbook column as the field's type. A date that can't be read fails the job."""
-    if field.name not in cells.columns:
-        return F.lit(None).cast(field.dataType)
-    cell = F.col(field.name)
-    match field.dataType:
-        case TimestampNTZType():
-            return F.coalesce(workbooks.cell_timestamp(cell), parse_timestamp(cell["text"]))
-        case DoubleType():
-            return workbooks.cell_number(cell)
+            return intake.quote_report(landed)
         case _:
-            return workbooks.cell_text(cell)
+            return intake.table(landed, name)

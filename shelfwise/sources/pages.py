@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.skew import spread
+from shelfwise.session import materialize
 from shelfwise.sources.tables import read_files
 
 # Of two page records the newer has the later fetch, then the later page, then the later place.
@@ -47,6 +48,7 @@ def as_pages(landed: DataFrame) -> DataFrame:
         F.coalesce(page_id, F.xxhash64("source_file")).alias("page_id"),
         F.coalesce(fetched_at.try_cast("timestamp_ntz"), "landed_at").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
+        "source_file",
     )
 
 
@@ -120,20 +122,29 @@ def before_all_pages(rows: DataFrame) -> DataFrame:
 
 
 def read_item_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue records from a folder of landed item responses."""
-    return item_records(parse_item_pages(as_pages(read_files(spark, path, "json"))))
+    """Catalogue records from a folder of landed item responses. An unreadable one fails the job."""
+    return item_records(_all_readable(parse_item_pages(as_pages(read_files(spark, path, "json")))))
 
 
 def read_order_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Purchase orders from a folder of landed order responses."""
-    return order_records(parse_order_pages(as_pages(read_files(spark, path, "json"))))
+    """Purchase orders from a folder of landed order responses. An unreadable one fails the job."""
+    landed = as_pages(read_files(spark, path, "json"))
+    return order_records(_all_readable(parse_order_pages(landed)))
+
+
+def _all_readable(parsed: DataFrame) -> DataFrame:
+    parsed = materialize(parsed)
+    if damaged := unreadable_pages(parsed).select("source_file", "problem").first():
+        raise ValueError(f"Can't read {damaged.source_file}: {damaged.problem}")
+    return parsed
 
 
 def _parse(pages: DataFrame, record_type: str) -> DataFrame:
     # Filters can't be pushed below a generator, so each body is parsed once however many follow.
     envelope = F.explode(F.array(_envelope(F.col("body"), record_type)))
     page = F.col("envelope.page")
-    complete = page.isNotNull() & F.col("envelope")[_END_MARK].isNotNull()
+    adds_nothing = F.size(F.json_object_keys(_wrapped(F.col("body")))).eqNullSafe(2)
+    complete = page.isNotNull() & F.col("envelope")[_END_MARK].isNotNull() & adds_nothing
     # An element that is no object voids the typed array, so such pages are read element-wise.
     one_by_one = F.transform(
         _envelope(F.col("body"), "string")["page"]["Items"],
@@ -141,8 +152,9 @@ def _parse(pages: DataFrame, record_type: str) -> DataFrame:
     )
     problem = (
         F.when(F.col("body").isNull(), "missing")
-        .when(~complete, "malformed")
-        .when(F.col("records").isNull(), "error")
+        .when(F.col("records").isNotNull(), None)
+        .when(complete, "error")
+        .otherwise("malformed")
     )
     return (
         spread(pages)
@@ -157,11 +169,14 @@ def _envelope(body: Column, element_type: str) -> Column:
     """Parse a body inside an outer object that ends with a mark.
 
     ``from_json`` stops after the first value and would accept a body with anything behind it.
-    The mark is reached only if the body is exactly one complete value.
+    The mark is the outer object's second member only if the body is exactly one complete value.
     """
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(f',"{_END_MARK}":true}}'))
     schema = f"page struct<Items: array<{element_type}>>, {_END_MARK} boolean"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    return F.from_json(_wrapped(body), schema, _STRICT_JSON)
+
+
+def _wrapped(body: Column) -> Column:
+    return F.concat(F.lit('{"page":'), body, F.lit(f',"{_END_MARK}":true}}'))
 
 
 def _body_if_unreadable() -> Column:

@@ -48,6 +48,7 @@ TABLE_SCHEMAS = {
 
 # The headers under which the sales and control workbooks hold each column.
 SALES_HEADERS = {"item": "Item", "quantity": "Quantity", "invoice_ts": "Invoice Date"}
+CONTROL_TABLES = ("report_window", "selected_orders", "reject_list")
 WORKBOOK_HEADERS = {
     "invoice_history": SALES_HEADERS,
     "invoice_recent": SALES_HEADERS,

@@ -1,7 +1,10 @@
 """Parquet, CSV and JSON tables that read back exactly as they were written."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,7 +14,9 @@ from shelfwise.sources import files
 
 Reader = DataFrameReader | DataStreamReader
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_LISTING = "path string, modificationTime timestamp, length bigint"
+
+_BINARY_FILE = f"{FILE_LISTING}, content binary"
 _SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -61,19 +66,33 @@ def read_table(
     return reader.load(first_existing(spark, candidates))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_LISTING`` of the visible files at or below ``path``. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path).drop("content")
+
+
 def read_files(
-    spark: SparkSession, path: str, extension: str, reader: Reader | None = None
+    spark: SparkSession,
+    path: str,
+    extension: str,
+    reader: Reader | None = None,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """One ``(source_file, landed_at, content)`` row per matching file at or below ``path``.
 
     ``source_file`` is the path relative to the folder, or the name of a single file. Pass a
-    ``readStream`` as the ``reader`` to follow the folder.
+    ``readStream`` as the ``reader`` to follow the folder, or full paths to read ``only`` those.
     """
     root = files.qualified(spark, path)
     if not files.is_folder(spark, path):
         root = root.rpartition("/")[0]
     binary = (reader or spark.read).format("binaryFile").schema(_BINARY_FILE)
-    landed = binary.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}").load(path)
+    binary = binary.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    exact = None if only is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in only]
+    landed = binary.load(path if exact is None else exact)
+    if not landed.isStreaming:
+        landed = landed.unionByName(_empty_files(landed), allowMissingColumns=True)
     return landed.select(
         F.substr("path", F.lit(len(root) + 2)).alias("source_file"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
@@ -118,6 +137,14 @@ def quarantine(rows: DataFrame, out_dir: str, name: str, batch_id: int | str | N
     write_table(rows, path if batch_id is None else f"{path}/batch={batch_id}")
 
 
+def _empty_files(landed: DataFrame) -> DataFrame:
+    """The listed files without a byte, which Spark's scan passes over in silence."""
+    paths = pa.array([unquote(path) for path in landed.inputFiles()], pa.string())
+    listed = landed.sparkSession.createDataFrame(pa.table({"path": paths}))
+    listed = listed.select(F.regexp_replace("path", "^([^:/]+):///", "$1:/").alias("path"))
+    return listed.join(landed, "path", "left_anti").withColumn("content", F.lit(b""))
+
+
 def _options(by_format: dict[str, dict[str, str]], fmt: str) -> dict[str, str]:
     if fmt not in by_format:
         raise ValueError(f"Unknown format {fmt!r}; use one of {', '.join(by_format)}")

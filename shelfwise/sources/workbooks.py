@@ -1,6 +1,6 @@
 """Collections of xlsx workbooks as DataFrames. Files are decoded in parallel, each exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwise.functions.dates import iso_timestamp, serial_timestamp
+from shelfwise.functions.dates import formatted_timestamp, iso_timestamp, serial_timestamp
 from shelfwise.functions.numbers import finite, plain_decimal
 from shelfwise.operators.skew import spread
 from shelfwise.session import materialize
@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 FIRST_SHEET = 1
 
+# Day 0 of the 1904 date system, as a day number of the usual one.
+_DAYS_TO_1904 = 1462
+
 
 def read_workbooks(
     spark: SparkSession,
@@ -111,7 +114,7 @@ def by_header(rows: DataFrame, columns: DataFrame) -> DataFrame:
     usable = columns.where(F.col("problem").isNull()).drop("problem")
     named = (cell_at(F.col(name)).alias(name) for name in usable.columns if name != "source_file")
     body = rows.where(F.col("row_no") > 1)
-    return body.join(usable, "source_file").select("source_file", "row_no", *named)
+    return body.join(usable, "source_file").select("source_file", "row_no", "is_1904", *named)
 
 
 def cell_at(col_no: Column) -> Column:
@@ -130,7 +133,14 @@ def cell_number(cell: Column) -> Column:
     return finite(stored.try_cast("double"))
 
 
-def cell_timestamp(cell: Column) -> Column:
-    """A day number, or text that is an ISO date with an optional time; else null."""
-    from_number = serial_timestamp(cell["text"].try_cast("double"))
-    return F.when(cell["kind"] == "number", from_number).otherwise(iso_timestamp(cell["text"]))
+def cell_timestamp(
+    cell: Column, is_1904: Column | bool = False, formats: Sequence[str] = ()
+) -> Column:
+    """A day number, or text that is an ISO date with an optional time or fits one of ``formats``.
+
+    Anything else is null.
+    """
+    days = cell["text"].try_cast("double") + F.when(F.lit(is_1904), _DAYS_TO_1904).otherwise(0)
+    readings = (formatted_timestamp(cell["text"], fmt) for fmt in formats)
+    from_text = F.coalesce(iso_timestamp(cell["text"]), *readings)
+    return F.when(cell["kind"] == "number", serial_timestamp(days)).otherwise(from_text)

@@ -21,6 +21,7 @@ SHEET_ROWS = pa.schema(
         ("source_file", pa.string()),
         ("sheet_no", pa.int32()),
         ("sheet_name", pa.string()),
+        ("is_1904", pa.bool_()),
         ("row_no", pa.int64()),
         ("cells", pa.map_(pa.int32(), _CELL)),
         ("problem", pa.string()),
@@ -75,14 +76,15 @@ def _workbook_rows(content: bytes | None, wanted: int | str | None) -> Iterator[
             if kind == "sharedStrings"
             for entry in _elements(archive, part, "si")
         ]
-        found = False
+        systems = [settings.get("date1904") for settings in _elements(archive, book, "workbookPr")]
+        is_1904, found = "1" in systems or "true" in systems, False
         for sheet_no, sheet in enumerate(_elements(archive, book, "sheet"), start=1):
             attributes = {_local(name): value for name, value in sheet.items()}
             if wanted in (None, sheet_no, attributes["name"]):
                 found = True
                 _, part = links[attributes["id"]]
                 for row_no, cells in _sheet_rows(archive, part, strings):
-                    yield sheet_no, attributes["name"], row_no, cells
+                    yield sheet_no, attributes["name"], is_1904, row_no, cells
         if not found:
             raise LookupError("no sheets" if wanted is None else f"no sheet {wanted!r}")
 

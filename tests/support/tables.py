@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -25,11 +26,16 @@ _DUCKDB_SPELLINGS = [
 
 def arrow_table(name, rows):
     """Rows given as dicts, under the declared schema of an input table."""
+    return pa.Table.from_pylist(list(rows), _arrow_schema(name))
+
+
+@cache
+def _arrow_schema(name):
     columns = TABLE_SCHEMAS[name]
     for spelling, replacement in _DUCKDB_SPELLINGS:
         columns = columns.replace(spelling, replacement)
-    schema = duckdb.sql(f"SELECT unnest(NULL::struct({columns}))").to_arrow_table().schema
-    return pa.Table.from_pylist(list(rows), schema)
+    with duckdb.connect() as connection:
+        return connection.sql(f"SELECT unnest(NULL::struct({columns}))").to_arrow_table().schema
 
 
 def write_inputs(folder, report_window=DEFAULT_WINDOW, without=(), **tables):

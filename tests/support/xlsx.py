@@ -20,7 +20,7 @@ class Raw:
     xml: str
 
 
-def workbook(sheets, shared=True, replace=None):
+def workbook(sheets, shared=True, replace=None, is_1904=False):
     """An xlsx file of ``{sheet name: rows}``. Sheet files are numbered against the sheet order."""
     strings, parts, listed, links = [], {}, "", ""
     for place, (name, rows) in enumerate(sheets.items()):
@@ -36,7 +36,8 @@ def workbook(sheets, shared=True, replace=None):
     parts["_rels/.rels"] = _part("Relationships", _PACKAGE, root)
     parts["xl/_rels/workbook.xml.rels"] = _part("Relationships", _PACKAGE, links)
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_DOCUMENT}"><sheets>{listed}</sheets></workbook>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_DOCUMENT}"><workbookPr date1904="{int(is_1904)}"/>'
+        f"<sheets>{listed}</sheets></workbook>"
     )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
