@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.frames import require_present
 
 ROWS_PER_TASK = 200_000
+MAX_BROADCAST_KEYS = 500_000
 
 # A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
 _HEAVIEST_KEYS = 10_000
 _MAX_SHARDS = 10_000
-_MAX_BROADCAST_KEYS = 500_000
 
 
 def salted_join(
@@ -21,6 +21,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "left",
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join like ``rows.join(lookup, on, how)``, splitting heavy keys over many tasks.
 
@@ -28,15 +29,16 @@ def salted_join(
     shards by the partition they are in, which also separates identical copies, and only their
     ``lookup`` rows are repeated per shard. All other keys join as usual. Spark's own skew
     handling doesn't apply when ``lookup`` comes straight from an aggregation, as it mostly does.
+
+    A caller that has the ``count`` of each key already passes it as ``sizes``, which saves a scan.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"A salted join is 'inner', 'left' or 'full', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(_MAX_SHARDS))
+    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SHARDS))
     heavy = F.broadcast(
-        require_present(rows, *keys)
-        .groupBy(*keys)
-        .agg(needed.cast("int").alias("_shards"))
+        require_present(rows.groupBy(*keys).count() if sizes is None else sizes, *keys)
+        .select(*keys, needed.cast("int").alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), *keys)
         .limit(_HEAVIEST_KEYS)
@@ -60,10 +62,14 @@ class KeySet:
     all; more go through a salted join.
     """
 
-    def __init__(self, wanted: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS):
+    def __init__(self, wanted: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS):
         self._keys = wanted.distinct()
         self._is_small = self._keys.count() <= max_broadcast_keys
 
+    def values_of(self, column: Column) -> list:
+        """The distinct values of an expression over the keys, which must have a bounded range."""
+        return [row[0] for row in self._keys.select(column).dropna().distinct().collect()]
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         if self._is_small:

@@ -1,7 +1,6 @@
 """Stored sales history and stored monthly totals."""
 
 from collections.abc import Iterator
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,16 @@ from shelfwise.functions.numbers import exact_sum
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.operators.frames import add_up, require_present
-from shelfwise.session import output_folder
+from shelfwise.operators.skew import KeySet
+from shelfwise.session import cached, output_folder
 from shelfwise.sources import files, schemas
-from shelfwise.sources.keyed_table import BatchId, KeyedTable
+from shelfwise.sources.keyed_table import KeyedTable
 from shelfwise.sources.tables import quarantine, replace_partitions
 
 _STORED_SALES = f"{schemas.INVOICE_RECENT}, source string, month date"
-_MONTHLY_TOTALS = """
-    item string, month date, quantity decimal(28,6), line_count bigint, last_posted_at timestamp_ntz
+_MONTHLY_PARTS = """
+    batch string, item string, month date, quantity decimal(28,6), line_count bigint,
+    last_posted_at timestamp_ntz
 """
 
 
@@ -92,27 +93,33 @@ def sales_history_rollover(
     )
 
 
-def monthly_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """Stored net sales per item and invoice month."""
-    keys = ["item", "month"]
-    combine = partial(add_up, keys=keys, sums=["quantity", "line_count"], maxima=["last_posted_at"])
-    return KeyedTable(spark, f"{out_dir}/monthly_totals", _MONTHLY_TOTALS, keys, combine)
+class MonthlyTotals:
+    """Stored net sales per item and invoice month, kept apart by the batch that brought them."""
 
+    def __init__(self, spark: SparkSession, out_dir: str):
+        keys = ["batch", "item", "month"]
+        self._parts = KeyedTable(spark, f"{out_dir}/monthly_parts", _MONTHLY_PARTS, keys)
 
-def add_posted_lines(totals: KeyedTable, batch_id: BatchId, lines: DataFrame) -> None:
-    """Add a batch of lines to the months they were invoiced in, however late they were posted.
+    def add(self, batch: str, lines: DataFrame) -> None:
+        """Add lines to the months they were invoiced in, however late they were posted.
 
-    A batch that was added before is skipped.
-    """
-    last_posted = F.max("posted_at").alias("last_posted_at")
-    totals.upsert(batch_id, sales.monthly_sales(with_posted_at(lines), last_posted))
+        A repeated batch is skipped. One that has changed since replaces what it brought before.
+        """
+        last_posted = F.max("posted_at").alias("last_posted_at")
+        monthly = sales.monthly_sales(with_posted_at(lines), last_posted)
+        with cached(monthly.withColumn("batch", F.lit(batch))) as part:
+            version = part.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+            name = lines.sparkSession.range(1).select(F.lit(batch).alias("batch"))
+            self._parts.upsert(f"{batch}_{version}", part, self._parts.lookup(KeySet(name)))
 
+    def read(self) -> DataFrame:
+        """The totals over all batches."""
+        sums = ["quantity", "line_count"]
+        return add_up(self._parts.read(), ["item", "month"], sums, maxima=["last_posted_at"])
 
-def quarterly_batches(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Split lines by the quarter in which they were posted: oldest first, unposted last.
 
-    Meant for a backfill: once a quarter's batch is added, lines posted later in it are skipped.
-    """
+def quarterly_batches(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Split lines by the quarter in which they were posted: oldest first, unposted last."""
     quarter = F.trunc("posted_at", "quarter")
     starts = [row[0] for row in lines.select(quarter).distinct().collect()]
     for start in sorted(starts, key=lambda start: (start is None, start)):

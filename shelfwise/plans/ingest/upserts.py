@@ -1,10 +1,13 @@
 """Stored copies of the catalogue and the purchase orders, kept current from later responses.
 
 Each stored row remembers which page it came from and yields only to a newer one. The result is
-therefore the same however the pages are batched, ordered or repeated.
+therefore the same however the pages are batched, ordered or repeated. A rerun parses only the pages
+that are new, unless the table that the copy started from has changed.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,14 @@ from pyspark.sql import functions as F
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, orders
 from shelfwise.operators.frames import latest_by, require_present
-from shelfwise.session import cached, output_folder
+from shelfwise.operators.skew import KeySet
+from shelfwise.session import cached, materialize
 from shelfwise.sources import pages, schemas
 from shelfwise.sources.keyed_table import KeyedTable
 from shelfwise.sources.tables import quarantine
+from shelfwise.state import state_folder
+
+MAX_PAGES_PER_BATCH = 100_000
 
 _COMPARED_FIELDS = ("item", "item_name", "is_active", "stock", "price_text")
 
@@ -45,14 +52,15 @@ def catalogue_upsert(
     The catalogue starts from ``item_records``. A uid is ``inserted``, ``updated`` or ``unchanged``
     against that load. Unreadable pages go to ``quarantine``.
     """
-    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    out_dir = state_folder(inputs, out_dir, at_rest=["item_records"])
     table = catalogue_table(spark, out_dir)
     loaded = latest_by(inputs.table("item_records"), ["uid"], ["record_no"]).drop("record_no")
     table.upsert("load", pages.before_all_pages(loaded))
-    feed = inputs.table("item_pages")
-    for batch_id, parsed in _parsed_batches(feed, pages.parse_item_pages, table, batches):
-        quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages", batch_id)
-        table.upsert(batch_id, pages.item_records(parsed))
+    for number, batch in _unseen_pages(inputs.table("item_pages"), out_dir, batches):
+        with cached(pages.parse_item_pages(batch)) as parsed:
+            quarantine(pages.unreadable_pages(parsed), out_dir, "item_pages", number)
+            table.upsert(uuid4().hex, pages.item_records(parsed))
 
     fields = F.struct(*_COMPARED_FIELDS)
     before = catalogue.flatten_items(loaded).select("uid", fields.alias("loaded"))
@@ -76,30 +84,36 @@ def purchase_order_upsert(
     The table starts from ``purchase_orders``. ``fetched_at`` is null for an order that no page has
     replaced. Unreadable pages go to ``quarantine``.
     """
-    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    out_dir = state_folder(inputs, out_dir, at_rest=["purchase_orders"])
     table = orders_table(spark, out_dir)
     table.upsert("load", pages.before_all_pages(inputs.table("purchase_orders")))
-    feed = inputs.table("order_pages")
-    for batch_id, parsed in _parsed_batches(feed, pages.parse_order_pages, table, batches):
-        quarantine(pages.unreadable_pages(parsed), out_dir, "order_pages", batch_id)
-        table.upsert(batch_id, pages.order_records(parsed))
+    for number, batch in _unseen_pages(inputs.table("order_pages"), out_dir, batches):
+        with cached(pages.parse_order_pages(batch)) as parsed:
+            quarantine(pages.unreadable_pages(parsed), out_dir, "order_pages", number)
+            table.upsert(uuid4().hex, pages.order_records(parsed))
     return orders.transaction_lines(table.read()).select(
         "uid", "line_no", "po_number", "promised_date", "item", "quantity", "fetched_at"
     )
 
 
-def _parsed_batches(
-    feed: DataFrame, parse: Callable[[DataFrame], DataFrame], table: KeyedTable, batches: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """Cut all pages into ranges of ``page_id``, and parse those that ``table`` hasn't had yet."""
-    first, last, total = feed.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
-    if not total:
+def _unseen_pages(feed: DataFrame, state_dir: str, batches: int) -> Iterator[tuple[int, DataFrame]]:
+    """The pages that no earlier batch had, in numbered batches of neighbouring ids.
+
+    A batch is recorded when the next is asked for. So after a stop its number is used again, and
+    what it had quarantined is replaced.
+    """
+    seen = KeyedTable(feed.sparkSession, f"{state_dir}/seen_pages", "page_id bigint", ["page_id"])
+    page_id = F.col("page_id")
+    waiting = materialize(feed.select(page_id).join(seen.read(), "page_id", "left_anti"))
+    count, start, last = waiting.agg(F.count(page_id), F.min(page_id), F.max(page_id)).first()
+    if not count:
         return
-    step = (last - first) // batches + 1
-    for start in range(first, last + 1, step):
-        end = min(start + step - 1, last)
-        # The page count is part of the name, so a page that fills a gap later is not passed over.
-        batch_id = f"pages_{start}_to_{end}_of_{total}"
-        if not table.has_batch(batch_id):
-            with cached(parse(feed.where(F.col("page_id").between(start, end)))) as parsed:
-                yield batch_id, parsed
+    batches = max(batches, math.ceil(count / MAX_PAGES_PER_BATCH))
+    shares = [(part + 1) / batches for part in range(batches)]
+    borders = waiting.agg(F.percentile_approx(page_id, shares)).first()[0]
+    for end in sorted({*(border for border in borders if start <= border < last), last}):
+        number, ids = seen.batch_count(), waiting.where(page_id.between(start, end))
+        yield number, KeySet(ids).matching(feed.where(page_id.between(start, end)))
+        seen.upsert(number, ids)
+        start = end + 1

@@ -14,6 +14,7 @@ from shelfwise.operators.ordered import running_sum
 from shelfwise.operators.period import Period
 from shelfwise.operators.skew import KeySet, salted_join
 from shelfwise.session import cached
+from shelfwise.state import Feed
 from shelfwise.streaming.job import StreamJob
 
 _MONTHLY = f"item string, month date, quantity {EXACT}"
@@ -48,13 +49,12 @@ class ReorderMetrics(StreamJob):
         self.plan.upsert("load", demand.reorder_metrics(self.monthly.read(), rows, self.rules))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sold = self._monthly_demand(batch)
-        self.monthly.upsert(batch_id, sold)
-        affected = KeySet(sold.select("item"))
-        monthly, rows = self.monthly.lookup(affected), self.plan.lookup(affected)
-        self.plan.upsert(
-            batch_id, demand.reorder_metrics(monthly, rows.drop(*demand.METRICS), self.rules)
-        )
+        with cached(self._monthly_demand(batch)) as sold:
+            self.monthly.upsert(batch_id, sold)
+            affected = KeySet(sold.select("item"))
+            rows = self.plan.lookup(affected).drop(*demand.METRICS)
+            changed = demand.reorder_metrics(self.monthly.lookup(affected), rows, self.rules)
+            self.plan.upsert(batch_id, changed)
 
     def result(self) -> DataFrame:
         return self.plan.read()
@@ -76,8 +76,9 @@ class DemandSurges(StreamJob):
         super().__init__(spark, out_dir)
         self.rules = rules
         self.watched = self._table("watched_items", "item string, reorder_qty bigint", ["item"])
+        keys = ["item", "month", "invoice_ts"]
         self.instants = self._table(
-            "sales_by_instant", _INSTANTS, ["item", "month", "invoice_ts"], _add_quantities
+            "sales_by_instant", _INSTANTS, keys, _add_quantities, slot="unix_date(month)"
         )
         self.alerts = self._table("alerts", _ALERTS, ["item", "month"])
 
@@ -96,9 +97,10 @@ class DemandSurges(StreamJob):
             .groupBy("item", month_bucket(F.col("invoice_ts")).alias("month"), "invoice_ts")
             .agg(exact_sum(F.col("quantity")).alias("quantity"))
         )
-        self.instants.upsert(batch_id, salted_join(sold, self.watched.read(), "item", "inner"))
-        with cached(self.instants.lookup(KeySet(sold.select("item", "month")))) as touched:
-            self.alerts.upsert(batch_id, find_surges(touched))
+        with cached(sold):
+            self.instants.upsert(batch_id, salted_join(sold, self.watched.read(), "item", "inner"))
+            with cached(self.instants.lookup(KeySet(sold.select("item", "month")))) as touched:
+                self.alerts.upsert(batch_id, find_surges(touched))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -120,20 +122,23 @@ def stream_reorder_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep months of supply and reorder quantities current as lines stream in on top of history."""
-    inputs = Inputs(spark, data_dir)
-    job = ReorderMetrics(spark, inputs.period, out_dir, rules)
+    inputs = Inputs(spark, data_dir, rules)
+    at_rest = ("invoice_history", "item_records")
+    feed = Feed(inputs, "invoice_recent", out_dir, at_rest, inputs.period)
+    job = ReorderMetrics(spark, inputs.period, feed.state_dir, rules)
     job.load(inputs.table("invoice_history"), inputs.items())
-    return job.backfill(inputs, "invoice_recent")
+    return job.catch_up(feed.stream())
 
 
 def stream_demand_surges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Alert the buyer when one month's sales of an item exceed its whole reorder quantity."""
-    inputs = Inputs(spark, data_dir)
-    job = DemandSurges(spark, out_dir, rules)
+    inputs = Inputs(spark, data_dir, rules)
+    feed = Feed(inputs, "invoice_recent", out_dir, at_rest=["invoice_history"])
+    job = DemandSurges(spark, feed.state_dir, rules)
     job.load(inputs.table("invoice_history"))
-    return job.backfill(inputs, "invoice_recent")
+    return job.catch_up(feed.stream())
 
 
 def _add_quantities(parts: DataFrame) -> DataFrame:

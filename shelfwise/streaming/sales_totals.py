@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.config import DEFAULT_RULES, Rules
 from shelfwise.functions.numbers import exact_sum
 from shelfwise.inputs import Inputs
 from shelfwise.operators import sales
 from shelfwise.operators.frames import require_present
 from shelfwise.sources.tables import quarantine
+from shelfwise.state import Feed
 from shelfwise.streaming.job import StreamJob
 
 _MONTHLY_TOTALS = """
@@ -81,14 +83,16 @@ def four_week_totals(lines: DataFrame) -> DataFrame:
 
 
 def stream_monthly_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the recent invoice lines into net sales per item and month."""
-    return MonthlySales(spark, out_dir).backfill(Inputs(spark, data_dir), "invoice_recent")
+    feed = Feed(Inputs(spark, data_dir, rules), "invoice_recent", out_dir)
+    return MonthlySales(spark, feed.state_dir).catch_up(feed.stream())
 
 
 def stream_sliding_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the recent invoice lines into four-week demand per item, advanced weekly."""
-    return SlidingDemand(spark, out_dir).backfill(Inputs(spark, data_dir), "invoice_recent")
+    feed = Feed(Inputs(spark, data_dir, rules), "invoice_recent", out_dir)
+    return SlidingDemand(spark, feed.state_dir).catch_up(feed.stream())

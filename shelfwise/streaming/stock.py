@@ -15,9 +15,12 @@ from shelfwise.operators.skew import KeySet
 from shelfwise.session import cached
 from shelfwise.sources import pages
 from shelfwise.sources.tables import quarantine
+from shelfwise.state import Feed
 from shelfwise.streaming.job import StreamJob
 
 _FETCH_KEY = ["uid", "fetched_at"]
+_FETCHES = "uid string, fetched_at timestamp_ntz"
+_BY_DAY = "unix_date(date(fetched_at))"
 _POSITIONS = f"""
     uid string, item string, is_active boolean, stock double, committed double, on_order double,
     available double, {pages.RECORD_ORDER_SCHEMA}, readings bigint
@@ -51,7 +54,7 @@ class CurrentStock(_ItemPageJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self.positions = self._table("current_stock", _POSITIONS, ["uid"], _one_per_uid)
-        self.fetches = self._table("fetches", "uid string, fetched_at timestamp_ntz", _FETCH_KEY)
+        self.fetches = self._table("fetches", _FETCHES, _FETCH_KEY, slot=_BY_DAY)
 
     def apply_records(self, records: DataFrame, batch_id: int) -> None:
         fields = records.select("uid", "item", "is_active", *STOCK_COUNTS, *pages.RECORD_ORDER)
@@ -114,11 +117,13 @@ def stream_current_stock(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the item responses into each item's latest stock position."""
-    return CurrentStock(spark, out_dir).backfill(Inputs(spark, data_dir), "item_pages")
+    feed = Feed(Inputs(spark, data_dir), "item_pages", out_dir)
+    return CurrentStock(spark, feed.state_dir).catch_up(feed.stream())
 
 
 def stream_stockout_spells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the item responses into when each item went out of stock and came back."""
-    return StockoutSpells(spark, out_dir).backfill(Inputs(spark, data_dir), "item_pages")
+    feed = Feed(Inputs(spark, data_dir), "item_pages", out_dir)
+    return StockoutSpells(spark, feed.state_dir).catch_up(feed.stream())

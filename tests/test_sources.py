@@ -14,6 +14,7 @@ from shelfwise.plans.ingest.pages import read_item_pages
 from shelfwise.sources import files, pages, reports
 from shelfwise.sources.keyed_table import KeyedTable
 from shelfwise.sources.tables import read_table, write_table
+from tests.support.plans import rows_scanned
 from tests.support.rows import catalogue, page, record
 from tests.support.tables import arrow_table, assert_same_table, rows_of, write_inputs
 
@@ -81,6 +82,7 @@ PROBLEMS = {
     '{"Items": [{"UID": "tail"}]}}': "malformed",
     '{"Items": [{"UID": "twice"}]}{"Items": []}': "malformed",
     '[{"Items": [{"UID": "wrapped"}]}]': "malformed",
+    '{"Items": [{"UID": "stray member"}]}, "Count": 1': "malformed",
     '{"Errors": [{"Name": "TooManyCalls"}]}': "error",
     '{"Items": {"UID": "no array"}}': "error",
 }
@@ -132,6 +134,24 @@ def test_keyed_table_replaces_withdraws_and_compacts(table, totals):
     assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1), ("d", 1)]
 
 
+def test_keyed_table_merges_recent_batches_without_rewriting_old_ones(table, totals):
+    for batch_id in range(3):
+        table.upsert(batch_id, totals(old=batch_id, gone=1))
+    (merged,) = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    for batch_id in range(3, 6):
+        table.upsert(batch_id, totals(new=batch_id), replacing=totals(gone=1))
+    folders = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    assert len(folders) == 2 and merged in folders
+    assert rows_of(table.read()) == [("new", 5), ("old", 2)]
+
+
+def test_keyed_table_lookup_reads_only_the_slots_of_its_keys(spark, table, totals):
+    table.upsert(0, spark.range(500_000, numPartitions=1).selectExpr("id AS key", "id AS total"))
+    found = table.lookup(KeySet(totals(**{"77": 0}).select("key")))
+    assert found.collect() == [("77", 77)]
+    assert 0 < rows_scanned(found) <= 50_000
+
+
 def test_keyed_table_adds_each_batch_once_even_after_a_compaction(adding_table, totals):
     for batch_id in ["2024-01/a", "second", "third", "fourth", "2024-01/a"]:
         adding_table.upsert(batch_id, totals(**{"all": 1, batch_id[0]: 5}))
