@@ -58,7 +58,8 @@ def collect_labels(labels: DataFrame) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(
             f"More than {limit} values of {labels.columns[0]} would become columns; "
-            f"use the long form or raise {_WIDTH_SETTING}"
+            f"raise {_WIDTH_SETTING}, or use the long tables order_cells and quote_cells, "
+            "which order_matrix and quote_matrix write first"
         )
     return rows
 
@@ -91,7 +92,7 @@ def widen(df: DataFrame, **headings_by_map: Sequence[Heading]) -> DataFrame:
             columns += (heading.over(F.expr(f"{name}[{no}]")) for no, heading in numbered)
         else:
             columns.append(name)
-    dense = {name: _in_order(name, headings) for name, headings in headings_by_map.items()}
+    dense = {name: in_order(name, headings) for name, headings in headings_by_map.items()}
     return df.withColumns(dense).select(*columns)
 
 
@@ -118,7 +119,7 @@ def to_long(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_order(cells: str, headings: Sequence[Heading]) -> Column:
+def in_order(cells: str, headings: Sequence[Heading]) -> Column:
     """A cell map as an array in heading order, in one pass rather than one search per column."""
     labels = F.lit([heading.label for heading in headings]).cast("array<string>")
     zeros = F.map_from_arrays(labels, F.array_repeat(F.lit(0.0), len(headings)))

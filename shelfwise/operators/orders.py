@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import days_until, leading_iso_date, typed_date
-from shelfwise.functions.numbers import exact_sum, finite_or_zero, nan_as_null
+from shelfwise.functions.numbers import exact_sum, finite, finite_or_zero, nan_as_null
 from shelfwise.functions.text import order_label
 from shelfwise.operators.frames import require_present
 from shelfwise.operators.matrix import Heading, cell_map, collect_labels, column_names, widen
@@ -56,6 +56,11 @@ def item_lines(orders: DataFrame) -> DataFrame:
     return require_present(transaction_lines(orders), "item")
 
 
+def supplying_lines(orders: DataFrame) -> DataFrame:
+    """The item lines that bring goods: those with a finite, positive quantity."""
+    return item_lines(orders).where(finite(F.col("quantity")) > 0)
+
+
 def distinct_items(orders: DataFrame) -> DataFrame:
     """One row per order and ``item`` on its transaction lines, found without a shuffle."""
     goods = F.filter("order_lines", lambda line: line["line_type"] == TRANSACTION)
@@ -63,6 +68,12 @@ def distinct_items(orders: DataFrame) -> DataFrame:
     return require_present(orders.withColumn("item", items).drop("order_lines"), "item")
 
 
+def mean_lead_days(dated_orders: DataFrame) -> DataFrame:
+    """Each item's mean ``lead_days`` over the orders that it is on."""
+    ordered = distinct_items(require_present(dated_orders, "lead_days"))
+    return ordered.groupBy("item").agg(F.avg("lead_days").alias("lead_days"))
+
+
 def ordered_quantities(lines: DataFrame, *per: Column | str) -> DataFrame:
     """Exact ``quantity`` and ``line_count`` per item and ``per``."""
     return lines.groupBy("item", *per).agg(
@@ -85,19 +96,22 @@ def order_cells(orders: DataFrame, on_duplicate: str = "sum") -> DataFrame:
         orders: Purchase orders with their nested lines.
         on_duplicate: How to show an item that is on several lines under one number. ``sum`` adds
             the lines up. ``fanout`` repeats the item instead: its n-th row holds the n-th
-            smallest distinct quantity of each order number.
+            smallest distinct quantity of each order number, or the largest if it has fewer.
     """
     lines = item_lines(orders)
+    cells = cell_map(F.col("po_number"), F.col("quantity"))
     if on_duplicate == "sum":
-        cells = ordered_quantities(lines, "po_number").groupBy("item")
-    elif on_duplicate == "fanout":
-        quantity = finite_or_zero(F.col("quantity")).alias("quantity")
-        nth = F.row_number().over(Window.partitionBy("item", "po_number").orderBy("quantity"))
-        distinct = lines.select("item", "po_number", quantity).distinct()
-        cells = distinct.withColumn("nth", nth).groupBy("item", "nth")
-    else:
+        return ordered_quantities(lines, "po_number").groupBy("item").agg(cells.alias("orders"))
+    if on_duplicate != "fanout":
         raise ValueError(f"on_duplicate is 'sum' or 'fanout', not {on_duplicate!r}")
-    return cells.agg(cell_map(F.col("po_number"), F.col("quantity")).alias("orders")).drop("nth")
+    quantity = finite_or_zero(F.col("quantity")).alias("quantity")
+    distinct = lines.select("item", "po_number", quantity).distinct()
+    nth = F.row_number().over(Window.partitionBy("item", "po_number").orderBy("quantity"))
+    rows = distinct.withColumn("nth", nth).groupBy("item", "nth").agg(cells.alias("own"))
+    largest = distinct.groupBy("item", "po_number").agg(F.max("quantity").alias("quantity"))
+    filled = F.map_zip_with("own", "largest", lambda _, own, other: F.coalesce(own, other))
+    joined = salted_join(rows, largest.groupBy("item").agg(cells.alias("largest")), "item")
+    return joined.select("item", filled.alias("orders"))
 
 
 def order_matrix(orders: DataFrame, on_duplicate: str = "sum") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT_RULES
 from shelfwise.functions.numbers import whole_units
 from shelfwise.functions.text import quote_label
-from shelfwise.operators.frames import require_present
+from shelfwise.operators.frames import require_present, sort_rows
 from shelfwise.operators.matrix import Heading, cell_map, collect_labels, widen
 from shelfwise.operators.ordered import forward_fill
 from shelfwise.operators.skew import salted_join
@@ -106,7 +106,12 @@ def quote_matrix(quoted: DataFrame, agg: str = "mean") -> DataFrame:
     return widen(quote_cells(quoted, agg), quotes=quote_headings(quoted))
 
 
-def attach_quotes(report: DataFrame, quoted: DataFrame, agg: str = "mean") -> DataFrame:
-    """Append one column per quote, in one join. Items found only on quotes get no row."""
+def attach_quotes(
+    report: DataFrame, quoted: DataFrame, agg: str = "mean", sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append one column per quote, in one join. Items found only on quotes get no row.
+
+    Any sorting is done while the quotes are still a sparse map.
+    """
     joined = salted_join(report, quote_cells(quoted, agg), "item")
-    return widen(joined, quotes=quote_headings(quoted))
+    return widen(sort_rows(joined, sort_by) if sort_by else joined, quotes=quote_headings(quoted))

@@ -1,18 +1,18 @@
 """Item-by-month, item-by-order and item-by-quote matrices.
 
 Each job writes the wide matrix and returns its cells in long form, whose schema doesn't depend on
-the data.
+the data. The filled order and quote cells are stored first, so they are there in full even if there
+are too many labels for a wide table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_RULES, Rules
-from shelfwise.functions.numbers import or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, orders, quotes, sales
-from shelfwise.operators.matrix import headings_of, to_long
-from shelfwise.session import materialize, output_folder
+from shelfwise.operators.matrix import cell_map, headings_of, in_order, to_long, widen
+from shelfwise.session import output_folder
 from shelfwise.sources.tables import store, write_table
 
 
@@ -20,7 +20,7 @@ def sales_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Demand of every named item in every month with sales; unsold items and gaps show 0."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     items = catalogue.named_items(inputs.items(), rules).select("item").distinct()
     wide = sales.sales_matrix(inputs.family_demand(rules), items)
     stored = store(wide, f"{output_folder(spark, out_dir)}/sales_matrix")
@@ -38,20 +38,22 @@ def order_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Lines of all orders under one number are added up. A number without lines still has a column.
     """
-    selected = Inputs(spark, data_dir).selected_orders()
-    stored = store(orders.order_matrix(selected), f"{output_folder(spark, out_dir)}/order_matrix")
-    lines = orders.item_lines(selected)
-    line_counts = lines.groupBy("item", F.col("po_number").alias("label")).count()
-    return (
-        to_long(stored, ["item"])
-        .join(line_counts, ["item", "label"], "left")
-        .select(
-            "item",
-            F.col("label").alias("po_number"),
-            F.col("measure_no").alias("column_no"),
-            F.col("amount").alias("quantity"),
-            or_zero("count").alias("line_count"),
-        )
+    selected, out_dir = Inputs(spark, data_dir).selected_orders(), output_folder(spark, out_dir)
+    ordered = orders.ordered_quantities(orders.item_lines(selected), "po_number")
+    measures = ("quantity", "line_count")
+    maps = (cell_map(F.col("po_number"), F.col(name)).alias(name) for name in measures)
+    rows = store(ordered, f"{out_dir}/order_cells").groupBy("item").agg(*maps)
+    headings = orders.order_headings(selected)
+    write_table(widen(rows.drop("line_count"), quantity=headings), f"{out_dir}/order_matrix")
+
+    numbers = F.lit([heading.label for heading in headings]).cast("array<string>")
+    cells = F.arrays_zip(*(in_order(name, headings).alias(name) for name in measures))
+    return rows.select("item", F.posexplode(cells).alias("index", "cell")).select(
+        "item",
+        numbers[F.col("index")].alias("po_number"),
+        (F.col("index") + 1).alias("column_no"),
+        "cell.quantity",
+        F.col("cell.line_count").cast("long").alias("line_count"),
     )
 
 
@@ -59,9 +61,10 @@ def quote_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Quoted quantities per item and quote. Only cells that have a line are returned."""
-    quoted = materialize(quotes.quoted_quantities(Inputs(spark, data_dir).quote_lines(rules)))
+    inputs, out_dir = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
+    quoted = store(quotes.quoted_quantities(inputs.quote_lines(rules)), f"{out_dir}/quote_cells")
     wide = quotes.quote_matrix(quoted, rules.repeated_quote_lines)
-    write_table(wide, f"{output_folder(spark, out_dir)}/quote_matrix")
+    write_table(wide, f"{out_dir}/quote_matrix")
     labels = F.lit([heading.label for heading in headings_of(wide)]).cast("array<string>")
     column_no = F.array_position(labels, F.col("label")).cast("int")
     return quoted.select(

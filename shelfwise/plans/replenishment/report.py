@@ -17,7 +17,7 @@ from shelfwise.functions.numbers import EXACT, or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, demand, orders, quotes, sales
 from shelfwise.operators.demand import METRICS
-from shelfwise.operators.frames import keep_prefix, sort_rows
+from shelfwise.operators.frames import keep_prefix
 from shelfwise.operators.matrix import Heading, headings_of, to_long, widen
 from shelfwise.session import materialize, output_folder
 from shelfwise.sources import reports
@@ -55,7 +55,7 @@ def build_report(
 ) -> DataFrame:
     """The plan with one column per quote, sorted by item."""
     quoted = materialize(quotes.quoted_quantities(quote_lines))
-    return sort_rows(quotes.attach_quotes(plan, quoted, rules.repeated_quote_lines), ROW_KEY)
+    return quotes.attach_quotes(plan, quoted, rules.repeated_quote_lines, sort_by=ROW_KEY)
 
 
 def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
@@ -65,6 +65,19 @@ def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) ->
     return reports.read_snapshot(inputs.spark, f"{out_dir}/snapshots", run_date)
 
 
+def _snapshot_and_report(inputs: Inputs, run_date: date) -> DataFrame:
+    # Quotes are read first, so that an unreadable workbook fails the run before it writes anything.
+    quote_lines = inputs.quote_lines(inputs.rules)
+    plan = snapshot_plan(inputs, inputs.out_dir, run_date, inputs.rules)
+    return build_report(plan, quote_lines, inputs.rules)
+
+
+def telling_cells(wide: DataFrame) -> DataFrame:
+    """The cells of a plan or report that aren't 0, and every reorder quantity."""
+    cells = to_long(wide, ROW_KEY)
+    return cells.where((F.col("amount") != 0) | (F.col("column_name") == "reorder_qty"))
+
+
 def replenishment_plan(
     spark: SparkSession,
     data_dir: str,
@@ -73,18 +86,15 @@ def replenishment_plan(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the day's snapshot, and list its non-zero cells and every reorder quantity."""
-    plan = snapshot_plan(Inputs(spark, data_dir), output_folder(spark, out_dir), run_date, rules)
-    return (
-        to_long(plan, ROW_KEY)
-        .where((F.col("amount") != 0) | (F.col("column_name") == "reorder_qty"))
-        .select(
-            run_stamp(run_date).alias("run_stamp"),
-            *ROW_KEY,
-            (F.col("measure_no") + len(ROW_KEY)).alias("column_no"),
-            "section",
-            "label",
-            "amount",
-        )
+    out_dir = output_folder(spark, out_dir)
+    plan = snapshot_plan(Inputs(spark, data_dir, rules, out_dir), out_dir, run_date, rules)
+    return telling_cells(plan).select(
+        run_stamp(run_date).alias("run_stamp"),
+        *ROW_KEY,
+        (F.col("measure_no") + len(ROW_KEY)).alias("column_no"),
+        "section",
+        "label",
+        "amount",
     )
 
 
@@ -96,9 +106,8 @@ def replenishment_report(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The whole run: store the day's snapshot, replace ``report``, and summarise its rows."""
-    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    plan = snapshot_plan(inputs, out_dir, run_date, rules)
-    report = build_report(plan, inputs.quote_lines(rules), rules)
+    out_dir = output_folder(spark, out_dir)
+    report = _snapshot_and_report(Inputs(spark, data_dir, rules, out_dir), run_date)
     reports.write_report(report, f"{out_dir}/report")
     return summarise_rows(spark.read.schema(report.schema).parquet(f"{out_dir}/report"))
 
@@ -133,9 +142,8 @@ def replenishment_report_export(
 
     Captions and totals are taken from the written files, so they prove what a reader will get.
     """
-    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    plan = snapshot_plan(inputs, out_dir, run_date, rules)
-    report = build_report(plan, inputs.quote_lines(rules), rules)
+    out_dir = output_folder(spark, out_dir)
+    report = _snapshot_and_report(Inputs(spark, data_dir, rules, out_dir), run_date)
     reports.write_report(report, f"{out_dir}/report_csv", "csv")
     return total_exported_columns(report, f"{out_dir}/report_csv")
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, frames, matrix, orders, quotes
-from tests.support.rows import band, detail, order, quote_file, subtotal
+from shelfwise.operators import catalogue, frames, matrix, orders, quotes, sales
+from tests.support.rows import band, detail, line, order, quote_file, subtotal
 from tests.support.tables import arrow_table, rows_of
 
 
@@ -85,6 +85,18 @@ def test_item_listed_twice_on_an_order(spark, frame, on_duplicate, expected):
     assert rows_of(attached) == expected
 
 
+def test_fanout_repeats_the_only_quantity_of_another_order(frame):
+    purchases = [order("u1", "P1", ("a", 5), ("a", 7)), order("u2", "P2", ("a", 3))]
+    wide = orders.order_matrix(frame("purchase_orders", purchases), "fanout")
+    assert rows_of(wide) == [("a", 5, 3), ("a", 7, 3)]
+
+
+def test_quantities_beyond_64_bits_are_summed_exactly(frame):
+    rows = [line("a", "2024-01-01", quantity) for quantity in (1e19, 0.000001, -5e9 - 0.5)]
+    total = sales.monthly_sales(frame("invoice_history", rows)).first().quantity
+    assert str(total) == "9999999994999999999.500001"
+
+
 @pytest.mark.parametrize(("agg", "cell"), [("mean", 12.5), ("sum", 25)])
 def test_repeated_quote_lines_are_truncated_before_they_are_combined(frame, agg, cell):
     rows = quote_file("f", band("a"), detail("Q", "10"), detail("Q", "15.9"), subtotal("25.9"))
