@@ -39,7 +39,7 @@ def unknown_items(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     Returns the number of ``uses`` per source and item, with a ``suggestion`` if the number matches
     a real one once case and outer spaces are ignored.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     sources = {
         "sales": inputs.sales(),
         "orders": orders.transaction_lines(inputs.table("purchase_orders")),
@@ -97,7 +97,7 @@ def price_text_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     The ``verdict`` is ``no_number`` for ``POA``, ``unread`` for ``$5``, and ``misread`` for
     ``1,250.00``, which the rule lists as 250.
     """
-    current = Inputs(spark, data_dir).current_items("is_active", "price_text")
+    current = Inputs(spark, data_dir, rules).current_items("is_active", "price_text")
     readings = require_present(catalogue.active_items(current), "price_text").select(
         "item",
         "price_text",

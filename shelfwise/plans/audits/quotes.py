@@ -52,5 +52,5 @@ def quote_subtotal_audit(
     A band is ``ok`` if its details add up to its printed subtotal, else a ``mismatch`` or
     ``no_total``.
     """
-    raw = Inputs(spark, data_dir).table("quote_report")
+    raw = Inputs(spark, data_dir, rules).table("quote_report")
     return decimals_as_doubles(check_subtotals(quotes.slice_report(raw, rules.quote_preamble_rows)))

@@ -10,8 +10,8 @@ from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, demand
 from shelfwise.operators.frames import decimals_as_doubles, require_present, starts_with_any
 from shelfwise.operators.period import Period
-from shelfwise.operators.skew import salted_join
-from shelfwise.session import output_folder
+from shelfwise.operators.skew import MAX_BROADCAST_KEYS, salted_join
+from shelfwise.session import materialize, output_folder
 from shelfwise.sources.tables import write_table
 
 COUNTED = "counted"
@@ -38,7 +38,7 @@ def sales_item_reconciliation(
 
     Returns one row per version of a listed item and month; ``status`` says which sides it is on.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     listed = catalogue.listed_items(inputs.items(), rules)
     items = listed.select("item", "item_name", nan_as_null(F.col("stock")).alias("stock"))
     return demand.reconcile_sales_items(inputs.monthly_demand(), items.distinct()).select(
@@ -77,58 +77,81 @@ def sales_line_disposition(
 
     Returns totals per source, month and reason, and writes the lines left out to ``left_out``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     lines = with_line_reason(inputs.sales_by_source(), inputs.period)
-    reasons = item_reasons(inputs.items(), rules)
-    reason = F.coalesce("reason", "item_reason", F.lit(UNKNOWN_ITEM))
-    judged = salted_join(lines, reasons, "item").withColumn("reason", reason)
-    left_out = judged.where(F.col("reason") != COUNTED).select(*lines.columns)
-    write_table(left_out, f"{output_folder(spark, out_dir)}/left_out")
-
     month = month_bucket(F.col("invoice_ts")).alias("month")
     per_item = lines.groupBy("source", month, "item", "reason").agg(
         F.count("*").alias("line_count"),
         F.count_if(finite(F.col("quantity")).isNull()).alias("missing_quantities"),
         exact_sum(F.col("quantity")).alias("quantity"),
     )
+    known = per_item.join(item_reasons(inputs.items(), rules), "item", "left")
+    judged = materialize(known.fillna({"item_reason": UNKNOWN_ITEM}))
+    write_table(left_out_lines(lines, judged), f"{output_folder(spark, out_dir)}/left_out")
+
+    reason = F.coalesce("reason", "item_reason").alias("reason")
     sums = (F.sum(name).alias(name) for name in ("line_count", "missing_quantities", "quantity"))
-    return decimals_as_doubles(
-        per_item.join(reasons, "item", "left")
-        .groupBy("source", month_text(F.col("month")).alias("month"), reason.alias("reason"))
-        .agg(*sums)
-    )
+    totals = judged.groupBy("source", month_text(F.col("month")).alias("month"), reason).agg(*sums)
+    return decimals_as_doubles(totals)
+
+
+def left_out_lines(
+    lines: DataFrame, judged: DataFrame, max_broadcast_items: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The lines that have a ``reason`` of their own, or an item that isn't counted.
+
+    ``judged`` holds the ``line_count`` and ``item_reason`` per item and reason. If few items are
+    left out, no line is shuffled; otherwise only those without a reason of their own are.
+    """
+    undecided = F.col("reason").isNull()
+    uncounted = judged.where(undecided & (F.col("item_reason") != COUNTED))
+    items = uncounted.select("item", "item_reason").distinct()
+    if items.count() <= max_broadcast_items:
+        marked = lines.join(F.broadcast(items), "item", "left")
+    else:
+        sizes = judged.where(undecided).groupBy("item").agg(F.sum("line_count").alias("count"))
+        marked = salted_join(lines.where(undecided), items, "item", "inner", sizes=sizes)
+        marked = marked.unionByName(lines.where(~undecided), allowMissingColumns=True)
+    decided = marked.withColumn("reason", F.coalesce("reason", "item_reason"))
+    return require_present(decided, "reason").select(*lines.columns)
 
 
 def doubled_sales(lines: DataFrame) -> DataFrame:
     """Per item and month, the lines that both the ``history`` and the ``recent`` source hold.
 
-    A line found h times in one and r times in the other is doubled min(h, r) times. Only the
-    months that both sources reach are compared line by line; the scan skips the rest.
+    A line found h times in one and r times in the other is doubled min(h, r) times. Only the days
+    that both sources hold are compared line by line, and only their months are totalled.
     """
     lines = require_present(lines, "item", "invoice_ts")
-    month = month_bucket(F.col("invoice_ts"))
-    reach = lines.groupBy("source").agg(
-        F.min(month).alias("first"), F.add_months(F.max(month), 1).alias("beyond")
-    )
-    first, beyond = reach.agg(F.max("first"), F.min("beyond")).first()
-    shared = lines.where(
-        (F.col("invoice_ts") >= F.lit(first).cast("timestamp_ntz"))
-        & (F.col("invoice_ts") < F.lit(beyond).cast("timestamp_ntz"))
-    )
+    day, month = F.to_date("invoice_ts"), month_bucket(F.col("invoice_ts"))
+    sources = lines.groupBy(day.alias("day")).agg(F.count_distinct("source").alias("sources"))
+    days = sorted(row.day for row in sources.where(F.col("sources") > 1).collect())
+    if days:
+        # Plain bounds, unlike the lists below, let the scan skip files.
+        first = F.lit(days[0].replace(day=1))
+        beyond = F.add_months(F.lit(days[-1].replace(day=1)), 1)
+        lines = lines.where(F.col("invoice_ts") >= first.cast("timestamp_ntz"))
+        lines = lines.where(F.col("invoice_ts") < beyond.cast("timestamp_ntz"))
+
     is_recent = F.col("source") == "recent"
     quantity = finite(F.col("quantity")).alias("quantity")
-    distinct_lines = shared.groupBy(
-        "invoice_no", "item", quantity, "invoice_ts", "customer_no", "memo"
-    ).agg(
-        F.count("*").alias("copies"),
-        F.least(F.count_if(is_recent), F.count_if(~is_recent)).alias("doubled"),
+    # A line of any other day loses what tells it apart, and so is summed up before the shuffle.
+    identity = F.struct("invoice_no", quantity, "invoice_ts", "customer_no", "memo")
+    distinct_lines = (
+        lines.where(month.isin(sorted({shared.replace(day=1) for shared in days})))
+        .groupBy("item", month.alias("month"), F.when(day.isin(days), identity).alias("line"))
+        .agg(
+            exact_sum(F.col("quantity")).alias("stacked"),
+            F.least(F.count_if(is_recent), F.count_if(~is_recent)).alias("pairs"),
+        )
     )
+    doubled = F.when(F.col("line").isNotNull(), F.col("pairs"))
     return (
-        distinct_lines.groupBy("item", month.alias("month"))
+        distinct_lines.groupBy("item", "month")
         .agg(
-            F.sum("doubled").alias("doubled_lines"),
-            F.sum(exact(F.col("quantity")) * F.col("doubled")).alias("doubled_qty"),
-            F.sum(exact(F.col("quantity")) * F.col("copies")).alias("stacked_qty"),
+            F.sum(doubled).alias("doubled_lines"),
+            F.sum(exact(F.col("line.quantity")) * doubled).alias("doubled_qty"),
+            F.sum("stacked").alias("stacked_qty"),
         )
         .where(F.col("doubled_lines") > 0)
         .withColumn("corrected_qty", F.col("stacked_qty") - F.col("doubled_qty"))

@@ -9,6 +9,9 @@ import pytest
 from shelfwise.inputs import Inputs
 from shelfwise.jobs import all_jobs
 from shelfwise.plans.replenishment.report import build_plan
+from tests.support.plans import rows_shuffled
+from tests.support.rows import line
+from tests.support.tables import write_inputs
 
 JOBS = all_jobs()
 
@@ -44,6 +47,16 @@ def test_overlap_audit_scans_only_the_months_that_both_exports_reach(spark, smal
     assert plan.count("LessThan(invoice_ts,2024-04-01") == 2
 
 
+def test_a_stray_date_does_not_make_the_overlap_audit_shuffle_all_history(spark, tmp_path):
+    history = [line("a", f"2023-{no % 12 + 1:02}-02", 1, invoice_no=no) for no in range(2400)]
+    doubled = line("a", "2023-12-31", 5)
+    recent = [doubled, line("a", "2023-01-01", 1)]
+    data_dir = write_inputs(tmp_path, invoice_history=[*history, doubled], invoice_recent=recent)
+    audit = JOBS["sales_overlap_audit"](spark, data_dir)
+    assert [row[2:] for row in audit.collect()] == [(1, 5, 210, 205)]
+    assert rows_shuffled(audit) < 10
+
+
 def test_joins_do_not_grow_with_the_number_of_orders(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     orders = inputs.table("purchase_orders")

@@ -1,10 +1,11 @@
 """Jobs that keep a stored table: reruns, stops and late input."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
-from shelfwise.plans.audits.sales import sales_line_disposition
+from shelfwise.plans.audits import sales as audits
 from shelfwise.plans.catalogue.stock import daily_stock_list
 from shelfwise.plans.ingest import sales
 from shelfwise.plans.ingest.upserts import catalogue_upsert, purchase_order_upsert
@@ -47,9 +48,11 @@ def test_late_lines_reach_their_invoice_month_and_repeated_batches_count_once(sp
     ]
     lines = spark.createDataFrame(arrow_table("invoice_recent", rows), INVOICE_RECENT)
     batches = list(sales.quarterly_batches(lines))
-    totals = sales.monthly_totals_table(spark, str(tmp_path))
+    totals = sales.MonthlyTotals(spark, str(tmp_path))
+    # An earlier run had seen the second quarter before it was complete.
+    totals.add("posted_2024-07-01", lines.where("quantity = 0.1"))
     for batch_id, batch in batches * 2:
-        sales.add_posted_lines(totals, batch_id, batch)
+        totals.add(batch_id, batch)
     names = ["posted_2024-01-01", "posted_2024-07-01", "posted_never"]
     assert [batch_id for batch_id, _ in batches] == names
     merged = totals.read().selectExpr("month", "double(quantity)", "line_count", "last_posted_at")
@@ -58,10 +61,11 @@ def test_late_lines_reach_their_invoice_month_and_repeated_batches_count_once(sp
 
 def test_late_page_in_a_later_run_never_overwrites_a_newer_record(spark, tmp_path):
     def run(*pages):
-        data_dir = write_inputs(tmp_path, item_records=catalogue(record("a")), item_pages=pages)
+        data_dir = write_inputs(tmp_path, without=["item_records"], item_pages=pages)
         merged = catalogue_upsert(spark, data_dir, f"{tmp_path}/out", batches=1)
         return rows_of(merged.select("uid", "item_name", "stock", "change"))
 
+    write_inputs(tmp_path, item_records=catalogue(record("a")))
     newer = page(1, "2024-09-20", {"UID": "uid-a", "Name": "New"})
     late = page(2, "2024-09-18", {"UID": "uid-a", "Name": "Old"}, {"UID": "uid-b", "Name": "Vase"})
     updated = ("uid-a", "New", None, "updated")
@@ -91,8 +95,13 @@ def test_rerunning_a_day_replaces_only_that_days_stock_list(spark, tmp_path):
     assert lists == [("2024-09-17", "23-1"), ("2024-09-18", "23-3")]
 
 
-def test_lines_left_out_are_written_with_their_reason(spark, awkward_dir, tmp_path):
-    totals = sales_line_disposition(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_lines_left_out_are_written_with_their_reason(
+    spark, awkward_dir, tmp_path, monkeypatch, limit
+):
+    limited = partial(audits.left_out_lines, max_broadcast_items=limit)
+    monkeypatch.setattr(audits, "left_out_lines", limited)
+    totals = audits.sales_line_disposition(spark, awkward_dir, str(tmp_path))
     expected = rows_of(totals.where("reason != 'counted'").groupBy("reason").sum("line_count"))
     assert len(expected) >= 6
     assert rows_of(spark.read.parquet(f"{tmp_path}/left_out").groupBy("reason").count()) == expected
