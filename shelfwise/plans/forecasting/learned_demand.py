@@ -2,6 +2,7 @@
 
 The held-out months are cut off before any feature or training label is formed, so they can't
 influence a model. Training examples come from earlier cutoffs within the remaining history.
+Where there is too little to learn from, a plain rule stands in; ``method`` in ``scores`` says so.
 """
 
 from collections.abc import Iterable
@@ -46,8 +47,7 @@ def forecast_quarter(monthly: DataFrame, period: Period) -> DataFrame:
     growth = F.least((_sold(0, 6) + 5) / (_sold(12, 18) + 5), F.lit(2.0))
     spans = [(0, 1), (1, 3), (3, 6), (6, 9), (9, 12), (12, 15)]
     features = _features([*(_sold(*span) for span in spans), same_quarter * growth])
-    cutoffs = [holdout - QUARTER * back for back in range(1, 5)]
-    examples = _at_cutoffs(items, cutoffs).select(
+    examples = _at_cutoffs(items, training_cutoffs(holdout, QUARTER)).select(
         features,
         _sold_next(QUARTER).alias("label"),
         (1 / (1 + _sold(0, 12) / 4)).alias("weight"),
@@ -55,12 +55,13 @@ def forecast_quarter(monthly: DataFrame, period: Period) -> DataFrame:
     cases = _at_cutoffs(items, [holdout]).select("*", features)
     if examples.isEmpty():
         recent_rate = _sold(0, QUARTER) / F.least("cutoff", F.lit(QUARTER))
-        predicted = cases.withColumn("prediction", recent_rate * QUARTER)
+        method, predicted = "recent_rate", cases.withColumn("prediction", recent_rate * QUARTER)
     else:
         regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6)
-        predicted = regression.fit(examples).transform(cases)
+        method, predicted = "linear_regression", regression.fit(examples).transform(cases)
     forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast_qty")
-    return predicted.select("item", "actual_qty", "rule_qty", forecast)
+    forecasts = predicted.select("item", "actual_qty", "rule_qty", forecast)
+    return forecasts.withColumn("method", F.lit(method))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,9 +72,10 @@ def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.count("*").alias("items"),
         F.sum(F.abs(F.col("forecast_qty") - F.col("actual_qty"))).alias("model_abs_error"),
         F.sum(F.abs(F.col("rule_qty") - F.col("actual_qty"))).alias("rule_abs_error"),
+        F.max("method").alias("method"),
     )
     report_scores(errors, out_dir, "demand_forecast")
-    return forecasts
+    return forecasts.drop("method")
 
 
 def estimate_dormancy(monthly: DataFrame, period: Period) -> DataFrame:
@@ -96,18 +98,19 @@ def estimate_dormancy(monthly: DataFrame, period: Period) -> DataFrame:
         ]
     )
     selling = _active(0, HALF_YEAR) > 0
-    cutoffs = [holdout - HALF_YEAR - QUARTER * back for back in range(5)]
+    cutoffs = training_cutoffs(holdout, HALF_YEAR)
     stopped = (_sold_next(HALF_YEAR) == 0).cast("double").alias("label")
     examples = _at_cutoffs(items, cutoffs).where(selling).select(features, stopped)
     cases = _at_cutoffs(items, [holdout]).where(selling).select("*", features)
     seen, stops = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if stops in (0, seen):
-        scored = cases.withColumn("risk", F.lit((stops + 1) / (seen + 2)))
+        method, scored = "overall_rate", cases.withColumn("risk", F.lit((stops + 1) / (seen + 2)))
     else:
+        method = "logistic_regression"
         model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
         scored = model.transform(cases).withColumn("risk", vector_to_array("probability")[1])
     recent = _active(0, HALF_YEAR).alias("recent_active_months")
-    return scored.select("item", recent, "went_dormant", "risk")
+    return scored.select("item", recent, "went_dormant", "risk", F.lit(method).alias("method"))
 
 
 def dormancy_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,9 +123,20 @@ def dormancy_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.count("*").alias("items"),
         F.count_if("went_dormant").alias("dormant_items"),
         F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        F.max("method").alias("method"),
     )
     report_scores(quality, out_dir, "dormancy_risk")
-    return risks
+    return risks.drop("method")
+
+
+def training_cutoffs(holdout: int, horizon: int) -> list[int]:
+    """Every month border whose next ``horizon`` months end before month ``holdout``.
+
+    Borders too early for a full look back would teach a model that unknown months sold nothing, so
+    they are used only if the period has no others.
+    """
+    last = holdout - horizon
+    return list(range(_MONTHS_BACK if last >= _MONTHS_BACK else min(last, 1), last + 1))
 
 
 def _histories(monthly: DataFrame, period: Period, holdout: int, *outcomes: Column) -> DataFrame:

@@ -7,7 +7,11 @@ import numpy as np
 import pytest
 
 from shelfwise.plans.forecasting.lead_times import lead_time_forecast
-from shelfwise.plans.forecasting.learned_demand import demand_forecast, dormancy_risk
+from shelfwise.plans.forecasting.learned_demand import (
+    demand_forecast,
+    dormancy_risk,
+    training_cutoffs,
+)
 from shelfwise.plans.forecasting.seasons import seasonal_clusters
 from shelfwise.specs import spec_sql
 from tests.support.awkward import awkward_tables
@@ -56,7 +60,7 @@ def test_demand_forecast_beats_the_reorder_rule(spark, data_dir, tmp_path):
     errors = [(result[name] - actual).abs().sum() for name in ("forecast_qty", "rule_qty")]
     assert (result.forecast_qty >= 0).all() and errors[0] <= 0.6 * errors[1]
     scores = spark.read.parquet(f"{tmp_path}/scores/demand_forecast").first()
-    assert list(scores) == pytest.approx([len(result), *errors])
+    assert list(scores) == pytest.approx([len(result), *errors, "linear_regression"])
 
 
 def test_dormant_items_get_the_higher_risk(spark, data_dir, tmp_path):
@@ -93,6 +97,16 @@ def test_held_out_sales_do_not_move_predictions(
     np.testing.assert_allclose(full[prediction], cut[prediction], atol=1e-6, equal_nan=False)
 
 
+def test_training_grows_with_the_period_and_a_fallback_is_named(spark, tmp_path):
+    assert training_cutoffs(holdout=60, horizon=3) == list(range(18, 58))
+    assert training_cutoffs(holdout=6, horizon=3) == [1, 2, 3]
+    sales = [line("a", "2024-05-01", 2)]
+    data_dir = write_inputs(tmp_path, window("2024-05-01", "2024-08-31"), invoice_history=sales)
+    demand_forecast(spark, data_dir, f"{tmp_path}/out")
+    scores = spark.read.parquet(f"{tmp_path}/out/scores/demand_forecast")
+    assert scores.first().method == "recent_rate"
+
+
 @pytest.mark.parametrize("start", ["2024-05-01", "2024-02-01", "2023-01-01"])
 def test_one_steady_item_is_enough_for_every_model(spark, tmp_path, start):
     sales = [line("a", f"{year}-{no:02}-01", 2) for year in (2023, 2024) for no in range(1, 13)]
