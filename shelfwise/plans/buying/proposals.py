@@ -9,7 +9,7 @@ from shelfwise.functions.numbers import exact, or_zero, whole_quotient
 from shelfwise.functions.series import series_mean, series_variance
 from shelfwise.inputs import Inputs
 from shelfwise.operators import orders, quotes
-from shelfwise.operators.frames import decimals_as_doubles, require_present
+from shelfwise.operators.frames import decimals_as_doubles
 from shelfwise.operators.ordered import range_blocks, running_sum
 from shelfwise.operators.period import Period
 from shelfwise.plans.buying.positions import DAYS_PER_MONTH, current_plan
@@ -41,7 +41,7 @@ def net_reorder_proposal(
 
     Returns the items with a positive ``shortfall``; ``buy_qty`` is that, rounded up to whole bales.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     incoming = orders.item_lines(inputs.selected_orders())
     return decimals_as_doubles(propose_purchases(current_plan(inputs, rules), incoming))
 
@@ -87,7 +87,7 @@ def quote_allocation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     Returns one ``step`` per quote used, with its mean ``offered_qty`` and the ``take_qty`` from it.
     """
     needs = net_reorder_proposal(spark, data_dir, rules)
-    return allocate_quotes(needs, Inputs(spark, data_dir).quote_lines(rules))
+    return allocate_quotes(needs, Inputs(spark, data_dir, rules).quote_lines(rules))
 
 
 def set_reorder_points(
@@ -97,8 +97,7 @@ def set_reorder_points(
 
     The default ``safety_factor`` avoids a stockout in 95% of lead times if demand is normal.
     """
-    ordered = orders.distinct_items(require_present(dated_orders, "lead_days"))
-    lead_times = ordered.groupBy("item").agg(F.avg("lead_days").alias("lead_days"))
+    lead_times = orders.mean_lead_days(dated_orders)
     sold = F.greatest(F.col("quantity").cast("double"), F.lit(0.0))
     months = period.months_from(F.min("month"))
     spread = monthly.groupBy("item").agg(

@@ -20,7 +20,7 @@ def catalogue_ends(
     This is all that a fetch of one ascending and one descending page reaches. If no item is
     ``in_both``, the middle of the catalogue may be missing from such a fetch.
     """
-    current = Inputs(spark, data_dir).current_items("item_name", "is_active")
+    current = Inputs(spark, data_dir, rules).current_items("item_name", "is_active")
     family = keep_prefix(current, "item", rules.family_prefix)
     ends = stack(
         "direction",
@@ -38,9 +38,11 @@ def catalogue_ends(
     )
 
 
-def items_without_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_without_rejects(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The active items that are not on the reject list. A missing list rejects nothing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     items = catalogue.active_items(inputs.current_items("item_name", "is_active", "stock"))
     if inputs.has("reject_list"):
         items = catalogue.exclude_rejects(items, inputs.table("reject_list"))

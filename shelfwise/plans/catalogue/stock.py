@@ -22,7 +22,7 @@ def stock_list(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
     Prices are printed like ``$12.5``: ``$0.0`` if the item has none, null if its text can't be
     read. An item that changed between the passes appears once per version.
     """
-    return catalogue.stock_list(Inputs(spark, data_dir).table("item_records"), rules)
+    return catalogue.stock_list(Inputs(spark, data_dir, rules).table("item_records"), rules)
 
 
 def daily_stock_list(
@@ -68,7 +68,7 @@ def stock_valuation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
     It covers the listed items with positive stock. ``unpriced_items`` add units but no value.
     """
-    current = Inputs(spark, data_dir).current_items(
+    current = Inputs(spark, data_dir, rules).current_items(
         "item_name", "is_active", "stock", "bin_loc", "price_text"
     )
     on_hand = catalogue.listed_items(current, rules).where(finite(F.col("stock")) > 0)
@@ -95,7 +95,7 @@ def item_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each item's wholesale price over time, from repeated fetches; kept as ``price_history``."""
-    parsed = pages.parse_item_pages(Inputs(spark, data_dir).table("item_pages"))
+    parsed = pages.parse_item_pages(Inputs(spark, data_dir, rules).table("item_pages"))
     records = require_present(catalogue.flatten_items(pages.item_records(parsed)), "uid")
     price = extract_price(F.col("price_text"), rules.price_pattern).alias("wholesale_price")
     quoted = records.select("uid", *pages.RECORD_ORDER, "item", price)
