@@ -1,8 +1,8 @@
 """Approximate nearest neighbours among unit vectors, with a measured recall.
 
-The vectors are grouped into cells around randomly drawn seeds, and each is searched for only in
-the cells whose seeds are closest to it. How many cells that takes depends on the data, so it is
-measured first: a fixed number of pilot vectors is searched exactly, in one scan.
+The vectors are grouped by k-means into cells of a fixed mean size, and each is searched for only in
+a fixed number of the closest cells. So the candidates per vector don't grow with the data. Whether
+that is enough is measured first, by searching a few pilot vectors exactly; if not, more are taken.
 """
 
 import logging
@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_CELLS = 65_536
 _PILOTS = 200
 
+_CELL_SIZE = 16
+_MIN_PROBES = 12
+_TRAINING_STEPS = 3
 _PRODUCTS_AT_ONCE = 4_000_000
 _MATCHES = "id string, neighbour string, cell int, similarity double"
 
@@ -54,13 +57,16 @@ def nearest_neighbours(
     # Equal vectors are interchangeable as neighbours, so k + 1 of them answer for all their copies.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     members = vectors.withColumn("needed", copy_no <= k + 1).where("needed").drop("needed")
-    seeds = _draw(members, min(2 * math.isqrt(count), _MAX_CELLS), "seeds")
+    members = materialize(members)
+    seeds = _draw(members, min(math.ceil(count / _CELL_SIZE), _MAX_CELLS), "seeds")
+    for _ in range(_TRAINING_STEPS):
+        seeds = _centres(_with_cells(members, seeds, 1), len(seeds.vector[0]))
     members = materialize(_with_cells(members, seeds, 1).withColumn("cell", F.col("cells")[0]))
     seeds = seeds.loc[sorted(row.cell for row in members.select("cell").distinct().collect())]
 
     pilots = _draw(members, _PILOTS, "pilots")
     # No cell is empty now, so k + 1 of them always hold enough neighbours.
-    probes = max(k + 1, _probes_needed(members, seeds, pilots, k, recall))
+    probes = max(k + 1, _MIN_PROBES, _probes_needed(members, seeds, pilots, k, recall))
     log.info("Searching %d of %d cells for each of %d vectors", probes, len(seeds), count)
     searchers = materialize(_with_cells(vectors, seeds, probes))
     matches = _search_cells(searchers.withColumn("cell", F.explode("cells")), members, k, tile_rows)
@@ -71,6 +77,15 @@ def _draw(vectors: DataFrame, size: int, salt: str) -> pd.DataFrame:
     return vectors.orderBy(F.xxhash64("id", F.lit(salt))).limit(size).toArrow().to_pandas()
 
 
+def _centres(members: DataFrame, dimensions: int) -> pd.DataFrame:
+    """The direction of the mean of each cell that has members."""
+    sums = F.expr(f"array({', '.join(f'sum(vector[{axis}])' for axis in range(dimensions))})")
+    cells = members.groupBy(F.col("cells")[0].alias("cell")).agg(sums.alias("vector"))
+    totals = _matrix(cells.toArrow().sort_by("cell").to_pandas().vector)
+    lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+    return pd.DataFrame({"vector": list(totals / np.where(lengths > 0, lengths, 1))})
+
+
 def _with_cells(vectors: DataFrame, seeds: pd.DataFrame, count: int) -> DataFrame:
     """Add the ``cells`` of the ``count`` closest seeds."""
     context = vectors.sparkSession.sparkContext

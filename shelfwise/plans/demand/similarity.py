@@ -34,9 +34,10 @@ def demand_shapes(monthly: DataFrame, period: Period, min_active_months: int = 1
 def similar_demand_items(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
     """For each regular seller, the items whose demand correlates most, to buy them together.
 
-    Correlations are exact. The search is approximate, and tuned to find about 95% of the true
+    Correlations are exact. The search is approximate, and tuned to find 90% or more of the true
     neighbours.
     """
     inputs = Inputs(spark, data_dir)
     shapes = demand_shapes(inputs.monthly_demand(), inputs.period)
-    return nearest_neighbours(shapes, neighbours).toDF("item", "place", "neighbour", "correlation")
+    found = nearest_neighbours(shapes, neighbours, recall=0.9)
+    return found.toDF("item", "place", "neighbour", "correlation")
