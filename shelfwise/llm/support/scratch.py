@@ -1,5 +1,6 @@
 """Tables and files in the shared folder, where they outlive any executor."""
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.session import shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: dict[SparkSession, tuple[int, str]] = {}
+_lock = threading.Lock()
 
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -30,15 +33,29 @@ def stored(df: DataFrame, path: str | None = None, *partition_by: str) -> DataFr
     """Compute ``df`` into a new Parquet table, free its shuffle files, and return a scan."""
     spark = df.sparkSession
     path = path or new_folder(spark, "table")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(spark):
         df.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by or None)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on, and put it back once the last thread that needs it is done."""
+    with _lock:
+        users, before = _cleanup_users.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP)))
+        _cleanup_users[spark] = (users + 1, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            users, before = _cleanup_users.pop(spark)
+            if users > 1:
+                _cleanup_users[spark] = (users - 1, before)
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Scratch:
     """Intermediate tables in a new folder of their own, which goes when the block is left."""
 
