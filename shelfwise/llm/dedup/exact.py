@@ -20,9 +20,7 @@ MAX_BUCKET_BYTES = 64 << 20
 MIN_BUCKET_BYTES = 256 << 10
 
 _ENTRY_BYTES = 64
-_ENTRIES = (
-    "key long, text string, bytes long, keep_id long, group_size long, generation int, bucket long"
-)
+_ENTRIES = "key long, text string, bytes long, keep_id long, group_size long"
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -117,15 +115,16 @@ class HashIndex:
         return int(names[-1]) + 1 if names else 0
 
     def _entries(self, buckets: DataFrame) -> DataFrame:
-        """The texts stored in the listed buckets, each standing for all its ``copies``."""
-        path = f"{self._folder}/buckets"
-        paths = [path] if files.exists(self._spark, path) else []
-        entries = self._spark.read.schema(_ENTRIES).parquet(*paths)
-        return (
-            entries.join(F.broadcast(buckets.dropna()), ["generation", "bucket"], "left_semi")
-            .where(F.col("text").isNotNull())
-            .selectExpr("key", "text", "bytes", "keep_id AS doc_id", "group_size AS copies")
+        """The texts stored in the listed buckets, each standing for all its ``copies``.
+
+        Only their folders are opened. The size of the directory bounds their number.
+        """
+        paths = (
+            f"{self._folder}/buckets/generation={row.generation}/bucket={row.bucket}"
+            for row in buckets.dropna().collect()
         )
+        entries = self._spark.read.schema(_ENTRIES).parquet(*paths).where("text IS NOT NULL")
+        return entries.withColumnsRenamed({"keep_id": "doc_id", "group_size": "copies"})
 
 
 def _fitted_capacity(total: int, tasks: int) -> int:

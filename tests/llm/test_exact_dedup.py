@@ -3,12 +3,16 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.dedup import exact
 from shelfwise.llm.dedup.exact import HashIndex, exact_duplicates
+from shelfwise.llm.queries import exact_dedup
+from shelfwise.specs import spec_sql
 from tests.llm.samples import bag, odd_rows, prose, table
+from tests.support.tables import assert_same_table
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -31,6 +35,13 @@ def test_odd_rows_and_empty_table(spark):
     assert exact_duplicates(table(spark, [])).collect() == []
 
 
+def test_report_agrees_with_its_sql(spark, medium_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        stated = connection.sql(spec_sql("exact_dedup")).to_arrow_table()
+    assert_same_table(exact_dedup(spark, medium_dir), stated)
+
+
 def test_colliding_keys_and_a_hot_text_are_told_apart_by_bytes(spark, tmp_path):
     rows = [(no, prose(no % 40, 5)) for no in range(100)]
     rows += [(no % 50 or None, "hot") for no in range(150)]

@@ -58,7 +58,8 @@ def test_crowded_buckets_lose_no_pair(spark, max_distance):
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     with Scratch(spark) as scratch:
         found = bag(close_pairs(prints, max_distance, scratch, max_bucket=20), "parent", "node")
-    assert set(found) == {pair for pair in combinations(values, 2) if distance(*pair) <= max_distance}
+    expected = {pair for pair in combinations(values, 2) if distance(*pair) <= max_distance}
+    assert set(found) == expected
 
 
 def test_empty_table(spark):

@@ -22,7 +22,8 @@ NOON = datetime(2024, 5, 6, 12)
 def record(kind, record_id, *concurrent_to, block=b"", more=()):
     lines = ["WARC/1.0", f"WARC-Type: {kind}", f"warc-record-id: <{record_id}>", *more]
     lines += [f"WARC-Concurrent-To: <{other}>" for other in concurrent_to]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n" * 2
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    return b"\r\n\r\n".join([head, block, b""])
 
 
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
