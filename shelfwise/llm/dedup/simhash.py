@@ -7,6 +7,7 @@ in its remaining bits, which are cut into blocks again. No link is lost, and no
 paired out.
 """
 
+import json
 from functools import partial, reduce
 from itertools import combinations
 
@@ -111,9 +112,9 @@ def close_pairs(
 
 def _enter_blocks(prints: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Enter each fingerprint under every refinement of its ``mask`` of bits that must agree."""
-    steps = [(mask, finer) for mask in masks for finer in _refinements(mask, max_distance)]
-    lookup = prints.sparkSession.createDataFrame(steps, "mask long, finer long")
-    entered = prints.join(F.broadcast(lookup), "mask").selectExpr("fingerprint", "finer AS mask")
+    steps = json.dumps({mask: _refinements(mask, max_distance) for mask in masks})
+    finer = F.from_json(F.lit(steps), "map<string,array<long>>")[F.col("mask").cast("string")]
+    entered = prints.select("fingerprint", F.explode(finer).alias("mask"))
     if len(masks) > 1:
         entered = entered.distinct()
     return entered.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
