@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return unchanged rows of their input, with all its columns. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.dedup.exact import drop_exact_duplicates
@@ -14,6 +16,7 @@ from shelfwise.llm.packing.sequences import pack_documents
 from shelfwise.llm.queries import read_benchmark, read_documents
 from shelfwise.llm.support.scratch import new_folder, stored
 from shelfwise.operators.skew import spread
+from shelfwise.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)
