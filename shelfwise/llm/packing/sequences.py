@@ -133,9 +133,8 @@ def balance_steps(sequences: DataFrame, device_tokens: int, devices: int) -> Dat
 def _pack(
     pool: list[pa.RecordBatch], encoder: WordCachingEncoder, tiers: Sequence[int], end_id: int
 ) -> Columns:
-    encoded = [encoder.encode(batch["text"]) for batch in pool]
-    ids = np.concatenate([np.insert(ids, offsets[1:], end_id) for ids, offsets in encoded])
-    doc_tokens = np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
+    ids, offsets = encoder.encode(pa.concat_arrays([batch["text"] for batch in pool]))
+    ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
     windows = list(pack_pool(doc_tokens.tolist(), tiers))
     counts = np.array([len(window) for window in windows])

@@ -18,14 +18,15 @@ _WORDS_PER_CALL = 64
 
 # Bytes with which no white-space character begins in UTF-8.
 _SOLID = np.array([byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class WordCachingEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The byte-level pre-tokenizer always splits before a space that precedes a visible character, so
-    the parts between such places can be encoded alone and remembered. Tokenizers that give no such
-    guarantee encode whole texts instead.
+    The byte-level pre-tokenizer always splits before a space that precedes a visible character, and
+    between a letter and a stop or comma. So the parts between such places can be encoded alone and
+    remembered. Tokenizers that give no such guarantee encode whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -45,6 +46,8 @@ class WordCachingEncoder:
         spaces = np.flatnonzero(data[:-1] == SPACE)
         cut[borders] = True
         cut[spaces[_SOLID[data[spaces + 1]] & ~cut[spaces + 1]]] = True
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        cut[stops[_LETTER[data[stops - 1]]]] = True
         cuts = np.flatnonzero(cut)
 
         words = binaries(data, cuts).dictionary_encode()
@@ -56,10 +59,10 @@ class WordCachingEncoder:
         if self._cache_bytes > _MAX_CACHE_BYTES:
             self._cache, self._cache_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in words if word not in self._cache]
-        # Words that begin at a safe cut can share a call. A text's first word may not.
+        known = list(map(self._cache.get, words))
+        # Words that begin with a space can share a call. Others might merge with the word before.
         calls, spaced = [], []
-        for word in unseen:
+        for word in [word for word, ids in zip(words, known) if ids is None]:
             if len(word) > 1 and word[0] == SPACE and _SOLID[word[1]]:
                 spaced.append(word)
             else:
@@ -67,7 +70,7 @@ class WordCachingEncoder:
         for start in range(0, len(spaced), _WORDS_PER_CALL):
             calls.append(spaced[start : start + _WORDS_PER_CALL])
         self._learn(calls)
-        return list(map(self._cache.__getitem__, words))
+        return [ids or self._cache[word] for word, ids in zip(words, known)]
 
     def _learn(self, calls: list[list[bytes]]) -> None:
         words = [word for call in calls for word in call]
@@ -111,5 +114,5 @@ def _splits_at_spaces(definition: str) -> bool:
 
 
 def _is_plain(token: dict) -> bool:
-    reaches_out = any(map(token.get, ("lstrip", "rstrip", "single_word")))
-    return token["content"].isascii() and " " not in token["content"] and not reaches_out
+    greedy = any(map(token.get, ("lstrip", "rstrip", "single_word")))
+    return token["content"].isascii() and not set(" .,") & set(token["content"]) and not greedy
