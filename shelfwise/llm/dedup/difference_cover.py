@@ -52,8 +52,14 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return np.insert(sample, smaller, remaining)
 
 
-def repeated_windows(data: np.ndarray, borders: np.ndarray, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes at each position, inside one text, also start elsewhere."""
+def repeated_windows(
+    data: np.ndarray, borders: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Judge the window of ``length`` bytes at each position, if it lies inside one text.
+
+    Returns:
+        Whether it also starts elsewhere, and whether it is the one that stands for all its equals.
+    """
     fits = np.zeros(len(data), bool)
     fits[ranges(borders[:-1], np.maximum(np.diff(borders) - length + 1, 0))] = True
     suffixes = suffix_array(data.astype(np.int64) + 1)
@@ -62,7 +68,7 @@ def repeated_windows(data: np.ndarray, borders: np.ndarray, length: int) -> np.n
     # Suffixes with equal prefixes are adjacent. The last byte rules out most other neighbours.
     last = data[suffixes + length - 1]
     alike = np.flatnonzero(last[1:] == last[:-1])
-    repeated = np.zeros(len(data), bool)
+    repeated, leads = np.zeros(len(data), bool), fits
     step = max(_COMPARED_BYTES // length, 1)
     for start in range(0, len(alike), step):
         prefixes = np.lib.stride_tricks.sliding_window_view(data, length)
@@ -70,4 +76,5 @@ def repeated_windows(data: np.ndarray, borders: np.ndarray, length: int) -> np.n
         left, right = suffixes[places], suffixes[places + 1]
         equal = (prefixes[left] == prefixes[right]).all(axis=1)
         repeated[left[equal]] = repeated[right[equal]] = True
-    return repeated
+        leads[right[equal]] = False
+    return repeated, leads

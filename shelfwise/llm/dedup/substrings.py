@@ -8,8 +8,9 @@ are dealt to shards by their content, and the difference-cover algorithm sorts e
 2. Seeds are counted. A window whose seed occurs once can't repeat; the others go to their seed's
    shard, as pieces of text. Identical pieces travel once, with a count.
 3. A task builds the suffix array of each shard and compares adjacent prefixes byte by byte.
-4. A shard that is too large for that, as with a passage in millions of contexts, is dealt out again
-   by longer seeds. At the last level a seed is the whole window, so every shard is small.
+4. A shard that is too large for that, as with a passage in millions of contexts, is sorted in
+   chunks. Each chunk passes on one copy of every distinct window, and these are dealt out again by
+   longer seeds. At the last level a seed is the whole window, so every shard is small.
 
 Hashes only route windows. Whether they repeat is always decided on their bytes.
 """
@@ -19,6 +20,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +122,25 @@ def _repeats(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
     found = join_in_lanes(pieces.drop("text"), twins, content, "copies", _PLACE).select(
         *_PLACE, F.lit(0).alias("start"), F.col("size").alias("end")
     )
-    if level.choices > 1:
-        loads = distinct.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("load"))
-        oversized = scratch.store(loads.where(F.col("load") > level.max_shard_bytes))
-        if not oversized.isEmpty():
-            oversized = broadcast_if_small(oversized)
-            crowded = distinct.join(oversized, "shard", "left_semi").select(*_PLACE, "text")
-            found = found.union(_repeats(crowded, level.finer(), scratch))
-            distinct = distinct.join(oversized, "shard", "left_anti")
-    shards = distinct.drop("digest").repartition("shard").sortWithinPartitions("shard")
-    sort = partial(_sort_shards, length=level.length)
-    return found.union(map_batches(shards, sort, f"{_PLACE_SCHEMA}, start int, end int"))
+    needed = F.ceil(F.sum(F.octet_length("text")) / level.max_shard_bytes)
+    sizes = distinct.groupBy("shard").agg(needed.alias("chunks"))
+    oversized = scratch.store(sizes.where((F.col("chunks") > 1) & F.lit(level.choices > 1)))
+    chunks = (
+        distinct.join(broadcast_if_small(oversized), "shard", "left")
+        .fillna({"chunks": 1})
+        .withColumn("chunk", F.xxhash64("shard", F.pmod(F.xxhash64("digest"), F.col("chunks"))))
+        .drop(*content)
+        .repartition("chunk")
+        .sortWithinPartitions("chunk")
+    )
+    schema = f"{_PLACE_SCHEMA}, start int, end int, text binary"
+    judged = scratch.store(map_batches(chunks, partial(_sort_chunks, length=level.length), schema))
+    found = found.union(judged.where(F.col("text").isNull()).drop("text"))
+    if oversized.isEmpty():
+        return found
+    passed_on = judged.where(F.col("text").isNotNull())
+    passed_on = passed_on.select(*KEY, (F.col("origin") + F.col("start")).alias("origin"), "text")
+    return found.union(_repeats(passed_on, level.finer(), scratch))
 
 
 def _deal_to_shards(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
@@ -205,17 +215,24 @@ def _cut(batches: Batches, level: _Level) -> Iterator[Columns]:
         )
 
 
-def _sort_shards(batches: Batches, length: int) -> Iterator[Columns]:
-    """Find the repeats inside each shard. Small shards share a suffix array."""
-    for batch in whole_groups(portions(batches, max_bytes=_CACHED_BYTES), ["shard"]):
-        shards = batch["shard"].to_numpy()
-        batch = batch.filter(np.isin(shards, shards[batch["copies"].to_numpy() == 1]))
+def _sort_chunks(batches: Batches, length: int) -> Iterator[Columns]:
+    """The repeated ranges of each chunk, without a text, and the ranges to pass on, with theirs.
+
+    Small chunks share a suffix array.
+    """
+    for batch in whole_groups(portions(batches, max_bytes=_CACHED_BYTES), ["chunk"]):
+        chunk, chunks, copies = (batch[name].to_numpy() for name in ("chunk", "chunks", "copies"))
+        # In a whole shard of pieces that each have a twin, there is nothing more to find.
+        batch = batch.filter(np.isin(chunk, chunk[(copies == 1) | (chunks > 1)]))
         data, borders = unpack(batch["text"])
-        repeated = repeated_windows(data, borders, length)
-        starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        rows = np.searchsorted(borders, starts, "right") - 1
-        shift = borders[rows]
-        yield *batch.select(_PLACE).take(rows).columns, starts - shift, ends - shift + length - 1
+        repeated, leads = repeated_windows(data, borders, length)
+        leads &= np.repeat(batch["chunks"].to_numpy() > 1, np.diff(borders))
+        for marks in (repeated, leads):
+            starts, ends = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
+            rows, ends = np.searchsorted(borders, starts, "right") - 1, ends + length - 1
+            text = excerpts(data, starts, ends) if marks is leads else pa.nulls(len(rows))
+            places = batch.select(_PLACE).take(rows).columns
+            yield *places, starts - borders[rows], ends - borders[rows], text
 
 
 def _remove(batches: Batches) -> Iterator[Columns]:
