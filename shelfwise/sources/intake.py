@@ -83,6 +83,9 @@ class Intake:
                 return workbooks.cell_timestamp(cell, F.col("is_1904"), self._rules.date_formats)
             case DoubleType():
                 return workbooks.cell_number(cell)
+            case _ if field.name == "po_number":
+                whole = F.regexp_replace(cell["text"], r"\.0*$", "")
+                return F.when(cell["kind"] == "number", whole).otherwise(workbooks.cell_text(cell))
             case _:
                 return workbooks.cell_text(cell)
 

@@ -47,7 +47,7 @@ QUOTES = workbook({"Q": [*[[]] * 11, band("23-1"), detail("Q", 5), detail("Q", "
 PERIOD_HEADERS = ["StartDate YYYY-MM-DD", "EndDate YYYY-MM-DD"]
 CONTROLS = {
     "report_window.xlsx": control(PERIOD_HEADERS, ["2024-01-01", "2024-12-31"]),
-    "selected_orders.xlsx": control(["PurchaseOrderNumber"], [4417]),
+    "selected_orders.xlsx": control(["PurchaseOrderNumber"], [4417.0]),
 }
 EXPORTS = CONTROLS | {
     "invoice_history/a.xlsx": sales(["23-1", 2, 43834], is_1904=True),
