@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from shelfwise.llm.ngrams import parcels
@@ -88,6 +89,15 @@ def test_trie_finds_exactly_the_stored_paths(tmp_path):
         assert nodes.tolist() == [number.get(path, MISSING) for path in zip(*asked[:depth])]
 
 
+def test_a_trie_in_another_store_is_mapped_through_a_copy(tmp_path, monkeypatch):
+    write_trie(f"file:{tmp_path}/trie", list(levels_of(np.array([4, 9]))), [np.array([-3, 70])])
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr("shelfwise.llm.ngrams.trie.locate", lambda _: (store, "trie"))
+    trie = Trie("elsewhere")
+    (nodes,) = trie.find(np.array([9, 4]))
+    assert trie.values[0][nodes].tolist() == [70, -3]
+
+
 def test_scores_agree_with_a_plain_model_however_the_work_is_divided(spark, tmp_path):
     rows = [(no, prose(no, no % 13, "aB")) for no in range(300)]
     rows += [(no, f"{prose(no, 1)} hot pair " * 3000) for no in range(300, 306)] + odd_rows()

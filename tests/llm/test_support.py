@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.support import arrays
 from shelfwise.llm.support.batches import pools, portions, whole_groups
 from shelfwise.llm.support.scale import join_in_lanes, numbered, summed
-from shelfwise.llm.support.scratch import Scratch
+from shelfwise.llm.support.scratch import Scratch, published
 from shelfwise.llm.support.words import bare_words, spaced_words
 from tests.llm.samples import words_of
 
@@ -79,6 +80,17 @@ def test_numbering_is_gapless_and_scratch_tables_go(spark):
     assert paths and not any(map(os.path.exists, paths))
 
 
+def test_a_lost_attempt_leaves_no_visible_file(tmp_path):
+    with pytest.raises(InterruptedError), published(f"file:{tmp_path}/result") as file:
+        file.write(b"half")
+        raise InterruptedError
+    assert not (tmp_path / "result").exists()
+    for content in (b"first attempt", b"second attempt"):
+        with published(f"file:{tmp_path}/result") as file:
+            file.write(content)
+    assert (tmp_path / "result").read_bytes() == b"second attempt"
+
+
 def test_arrays_are_summed_over_all_partitions(spark):
     def terms(batches):
         return (np.bincount(batch["id"].to_numpy() % 20_000, minlength=40_000) for batch in batches)
