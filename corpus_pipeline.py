@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return unchanged rows of their input, with all its columns. An empty table stays empty.
+the last return unchanged rows of their input, with all its columns, whatever they are called. Long
+texts count in full, and an empty table stays empty. Repeated rows are judged alike, except that the
+two deduplication stages keep one of them.
 """
 
 import argparse

@@ -73,6 +73,7 @@ class HashIndex:
 
         Of equal texts the largest ``doc_id`` stays; a null id is the smallest. Of rows that tie,
         exactly one is kept, and an earlier batch's comes first. A null text equals an empty one.
+        Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
         Returns:
             ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and the row's key.

@@ -49,6 +49,7 @@ def near_duplicates(
 
     Every input row gives one row, repeated ones included. Null and blank texts have the
     fingerprint 0 and link like any other. A null id names a group only if it has no other id.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), the row's key,

@@ -86,6 +86,7 @@ def remove_repeats(
     All occurrences go, whether in other documents or the same one, and even if they overlap.
     Strings never span two documents. Every input row gives one row, and repeated rows are repeats
     of each other. Null, empty and short texts lose nothing.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: The documents, taken as UTF-8 bytes.

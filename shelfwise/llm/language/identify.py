@@ -99,6 +99,7 @@ def identify_languages(
     Every input row gives one row. A text that is null or has no letter is ``und`` with score 0, as
     is every text if no language was learned. A text in a script that no language uses gets the
     first language with score 0. Ties go to the first language in sorted order.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: The documents.

@@ -95,6 +95,7 @@ def train_and_score(
     or empty text has one token. Every input row gives one row, and repeated rows are learned as
     often as they occur. With nothing to learn from, all scores are 0. The last three arguments
     change only how the work is divided.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: The documents.

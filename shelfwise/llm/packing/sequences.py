@@ -74,6 +74,7 @@ def pack_documents(
     Each row is a document, so a repeated row is packed again. A null or empty text is just the
     ``end_id``, and a long one spans many sequences. Each pool leaves at most one sequence that
     needs padding. Which documents share a sequence depends on how the input is partitioned.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: The documents.

@@ -190,6 +190,7 @@ def find_personal_data(
 
     Every input row gives one row, repeated ones included. A null or empty text has no spans.
     Spans of different kinds may overlap.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, ``text`` and ``spans``: structs of ``kind``, ``start`` and exclusive ``end`` in

@@ -132,11 +132,16 @@ def flattened(lists: pa.Array, *fields: str) -> list[np.ndarray]:
     return [rows, *(structs.field(name).to_numpy().astype(np.int64) for name in fields)]
 
 
-def _cuts(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    before = unpack(values)[1][:-1] + _ROW_BYTES * np.arange(len(values))
-    borders = [*np.flatnonzero(np.diff(before // max_bytes, prepend=-1)).tolist(), len(values)]
+def slices_by_size(sizes: np.ndarray, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows whose ``sizes`` add up to about ``max_bytes`` each."""
+    before = offsets_of(sizes + _ROW_BYTES)[:-1]
+    borders = [*np.flatnonzero(np.diff(before // max_bytes, prepend=-1)).tolist(), len(sizes)]
     return map(slice, borders, borders[1:])
 
 
+def _cuts(values: pa.Array, max_bytes: int) -> Iterator[slice]:
+    return slices_by_size(np.diff(unpack(values)[1]), max_bytes)
+
+
 def _typed(column: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -25,6 +25,7 @@ def assemble_captures(records: DataFrame, max_nested: int = MAX_NESTED) -> DataF
     the smallest id. One that reaches none is a capture without a response. Records with the same id
     count once, and other types of record are left out. A capture with more than ``max_nested``
     companions continues in further rows, which have a ``part`` above 0 and no response.
+    A missing header gives null, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``capture_id``, ``part``, ``target_uri``, ``captured_at``, ``response``, ``requests``,

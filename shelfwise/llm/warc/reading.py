@@ -9,11 +9,16 @@ from collections.abc import Iterator
 from itertools import batched
 from typing import BinaryIO
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.support.batches import PORTION_BYTES, Batches, Columns, map_batches
+from shelfwise.llm.support.batches import (
+    PORTION_BYTES,
+    Batches,
+    Columns,
+    map_batches,
+    slices_by_size,
+)
 from shelfwise.llm.support.scratch import locate
 
 COMPANION_TYPES = ("request", "metadata")
@@ -111,9 +116,8 @@ def _fetch(batches: Batches) -> Iterator[Columns]:
     cursor = _Cursor()
     for batch in batches:
         sizes = batch["payload_at"].flatten()[2].fill_null(0).to_numpy()
-        borders = np.flatnonzero(np.diff(np.cumsum(sizes) // (4 * PORTION_BYTES), prepend=-1))
-        for start, end in zip(borders.tolist(), [*borders[1:].tolist(), len(batch)]):
-            part = batch[start:end]
+        for rows in slices_by_size(sizes, 4 * PORTION_BYTES):
+            part = batch[rows]
             places = zip(*(field.to_pylist() for field in part["payload_at"].flatten()))
             yield *part.columns, [cursor.read(*place) for place in places]
     cursor.close()

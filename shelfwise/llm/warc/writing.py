@@ -32,6 +32,7 @@ def write_captures(
     ``precedence`` holds the payload and the others revisit it. A null precedence is the smallest,
     and of rows that tie, repeated ones included, exactly one wins. A null payload is empty. Other
     nulls leave their header or record out, and line breaks in a URL are percent-encoded.
+    Long payloads are written in full, other columns are ignored, and an empty table gives no file.
 
     Args:
         captures: ``precedence``, ``url``, ``fetched_at`` (in UTC), ``media_type``, the binary

@@ -4,7 +4,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwise.llm.leaks.checks import common_run, common_subsequence
@@ -17,7 +17,6 @@ WORDS = st.lists(st.integers(0, 3), max_size=25)
 ITEMS = "item_id long, text string, answer string"
 
 
-@settings(deadline=None)
 @given(WORDS, WORDS)
 def test_bit_parallel_measures_agree_with_tables(item, text):
     row = [0] * (len(item) + 1)

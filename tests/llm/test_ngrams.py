@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
@@ -52,7 +52,6 @@ class PlainModel:
         return bigram if v is None else (count[u, v, w] + prior * bigram) / (count[u, v] + prior)
 
 
-@settings(deadline=None)
 @given(NUMBERS, NUMBERS)
 def test_elias_fano_access_and_successors(values, asked):
     values, asked = np.sort(values), np.array(asked + values)
@@ -68,7 +67,6 @@ def test_elias_fano_is_compact():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 12.1
 
 
-@settings(deadline=None)
 @given(NUMBERS)
 def test_packed_integers_and_parcels_round_trip(values):
     values = np.sort(values)

@@ -26,7 +26,7 @@ def test_cached_words_give_the_tokenizer_s_ids(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, tokenizer = WordCachingEncoder(definition), Tokenizer.from_str(definition)
 
-    @settings(deadline=None, max_examples=500)
+    @settings(max_examples=500)
     @given(TEXTS)
     def compare(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
@@ -36,7 +36,6 @@ def test_cached_words_give_the_tokenizer_s_ids(name):
     compare()
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, 9) | st.integers(1, 70), max_size=40))
 def test_every_token_is_placed_once_and_one_window_at_most_is_short(lengths):
     windows = list(pack_pool(lengths, (4, 8, 16)))

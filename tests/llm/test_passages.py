@@ -1,7 +1,7 @@
 """Seeding, chaining and aligning, against quadratic versions and planted passages."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwise.llm.dedup.alignment import align_chain
@@ -22,7 +22,6 @@ def edit_distance(left, right):
     return row[-1]
 
 
-@settings(deadline=None)
 @given(st.lists(FRAGMENTS, min_size=1, max_size=25, unique=True))
 def test_best_chain_agrees_with_quadratic_chaining(fragments):
     best = {}

@@ -36,7 +36,7 @@ def found(result):
     )
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.sampled_from([1, 2, 2, 2, 3]), max_size=60), st.sampled_from([1, 2**28]))
 def test_suffix_array_sorts_the_suffixes(symbols, scale):
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:])

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,7 +19,6 @@ from shelfwise.llm.support.words import bare_words, spaced_words
 from tests.llm.samples import words_of
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("aB é\n\t\x00 ", max_size=30), min_size=1, max_size=6))
 def test_words_agree_with_a_regular_expression(texts):
     words = spaced_words(pa.array(texts)[1:])
@@ -35,7 +34,6 @@ def test_bare_words_drop_case_and_punctuation():
     assert [word.decode() for word in words.spellings().to_pylist()] == "été it s 5€ ok".split()
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=30), st.integers(1, 9))
 def test_minimizers_are_leftmost(values, width):
     found = arrays.minimizers(np.array(values, np.uint64) << np.uint64(32), width)
@@ -43,7 +41,6 @@ def test_minimizers_are_leftmost(values, width):
     assert found.tolist() == [min(range(s, s + width), key=values.__getitem__) for s in starts]
 
 
-@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(1, 6))))
 def test_merged_intervals_are_the_maximal_runs(intervals):
     marks = np.zeros((3, 30), np.uint8)
