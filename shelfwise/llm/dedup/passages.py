@@ -2,8 +2,8 @@
 
 1. Each text is reduced to the minimizers of its word k-mers, so that two texts which share
    ``seed_words + window - 1`` words in a row share a seed.
-2. Every occurrence of a seed is joined to the seed's first occurrence and to a recent one. That
-   links all documents that have it, in linear rather than quadratic work.
+2. Every occurrence of a seed is joined to the seed's first occurrence, to a recent one, and to one
+   that goes on with the same words. That links all documents that have it, in linear work.
 3. The matches of each pair of documents are chained in order, with gap costs.
 4. Only the stretch of the source around a chain is fetched, and aligned with the copy.
 """
@@ -29,6 +29,7 @@ from shelfwise.llm.support.batches import (
     map_batches,
     nested,
     portions,
+    slices_by_size,
     whole_groups,
 )
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed
@@ -40,6 +41,8 @@ _SOURCE = ("source_key", "source_hash")
 _PAIR = (*KEY, *_SOURCE)
 _STRETCH = (*_SOURCE, "first", "last")
 
+_NO_CONTEXT = 0
+
 _CHAINS = (
     "doc_key long, text_hash long, source_key long, source_hash long, first int, last int, "
     "fragments array<struct<start:int,source_start:int,span:int>>"
@@ -71,6 +74,11 @@ class PassageRules:
     window: int = 12
     gap_cost: float = 0.04
 
+    @property
+    def context_kmers(self) -> int:
+        """The first seed of a verbatim passage is the first of at least so many shared k-mers."""
+        return max(self.min_words - self.window - self.seed_words + 2, 1)
+
 
 def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Remove from each document the passages that it shares with one of a smaller ``doc_id``.
@@ -79,6 +87,7 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     document with a passage keeps it; null ids come last, and equal ids are ordered by a hash of
     the text. Repeats inside one document stay. Every input row gives one row, and repeated rows are
     one document. Null and empty texts have no passages.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``; ``n_words`` and ``n_removed``; the remaining ``text``; and ``passages``, each
@@ -98,9 +107,10 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     """One row per chain, with the words from ``first`` to ``last`` of the source around it."""
-    site = F.struct(*KEY, "start")
+    order = (*KEY, "start")
+    site = F.struct(*order)
     with Scratch(corpus.sparkSession) as own:
-        schema = "doc_key long, text_hash long, start int, seed long"
+        schema = "doc_key long, text_hash long, start int, seed long, context int"
         seeds = own.store(map_batches(corpus.drop("doc_id"), partial(_seeds, rules=rules), schema))
         counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), F.min(site).alias("first"))
         shared = own.store(counted.where(F.col("count") > 1))
@@ -108,11 +118,16 @@ def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFra
 
         # A frequent seed is ordered in many parts. Seeds of one passage mostly get the same parts.
         parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / ROWS_PER_LANE)))).cast("long")
-        in_part = Window.partitionBy("seed", F.pmod(F.xxhash64(*KEY), parts)).orderBy(*KEY, "start")
+        sites = sites.withColumn("part", F.pmod(F.xxhash64(*KEY), parts))
+        recent = F.lag(site).over(Window.partitionBy("seed", "part").orderBy(*order))
+        alike = F.lag(site).over(Window.partitionBy("seed", "part", "context").orderBy(*order))
+        others = F.array_except(F.array("first", "recent"), F.array("alike"))
         matches = (
-            sites.withColumn("recent", F.lag(site).over(in_part))
-            .select(*KEY, "start", F.inline(F.array_distinct(F.array("first", "recent"))))
-            .toDF(*KEY, "start", *_SOURCE, "source_start")
+            sites.withColumn("recent", recent)
+            .withColumn("alike", F.when(F.col("context") != _NO_CONTEXT, alike))
+            .select(*KEY, "start", F.posexplode(F.array_prepend(others, F.col("alike"))))
+            .select(*KEY, "start", "col.*", F.expr(f"if(pos = 0, {rules.context_kmers}, 1)"))
+            .toDF(*KEY, "start", *_SOURCE, "source_start", "span")
             .where("source_key < doc_key OR source_hash != text_hash")
             .withColumn("shift", F.col("source_start") - F.col("start"))
         )
@@ -146,6 +161,10 @@ def _seeds(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
         places = places[arrays.run_heads(places)]
         rows = np.searchsorted(words.offsets, places, "right") - 1
         seeds = kmers[places]
+        totals = np.cumsum(kmers)
+        last = places.astype(np.int64) + rules.context_kmers - 1
+        contexts = (totals.take(last, mode="clip") - totals[places] + seeds).astype(np.int32)
+        contexts[last + rules.seed_words > words.offsets[rows + 1]] = _NO_CONTEXT
 
         # A seed that recurs in a text is also entered as "its n-th occurrence". Otherwise all of a
         # repetitive copy would match the same place of the source, and never form a chain.
@@ -158,6 +177,7 @@ def _seeds(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
             *batch.select(KEY).take(rows[entries]).columns,
             (places - words.offsets[rows])[entries],
             np.append(seeds, arrays.mix(seeds[again] + nth)).view(np.int64),
+            np.append(contexts, np.full(len(again), _NO_CONTEXT)),
         )
 
 
@@ -166,9 +186,11 @@ def _chain_pairs(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
     for batch in whole_groups(batches, _PAIR):
         starts, shifts = batch["start"].to_numpy(), batch["shift"].to_numpy()
         new_pair = arrays.run_heads(*(batch[name].to_numpy() for name in _PAIR))
-        heads = new_pair | arrays.run_heads(shifts) | (np.diff(starts, prepend=0) > rules.window)
+        diagonals = np.cumsum(new_pair | arrays.run_heads(shifts)) << 32
+        reach = np.maximum.accumulate(diagonals + starts + batch["span"].to_numpy())
+        heads = diagonals + starts - np.append(0, reach[:-1]) >= rules.window
         edges = arrays.run_offsets(heads)
-        spans = starts[edges[1:] - 1] - starts[heads] + 1
+        spans = reach[edges[1:] - 1] - (diagonals + starts)[heads]
         fragments = np.column_stack([starts[heads], (starts + shifts)[heads], spans])
 
         # Unrelated texts share a common phrase by chance, but hardly two in the same order.
@@ -194,8 +216,10 @@ def _cut_stretches(batches: Batches) -> Iterator[Columns]:
         rows, first, last, count = flattened(batch["wanted"], "first", "last", "count")
         starts = words.starts[words.offsets[rows] + first]
         ends = words.ends[words.offsets[rows] + np.minimum(last, words.counts[rows]) - 1]
-        stretches = excerpts(words.data, starts, ends)
-        yield *batch.select(KEY).take(rows).columns, first, last, count, stretches
+        for part in slices_by_size(ends - starts):
+            keys = batch.select(KEY).take(rows[part]).columns
+            stretches = excerpts(words.data, starts[part], ends[part])
+            yield *keys, first[part], last[part], count[part], stretches
 
 
 def _align_and_cut(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
