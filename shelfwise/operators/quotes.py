@@ -51,12 +51,23 @@ def promote_group_key(report: DataFrame) -> DataFrame:
     return report.withColumn("item", own_item)
 
 
+def detail_rows(
+    raw: DataFrame, preamble_rows: int = DEFAULT_RULES.quote_preamble_rows
+) -> DataFrame:
+    """The rows that have a status, each with its band's ``item``."""
+    report = promote_group_key(slice_report(raw, preamble_rows))
+    return require_present(forward_fill(report, "item", ["source_file"], "row_no"), "status")
+
+
 def quote_lines(
     raw: DataFrame, preamble_rows: int = DEFAULT_RULES.quote_preamble_rows
 ) -> DataFrame:
     """One row per quoted line, with its band's ``item``, a whole ``quantity`` and a ``label``."""
-    report = promote_group_key(slice_report(raw, preamble_rows))
-    details = require_present(forward_fill(report, "item", ["source_file"], "row_no"), "status")
+    return read_details(detail_rows(raw, preamble_rows))
+
+
+def read_details(details: DataFrame) -> DataFrame:
+    """The detail rows whose ``quantity`` can be read, with it as a number and with a ``label``."""
     label_parts = ("supplier_invoice_no", "comment", "promised", "memo", "ship_via")
     lines = details.withColumns(
         {"quantity": whole_units(F.col("quantity")), "label": quote_label(*map(F.col, label_parts))}
@@ -68,7 +79,11 @@ def unusable_rows(
     raw: DataFrame, preamble_rows: int = DEFAULT_RULES.quote_preamble_rows
 ) -> DataFrame:
     """The rows that have a status, so were meant as quotes, but no readable quantity."""
-    details = require_present(slice_report(raw, preamble_rows), "status")
+    return without_quantity(require_present(slice_report(raw, preamble_rows), "status"))
+
+
+def without_quantity(details: DataFrame) -> DataFrame:
+    """The detail rows that ``read_details`` leaves out."""
     return details.where(whole_units(F.col("quantity")).isNull())
 
 

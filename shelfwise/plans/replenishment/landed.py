@@ -34,7 +34,7 @@ def publish_from_landed(inputs: Inputs, out_dir: str, run_date: date) -> DataFra
     quote_rows = intake.quote_report(keep_prefix(files, "source_file", QUOTES_FOLDER))
     items = materialize(newest_per_uid(intake.item_records(inputs.table("item_pages"))))
     purchases = newest_per_uid(intake.order_records(inputs.table("order_pages")))
-    selected = materialize(orders.select_orders(purchases, inputs.table("selected_orders")))
+    selected = orders.select_orders(purchases, inputs.table("selected_orders"))
     quarantine(quotes.unusable_rows(quote_rows, rules.quote_preamble_rows), out_dir, "quote_rows")
 
     sold = sales.filter_window(lines, period)

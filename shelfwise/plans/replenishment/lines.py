@@ -8,7 +8,7 @@ from shelfwise.functions.dates import invoice_year, month_label
 from shelfwise.inputs import Inputs
 from shelfwise.operators import orders, quotes
 from shelfwise.operators.frames import sort_rows
-from shelfwise.session import output_folder
+from shelfwise.session import materialize, output_folder
 from shelfwise.sources.tables import quarantine
 
 
@@ -45,9 +45,9 @@ def quote_lines(
 
     Rows with a status but no usable quantity are set aside in ``quarantine/quote_rows``.
     """
-    inputs = Inputs(spark, data_dir, rules)
-    unusable = quotes.unusable_rows(inputs.table("quote_report"), rules.quote_preamble_rows)
-    quarantine(unusable, output_folder(spark, out_dir), "quote_rows")
-    return inputs.quote_lines(rules).select(
+    raw = Inputs(spark, data_dir, rules).table("quote_report")
+    details = materialize(quotes.detail_rows(raw, rules.quote_preamble_rows))
+    quarantine(quotes.without_quantity(details), output_folder(spark, out_dir), "quote_rows")
+    return quotes.read_details(details).select(
         "source_file", "row_no", "item", "supplier", "promised", "quantity", "label"
     )

@@ -33,12 +33,13 @@ def build_plan(
     Args:
         lines: The invoice lines of the planning period. They are scanned once.
         items: Flat catalogue records.
-        selected_orders: The purchase orders to show.
+        selected_orders: The purchase orders to show. They too are evaluated once.
         rules: The buying rules.
     """
     named = catalogue.named_items(items, rules).select("item").distinct()
     monthly = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix))
     sold = materialize(demand.sales_totals(monthly, sales.month_cells()).join(named, "item"))
+    selected_orders = materialize(selected_orders)
     ordered = orders.order_cells(selected_orders, rules.repeated_order_lines)
     measures = ordered.join(sold, "item", "full")
     planned = demand.item_demand(measures, catalogue.plan_rows(items, rules))
