@@ -31,6 +31,8 @@ def map_batches(
         for columns in kernel(batches):
             typed = [_typed(*pair) for pair in zip(columns, fields.types, strict=True)]
             yield pa.record_batch(typed, schema=fields)
+        # The worker lives on for other tasks, which may need the memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, declared)
 
