@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 _WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
 
+class TooManyLabels(ValueError):
+    """A wide table would have more columns than the session allows."""
+
+
 @dataclass(frozen=True)
 class Heading:
     """What one measure column of a wide table stands for.
@@ -56,10 +60,10 @@ def collect_labels(labels: DataFrame) -> list[Row]:
     limit = int(labels.sparkSession.conf.get(_WIDTH_SETTING))
     rows = labels.orderBy(*labels.columns).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(
+        raise TooManyLabels(
             f"More than {limit} values of {labels.columns[0]} would become columns; "
-            f"raise {_WIDTH_SETTING}, or use the long tables order_cells and quote_cells, "
-            "which order_matrix and quote_matrix write first"
+            f"raise {_WIDTH_SETTING}, or use the long tables order_cells and quote_cells "
+            "that the matrix and report jobs leave in their output folder"
         )
     return rows
 

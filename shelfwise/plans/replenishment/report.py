@@ -3,7 +3,8 @@
 Both have one row per planned item: its name and stock, one column per selected order, one per
 month, then the five metrics. The report adds one column per open quote.
 
-Every write replaces its own target whole, so a stopped run is simply started again.
+Every write replaces its own target whole, so a stopped run is simply started again. A run with too
+many labels for a wide table fails, but first stores the cells concerned in long form.
 """
 
 from datetime import date
@@ -18,9 +19,10 @@ from shelfwise.inputs import Inputs
 from shelfwise.operators import catalogue, demand, orders, quotes, sales
 from shelfwise.operators.demand import METRICS
 from shelfwise.operators.frames import keep_prefix
-from shelfwise.operators.matrix import Heading, headings_of, to_long, widen
+from shelfwise.operators.matrix import Heading, TooManyLabels, headings_of, to_long, widen
 from shelfwise.session import materialize, output_folder
 from shelfwise.sources import reports
+from shelfwise.sources.tables import write_table
 
 ROW_KEY = ("item", "item_name", "stock")
 
@@ -61,7 +63,13 @@ def build_report(
 
 def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
     """Store the day's plan under ``snapshots`` and return the stored table."""
-    plan = build_plan(inputs.period_sales(), inputs.items(), inputs.selected_orders(), rules)
+    selected = inputs.selected_orders()
+    try:
+        plan = build_plan(inputs.period_sales(), inputs.items(), selected, rules)
+    except TooManyLabels:
+        cells = orders.ordered_quantities(orders.item_lines(selected), "po_number")
+        write_table(cells, f"{out_dir}/order_cells")
+        raise
     reports.write_snapshot(plan, f"{out_dir}/snapshots", run_date)
     return reports.read_snapshot(inputs.spark, f"{out_dir}/snapshots", run_date)
 
@@ -69,8 +77,12 @@ def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) ->
 def _snapshot_and_report(inputs: Inputs, run_date: date) -> DataFrame:
     # Quotes are read first, so that an unreadable workbook fails the run before it writes anything.
     quote_lines = inputs.quote_lines(inputs.rules)
-    plan = snapshot_plan(inputs, inputs.out_dir, run_date, inputs.rules)
-    return build_report(plan, quote_lines, inputs.rules)
+    try:
+        plan = snapshot_plan(inputs, inputs.out_dir, run_date, inputs.rules)
+        return build_report(plan, quote_lines, inputs.rules)
+    except TooManyLabels:
+        write_table(quotes.quoted_quantities(quote_lines), f"{inputs.out_dir}/quote_cells")
+        raise
 
 
 def telling_cells(wide: DataFrame) -> DataFrame:

@@ -91,12 +91,13 @@ def test_quote_matrix_and_its_stored_wide_table(spark, tmp_path):
     assert rows_of(wide) == [("a", 2.5, 0), ("b", 0, -2)]
 
 
+@pytest.mark.parametrize("job", ["{}_matrix", "replenishment_report"])
 @pytest.mark.parametrize(("kind", "cells"), [("order", 1), ("quote", 2)])
-def test_long_cells_are_written_even_if_the_matrix_is_too_wide(spark, tmp_path, kind, cells):
+def test_long_cells_are_written_even_if_the_matrix_is_too_wide(spark, tmp_path, job, kind, cells):
     narrow = spark.newSession()
     narrow.conf.set("spark.sql.pivotMaxValues", "1")
     with pytest.raises(ValueError, match=f"{kind}_cells"):
-        JOBS[f"{kind}_matrix"](narrow, write_inputs(tmp_path, **MATRIX_TABLES), f"{tmp_path}/out")
+        JOBS[job.format(kind)](narrow, write_inputs(tmp_path, **MATRIX_TABLES), f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/{kind}_cells").count() == cells
 
 
