@@ -96,6 +96,24 @@ def test_recall_on_the_documents_with_a_truncated_space(spark, medium_dir):
     assert len(found - quoted - reworded) <= 1
 
 
+def test_blocks_of_the_benchmark_share_a_scan_of_the_corpus(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(no, prose(f"item{no}", 40), None) for no in range(9)]
+    rows = [(no, f"{prose(no, 30)} {text}") for no, text, _ in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.mapInArrow(counted, docs.schema)
+    leaks = find_leaks(docs, table(spark, items, ITEMS), block_bytes=900)
+    assert bag(leaks, "doc_id", "item_id") == {(no, no): 1 for no in range(9)}
+    # Once each for the term counts, the sample and the search.
+    assert rows_read.value == 3 * len(items)
+
+
 def test_empty_tables(spark):
     docs, items = [(1, prose(1, 20))], [(1, prose(1, 20), None)]
     assert find_leaks(table(spark, []), table(spark, items, ITEMS)).collect() == []
