@@ -33,10 +33,12 @@ from shelfwise.llm.support.batches import (
     whole_groups,
 )
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed
-from shelfwise.llm.support.scale import ROWS_PER_LANE, join_in_lanes
+from shelfwise.llm.support.scale import MAX_HEAVY_KEYS, ROWS_PER_LANE, join_in_lanes
 from shelfwise.llm.support.scratch import Scratch, stored
 from shelfwise.llm.support.words import Words, spaced_words
+from shelfwise.operators.skew import KeySet
 
+_SITE = (*KEY, "start")
 _SOURCE = ("source_key", "source_hash")
 _PAIR = (*KEY, *_SOURCE)
 _STRETCH = (*_SOURCE, "first", "last")
@@ -107,8 +109,7 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     """One row per chain, with the words from ``first`` to ``last`` of the source around it."""
-    order = (*KEY, "start")
-    site = F.struct(*order)
+    site = F.struct(*_SITE)
     with Scratch(corpus.sparkSession) as own:
         schema = "doc_key long, text_hash long, start int, seed long, context int"
         seeds = own.store(map_batches(corpus.drop("doc_id"), partial(_seeds, rules=rules), schema))
@@ -116,11 +117,16 @@ def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFra
         shared = own.store(counted.where(F.col("count") > 1))
         sites = join_in_lanes(seeds, shared, ["seed"], "count", KEY)
 
-        # A frequent seed is ordered in many parts. Seeds of one passage mostly get the same parts.
+        # A frequent seed is ordered in many parts. Occurrences that go on alike meet in one part,
+        # or if they are a crowd, are dealt out by document and know the first of them.
+        sites = sites.join(F.broadcast(_crowds(seeds, shared)), ["seed", "context"], "left")
+        by_document = F.col("leader").isNotNull() | (F.col("context") == _NO_CONTEXT)
+        dealer = F.when(by_document, F.xxhash64(*KEY)).otherwise(F.xxhash64("context"))
         parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / ROWS_PER_LANE)))).cast("long")
-        sites = sites.withColumn("part", F.pmod(F.xxhash64(*KEY), parts))
-        recent = F.lag(site).over(Window.partitionBy("seed", "part").orderBy(*order))
-        alike = F.lag(site).over(Window.partitionBy("seed", "part", "context").orderBy(*order))
+        sites = sites.withColumn("part", F.pmod(dealer, parts))
+        recent = F.lag(site).over(Window.partitionBy("seed", "part").orderBy(*_SITE))
+        same_context = Window.partitionBy("seed", "part", "context").orderBy(*_SITE)
+        alike = F.coalesce(F.lag(site).over(same_context), "leader")
         others = F.array_except(F.array("first", "recent"), F.array("alike"))
         matches = (
             sites.withColumn("recent", recent)
@@ -135,6 +141,21 @@ def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFra
         return scratch.store(map_batches(ordered, partial(_chain_pairs, rules=rules), _CHAINS))
 
 
+def _crowds(seeds: DataFrame, shared: DataFrame) -> DataFrame:
+    """The most frequent pairs of ``seed`` and ``context``, with the ``leader`` that comes first."""
+    is_crowded = F.col("count") > ROWS_PER_LANE
+    return (
+        KeySet(shared.where(is_crowded).select("seed"))
+        .matching(seeds.where(F.col("context") != _NO_CONTEXT))
+        .groupBy("seed", "context")
+        .agg(F.count("*").alias("count"), F.min(F.struct(*_SITE)).alias("leader"))
+        .where(is_crowded)
+        .orderBy(F.desc("count"), "seed", "context")
+        .limit(MAX_HEAVY_KEYS)
+        .drop("count")
+    )
+
+
 def _with_source_text(chains: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each chain's ``stretch`` of its source. A stretch that many chains want is cut once."""
     wanted = scratch.store(

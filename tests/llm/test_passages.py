@@ -99,5 +99,17 @@ def test_exact_repeats_in_the_documents_are_removed(spark, medium_dir):
     assert repeats > 1000
 
 
+def test_a_copy_is_found_however_common_its_phrases_are(spark):
+    originals = [prose(f"common{no}", 52).split() for no in range(8)]
+    phrases = [" ".join(words[at : at + 28]) for at in (24, 12, 0) for words in originals]
+    # These have every seed of each original, both before it and after it, but never a passage.
+    texts = {no: f" {no} {prose(no, 26)} ".join(phrases) for no in range(1100)}
+    for no, words in enumerate(originals):
+        texts[300 + no] = texts[900 + no] = " ".join(words)
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    changed = remove_copied_passages(docs).where("n_removed > 0").select("doc_id", "n_removed")
+    assert dict(changed.collect()) == dict.fromkeys(range(900, 908), 52)
+
+
 def test_empty_table(spark):
     assert remove_copied_passages(table(spark, [])).collect() == []
