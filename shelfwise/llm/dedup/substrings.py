@@ -45,6 +45,7 @@ from shelfwise.llm.support.words import span_hashes
 
 MIN_BYTES = 400
 MAX_SHARD_BYTES = 1 << 20
+SEGMENT_WINDOWS = 1 << 20
 
 # A piece of text is known by its document and the byte at which it begins there.
 _PLACE = (*KEY, "origin")
@@ -79,7 +80,10 @@ class _Level:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_shard_bytes: int = MAX_SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_shard_bytes: int = MAX_SHARD_BYTES,
+    segment_windows: int = SEGMENT_WINDOWS,
 ) -> DataFrame:
     """Remove every byte of any ``min_bytes`` string that also starts somewhere else.
 
@@ -92,6 +96,8 @@ def remove_repeats(
         docs: The documents, taken as UTF-8 bytes.
         min_bytes: The length of the shortest repeat.
         max_shard_bytes: How much text one task sorts at a time. The result doesn't depend on it.
+        segment_windows: A long text is searched in overlapping segments of so many windows, which
+            bounds the memory of a task. The result doesn't depend on this either.
 
     Returns:
         ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive ``end``),
@@ -100,15 +106,22 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("A repeat is at least two bytes long")
     corpus = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    whole = corpus.withColumn("origin", F.lit(0)).select(*_PLACE, "text")
     level = _Level(min_bytes, 2 * min_bytes // 3, max_shard_bytes)
     with Scratch(docs.sparkSession) as scratch:
-        found = _repeats(whole.where(F.octet_length("text") >= min_bytes), level, scratch)
+        found = _repeats(_segments(corpus, min_bytes, segment_windows), level, scratch)
         span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")))
         spans = stored(found.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
     return map_batches(corpus.join(spans, list(KEY), "left").drop(*KEY), _remove, _RESULT)
 
 
+def _segments(corpus: DataFrame, length: int, windows: int) -> DataFrame:
+    """Parts of the texts that overlap so that each window of ``length`` bytes is in just one."""
+    last_window = F.octet_length("text") - length
+    origins = F.explode(F.sequence(F.lit(0), last_window, F.lit(windows)))
+    part = F.substring("text", F.col("origin") + 1, windows + length - 1).alias("text")
+    return corpus.where(last_window >= 0).withColumn("origin", origins).select(*_PLACE, part)
+
+
 def _repeats(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
     """Ranges, each counted from its ``origin``, that cover exactly the repeated windows."""
     pieces = _deal_to_shards(texts, level, scratch)
@@ -147,7 +160,7 @@ def _repeats(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
 def _deal_to_shards(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
     """The pieces that hold all windows with a shared seed, each under its ``shard``."""
     # At first a seed follows one region that has it. Long copied stretches then stay in one piece.
-    region = F.xxhash64("text_hash", F.shiftright("start", _REGION_BITS))
+    region = F.xxhash64("text_hash", F.shiftright(F.col("origin") + F.col("start"), _REGION_BITS))
     shard = F.min(region if level.is_first else F.col("seed")).alias("shard")
     with Scratch(texts.sparkSession) as own:
         schema = f"{_PLACE_SCHEMA}, start int, end int, seed long, sites int"

@@ -76,5 +76,12 @@ def test_a_passage_in_many_contexts_and_oversized_shards(spark, length, max_shar
     assert found(result) == expected(rows, length)
 
 
+def test_repeats_are_found_across_the_borders_of_segments(spark):
+    passage = prose("passage", 9)[:30]
+    rows = [(no, f"{prose(no, 30)[:no]}{passage}{prose(-no, 30)[: no % 7]}") for no in range(40)]
+    rows += [(40, prose("unique", 200)), (41, "y" * 30), (42, "z" * 31), (43, "ab" * 100)]
+    assert found(remove_repeats(table(spark, rows), 30, segment_windows=16)) == expected(rows, 30)
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
