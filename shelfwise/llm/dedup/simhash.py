@@ -32,6 +32,8 @@ HASH_SEED = 42
 # Larger buckets are split further instead of being compared pair by pair.
 MAX_BUCKET = 64
 
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a non-null text, over all its word shingles with A-Z in lower case.
@@ -151,14 +153,20 @@ def _fingerprints(batch: pa.Array, shingle_words: int) -> np.ndarray:
     widths = np.minimum(words.counts, shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     rows, firsts = owners(counts), ranges(words.offsets[:-1], counts)
-    spans = zip(places[firsts].tolist(), (places[firsts + widths[rows]] - 1).tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[start:end], HASH_SEED) for start, end in spans], "<u8")
+    digest, votes = xxhash.xxh64_intdigest, np.zeros((len(batch), 64))
+    for done in range(0, len(rows), _SHINGLES_AT_ONCE):
+        row, first = (column[done : done + _SHINGLES_AT_ONCE] for column in (rows, firsts))
+        spans = zip(places[first].tolist(), (places[first + widths[row]] - 1).tolist())
+        hashes = np.array([digest(joined[start:end], HASH_SEED) for start, end in spans], "<u8")
+        votes[row[0] : row[-1] + 1] += _bit_counts(hashes, row - row[0])
+    return np.packbits(2 * votes > counts[:, None]).view("<i8")
+
 
-    # Count each byte value per text, then turn the 256 counts into votes for the byte's bits.
+def _bit_counts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each bit is set in the hashes of each row. Whole byte values are counted first."""
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
-    result = np.zeros((len(batch), 8), np.uint8)
-    for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        seen = np.bincount(rows * 256 + values, minlength=len(batch) * 256).reshape(-1, 256)
-        result[:, place] = np.packbits(2 * (seen @ bits_of) > counts[:, None])
-    return result.view("<i8").ravel()
+    seen = (
+        np.bincount(rows * 256 + values, minlength=(rows[-1] + 1) * 256).reshape(-1, 256)
+        for values in hashes.view(np.uint8).reshape(-1, 8).T
+    )
+    return np.hstack([counts @ bits_of for counts in seen])
