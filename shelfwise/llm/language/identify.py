@@ -8,6 +8,7 @@ no text is ever shuffled.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,13 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     def count(batches: Batches) -> Iterator[np.ndarray]:
         counts = np.zeros(shape, np.int64).ravel()
         for batch in portions(batches):
-            words = script_words(batch["text"], table)
             labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            origins = labels[words.rows] * shape[1]
-            np.add.at(counts, origins + _GRAMS + words.scripts, 1)
-            origins = np.repeat(origins, words.lengths + 1)
-            for grams in words.grams:
-                np.add.at(counts, origins + grams, 1)
+            for words in script_words(batch["text"], table):
+                origins = labels[words.rows] * shape[1]
+                np.add.at(counts, origins + _GRAMS + words.scripts, 1)
+                origins = np.repeat(origins, words.lengths + 1)
+                for grams in words.grams:
+                    np.add.at(counts, origins + grams, 1)
         yield counts
 
     grams, scripts = map(_shares, np.hsplit(summed(rows, count, shape), [_GRAMS]))
@@ -135,13 +136,19 @@ def _verdict_function(model: LanguageModel, switch_penalty: float) -> Callable[[
         return lambda _: nothing.cast(_VERDICT)
     penalty = round(switch_penalty * _POINTS_PER_NAT)
     max_bytes = min(PORTION_BYTES, 16 * PORTION_BYTES // len(model.languages))
-    judge = text_function(lambda batch: _judge(batch, model, penalty), _VERDICT, max_bytes)
+    kernel = partial(_judge, model=model, penalty=penalty, max_bytes=max_bytes)
+    judge = text_function(kernel, _VERDICT, max_bytes)
     return lambda text: judge(readable(text))
 
 
-def _judge(batch: pa.Array, model: LanguageModel, penalty: int) -> pa.Array:
-    words = script_words(batch, model.script_of)
-    scores = _word_scores(words, model, penalty)
+def _judge(batch: pa.Array, model: LanguageModel, penalty: int, max_bytes: int) -> pa.Array:
+    # N-grams are scored part by part and then let go. The path runs over each whole text.
+    parts = (
+        (part.rows, part.starts, part.lengths, part.scripts, _word_scores(part, model, penalty))
+        for part in script_words(batch, model.script_of, max_bytes)
+    )
+    *columns, scores = map(np.hstack, zip(*parts))
+    words = ScriptWords(*columns, grams=[])
     labels = best_labels(scores, run_heads(words.rows), penalty)
     size, languages = len(batch), len(model.languages)
 

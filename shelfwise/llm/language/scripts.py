@@ -1,7 +1,8 @@
 """Words as runs of letters of one script, and their character n-grams."""
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ import pyarrow.compute as pc
 import regex
 
 from shelfwise.llm.support.arrays import offsets_of
-from shelfwise.llm.support.batches import unpack
+from shelfwise.llm.support.batches import PORTION_BYTES, binaries, slices_by_size, unpack
+from shelfwise.llm.support.words import SPACE
 
 # Unicode scripts that are told apart. Letters of all others count as one further script.
 SCRIPTS = (
@@ -59,8 +61,36 @@ def script_table() -> np.ndarray:
     return table
 
 
-def script_words(texts: pa.Array, table: np.ndarray) -> ScriptWords:
-    """Split valid UTF-8 texts. Combining marks belong to the letter before them."""
+def script_words(
+    texts: pa.Array, table: np.ndarray, max_bytes: int = PORTION_BYTES
+) -> Iterator[ScriptWords]:
+    """The words of valid UTF-8 texts in order, for about ``max_bytes`` of text at a time.
+
+    Combining marks belong to the letter before them.
+    """
+    data, borders = unpack(texts)
+    pauses = np.fromiter(_pauses(data, borders, max_bytes), np.int64)
+    following = np.searchsorted(borders, pauses)
+    rows = np.insert(np.arange(len(texts)), following, following - 1)
+    borders = np.insert(borders, following, pauses)
+    parts = binaries(data, borders).view(pa.large_string())
+    before = offsets_of(pc.utf8_length(parts).to_numpy())[:-1]
+    origins = before - before[np.searchsorted(rows, rows)]
+    for some in slices_by_size(np.diff(borders), max_bytes):
+        words = _split(parts[some], table)
+        part = some.start + words.rows
+        yield replace(words, rows=rows[part], starts=origins[part] + words.starts)
+
+
+def _pauses(data: np.ndarray, borders: np.ndarray, step: int) -> Iterator[int]:
+    """Where long texts can be cut without changing a word: at white space, about every ``step``."""
+    for row in np.flatnonzero(np.diff(borders) > step):
+        for start in range(borders[row] + step, borders[row + 1], step):
+            if (blanks := data[start : min(start + step, borders[row + 1])] <= SPACE).any():
+                yield start + blanks.argmax()
+
+
+def _split(texts: pa.Array, table: np.ndarray) -> ScriptWords:
     content = unpack(pc.utf8_lower(texts))[0].tobytes().decode()
     points = np.frombuffer(content.encode("utf-32-le"), "<u4")
     borders = offsets_of(pc.utf8_length(texts).to_numpy())

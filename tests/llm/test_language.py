@@ -1,10 +1,14 @@
 """Language identification, on invented languages and on held-out documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwise.llm.language.identify import identify_languages, keep_identified, train_languages
+from shelfwise.llm.language.scripts import script_table, script_words
 from shelfwise.llm.language.viterbi import best_labels
 from shelfwise.llm.queries import language_id, read_documents
 from tests.llm.samples import odd_rows, prose, table
@@ -33,6 +37,21 @@ def test_viterbi_reaches_the_sequential_optimum(spread, penalty):
     assert scores[labels, np.arange(3000)].sum() - penalty * switches == best.max()
 
 
+def test_words_do_not_depend_on_how_long_texts_are_cut():
+    scripts = script_table()
+
+    def described(texts, max_bytes):
+        parts = script_words(pa.array(texts), scripts, max_bytes)
+        columns = ((w.rows, w.starts, w.lengths, w.scripts, *w.grams) for w in parts)
+        return [np.concatenate(column).tolist() for column in zip(*columns)]
+
+    @given(st.lists(st.text("aBİж漢\u0301 \n.", max_size=40), min_size=1), st.integers(1, 200))
+    def compare(texts, max_bytes):
+        assert described(texts, max_bytes) == described(texts, 1 << 20)
+
+    compare()
+
+
 def test_spans_follow_the_language_but_ignore_a_stray_word(spark, model):
     first, second = prose(1, 40, ALPHABETS["aa"]), prose(2, 20, "prstuvw")
     texts = [f"{first}. {second}", f"{first} rstu {first}", f"{first} ГДЕ {first}", "कि खी"]
