@@ -158,6 +158,24 @@ def test_keyed_table_adds_each_batch_once_even_after_a_compaction(adding_table,
     assert rows_of(adding_table.read()) == [("2", 5), ("all", 4), ("f", 5), ("s", 5), ("t", 5)]
 
 
+def test_keyed_table_lists_only_its_newest_markers(adding_table, totals, monkeypatch):
+    paged, listed, list_names = replace(adding_table, page_markers=3), [], files.list_names
+
+    def recording(*arguments):
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    for batch_id in range(6):
+        paged.upsert(batch_id, totals(a=1))
+    monkeypatch.setattr(files, "list_names", recording)
+    paged.upsert(6, totals(a=1))
+    assert 0 < len(listed) < 3
+
+    reopened = replace(paged)
+    reopened.upsert(0, totals(a=100))
+    assert rows_of(reopened.read()) == [("a", 7)]
+
+
 def test_keyed_table_ignores_a_write_that_stopped_before_its_marker(
     adding_table, totals, monkeypatch
 ):
