@@ -24,9 +24,12 @@ def sales_totals(monthly: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def item_demand(demand: DataFrame, items: DataFrame) -> DataFrame:
-    """Every named item with its rows of ``demand``. Unsold items stay, with nulls."""
-    return salted_join(require_present(items, "item_name"), demand, "item")
+def item_demand(demand: DataFrame, items: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Every named item with its rows of ``demand``. Unsold items stay, with nulls.
+
+    ``sizes`` may give an upper bound on the ``count`` of each item's rows, which saves a scan.
+    """
+    return salted_join(require_present(items, "item_name"), demand, "item", sizes=sizes)
 
 
 def reconcile_sales_items(monthly: DataFrame, items: DataFrame) -> DataFrame:

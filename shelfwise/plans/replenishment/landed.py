@@ -12,9 +12,14 @@ from shelfwise.operators import catalogue, orders, quotes, sales
 from shelfwise.operators.frames import keep_prefix
 from shelfwise.plans.ingest.upserts import newest_per_uid
 from shelfwise.plans.ingest.workbooks import QUOTES_FOLDER, SALES_FOLDER
-from shelfwise.plans.replenishment.report import ROW_KEY, build_plan, build_report, telling_cells
+from shelfwise.plans.replenishment.report import (
+    ROW_KEY,
+    build_report,
+    keeping_quote_cells,
+    store_plan,
+    telling_cells,
+)
 from shelfwise.session import materialize, output_folder
-from shelfwise.sources import reports
 from shelfwise.sources.tables import quarantine, store
 
 # Applies when the caller names no day. The responses reach four weeks past the default run date.
@@ -26,7 +31,8 @@ def publish_from_landed(inputs: Inputs, out_dir: str, run_date: date) -> DataFra
     """Store the day's snapshot, replace ``report`` and return it.
 
     All input is read anew, and checked before anything is published. Unless the rules of ``inputs``
-    ask for quarantine, an unreadable page, file or sales row fails the run, which names it.
+    ask for quarantine, an unreadable page, file or sales row fails the run, which names it. A run
+    with too many labels for a wide table also fails, but first stores the cells in long form.
     """
     intake, rules, period = inputs.intake, inputs.rules, inputs.period
     files = inputs.table("workbook_files")
@@ -38,11 +44,10 @@ def publish_from_landed(inputs: Inputs, out_dir: str, run_date: date) -> DataFra
     quarantine(quotes.unusable_rows(quote_rows, rules.quote_preamble_rows), out_dir, "quote_rows")
 
     sold = sales.filter_window(lines, period)
-    plan = build_plan(sold, catalogue.flatten_items(items), selected, rules)
-    reports.write_snapshot(plan, f"{out_dir}/snapshots", run_date)
-    plan = reports.read_snapshot(inputs.spark, f"{out_dir}/snapshots", run_date)
     quoted = quotes.quote_lines(quote_rows, rules.quote_preamble_rows)
-    return store(build_report(plan, quoted, rules), f"{out_dir}/report")
+    with keeping_quote_cells(quoted, out_dir):
+        plan = store_plan(sold, catalogue.flatten_items(items), selected, out_dir, run_date, rules)
+        return store(build_report(plan, quoted, rules), f"{out_dir}/report")
 
 
 def raw_replenishment_run(

@@ -7,6 +7,8 @@ Every write replaces its own target whole, so a stopped run is simply started ag
 many labels for a wide table fails, but first stores the cells concerned in long form.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,13 +40,14 @@ def build_plan(
         selected_orders: The purchase orders to show. They too are evaluated once.
         rules: The buying rules.
     """
-    named = catalogue.named_items(items, rules).select("item").distinct()
+    named = catalogue.named_items(items, rules).groupBy("item").count()
     monthly = sales.monthly_sales(keep_prefix(lines, "item", rules.family_prefix))
-    sold = materialize(demand.sales_totals(monthly, sales.month_cells()).join(named, "item"))
+    totals = demand.sales_totals(monthly, sales.month_cells())
+    sold = materialize(named.join(totals, "item", "left"))
     selected_orders = materialize(selected_orders)
     ordered = orders.order_cells(selected_orders, rules.repeated_order_lines)
-    measures = ordered.join(sold, "item", "full")
-    planned = demand.item_demand(measures, catalogue.plan_rows(items, rules))
+    measures = sold.join(ordered, "item", "left")
+    planned = demand.item_demand(measures, catalogue.plan_rows(items, rules), sizes=sold)
     metrics = (Heading(name, "metric", name, name).over(F.col(name)) for name in METRICS)
     return widen(
         demand.add_metrics(planned, rules).select(*ROW_KEY, "orders", "months", *metrics),
@@ -61,28 +64,47 @@ def build_report(
     return quotes.attach_quotes(plan, quoted, rules.repeated_quote_lines, sort_by=ROW_KEY)
 
 
-def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
-    """Store the day's plan under ``snapshots`` and return the stored table."""
-    selected = inputs.selected_orders()
+def store_plan(
+    lines: DataFrame,
+    items: DataFrame,
+    selected: DataFrame,
+    out_dir: str,
+    run_date: date,
+    rules: Rules,
+) -> DataFrame:
+    """Store the result of ``build_plan`` under ``snapshots`` and return the stored table."""
     try:
-        plan = build_plan(inputs.period_sales(), inputs.items(), selected, rules)
+        plan = build_plan(lines, items, selected, rules)
     except TooManyLabels:
         cells = orders.ordered_quantities(orders.item_lines(selected), "po_number")
         write_table(cells, f"{out_dir}/order_cells")
         raise
     reports.write_snapshot(plan, f"{out_dir}/snapshots", run_date)
-    return reports.read_snapshot(inputs.spark, f"{out_dir}/snapshots", run_date)
+    return reports.read_snapshot(plan.sparkSession, f"{out_dir}/snapshots", run_date)
+
+
+def snapshot_plan(inputs: Inputs, out_dir: str, run_date: date, rules: Rules) -> DataFrame:
+    """``store_plan`` for the tables of one input folder."""
+    selected = inputs.selected_orders()
+    return store_plan(inputs.period_sales(), inputs.items(), selected, out_dir, run_date, rules)
+
+
+@contextmanager
+def keeping_quote_cells(quote_lines: DataFrame, out_dir: str) -> Iterator[None]:
+    """Store ``quote_cells`` before the block fails for having too many labels."""
+    try:
+        yield
+    except TooManyLabels:
+        write_table(quotes.quoted_quantities(quote_lines), f"{out_dir}/quote_cells")
+        raise
 
 
 def _snapshot_and_report(inputs: Inputs, run_date: date) -> DataFrame:
     # Quotes are read first, so that an unreadable workbook fails the run before it writes anything.
     quote_lines = inputs.quote_lines(inputs.rules)
-    try:
+    with keeping_quote_cells(quote_lines, inputs.out_dir):
         plan = snapshot_plan(inputs, inputs.out_dir, run_date, inputs.rules)
         return build_report(plan, quote_lines, inputs.rules)
-    except TooManyLabels:
-        write_table(quotes.quoted_quantities(quote_lines), f"{inputs.out_dir}/quote_cells")
-        raise
 
 
 def telling_cells(wide: DataFrame) -> DataFrame:

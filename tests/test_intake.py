@@ -131,3 +131,19 @@ def test_raw_run_takes_in_what_has_landed_since(spark, tmp_path):
     ]
     assert pq.read_table(f"{out_dir}/report")["item"].to_pylist() == ["23-1", "23-2"]
     assert spark.read.parquet(f"{out_dir}/quarantine/quote_rows").count() == 1
+
+
+def test_raw_run_stores_long_cells_if_the_report_is_too_wide(spark, tmp_path):
+    two_quotes = workbook({"Q": [*[[]] * 11, band("23-1"), detail("Q", 5), detail("R", 7)]})
+    landed = CONTROLS | {
+        "workbook_files/sales/a.xlsx": sales(["23-1", 4, "2024-01-06"]),
+        "workbook_files/quotes/a.xlsx": two_quotes,
+        "item_pages/1.json": response(item("23-1", 6)),
+        "order_pages/1.json": ORDER,
+    }
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.pivotMaxValues", "1")
+    with pytest.raises(ValueError, match="quote_cells"):
+        raw_replenishment_run(narrow, land(tmp_path, landed), f"{tmp_path}/out")
+    cells = spark.read.parquet(f"{tmp_path}/out/quote_cells")
+    assert rows_of(cells.select("item", "sum_qty")) == [("23-1", 5), ("23-1", 7)]

@@ -57,6 +57,12 @@ def test_a_stray_date_does_not_make_the_overlap_audit_shuffle_all_history(spark,
     assert rows_shuffled(audit) < 10
 
 
+def test_the_plan_takes_its_heavy_items_from_the_stored_totals(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    plan = build_plan(inputs.period_sales(), inputs.items(), inputs.selected_orders())
+    assert explain(plan).count("item_records.parquet") == 1
+
+
 def test_joins_do_not_grow_with_the_number_of_orders(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     orders = inputs.table("purchase_orders")
