@@ -26,6 +26,8 @@ TIERS = (128, 256, 512, 1024)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 POOL_BYTES = 8 << 20
 
+# Tokenizing takes a dozen times the text's size, so a pool is done in parts.
+_BYTES_AT_ONCE = 2 << 20
 _SEQUENCES = (
     "tier int, n_tokens int, attention_cost long, ids binary, "
     "pieces array<struct<doc_id:long,start:long,length:long,doc_tokens:long,offset:long>>"
@@ -131,11 +133,19 @@ def balance_steps(sequences: DataFrame, device_tokens: int, devices: int) -> Dat
         )
 
 
+def _tokenize(
+    pool: Batches, encoder: WordCachingEncoder, end_id: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each part of a pool, its documents' ids end to end, and how many each has."""
+    for part in pools(pool, "text", _BYTES_AT_ONCE):
+        ids, offsets = encoder.encode(pa.concat_arrays([batch["text"] for batch in part]))
+        yield np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+
+
 def _pack(
     pool: list[pa.RecordBatch], encoder: WordCachingEncoder, tiers: Sequence[int], end_id: int
 ) -> Columns:
-    ids, offsets = encoder.encode(pa.concat_arrays([batch["text"] for batch in pool]))
-    ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    ids, doc_tokens = map(np.concatenate, zip(*_tokenize(pool, encoder, end_id)))
 
     windows = list(pack_pool(doc_tokens.tolist(), tiers))
     counts = np.array([len(window) for window in windows])

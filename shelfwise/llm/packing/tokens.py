@@ -1,9 +1,11 @@
 """Token ids from a byte-level BPE tokenizer, encoding each distinct word only once."""
 
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfwise.llm.support.arrays import offsets_of
@@ -11,10 +13,10 @@ from shelfwise.llm.support.batches import binaries, unpack
 from shelfwise.llm.support.words import SPACE
 
 ID_BYTES = 4
+CACHE_BYTES = 32 << 20
 
-_MAX_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 140
 _WORDS_PER_CALL = 64
+_NOTHING = pa.array([], pa.large_binary())
 
 # Bytes with which no white-space character begins in UTF-8.
 _SOLID = np.array([byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -27,15 +29,17 @@ class WordCachingEncoder:
     The byte-level pre-tokenizer always splits before a space that precedes a visible character, and
     between a letter and a stop or comma. So the parts between such places can be encoded alone and
     remembered. Tokenizers that give no such guarantee encode whole texts instead.
+
+    The words and their ids are kept in two Arrow arrays, which start afresh beyond ``cache_bytes``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = self._byte_lengths() if _splits_at_spaces(definition) else None
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._cache_bytes = cache_bytes
+        self._words = self._ids = _NOTHING
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and each text's offset in them."""
@@ -51,42 +55,44 @@ class WordCachingEncoder:
         cuts = np.flatnonzero(cut)
 
         words = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._lookup(words.dictionary), pa.large_binary())
-        ids, offsets = unpack(encoded.take(words.indices))
+        ids, offsets = unpack(self._lookup(words.dictionary).take(words.indices))
         return ids.view("<u4"), offsets[np.searchsorted(cuts, borders)] // ID_BYTES
 
-    def _lookup(self, distinct: pa.Array) -> list[bytes]:
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._cache.get, words))
-        # Words that begin with a space can share a call. Others might merge with the word before.
-        calls, spaced = [], []
-        for word in [word for word, ids in zip(words, known) if ids is None]:
-            if len(word) > 1 and word[0] == SPACE and _SOLID[word[1]]:
-                spaced.append(word)
-            else:
-                calls.append([word])
-        for start in range(0, len(spaced), _WORDS_PER_CALL):
-            calls.append(spaced[start : start + _WORDS_PER_CALL])
-        self._learn(calls)
-        return [ids or self._cache[word] for word, ids in zip(words, known)]
-
-    def _learn(self, calls: list[list[bytes]]) -> None:
-        words = [word for call in calls for word in call]
-        ids, _ = self._encode_each([b"".join(call).decode() for call in calls])
-        word_borders = offsets_of(np.fromiter(map(len, words), np.int64))
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), word_borders)
-        encoded = binaries(ids, borders * ID_BYTES).to_numpy(zero_copy_only=False)
-        self._cache.update(zip(words, encoded.tolist()))
-        self._cache_bytes += ids.nbytes + int(word_borders[-1]) + _CACHE_ENTRY_BYTES * len(words)
+    def _lookup(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. New words are encoded and remembered."""
+        if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+            self._words = self._ids = _NOTHING
+        # The hash table holds only the words asked for, and the cache is streamed past it.
+        asked = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = distinct.take(missing)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        # The arrays only grow, so the pool could not reuse the space of the old ones.
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, borders = unpack(words)
+        starts = borders[:-1]
+        # A word that begins with a space can follow another in a call. Others might merge with it.
+        follows = (data[starts] == SPACE) & _SOLID[data[np.minimum(starts + 1, borders[1:] - 1)]]
+        follows[::_WORDS_PER_CALL] = False
+        calls = binaries(data, np.append(starts[~follows], len(data)))
+        ids, _ = self._encode_each(calls.cast(pa.large_string()).to_pylist())
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+        return binaries(ids, offsets * ID_BYTES)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
+        ids, lengths = array("I"), []
         for text in texts:
             # One text a call keeps the tokenizer on the task's own core.
             (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids += encoding.ids
+            ids.fromlist(encoding.ids)
             lengths.append(len(encoding))
         return np.array(ids, "<u4"), offsets_of(np.array(lengths, np.int64))
 

@@ -14,17 +14,20 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.packing.sequences import TIERS, TOKENIZER_FILE, pack_documents
 from shelfwise.llm.packing.tiers import pack_pool
-from shelfwise.llm.packing.tokens import WordCachingEncoder
+from shelfwise.llm.packing.tokens import CACHE_BYTES, WordCachingEncoder
 from tests.llm.samples import odd_rows, prose, table
 
 PARTS = [*"ab  ..,,'s1\n\té  　\x85\x1c漢🙂", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=5)
 
 
-@pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_cached_words_give_the_tokenizer_s_ids(name):
+@pytest.mark.parametrize(
+    "name, cache_bytes",
+    [(TOKENIZER_FILE, CACHE_BYTES), (TOKENIZER_FILE, 500), ("word_bpe_49k.json", CACHE_BYTES)],
+)
+def test_cached_words_give_the_tokenizer_s_ids(name, cache_bytes):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, tokenizer = WordCachingEncoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = WordCachingEncoder(definition, cache_bytes), Tokenizer.from_str(definition)
 
     @settings(max_examples=500)
     @given(TEXTS)
@@ -85,5 +88,17 @@ def test_documents_come_back_from_their_pieces(spark):
     assert {loads[step, device] for step in full_steps for device in (0, 1)} == {1024}
 
 
+def test_a_pool_of_several_megabytes_keeps_each_document_s_ids(spark):
+    samples = [prose(no, 4000 + no) for no in range(3)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encodings = tokenizer.encode_batch(samples, add_special_tokens=False)
+    expected = [np.array([*each.ids, 0], "<u4").tobytes() for each in encodings]
+    docs = table(spark, [(no, samples[no % 3]) for no in range(200)]).coalesce(1)
+    found = defaultdict(bytes)
+    for piece in pack_documents(docs).pieces().orderBy("start").collect():
+        found[piece.doc_id] += piece.ids
+    assert found == {no: expected[no % 3] for no in range(200)}
+
+
 def test_empty_table(spark):
     assert pack_documents(table(spark, [])).manifest().collect() == []
