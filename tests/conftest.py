@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # No result may depend on the zone; this one is far from UTC and has daylight saving.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
