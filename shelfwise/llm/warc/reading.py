@@ -5,6 +5,7 @@ and are fetched last, only for the rows that are still wanted.
 """
 
 import io
+import re
 from collections.abc import Iterator
 from itertools import batched
 from typing import BinaryIO
@@ -30,6 +31,9 @@ _RECORDS = (
 )
 _RECORDS_AT_ONCE = 2000
 
+# Archives hold HTTP messages as they were sent, and some servers end lines with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files at or below ``path``.
@@ -86,8 +90,8 @@ def _parse(stream: BinaryIO, path: str) -> Iterator[tuple]:
         position += size + len(block)
 
         http_head, payload = None, block
-        if headers.get("content-type", "").startswith("application/http"):
-            head, _, payload = block.partition(b"\r\n\r\n")
+        if headers.get("content-type", "").lower().startswith("application/http"):
+            head, payload = _END_OF_HEAD.split(block, maxsplit=1)
             http_head = head.decode(errors="replace")
         kind = headers.pop("warc-type", None)
         body = payload if kind in COMPANION_TYPES else None

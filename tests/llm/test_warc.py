@@ -94,6 +94,19 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     assert min(captures).response.headers["x-note"] == "one two"
 
 
+def test_an_http_head_ends_at_its_first_blank_line_of_any_style(spark, tmp_path):
+    head, body = b"HTTP/1.0 200 OK", b"\n\none\r\n\r\ntwo"
+    blocks = [head + blank + body for blank in (b"\r\n\r\n", b"\n\n", b"\r\n\n", b"\n\r\n")]
+    records = [
+        record("response", no, block=block, more=["Content-Type: Application/HTTP"])
+        for no, block in enumerate([*blocks, head])
+    ]
+    (tmp_path / "old.warc").write_bytes(b"".join(records))
+    found = sorted(with_payloads(read_records(spark, str(tmp_path))).collect())
+    assert {row.http_head for row in found} == {head.decode()}
+    assert [row.payload for row in found] == [body] * 4 + [b""]
+
+
 @pytest.mark.parametrize("cut", [slice(-10), slice(3, None), slice(20)])
 def test_a_damaged_file_is_named(spark, tmp_path, cut):
     (tmp_path / "bad.warc").write_bytes(record("response", "a", block=b"x" * 50)[cut])
