@@ -96,6 +96,23 @@ def test_recall_on_the_documents_with_a_truncated_space(spark, medium_dir):
     assert len(found - quoted - reworded) <= 1
 
 
+@pytest.mark.parametrize("kind", ["verbatim", "paraphrased", "near copies"])
+def test_a_leak_is_found_in_every_copy_of_a_much_copied_document(spark, medium_dir, kind):
+    benchmark = read_benchmark(spark, medium_dir)
+    item = benchmark.orderBy("item_id").first()
+    rows = sorted(map(tuple, read_documents(spark, medium_dir).select("doc_id", "text").collect()))
+    host = next(words for _, text in rows if len(words := text.split()) > 100)
+    leak = item.text if kind == "verbatim" else edited(item.text, 6)
+    text = " ".join([*host[:40], leak, *host[40:80]])
+    copies = {-1 - no: text for no in range(len(rows) // 2)}
+    if kind == "near copies":
+        copies = {no: f"{prose(no, no % 3)} {edited(text, 70, no)}" for no in copies}
+    copies[10**9] = f"{prose('before', 40)} {leak} {prose('after', 40)}"
+    leaks = find_leaks(table(spark, [*rows, *copies.items()]), benchmark)
+    found = {row.doc_id for row in leaks.collect() if row.item_id == item.item_id}
+    assert len(copies.keys() - found) == 0
+
+
 def test_blocks_of_the_benchmark_share_a_scan_of_the_corpus(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
