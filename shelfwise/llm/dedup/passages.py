@@ -3,9 +3,11 @@
 1. Each text is reduced to the minimizers of its word k-mers, so that two texts which share
    ``seed_words + window - 1`` words in a row share a seed.
 2. Every occurrence of a seed is joined to the seed's first occurrence, to a recent one, and to one
-   that goes on with the same words. That links all documents that have it, in linear work.
+   that goes on with the same words. That finds most copies, in linear work.
 3. The matches of each pair of documents are chained in order, with gap costs.
 4. Only the stretch of the source around a chain is fetched, and aligned with the copy.
+5. Every occurrence that still lies outside a passage is looked up among all earlier occurrences of
+   its seed, by the words around it. What that finds is chained and aligned likewise.
 """
 
 from collections.abc import Iterator
@@ -20,16 +22,19 @@ from pyspark.sql import functions as F
 from shelfwise.llm.dedup.alignment import align_chain
 from shelfwise.llm.dedup.chaining import Fragment, collinear_chains
 from shelfwise.llm.dedup.cutting import cut_out
+from shelfwise.llm.dedup.surroundings import Surroundings, sketches_around
 from shelfwise.llm.support import arrays
 from shelfwise.llm.support.batches import (
     Batches,
     Columns,
+    binaries,
     excerpts,
     flattened,
     map_batches,
     nested,
     portions,
     slices_by_size,
+    unpack,
     whole_groups,
 )
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed
@@ -42,14 +47,22 @@ _SITE = (*KEY, "start")
 _SOURCE = ("source_key", "source_hash")
 _PAIR = (*KEY, *_SOURCE)
 _STRETCH = (*_SOURCE, "first", "last")
+_PASSAGE = ("source_key", "start", "end", "source_start", "source_end", "matches", "edits")
 
 _NO_CONTEXT = 0
+_SITES_PER_BLOCK = 1 << 14
 
 _CHAINS = (
     "doc_key long, text_hash long, source_key long, source_hash long, first int, last int, "
     "fragments array<struct<start:int,source_start:int,span:int>>"
 )
 _STRETCHES = "source_key long, source_hash long, first int, last int, count long, stretch binary"
+_SKETCHES = "doc_key long, text_hash long, start int, seed long, open int, sketch binary"
+_MATCHES = (
+    "doc_key long, text_hash long, source_key long, source_hash long, "
+    "start int, shift int, span int"
+)
+_PASSAGES = ", ".join(f"{name} long" for name in (*KEY, *_PASSAGE))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, passages array<struct<start:long,end:long,"
     "source_id:long,source_start:long,source_end:long,identity:double>>, text binary"
@@ -81,6 +94,11 @@ class PassageRules:
         """The first seed of a verbatim passage is the first of at least so many shared k-mers."""
         return max(self.min_words - self.window - self.seed_words + 2, 1)
 
+    @property
+    def reach(self) -> int:
+        """So many words on either side of a seed show whether it lies in a passage."""
+        return self.min_words + self.seed_words
+
 
 def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Remove from each document the passages that it shares with one of a smaller ``doc_id``.
@@ -98,47 +116,117 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     corpus = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     with Scratch(docs.sparkSession) as scratch:
-        chains = _with_source_text(_chains(corpus, rules, scratch), corpus, scratch)
-        chain = F.struct("source_key", "first", "fragments", "stretch")
-        gathered = stored(chains.groupBy(*KEY).agg(F.collect_list(chain).alias("chains")))
+        sites, frequent = _shared_sites(corpus, rules, scratch)
+        found = _passages(_likely_matches(sites, frequent, rules), corpus, rules, scratch)
+        remaining = _remaining_matches(sites, frequent, found, corpus, rules, scratch)
+        found = found.union(_passages(remaining, corpus, rules, scratch))
+        passage = F.struct(*_PASSAGE)
+        gathered = stored(found.groupBy(*KEY).agg(F.collect_list(passage).alias("found")))
     rows = corpus.join(gathered, list(KEY), "left").drop(*KEY)
-    cleaned = map_batches(rows, partial(_align_and_cut, rules=rules), _RESULT)
+    cleaned = map_batches(rows, _cut_passages, _RESULT)
     passages = F.transform("passages", lambda p: p.withField("source_id", doc_id_of(p.source_id)))
     return cleaned.withColumns({"passages": passages, "text": F.col("text").cast("string")})
 
 
-def _chains(corpus: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """One row per chain, with the words from ``first`` to ``last`` of the source around it."""
+def _shared_sites(
+    corpus: DataFrame, rules: PassageRules, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The occurrences of repeated seeds, and the seeds that fill more than a lane."""
     site = F.struct(*_SITE)
     with Scratch(corpus.sparkSession) as own:
         schema = "doc_key long, text_hash long, start int, seed long, context int"
         seeds = own.store(map_batches(corpus.drop("doc_id"), partial(_seeds, rules=rules), schema))
         counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), F.min(site).alias("first"))
         shared = own.store(counted.where(F.col("count") > 1))
-        sites = join_in_lanes(seeds, shared, ["seed"], "count", KEY)
-
-        # A frequent seed is ordered in many parts. Occurrences that go on alike meet in one part,
-        # or if they are a crowd, are dealt out by document and know the first of them.
-        sites = sites.join(F.broadcast(_crowds(seeds, shared)), ["seed", "context"], "left")
-        by_document = F.col("leader").isNotNull() | (F.col("context") == _NO_CONTEXT)
-        dealer = F.when(by_document, F.xxhash64(*KEY)).otherwise(F.xxhash64("context"))
-        parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / ROWS_PER_LANE)))).cast("long")
-        sites = sites.withColumn("part", F.pmod(dealer, parts))
-        recent = F.lag(site).over(Window.partitionBy("seed", "part").orderBy(*_SITE))
-        same_context = Window.partitionBy("seed", "part", "context").orderBy(*_SITE)
-        alike = F.coalesce(F.lag(site).over(same_context), "leader")
-        others = F.array_except(F.array("first", "recent"), F.array("alike"))
-        matches = (
-            sites.withColumn("recent", recent)
-            .withColumn("alike", F.when(F.col("context") != _NO_CONTEXT, alike))
-            .select(*KEY, "start", F.posexplode(F.array_prepend(others, F.col("alike"))))
-            .select(*KEY, "start", "col.*", F.expr(f"if(pos = 0, {rules.context_kmers}, 1)"))
-            .toDF(*KEY, "start", *_SOURCE, "source_start", "span")
-            .where("source_key < doc_key OR source_hash != text_hash")
-            .withColumn("shift", F.col("source_start") - F.col("start"))
+        sites = join_in_lanes(seeds, shared, ["seed"], "count", KEY).drop("lane")
+        frequent = shared.where(F.col("count") > ROWS_PER_LANE).drop("first")
+        return scratch.store(sites), scratch.store(frequent)
+
+
+def _likely_matches(sites: DataFrame, frequent: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each occurrence with the first one, a recent one, and one that goes on alike."""
+    site = F.struct(*_SITE)
+    # A frequent seed is ordered in many parts. Occurrences that go on alike meet in one part,
+    # or if they are a crowd, are dealt out by document and know the first of them.
+    sites = sites.join(F.broadcast(_crowds(sites, frequent)), ["seed", "context"], "left")
+    by_document = F.col("leader").isNotNull() | (F.col("context") == _NO_CONTEXT)
+    dealer = F.when(by_document, F.xxhash64(*KEY)).otherwise(F.xxhash64("context"))
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / ROWS_PER_LANE)))).cast("long")
+    sites = sites.withColumn("part", F.pmod(dealer, parts))
+    recent = F.lag(site).over(Window.partitionBy("seed", "part").orderBy(*_SITE))
+    same_context = Window.partitionBy("seed", "part", "context").orderBy(*_SITE)
+    alike = F.coalesce(F.lag(site).over(same_context), "leader")
+    others = F.array_except(F.array("first", "recent"), F.array("alike"))
+    return (
+        sites.withColumn("recent", recent)
+        .withColumn("alike", F.when(F.col("context") != _NO_CONTEXT, alike))
+        .select(*KEY, "start", F.posexplode(F.array_prepend(others, F.col("alike"))))
+        .select(*KEY, "start", "col.*", F.expr(f"if(pos = 0, {rules.context_kmers}, 1)"))
+        .toDF(*KEY, "start", *_SOURCE, "source_start", "span")
+        .where("source_key < doc_key OR source_hash != text_hash")
+        .withColumn("shift", F.col("source_start") - F.col("start"))
+    )
+
+
+def _remaining_matches(
+    sites: DataFrame,
+    frequent: DataFrame,
+    found: DataFrame,
+    corpus: DataFrame,
+    rules: PassageRules,
+    scratch: Scratch,
+) -> DataFrame:
+    """Match the ``open`` occurrences, which lie in no passage yet, against all earlier ones."""
+    spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    start = F.col("start")
+    inside = F.exists("spans", lambda span: start.between(span.start, span.end - rules.seed_words))
+    is_open = (~F.coalesce(inside, F.lit(False))).cast("int").alias("open")
+    is_later = F.expr("first.doc_key < doc_key OR first.text_hash != text_hash").alias("later")
+    with Scratch(corpus.sparkSession) as own:
+        marked = sites.where(F.col("count") > 2).join(spans, list(KEY), "left")
+        marked = own.store(marked.select(*_SITE, "seed", is_open, is_later))
+        unsettled = own.store(marked.where("open = 1 AND later").select("seed").distinct())
+        wanted = scratch.store(
+            KeySet(unsettled)
+            .matching(marked)
+            .groupBy(*KEY)
+            .agg(F.collect_set(F.struct("start", "open")).alias("wanted"))
         )
+    sketches = map_batches(_with_text(wanted, corpus), partial(_sketch, rules=rules), _SKETCHES)
+
+    # A very frequent seed is dealt out to blocks, and every two of them meet in one group.
+    crowded = frequent.where(F.col("count") > _SITES_PER_BLOCK)
+    crowded = crowded.orderBy(F.desc("count"), "seed").limit(MAX_HEAVY_KEYS)
+    blocks = F.coalesce(F.ceil(F.col("count") / _SITES_PER_BLOCK), F.lit(1))
+    block = F.pmod(F.xxhash64(*_SITE), blocks)
+    group = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other"))
+    grouped = (
+        sketches.join(F.broadcast(crowded), "seed", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(group.alias("group"), *_SITE, "open", "sketch")
+        .repartition("group")
+        .sortWithinPartitions("group", *_SITE)
+    )
+    return scratch.store(map_batches(grouped, partial(_search, rules=rules), _MATCHES))
+
+
+def _passages(
+    matches: DataFrame, corpus: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """Chain and align the matches of each pair of documents. Gives one row per passage."""
+    with Scratch(corpus.sparkSession) as own:
         ordered = matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, "shift", "start")
-        return scratch.store(map_batches(ordered, partial(_chain_pairs, rules=rules), _CHAINS))
+        chains = own.store(map_batches(ordered, partial(_chain_pairs, rules=rules), _CHAINS))
+        chains = _with_source_text(chains, corpus, own)
+        chain = F.struct("source_key", "first", "fragments", "stretch")
+        gathered = own.store(chains.groupBy(*KEY).agg(F.collect_list(chain).alias("chains")))
+        copies = _with_text(gathered, corpus)
+        return scratch.store(map_batches(copies, partial(_align, rules=rules), _PASSAGES))
+
+
+def _with_text(facts: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add the ``text`` to a table that has one row per document."""
+    return corpus.drop("doc_id").join(facts, list(KEY)).dropDuplicates(list(KEY))
 
 
 def _crowds(seeds: DataFrame, shared: DataFrame) -> DataFrame:
@@ -165,18 +253,21 @@ def _with_source_text(chains: DataFrame, corpus: DataFrame, scratch: Scratch) ->
         .agg(F.collect_list(F.struct("first", "last", "count")))
         .toDF(*KEY, "wanted")
     )
-    sources = corpus.drop("doc_id").dropDuplicates(list(KEY)).join(wanted, list(KEY))
-    stretches = scratch.store(map_batches(sources, _cut_stretches, _STRETCHES))
+    stretches = scratch.store(map_batches(_with_text(wanted, corpus), _cut_stretches, _STRETCHES))
     return join_in_lanes(chains, stretches, _STRETCH, "count", KEY)
 
 
+def _kmers(hashes: np.ndarray, rules: PassageRules) -> np.ndarray:
+    kmers = hashes
+    for following in range(1, rules.seed_words):
+        kmers = kmers[:-1] * arrays.GOLDEN_RATIO + hashes[following:]
+    return arrays.mix(kmers)
+
+
 def _seeds(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
     for batch in portions(batches):
         words = spaced_words(batch["text"])
-        hashes = kmers = words.hashes()
-        for following in range(1, rules.seed_words):
-            kmers = kmers[:-1] * arrays.GOLDEN_RATIO + hashes[following:]
-        kmers = arrays.mix(kmers)
+        kmers = _kmers(words.hashes(), rules)
         windows = np.maximum(words.counts - rules.seed_words - rules.window + 2, 0)
         places = arrays.minimizers(kmers, rules.window)[arrays.ranges(words.offsets[:-1], windows)]
         places = places[arrays.run_heads(places)]
@@ -202,6 +293,63 @@ def _seeds(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
         )
 
 
+def _sketch(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
+    width = 2 * rules.reach + rules.seed_words
+    for batch in portions(batches):
+        words = spaced_words(batch["text"])
+        hashes = words.hashes()
+        rows, starts, is_open = flattened(batch["wanted"], "start", "open")
+        places = words.offsets[rows] + starts + np.arange(rules.seed_words)[:, None]
+        seeds = _kmers(hashes[places], rules).ravel().view(np.int64)
+        sketches = sketches_around(hashes, words.counts, rows, starts - rules.reach, width)
+        sketches = binaries(sketches.ravel(), np.arange(len(rows) + 1) * width)
+        yield *batch.select(KEY).take(rows).columns, starts, seeds, is_open, sketches
+
+
+def _search(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
+    for batch in whole_groups(batches, ["group"]):
+        groups, *keys, starts = (batch[name].to_numpy() for name in ("group", *_SITE))
+        sketches = unpack(batch["sketch"])[0].reshape(len(batch), -1)
+        index = Surroundings(
+            groups, sketches, rules.seed_words, rules.min_words, rules.min_identity
+        )
+        earlier = np.maximum.accumulate(np.arange(len(batch)) * arrays.run_heads(groups, *keys))
+        matches = [
+            (row, *match)
+            for row, sources in index.candidates(earlier * batch["open"].to_numpy())
+            for match in _confirmed(index, row, sources.tolist(), rules)
+        ]
+        if matches:
+            rows, sources, places, source_places, spans = np.array(matches).T
+            yield (
+                *(key[side] for side in (rows, sources) for key in keys),
+                starts[rows] + places - rules.reach,
+                starts[sources] + source_places - starts[rows] - places,
+                spans,
+            )
+
+
+def _confirmed(
+    index: Surroundings, row: int, sources: list[int], rules: PassageRules
+) -> Iterator[tuple]:
+    """``(source, *fragment)`` of the sources that align, until one puts the seed into a passage."""
+    words, min_matches = index.words(row), rules.min_words * rules.min_identity
+    for source in sources:
+        fragments, other = index.fragments(row, source), index.words(source)
+        for _, chain in collinear_chains(fragments, rules.seed_words, rules.gap_cost):
+            # A chain has to lead from the seed to a key, half a passage away.
+            extent = chain[-1].start + chain[-1].span + rules.seed_words - chain[0].start
+            if 2 * extent < rules.min_words:
+                continue
+            found = align_chain(words, other, chain, rules.min_identity, rules.max_gap)
+            # Sketches are cut off and their bytes can collide, so near cases are left to the texts.
+            if sum(each.matches for each in found) >= min_matches:
+                yield from ((source, *fragment) for fragment in chain)
+            for start, end, *_ in found:
+                if start <= rules.reach <= end - rules.seed_words and end - start >= rules.reach:
+                    return
+
+
 def _chain_pairs(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
     margin = rules.min_words
     for batch in whole_groups(batches, _PAIR):
@@ -243,10 +391,18 @@ def _cut_stretches(batches: Batches) -> Iterator[Columns]:
             yield *keys, first[part], last[part], count[part], stretches
 
 
-def _align_and_cut(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
+def _align(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
     for batch in portions(batches):
         words = spaced_words(batch["text"])
         found = np.array(list(_alignments(words, batch["chains"], rules)), np.int64).reshape(-1, 8)
+        rows, *passages = _maximal(found).T
+        yield *batch.select(KEY).take(rows).columns, *passages
+
+
+def _cut_passages(batches: Batches) -> Iterator[Columns]:
+    for batch in portions(batches):
+        words = spaced_words(batch["text"])
+        found = np.column_stack(flattened(batch["found"], *_PASSAGE))
         rows, sources, starts, ends, source_starts, source_ends, matches, edits = _maximal(found).T
         passages = nested(
             np.bincount(rows, minlength=len(batch)),

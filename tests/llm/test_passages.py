@@ -111,5 +111,20 @@ def test_a_copy_is_found_however_common_its_phrases_are(spark):
     assert dict(changed.collect()) == dict.fromkeys(range(900, 908), 52)
 
 
+@pytest.mark.parametrize("size", [100, 300])
+def test_an_edited_copy_is_found_however_common_its_phrases_are(spark, size):
+    originals = [prose(f"common{no}", 52).split() for no in range(8)]
+    phrases = [" ".join(words[at : at + 28]) for at in (24, 12, 0) for words in originals]
+    texts = {no: f" {no} {prose(no, 26)} ".join(phrases) for no in range(size)}
+    for no, words in enumerate(originals):
+        texts[size // 4 + no] = " ".join(words)
+        texts[size - 20 + no] = " ".join([*words[:26], "changed", *words[27:]])
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    changed = remove_copied_passages(docs).where("n_removed > 0").collect()
+    assert {row.doc_id: [each[:3] for each in row.passages] for row in changed} == {
+        size - 20 + no: [(0, 52, size // 4 + no)] for no in range(8)
+    }
+
+
 def test_empty_table(spark):
     assert remove_copied_passages(table(spark, [])).collect() == []
