@@ -183,7 +183,7 @@ def _remaining_matches(
     is_open = (~F.coalesce(inside, F.lit(False))).cast("int").alias("open")
     is_later = F.expr("first.doc_key < doc_key OR first.text_hash != text_hash").alias("later")
     with Scratch(corpus.sparkSession) as own:
-        marked = sites.where(F.col("count") > 2).join(spans, list(KEY), "left")
+        marked = sites.join(spans, list(KEY), "left")
         marked = own.store(marked.select(*_SITE, "seed", is_open, is_later))
         unsettled = own.store(marked.where("open = 1 AND later").select("seed").distinct())
         wanted = scratch.store(

@@ -1,12 +1,13 @@
 """Seeding, chaining and aligning, against quadratic versions and planted passages."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwise.llm.dedup.alignment import align_chain
 from shelfwise.llm.dedup.chaining import Fragment, collinear_chains
-from shelfwise.llm.dedup.passages import remove_copied_passages
+from shelfwise.llm.dedup.passages import PassageRules, _seeds, remove_copied_passages
 from shelfwise.llm.queries import read_documents
 from tests.llm.samples import edited, odd_rows, prose, table, words_of
 
@@ -126,5 +127,22 @@ def test_an_edited_copy_is_found_however_common_its_phrases_are(spark, size):
     }
 
 
+def test_one_shared_seed_is_enough_to_find_a_short_edited_copy(spark):
+    def seeds_of(text):
+        batch = pa.record_batch({"doc_key": [0], "text_hash": [0], "text": [text.encode()]})
+        ((*_, seeds, _),) = _seeds([batch], PassageRules())
+        return set(seeds.tolist())
+
+    rows = []
+    for no in range(60):
+        source = prose(f"short{no}", 59)
+        copy = " ".join(f"un{w}" if at % 6 == 5 else w for at, w in enumerate(source.split()))
+        if len(seeds_of(source) & seeds_of(copy)) == 1:
+            rows += [(no, source), (100 + no, copy)]
+    assert len(rows) >= 20
+    changed = remove_copied_passages(table(spark, rows)).where("n_removed > 0").collect()
+    assert {row.doc_id: row.n_removed for row in changed} == {no: 59 for no, _ in rows[1::2]}
+
+
 def test_empty_table(spark):
     assert remove_copied_passages(table(spark, [])).collect() == []
