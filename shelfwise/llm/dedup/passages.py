@@ -38,7 +38,12 @@ from shelfwise.llm.support.batches import (
     whole_groups,
 )
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed
-from shelfwise.llm.support.scale import MAX_HEAVY_KEYS, ROWS_PER_LANE, join_in_lanes
+from shelfwise.llm.support.scale import (
+    MAX_BROADCAST_ROWS,
+    MAX_HEAVY_KEYS,
+    ROWS_PER_LANE,
+    join_in_lanes,
+)
 from shelfwise.llm.support.scratch import Scratch, stored
 from shelfwise.llm.support.words import Words, spaced_words
 from shelfwise.operators.skew import KeySet
@@ -225,7 +230,10 @@ def _passages(
 
 
 def _with_text(facts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add the ``text`` to a table that has one row per document."""
+    """Add the ``text`` to a stored table that has one row per document."""
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        # Texts that nobody asks for then stay out of the shuffle.
+        corpus = corpus.join(F.broadcast(facts.select(*KEY)), list(KEY), "left_semi")
     return corpus.drop("doc_id").join(facts, list(KEY)).dropDuplicates(list(KEY))
 
 
@@ -301,11 +309,34 @@ def _sketch(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
         rows, starts, is_open = flattened(batch["wanted"], "start", "open")
         places = words.offsets[rows] + starts + np.arange(rules.seed_words)[:, None]
         seeds = _kmers(hashes[places], rules).ravel().view(np.int64)
+        chosen = _representatives(rows, starts, seeds, is_open, rules)
+        rows, starts, seeds, is_open = (each[chosen] for each in (rows, starts, seeds, is_open))
         sketches = sketches_around(hashes, words.counts, rows, starts - rules.reach, width)
         sketches = binaries(sketches.ravel(), np.arange(len(rows) + 1) * width)
         yield *batch.select(KEY).take(rows).columns, starts, seeds, is_open, sketches
 
 
+def _representatives(
+    rows: np.ndarray,
+    starts: np.ndarray,
+    seeds: np.ndarray,
+    is_open: np.ndarray,
+    rules: PassageRules,
+) -> np.ndarray:
+    """The occurrences that stand for all: each one, unless it lies inside a stutter.
+
+    In a stutter, like "ha ha ha", a seed overlaps itself, and two stutters would be aligned once
+    for every pair of their words. Its two ends and one occurrence per window stand for the rest:
+    a passage that holds any of its occurrences reaches an end or spans a window.
+    """
+    order = np.lexsort((starts, seeds, rows))
+    starts = starts[order]
+    heads = arrays.run_heads(rows[order], seeds[order], is_open[order])
+    heads[1:] |= np.diff(starts) > rules.seed_words
+    windows = (starts - starts[heads][np.cumsum(heads) - 1]) // rules.window
+    return order[heads | np.roll(heads, -1) | arrays.run_heads(windows)]
+
+
 def _search(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
     for batch in whole_groups(batches, ["group"]):
         groups, *keys, starts = (batch[name].to_numpy() for name in ("group", *_SITE))
@@ -317,7 +348,7 @@ def _search(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
         matches = [
             (row, *match)
             for row, sources in index.candidates(earlier * batch["open"].to_numpy())
-            for match in _confirmed(index, row, sources.tolist(), rules)
+            for match in _confirmed(index, row, sources, rules)
         ]
         if matches:
             rows, sources, places, source_places, spans = np.array(matches).T
@@ -330,7 +361,7 @@ def _search(batches: Batches, rules: PassageRules) -> Iterator[Columns]:
 
 
 def _confirmed(
-    index: Surroundings, row: int, sources: list[int], rules: PassageRules
+    index: Surroundings, row: int, sources: Iterator[int], rules: PassageRules
 ) -> Iterator[tuple]:
     """``(source, *fragment)`` of the sources that align, until one puts the seed into a passage."""
     words, min_matches = index.words(row), rules.min_words * rules.min_identity

@@ -21,6 +21,7 @@ _PLACE_MASK = np.uint64((1 << 26) - 1)
 # A key with more sources than this is worth avoiding where other keys can stand in for it.
 _COMMON_KEY = 16
 _ZONE_WORDS = 16
+_SOURCES_AT_ONCE = 256
 
 
 def sketches_around(
@@ -47,7 +48,7 @@ class Surroundings:
         self._max_shift = int(min_words / max(min_identity, 0.1)) - min_words
         self._zones = np.arange(sketches.shape[1]) // _ZONE_WORDS
 
-    def candidates(self, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(self, limits: np.ndarray) -> Iterator[tuple[int, Iterator[int]]]:
         """Each row with all the distinct rows below its limit that it may copy, in order."""
         limits = limits * (np.count_nonzero(self._sketches, axis=1) >= self._min_words)
         entries, hashes = self._entries()
@@ -76,8 +77,7 @@ class Surroundings:
                 present = table[self._zones, self._sketches[row], :count]
                 most = _most_in_a_window(present, self._min_words)
                 others = members[:count][most >= self._min_words - self._max_edits]
-            if others.size and (others := others[self._has_enough_pairs(row, others)]).size:
-                yield row, others[self._has_enough_words(row, others)]
+            yield row, self._close_enough(row, others)
 
     def fragments(self, row: int, source: int) -> list[Fragment]:
         """The k-mers that two rows share. One that recurs is matched in order of occurrence."""
@@ -166,6 +166,13 @@ class Surroundings:
         table[:, _OUTSIDE] = False
         return table
 
+    def _close_enough(self, row: int, others: np.ndarray) -> Iterator[int]:
+        """Those that may reach the identity. They are judged on demand, as one often suffices."""
+        for first in range(0, len(others), _SOURCES_AT_ONCE):
+            part = others[first : first + _SOURCES_AT_ONCE]
+            if (part := part[self._has_enough_pairs(row, part)]).size:
+                yield from part[self._has_enough_words(row, part)].tolist()
+
     def _has_enough_words(self, row: int, others: np.ndarray) -> np.ndarray:
         own, words, each = self._sketches[row], self._sketches[others].T, np.arange(len(others))
         counts = np.bincount((words + each * 256).ravel(), minlength=256 * len(others))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from shelfwise.llm.dedup.alignment import align_chain
 from shelfwise.llm.dedup.chaining import Fragment, collinear_chains
-from shelfwise.llm.dedup.passages import PassageRules, _seeds, remove_copied_passages
+from shelfwise.llm.dedup.passages import PassageRules, _seeds, _sketch, remove_copied_passages
 from shelfwise.llm.queries import read_documents
 from tests.llm.samples import edited, odd_rows, prose, table, words_of
 
@@ -144,5 +144,23 @@ def test_one_shared_seed_is_enough_to_find_a_short_edited_copy(spark):
     assert {row.doc_id: row.n_removed for row in changed} == {no: 59 for no, _ in rows[1::2]}
 
 
+def test_a_stutter_is_searched_from_its_ends_and_once_per_window():
+    text = f"{prose('before', 20)} {'ha ' * 44}{prose('after', 20)}"
+    wanted = [{"start": start, "open": 1} for start in (70, 3, 4, 5, *range(20, 60))]
+    columns = {"doc_key": [0], "text_hash": [0], "text": [text.encode()], "wanted": [wanted]}
+    ((_, _, starts, *_),) = _sketch([pa.record_batch(columns)], PassageRules())
+    assert sorted(starts) == [3, 4, 5, 20, 32, 44, 56, 59, 70]
+
+
+def test_an_edited_copy_of_stutters_is_found_among_others_of_the_same_words(spark):
+    # Made-up junk: all have both stutters, but only two have them next to each other.
+    texts = {no: f"{'ha ' * 30}{prose(no, 60)} {'ho ' * 30}" for no in range(60)}
+    texts[20] = f"{'ha ' * 30}first {'ho ' * 30}"
+    texts[50] = f"{'ha ' * 30}second {'ho ' * 30}"
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    changed = remove_copied_passages(docs).where("n_removed > 0").select("doc_id", "n_removed")
+    assert dict(changed.collect()) == {50: 61}
+
+
 def test_empty_table(spark):
     assert remove_copied_passages(table(spark, [])).collect() == []
