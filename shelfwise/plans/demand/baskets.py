@@ -1,28 +1,35 @@
 """Items that customers buy on the same invoice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite
 from shelfwise.inputs import Inputs
 from shelfwise.operators.frames import require_present
-from shelfwise.operators.skew import salted_join
+from shelfwise.operators.skew import GROUPS_PER_TASK, MAX_BROADCAST_KEYS, deal, salted_join
 from shelfwise.session import materialize
 
 MIN_BASKETS = 5
 TILE_ITEMS = 256
+LANE_BASKETS = 20_000
 
 _MASK_BITS = 63
 
 
 def frequent_pairs(
-    baskets: DataFrame, min_baskets: int = MIN_BASKETS, tile_items: int = TILE_ITEMS
+    baskets: DataFrame,
+    min_baskets: int = MIN_BASKETS,
+    tile_items: int = TILE_ITEMS,
+    lane_baskets: int = LANE_BASKETS,
 ) -> DataFrame:
     """The item pairs that share at least ``min_baskets``, from distinct ``(basket, item)`` rows.
 
     Every basket counts, but the few largest are never paired out, in case a placeholder number has
     gathered much of the catalogue. They are fewer than ``min_baskets``, so each frequent pair also
     shows in another basket, and a bit mask per item tells which of them it shares.
+
+    Pairs are not shuffled. An item goes to its task with a list of its partners' numbers, and rare
+    pairs are dropped there. One in over ``lane_baskets`` baskets is counted in several lanes.
     """
     baskets = materialize(baskets)
     sizes = materialize(baskets.groupBy("basket").count())
@@ -32,24 +39,44 @@ def frequent_pairs(
         bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
 
     per_item = baskets.groupBy("item").agg(F.count("*").alias("count"), F.sum(bit).alias("mask"))
-    items = materialize(per_item.where(F.col("count") >= min_baskets))
+    items = per_item.where(F.col("count") >= min_baskets)
+    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
     members = salted_join(baskets.where(bit == 0), items, "item", "inner", sizes=items)
-    members = members.select("basket", F.struct("item", "count", "mask").alias("member"))
+    lanes = F.ceil(F.col("count") / lane_baskets).cast("int").alias("lanes")
+    members = members.select("basket", "id", lanes, F.bit_count("mask").alias("unpaired"))
+
+    size = F.when(bit == 0, F.col("count")).otherwise(0)
+    totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size * (size - 1) / 2)).first()
+    all_baskets, all_members, all_pairs = (int(total or 0) for total in totals)
+    lists = _partners(members, sizes, tile_items, all_members)
+    may_be_frequent = (F.col("lanes") > 1) | (F.col("count") + F.col("unpaired") >= min_baskets)
+    pairs = (
+        deal(lists, ["a", "lane"], all_pairs, GROUPS_PER_TASK)
+        .withColumn("b", F.explode("partners"))
+        .groupBy("a", "b", "lane", "lanes", "unpaired")
+        .count()
+        .where(may_be_frequent)
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("count"), F.max("unpaired").alias("unpaired"))
+        .where(F.col("count") + F.col("unpaired") >= min_baskets)
+    )
 
+    named = items.select("id", F.struct("item", "count", "mask"))
     in_largest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     together, left, right = F.col("together"), F.col("baskets_a"), F.col("baskets_b")
     return (
-        _pairs(members, sizes, tile_items)
-        .toDF("item_a", "baskets_a", "mask_a", "item_b", "baskets_b", "mask_b")
-        .groupBy("item_a", "item_b", left, right, in_largest.alias("in_largest"))
-        .count()
-        .withColumn("together", F.col("count") + F.col("in_largest"))
+        pairs.join(named.toDF("a", "one"), "a")
+        .join(named.toDF("b", "other"), "b")
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "count")
+        .select("a.*", "b.*", "count")
+        .toDF("item_a", "baskets_a", "mask_a", "item_b", "baskets_b", "mask_b", "count")
+        .withColumn("together", F.col("count") + in_largest)
         .where(together >= min_baskets)
         .select(
             *("item_a", "item_b", together, left, right),
             (together / left).alias("confidence_ab"),
             (together / right).alias("confidence_ba"),
-            (together * float(sizes.count()) / (left.cast("double") * right)).alias("lift"),
+            (together * float(all_baskets) / (left.cast("double") * right)).alias("lift"),
         )
     )
 
@@ -63,28 +90,38 @@ def items_sold_together(
     """
     sold = Inputs(spark, data_dir).period_sales().where(finite(F.col("quantity")) > 0)
     lines = require_present(sold, "invoice_no", "item")
-    baskets = lines.select(F.col("invoice_no").alias("basket"), "item").distinct()
+    lines = lines.select(F.col("invoice_no").alias("basket"), "item")
+    baskets = deal(lines, lines.columns, lines.count(), GROUPS_PER_TASK).distinct()
     return frequent_pairs(baskets, min_baskets)
 
 
-def _pairs(members: DataFrame, sizes: DataFrame, tile_items: int) -> DataFrame:
-    """Both members of each pair in a basket, in item order. A large basket is cut into tiles."""
-
-    def chunk(role: str) -> Column:
-        member = F.when(F.col("own") == F.col(role), F.col("member"))
-        return F.collect_list(member).alias(f"{role}s")
+def _partners(members: DataFrame, sizes: DataFrame, tile_items: int, rows: int) -> DataFrame:
+    """Each member ``a`` of a basket with the ``partners`` after it. Best sellers come last.
 
+    A large basket is cut into tiles.
+    """
     large = sizes.where(F.col("count") > tile_items)
     chunks = F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1))
-    tiles = (
-        salted_join(members, large, "basket", sizes=large)
-        .withColumn("own", F.pmod(F.xxhash64("member.item"), chunks))
+    if large.count() <= MAX_BROADCAST_KEYS:
+        sized = members.join(F.broadcast(large), "basket", "left")
+    else:
+        sized = salted_join(members, large, "basket", sizes=large)
+    placed = (
+        sized.withColumn("own", F.pmod(F.xxhash64("id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
-        .groupBy("basket", "row", "column")
-        .agg(chunk("row"), chunk("column"))
     )
-    both = tiles.select("*", F.explode("rows").alias("a")).withColumn("b", F.explode("columns"))
-    once = both.where((F.col("row") < F.col("column")) | (F.col("a.item") < F.col("b.item")))
-    ordered = once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.select("a.*", "b.*")
+    tile = ["basket", "row", "column"]
+    in_order = F.sort_array(F.collect_list(F.struct("lanes", "id", "unpaired", "own")))
+    tiles = deal(placed, tile, rows, GROUPS_PER_TASK).groupBy(*tile).agg(in_order.alias("members"))
+
+    later = F.slice("members", F.col("place") + 2, F.size("members"))
+    across = F.filter(later, lambda other: other["own"] != F.col("own"))
+    partners = F.when(F.col("row") == F.col("column"), later["id"]).otherwise(across["id"])
+    lane = F.pmod(F.xxhash64("basket"), F.col("lanes")).alias("lane")
+    return (
+        tiles.select("*", F.posexplode("members").alias("place", "member"))
+        .select(*tile, "members", "place", "member.*")
+        .where(F.col("place") + 1 < F.size("members"))
+        .select(F.col("id").alias("a"), lane, "lanes", "unpaired", partners.alias("partners"))
+    )
