@@ -3,6 +3,7 @@
 The vectors are grouped by k-means into cells of a fixed mean size, and each is searched for only in
 a fixed number of the closest cells. So the candidates per vector don't grow with the data. Whether
 that is enough is measured first, by searching a few pilot vectors exactly; if not, more are taken.
+Cells that lie close together form a block, and a vector travels once to each block that it searches.
 """
 
 import logging
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,11 @@ _MATCHES = "id string, neighbour string, cell int, similarity double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.95, tile_rows: int = 20_000
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    tile_rows: int = 20_000,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """For each ``(id, vector)`` row, the ``k`` other rows with the largest dot product.
 
@@ -43,7 +49,8 @@ def nearest_neighbours(
         vectors: Unit vectors of equal length, under unique text ids.
         k: Neighbours per row. Every row gets that many if there are enough other rows.
         recall: The share of the true neighbours to aim for.
-        tile_rows: About how many searchers, and how many candidates, one task holds at a time.
+        tile_rows: About how many searchers, and how many candidates, of a cell one task holds.
+        block_rows: The same for all the cells that it holds at a time.
 
     Returns:
         Rows of ``(id, place, neighbour, similarity)``.
@@ -62,14 +69,15 @@ def nearest_neighbours(
     for _ in range(_TRAINING_STEPS):
         seeds = _centres(_with_cells(members, seeds, 1), len(seeds.vector[0]))
     members = materialize(_with_cells(members, seeds, 1).withColumn("cell", F.col("cells")[0]))
-    seeds = seeds.loc[sorted(row.cell for row in members.select("cell").distinct().collect())]
+    sizes = members.groupBy("cell").count().toArrow().sort_by("cell")
+    seeds = seeds.loc[sizes["cell"].to_numpy()].assign(members=sizes["count"].to_numpy())
 
     pilots = _draw(members, _PILOTS, "pilots")
     # No cell is empty now, so k + 1 of them always hold enough neighbours.
     probes = max(k + 1, _MIN_PROBES, _probes_needed(members, seeds, pilots, k, recall))
     log.info("Searching %d of %d cells for each of %d vectors", probes, len(seeds), count)
     searchers = materialize(_with_cells(vectors, seeds, probes))
-    matches = _search_cells(searchers.withColumn("cell", F.explode("cells")), members, k, tile_rows)
+    matches = _search_blocks(searchers, members, seeds, k, tile_rows, block_rows)
     return _best(matches, k).select("id", "place", "neighbour", "similarity")
 
 
@@ -117,14 +125,56 @@ def _probes_needed(
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _search_cells(searchers: DataFrame, members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """The best matches of each searcher within each of its cells.
+def _blocks(seeds: pd.DataFrame, block_rows: int) -> list[pd.Index]:
+    """Split the cells along their main axis until each part has about ``block_rows`` members."""
+    parts = math.ceil(seeds.members.sum() / block_rows)
+    if parts == 1 or len(seeds) == 1:
+        return [seeds.index]
+    centred = _matrix(seeds.vector) - _matrix(seeds.vector).mean(axis=0)
+    seeds = seeds.iloc[np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1])]
+    running = seeds.members.values.cumsum()
+    cut = max(running.searchsorted(running[-1] * (parts // 2) / parts), 1)
+    return _blocks(seeds.iloc[:cut], block_rows) + _blocks(seeds.iloc[cut:], block_rows)
+
+
+def _visits(vectors: DataFrame, block_of: np.ndarray) -> DataFrame:
+    """Each vector once per ``block`` of its ``cells``, with those of them that lie there."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
+            cells = np.take_along_axis(cells, block_of[cells].argsort(axis=1), axis=1)
+            heads = np.flatnonzero(np.diff(block_of[cells], axis=1, prepend=-1))
+            borders = np.append(heads, cells.size).astype(np.int32)
+            visits = batch.select(["id", "vector"]).take(heads // cells.shape[1])
+            added = [pa.ListArray.from_arrays(borders, cells.ravel()), block_of[cells.take(heads)]]
+            yield pa.record_batch([*visits.columns, *added], ["id", "vector", "cells", "block"])
+
+    schema = "id string, vector array<double>, cells array<int>, block int"
+    return vectors.select("id", "vector", "cells").mapInArrow(split, schema)
+
+
+def _search_blocks(
+    searchers: DataFrame,
+    members: DataFrame,
+    seeds: pd.DataFrame,
+    k: int,
+    tile_rows: int,
+    block_rows: int,
+) -> DataFrame:
+    """The best matches of each searcher within its cells of each block.
 
-    A crowded cell is cut into a grid of tiles, so no task holds it whole and no match is lost.
+    A crowded block is cut into a grid of tiles, so no task holds it whole and no match is lost.
     """
+    block_of = np.zeros(seeds.index.max() + 1, np.int32)
+    for block, cells in enumerate(_blocks(seeds, block_rows)):
+        block_of[cells] = block
+    searchers, members = _visits(searchers, block_of), _visits(members, block_of)
 
     def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        cells = side.select("block", F.explode("cells").alias("cell")).groupBy("block", "cell")
+        needed = F.greatest(F.max("count") / tile_rows, F.sum("count") / block_rows)
+        return cells.count().groupBy("block").agg(F.ceil(needed).alias(name))
 
     def own(parts_column: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(parts_column))
@@ -133,14 +183,44 @@ def _search_cells(searchers: DataFrame, members: DataFrame, k: int, tile_rows: i
         return F.explode(F.sequence(F.lit(0), F.col(parts_column) - 1))
 
     def tiled(side: DataFrame, across: Column, down: Column):
-        tiles = side.join(grid, "cell").select("id", "vector", "cell", across, down)
-        return tiles.toDF("id", "vector", "cell", "x", "y").groupBy("cell", "x", "y")
+        tiles = side.join(grid, "block").select("id", "vector", "cells", "block", across, down)
+        return tiles.toDF("id", "vector", "cells", "block", "x", "y").groupBy("block", "x", "y")
 
-    grid = F.broadcast(parts(searchers, "width").join(parts(members, "height"), "cell"))
+    grid = F.broadcast(parts(searchers, "width").join(parts(members, "height"), "block"))
     return (
         tiled(searchers, own("width"), every("height"))
         .cogroup(tiled(members, every("width"), own("height")))
-        .applyInPandas(lambda asking, offered: _matches(asking, offered, k), _MATCHES)
+        .applyInPandas(lambda asking, offered: _tile_matches(asking, offered, k), _MATCHES)
+    )
+
+
+def _tile_matches(searchers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each searcher's k + 1 best members of its own ``cells``. Ties go to the smaller id."""
+    if searchers.empty or members.empty:
+        return pd.DataFrame()
+    members = members.sort_values("id")
+    asking, offered = _matrix(searchers.vector), _matrix(members.vector)
+    wanted, homes = np.concatenate(searchers.cells.values), np.concatenate(members.cells.values)
+    askers = np.arange(len(searchers)).repeat(searchers.cells.map(len))[wanted.argsort()]
+    ends = np.bincount(wanted + 1, minlength=homes.max() + 2).cumsum()
+    best = np.full((len(searchers), k + 1), -np.inf)
+    found = np.zeros(best.shape, np.int64)
+    for cell, inside in members.groupby(homes).indices.items():
+        if (rows := askers[ends[cell] : ends[cell + 1]]).size:
+            places, products = _top(asking[rows], offered[inside], k + 1)
+            places = np.hstack([found[rows], inside[places]])
+            products = np.hstack([best[rows], products.clip(-1.0, 1.0)])
+            order = np.lexsort((places, -products))[:, : k + 1]
+            found[rows] = np.take_along_axis(places, order, axis=1)
+            best[rows] = np.take_along_axis(products, order, axis=1)
+    filled = best != -np.inf
+    return pd.DataFrame(
+        {
+            "id": searchers.id.values.repeat(filled.sum(axis=1)),
+            "neighbour": members.id.values[found[filled]],
+            "cell": homes[found[filled]],
+            "similarity": best[filled],
+        }
     )
 
 
