@@ -6,9 +6,9 @@ Several blocks share one scan, in which each text is cut into passages once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -22,10 +22,10 @@ from shelfwise.llm.leaks.latent import (
     STRIDE,
     LatentIndex,
     Passages,
+    count_corpus,
     discount_repeats,
-    distinct_passages,
     fit_index,
-    inverse_frequencies,
+    weighted_passages,
 )
 from shelfwise.llm.support.batches import Batches, Columns, map_batches, portions
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed, pick, readable, without
@@ -34,7 +34,6 @@ from shelfwise.llm.support.scratch import Scratch, stored
 from shelfwise.llm.support.words import Words, bare_words
 
 RANK = 128
-FIT_PASSAGES = 100_000
 BLOCK_BYTES = 128 << 10
 BLOCKS_PER_SCAN = 8
 
@@ -56,14 +55,13 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = LeakRules(),
     rank: int = RANK,
-    fit_passages: int = FIT_PASSAGES,
     block_bytes: int = BLOCK_BYTES,
     blocks_per_scan: int = BLOCKS_PER_SCAN,
 ) -> DataFrame:
     """Every pair of a document and a benchmark item that it copies or paraphrases.
 
     Case and punctuation are ignored. Null and empty texts, on either side, leak nothing. Repeated
-    rows count once.
+    rows count once. Term weights and the latent space are learned from every passage.
     Long texts count in full, other columns are ignored, and an empty table gives no rows.
 
     Args:
@@ -71,8 +69,6 @@ def find_leaks(
         benchmark: ``item_id``, ``text`` and optionally ``answer``.
         rules: What counts as a leak.
         rank: The number of latent dimensions.
-        fit_passages: About how many corpus passages are drawn for the SVD, which is fitted on the
-            distinct ones. Term frequencies and the search always cover the whole corpus.
         block_bytes: About how much benchmark text is collected at a time and shares a latent space.
         blocks_per_scan: How many blocks are broadcast together. The result doesn't depend on it.
 
@@ -82,14 +78,14 @@ def find_leaks(
     """
     spark = docs.sparkSession
     corpus = keyed(docs).select(*KEY, readable(F.col("text")).alias("text"))
-    idf, passages = inverse_frequencies(corpus.select("text"))
-    share = min(1.0, fit_passages / max(passages, 1))
+    idf, run_counts = count_corpus(corpus.select("text"))
 
     with Scratch(spark) as scratch:
-        sample = distinct_passages(corpus.select("text").sample(share, seed=0), scratch)
-        idf = discount_repeats(idf, sample)
+        weighted = scratch.store(weighted_passages(corpus.select("text"), run_counts))
+        idf, total = discount_repeats(idf, weighted)
+        fit = partial(fit_index, weighted, total, idf=idf, rank=rank)
         tables = _benchmark_blocks(benchmark, block_bytes)
-        prepared = filter(None, (_prepare(table, sample, idf, rank, rules) for table in tables))
+        prepared = filter(None, (_prepare(table, fit, rules) for table in tables))
         hits = [spark.createDataFrame([], _HITS).limit(0)]
         for blocks in batched(prepared, blocks_per_scan):
             hits.append(scratch.store(_search(corpus, blocks, rules)))
@@ -139,7 +135,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Rec
 
 
 def _prepare(
-    table: pa.RecordBatch, sample: DataFrame, idf: np.ndarray, rank: int, rules: LeakRules
+    table: pa.RecordBatch, fit: Callable[[Passages], LatentIndex], rules: LeakRules
 ) -> _Block | None:
     table = table.filter(bare_words(table["text"]).counts >= max(rules.min_item_words, 1))
     if not len(table):
@@ -147,7 +143,7 @@ def _prepare(
     words, answers = bare_words(table["text"]), bare_words(table["answer"])
     hashes = words.hashes()
     queries = Passages.of_queries(hashes, words.counts)
-    index = fit_index(sample, queries, idf, rank)
+    index = fit(queries)
     items = [
         Item(
             item.tolist(),

@@ -30,9 +30,14 @@ _NO_TERM = 1 << TERM_BITS
 _MIN_RARITY = 1.1
 # Passages that share so many words in a row repeat each other.
 _RUN_WORDS = 5
+_RUN_BITS = 20
+# Shares are multiples of this, so that they add up to the same in any order.
+_SHARE_STEP = 2.0**-20
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _PASSAGES_AT_ONCE = 1024
+_PASSAGES_PER_VALUE = 16
+_MATRIX_BYTES_AT_ONCE = 2 << 20
 _SEED = 7
 
 
@@ -160,84 +165,98 @@ class LatentIndex:
         return [*np.divmod(np.concatenate(hits), len(self.probes)), np.concatenate(found)]
 
 
-def inverse_frequencies(corpus: DataFrame) -> tuple[np.ndarray, int]:
-    """The smoothed IDF of every term over all passages of ``text``, and their number."""
-    return _inverse_frequencies(corpus, _corpus_passages)
+def count_corpus(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothed IDF of every term over all passages of ``text``, and its hashed runs' counts."""
 
+    def count(batches: Batches) -> Iterator[np.ndarray]:
+        terms, runs = np.zeros(_NO_TERM + 2, np.int64), np.zeros(1 << _RUN_BITS, np.int64)
+        for batch in portions(batches):
+            words = bare_words(batch["text"])
+            hashes = words.hashes()
+            passages = Passages.of_corpus(hashes, words.counts)
+            np.add.at(terms, passages.terms.ravel()[passages.distinct_terms()[0]], 1)
+            terms[-1] += len(passages.rows)
+            np.add.at(runs, _runs(hashes, words.counts)[0], 1)
+        yield np.append(terms, runs)
+
+    counts = summed(corpus, count, (_NO_TERM + 2 + (1 << _RUN_BITS),))
+    return _idf(counts[: _NO_TERM + 2]), counts[_NO_TERM + 2 :].astype(np.float32)
 
-def distinct_passages(corpus: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored ``terms`` of those passages of ``text`` that repeat no other.
+
+def weighted_passages(corpus: DataFrame, run_counts: np.ndarray) -> DataFrame:
+    """The ``terms`` and ``shares`` of all passages of ``text``, many to a row.
 
     A much-copied text would become a strong direction and be damped like a stop word, along with
-    any query that it holds. So each run of words belongs to one passage, and a passage stays only
-    if it owns all of its runs. That also thins out copies that are edited or shifted.
+    any query that it holds. So a passage's share is the inverse count of its most frequent run of
+    words, and copies weigh as one together, even if they are edited or shifted.
     """
+    # Unrelated runs fall on the same counter; only what exceeds the usual count is a repeat.
+    usual = 1 + np.median(run_counts)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in portions(batches):
             words = bare_words(batch["text"])
             hashes = words.hashes()
             passages = Passages.of_corpus(hashes, words.counts)
-            sizes = np.minimum(words.counts[passages.rows] - passages.starts, PASSAGE_WORDS)
-            counts = np.maximum(sizes - _RUN_WORDS + 1, 0)
-            places = ranges(words.offsets[passages.rows] + passages.starts, counts)
-            # Neighbours overlap, so odd and even passages don't compete for a run.
-            runs = np.repeat(passages.starts // STRIDE % 2, counts).astype(np.uint64)
-            for following in range(_RUN_WORDS):
-                runs = runs * GOLDEN_RATIO + hashes[places + following]
-            lists = pa.LargeListArray.from_arrays(offsets_of(counts), runs.view(np.int64))
-            yield _as_bytes(passages.terms), lists
-
-    passages = scratch.store(
-        map_batches(corpus, cut, "terms binary, runs array<long>").select(
-            F.xxhash64("terms", "runs").alias("id"), "terms", F.array_distinct("runs").alias("runs")
-        )
-    )
-    runs = passages.select("id", F.explode("runs").alias("run"))
-    owned = runs.groupBy("run").agg(F.min("id").alias("id")).groupBy("id").count()
-    sized = passages.select("id", "terms", F.size("runs").alias("size")).distinct()
-    kept = sized.join(owned, "id", "left").where("size = coalesce(count, 0)")
-    return scratch.store(kept.select("terms"))
-
-
-def discount_repeats(idf: np.ndarray, sample: DataFrame) -> np.ndarray:
-    """Give a term that only copies make frequent its weight among ``distinct_passages``."""
-    return np.maximum(idf, _inverse_frequencies(sample, _stored_passages)[0])
-
-
-def _inverse_frequencies(
-    table: DataFrame, passages_of: Callable[[Batches], Iterator[Passages]]
-) -> tuple[np.ndarray, int]:
+            runs, offsets = _runs(hashes, words.counts)
+            firsts = offsets[passages.rows] + passages.starts
+            ends = np.minimum(firsts + PASSAGE_WORDS - _RUN_WORDS + 1, offsets[passages.rows + 1])
+            borders = np.column_stack([firsts, ends]).ravel()
+            copies = np.maximum.reduceat(np.pad(run_counts[runs], (0, 1)), borders)[::2]
+            shares = np.ceil(usual / np.maximum(copies, usual) / _SHARE_STEP) * _SHARE_STEP
+            yield _as_bytes(passages.terms), _as_bytes(shares.astype(np.float32))
+
+    return map_batches(corpus, cut, "terms binary, shares binary")
+
+
+def discount_repeats(idf: np.ndarray, weighted: DataFrame) -> tuple[np.ndarray, float]:
+    """Give a term that only copies make frequent its IDF among ``weighted_passages``.
+
+    Also returns the sum of their shares.
+    """
+
     def count(batches: Batches) -> Iterator[np.ndarray]:
-        counts = np.zeros(_NO_TERM + 2, np.int64)
-        for passages in passages_of(batches):
-            np.add.at(counts, passages.terms.ravel()[passages.distinct_terms()[0]], 1)
-            counts[-1] += len(passages.rows)
+        counts = np.zeros(_NO_TERM + 2)
+        for passages, shares in _stored_passages(batches):
+            places, shares = passages.distinct_terms()[0], shares.astype(np.float64)
+            np.add.at(counts, passages.terms.ravel()[places], shares[places // PASSAGE_WORDS])
+            counts[-1] += shares.sum()
         yield counts
 
-    counts = summed(table, count, (_NO_TERM + 2,))
+    counts = summed(weighted, count, (_NO_TERM + 2,))
+    return np.maximum(idf, _idf(counts)), float(counts[-1])
+
+
+def _idf(counts: np.ndarray) -> np.ndarray:
+    """From the number of passages with each term, followed by that of all passages."""
     idf = np.log(_MIN_RARITY * (1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32)
     idf[_NO_TERM] = 0
-    return idf, int(counts[-1])
+    return idf
 
 
-def fit_index(sample: DataFrame, queries: Passages, idf: np.ndarray, rank: int) -> LatentIndex:
-    """Fit the latent space to a sample of ``distinct_passages`` and the queries, half and half."""
-    spark = sample.sparkSession
+def fit_index(
+    weighted: DataFrame, total: float, queries: Passages, idf: np.ndarray, rank: int
+) -> LatentIndex:
+    """Fit the latent space to all ``weighted_passages`` and the queries, half and half.
+
+    ``total`` is the sum of the passages' shares.
+    """
+    spark = weighted.sparkSession
     space = TermSpace.of(queries, idf)
 
     def as_rows(columns: np.ndarray, weights: np.ndarray) -> Columns:
-        return _as_bytes(columns), _as_bytes(weights)
+        return [_as_bytes(each) for each in _compacted(columns, weights)]
 
     def vectorise(batches: Batches) -> Iterator[Columns]:
-        for passages in _stored_passages(batches):
-            yield as_rows(*space.vectors(passages))
+        for passages, shares in _stored_passages(batches):
+            columns, weights = space.vectors(passages)
+            yield as_rows(columns, weights * np.sqrt(shares)[:, None])
 
     columns, weights = space.vectors(queries)
     with Scratch(spark) as scratch:
-        matrix = scratch.store(map_batches(sample, vectorise, "columns binary, weights binary"))
-        emphasis = np.float32(np.sqrt(max(matrix.count() / len(columns), 1)))
-        own = pa.table(list(as_rows(columns, weights * emphasis)), names=matrix.columns)
+        matrix = scratch.store(map_batches(weighted, vectorise, "columns binary, weights binary"))
+        emphasis = np.float32(np.sqrt(max(total / len(columns), 1)))
+        own = pa.table(as_rows(columns, weights * emphasis), names=matrix.columns)
         matrix = matrix.union(spark.createDataFrame(own, matrix.schema).coalesce(1))
         vectors, values = randomised_svd(matrix, int(space.columns.max()) + 1, rank)
     return LatentIndex.of(queries, space, vectors, values / emphasis)
@@ -250,7 +269,8 @@ def randomised_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray
     rows, is broadcast and collected.
 
     Args:
-        matrix: Rows of ``PASSAGE_WORDS`` 32-bit ``columns`` and ``weights``, as bytes.
+        matrix: Rows of ``PASSAGE_WORDS`` 32-bit ``columns`` and ``weights``, as bytes. A value
+            may hold several rows.
         width: The number of columns.
         rank: How many vectors to return, at most.
     """
@@ -265,17 +285,13 @@ def randomised_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray
 
 def _gram_product(matrix: DataFrame, frame: np.ndarray) -> np.ndarray:
     shared = matrix.sparkSession.sparkContext.broadcast(frame)
-    width = len(frame)
 
     def multiply(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in portions(batches, "columns", _PASSAGES_AT_ONCE * PASSAGE_WORDS * 8):
+        for batch in portions(batches, "columns", _MATRIX_BYTES_AT_ONCE):
             columns = unpack(batch["columns"])[0].view(np.int32).reshape(-1, PASSAGE_WORDS)
             weights = unpack(batch["weights"])[0].view(np.float32).reshape(-1, PASSAGE_WORDS)
             latent = _project(columns, weights, shared.value)
-            filled = weights.nonzero()
-            rows, columns, weights = filled[0], columns[filled].astype(np.intp), weights[filled]
-            sums = [np.bincount(columns, weights * axis[rows], width) for axis in latent.T.copy()]
-            yield np.stack(sums, axis=1)
+            yield _project_back(columns, weights, latent, len(shared.value))
 
     product = summed(matrix, multiply, frame.shape)
     shared.unpersist()
@@ -285,23 +301,67 @@ def _gram_product(matrix: DataFrame, frame: np.ndarray) -> np.ndarray:
 def _project(columns: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A sparse matrix times a dense one, in parts that stay in the processor's cache."""
     latent = np.empty((len(columns), 1, basis.shape[1]), np.float32)
-    for start in range(0, len(columns), 32):
+    starts = np.arange(0, len(columns), 32)
+    ends = PASSAGE_WORDS - (weights != 0)[:, ::-1].argmax(axis=1)
+    for start, end in zip(starts.tolist(), np.maximum.reduceat(ends, starts).tolist()):
         part = slice(start, start + 32)
-        np.matmul(weights[part, None, :], basis.take(columns[part], axis=0), out=latent[part])
+        factors = basis.take(columns[part, :end], axis=0)
+        np.matmul(weights[part, None, :end], factors, out=latent[part])
     return latent[:, 0]
 
 
+def _project_back(
+    columns: np.ndarray, weights: np.ndarray, latent: np.ndarray, width: int
+) -> np.ndarray:
+    """The transpose of a sparse matrix times a dense one. A long column becomes several rows."""
+    places = np.flatnonzero(weights != 0)
+    entries = np.sort(columns.take(places).astype(np.int64) << 32 | places)
+    places, counts = entries & 0xFFFFFFFF, np.bincount(entries >> 32, minlength=width)
+    lines = -(-counts // PASSAGE_WORDS)
+    firsts = offsets_of(lines)
+    slots = ranges(firsts[:-1] * PASSAGE_WORDS, counts)
+    rows = np.zeros((firsts[-1], PASSAGE_WORDS), np.int32)
+    values = np.zeros(rows.shape, np.float32)
+    rows.ravel()[slots], values.ravel()[slots] = places // PASSAGE_WORDS, weights.take(places)
+    sums = _project(rows, values, latent)
+    product = np.zeros((width, latent.shape[1]), np.float32)
+    product[lines == 1] = sums[firsts[:-1][lines == 1]]
+    for column in np.flatnonzero(lines > 1).tolist():
+        product[column] = sums[firsts[column] : firsts[column + 1]].sum(axis=0)
+    return product
+
+
+def _compacted(columns: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """The non-zero rows of a sparse matrix, shortest first and with their padding at the end."""
+    filled = weights != 0
+    places, sizes = np.flatnonzero(filled), np.count_nonzero(filled, axis=1)
+    slots = ranges(np.arange(len(sizes)) * PASSAGE_WORDS, sizes)
+    order = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+    packed = [np.zeros_like(columns), np.zeros_like(weights)]
+    for target, values in zip(packed, (columns, weights)):
+        target.ravel()[slots] = values.take(places)
+    return [each[order] for each in packed]
+
+
 def _as_bytes(rows: np.ndarray) -> pa.Array:
-    return binaries(rows.ravel(), np.arange(len(rows) + 1) * PASSAGE_WORDS * rows.itemsize)
+    borders = np.append(np.arange(0, len(rows), _PASSAGES_PER_VALUE), len(rows))
+    return binaries(rows.ravel(), borders * rows[:1].nbytes)
 
 
-def _stored_passages(batches: Batches) -> Iterator[Passages]:
+def _stored_passages(batches: Batches) -> Iterator[tuple[Passages, np.ndarray]]:
     for batch in portions(batches, "terms"):
         terms = unpack(batch["terms"])[0].view(np.int32).reshape(-1, PASSAGE_WORDS)
-        yield Passages(np.arange(len(terms)), np.zeros(len(terms), np.int64), terms)
-
-
-def _corpus_passages(batches: Batches) -> Iterator[Passages]:
-    for batch in portions(batches):
-        words = bare_words(batch["text"])
-        yield Passages.of_corpus(words.hashes(), words.counts)
+        shares = unpack(batch["shares"])[0].view(np.float32)
+        yield Passages(np.arange(len(terms)), np.zeros(len(terms), np.int64), terms), shares
+
+
+def _runs(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counter of every run of words, and each text's offset in them. A short text is one."""
+    firsts = offsets_of(counts + _RUN_WORDS)
+    runs = stream = np.zeros(firsts[-1], np.uint64)
+    stream[ranges(firsts[:-1], counts)] = hashes
+    for following in range(1, _RUN_WORDS):
+        runs = runs[:-1] * GOLDEN_RATIO + stream[following:]
+    number = np.maximum(counts - _RUN_WORDS + 1, counts > 0)
+    runs = runs[ranges(firsts[:-1], number)] >> np.uint64(64 - _RUN_BITS)
+    return runs.view(np.int64), offsets_of(number)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfwise.llm.leaks import decontamination
 from shelfwise.llm.leaks.checks import common_run, common_subsequence
 from shelfwise.llm.leaks.decontamination import contamination, find_leaks
 from shelfwise.llm.leaks.latent import PASSAGE_WORDS, randomised_svd
@@ -127,10 +128,25 @@ def test_blocks_of_the_benchmark_share_a_scan_of_the_corpus(spark):
     docs = docs.mapInArrow(counted, docs.schema)
     leaks = find_leaks(docs, table(spark, items, ITEMS), block_bytes=900)
     assert bag(leaks, "doc_id", "item_id") == {(no, no): 1 for no in range(9)}
-    # Once each for the term counts, the sample and the search.
+    # Once each for the term counts, the fit and the search.
     assert rows_read.value == 3 * len(items)
 
 
+def test_every_passage_of_a_large_corpus_is_learned_from(spark, monkeypatch):
+    fit_index, fitted = decontamination.fit_index, []
+
+    def counting(passages, *others, **named):
+        fitted.append(passages.selectExpr("sum(length(terms))").first()[0] // (4 * PASSAGE_WORDS))
+        return fit_index(passages, *others, **named)
+
+    monkeypatch.setattr(decontamination, "fit_index", counting)
+    text = "concat_ws(' ', 'made', id, 'up', id + 1, 'text', id + 2) AS text"
+    docs = spark.range(150_000).selectExpr("id AS doc_id", text)
+    leaks = find_leaks(docs, table(spark, [(1, "made 7 up 8 text 9", None)], ITEMS))
+    assert fitted == [150_000]
+    assert bag(leaks, "doc_id", "item_id") == {(7, 1): 1}
+
+
 def test_empty_tables(spark):
     docs, items = [(1, prose(1, 20))], [(1, prose(1, 20), None)]
     assert find_leaks(table(spark, []), table(spark, items, ITEMS)).collect() == []
