@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from shelfwise.llm.leaks import latent
 from tests.llm.samples import CLASHING, odd_rows, prose, table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -55,3 +56,20 @@ def test_odd_rows_pass_a_stage_unchanged_or_not_at_all(spark, data_dir, name, pl
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_stays_empty(spark, data_dir, name):
     assert STAGES[name](spark, table(spark, [], LABELLED), data_dir).collect() == []
+
+
+def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    randomised_svd, sizes = latent.randomised_svd, []
+
+    def measuring(matrix, *others):
+        sizes.append(matrix.selectExpr("sum(length(weights))").first()[0])
+        return randomised_svd(matrix, *others)
+
+    monkeypatch.setattr(latent, "randomised_svd", measuring)
+    benchmark = spark.createDataFrame([(1, "made 7 up 8 text 9")], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = "concat_ws(' ', 'made', id, 'up', id + 1, 'text', id + 2) AS text"
+    docs = spark.range(120_000).selectExpr("id AS doc_id", text)
+    kept = dict(corpus_pipeline.STAGES)["decontamination"](spark, docs, str(tmp_path))
+    assert sizes == [(120_000 + 1) * 4 * latent.PASSAGE_WORDS]
+    assert [row.doc_id for row in docs.subtract(kept).collect()] == [7]
