@@ -189,3 +189,12 @@ def test_keyed_table_ignores_a_write_that_stopped_before_its_marker(
     assert rows_of(adding_table.read()) == [("a", 1)]
     adding_table.upsert(1, totals(a=10))
     assert rows_of(adding_table.read()) == [("a", 11)]
+
+
+def test_a_large_csv_export_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS memo")
+    write_table(rows, f"{tmp_path}/export", "csv")
+    read = read_table(spark, [f"{tmp_path}/export"], rows.schema, "csv")
+    tasks = read.selectExpr("spark_partition_id() AS task", "memo").groupBy("task", "memo")
+    _, memos, counts = zip(*tasks.count().collect())
+    assert set(memos) == {"two\nlines"} and sum(counts) == 600_000 and max(counts) <= 250_000
