@@ -1,5 +1,7 @@
 """Demand as it would look if returned goods had never been sold."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,26 +9,34 @@ from shelfwise.functions.dates import month_bucket
 from shelfwise.functions.numbers import exact_sum
 from shelfwise.inputs import Inputs
 from shelfwise.operators.frames import decimals_as_doubles, require_present
+from shelfwise.operators.skew import deal
+
+LINES_PER_TASK = 500_000
 
 
-def restate_returns(lines: DataFrame) -> DataFrame:
+def restate_returns(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Let each customer's net returns of an item cancel their earlier purchases, latest first.
 
     No matching loop is needed. With the customer's running ``balance``, a purchase keeps what lies
     below the lowest balance from then on, and a return is unmatched as far as it sets a new low
-    under zero. Each window holds at most one row per month.
+    under zero. Each window holds at most one row per month, and each task about ``lines_per_task``.
     """
     month = month_bucket(F.col("invoice_ts")).alias("month")
-    nets = require_present(lines, "item", "invoice_ts").groupBy("item", "customer_no", month)
+    lines = require_present(lines, "item", "invoice_ts")
+    dealt = partial(deal, rows=lines.count(), rows_per_task=lines_per_task)
+    keys = ["item", "customer_no", "month"]
+    nets = dealt(lines.select("item", "customer_no", month, "quantity"), keys).groupBy(*keys)
     in_order = Window.partitionBy("item", "customer_no").orderBy("month")
     net, balance, zero = F.col("net"), F.col("balance"), F.lit(0)
     earlier_low = F.min(balance).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     later_low = F.min(balance).over(in_order.orderBy(F.desc("month")))
     return (
         nets.agg(exact_sum(F.col("quantity")).alias("net"))
+        .transform(dealt, ["item", "customer_no"])
         .withColumn("balance", F.sum(net).over(in_order))
         .withColumn("unmatched", F.greatest(F.least(earlier_low, zero) - balance, zero))
         .withColumn("kept", F.greatest(later_low - (balance - net), zero))
+        .transform(dealt, ["item", "month"])
         .groupBy("item", "month")
         .agg(
             F.sum(net).alias("booked_qty"),

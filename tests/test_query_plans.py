@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise.inputs import Inputs
 from shelfwise.jobs import all_jobs
+from shelfwise.plans.demand.returns import restate_returns
 from shelfwise.plans.replenishment.report import build_plan
 from tests.support.plans import rows_shuffled
 from tests.support.rows import line
@@ -99,3 +100,11 @@ def test_ordered_work_is_partitioned_and_stays_in_the_jvm(spark, small_dir, name
 def test_lists_are_delivered_sorted(spark, small_dir, name, keys):
     rows = [[row[key] for key in keys] for row in JOBS[name](spark, small_dir).collect()]
     assert rows and rows == sorted(rows)
+
+
+def test_every_step_of_the_restatement_gets_more_tasks_for_more_lines(spark, tmp_path):
+    history = [line(f"i{no % 7}", f"2023-{no % 12 + 1:02}-02", no % 5 - 2) for no in range(240)]
+    lines = Inputs(spark, write_inputs(tmp_path, invoice_history=history)).sales()
+    restated = restate_returns(lines, lines_per_task=20)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", explain(restated)) == ["12"] * 3
+    assert sorted(restated.collect()) == sorted(restate_returns(lines).collect())
