@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from shelfwise.llm.dedup.difference_cover import suffix_array
 from shelfwise.llm.dedup.substrings import remove_repeats
+from shelfwise.llm.queries import suffix_array_dedup
 from tests.llm.samples import edited, odd_rows, prose, table
 
 
@@ -85,3 +86,12 @@ def test_repeats_are_found_across_the_borders_of_segments(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
+
+
+def test_the_summary_flags_the_documents_that_lost_a_repeat(spark, tmp_path):
+    shared = prose("shared", 120)
+    rows = [(1, f"a {shared}"), (2, f"{shared} b"), (3, prose("own", 300)), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    flags = suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "has_repeat")
+    assert dict(flags.collect()) == {1: True, 2: True, 3: False, 4: False}
