@@ -3,7 +3,7 @@
 The vectors are grouped by k-means into cells of a fixed mean size, and each is searched for only in
 a fixed number of the closest cells. So the candidates per vector don't grow with the data. Whether
 that is enough is measured first, by searching a few pilot vectors exactly; if not, more are taken.
-Cells that lie close together form a block, and a vector travels once to each block that it searches.
+Cells that lie close together form a block, and a vector travels once to each block it searches.
 """
 
 import logging
