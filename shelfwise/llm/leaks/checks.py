@@ -3,6 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
+from shelfwise.llm.support.arrays import GOLDEN_RATIO, owners, ranges, run_heads, run_offsets
+
+_SLOT_BITS = 20
+_SLOT_MASK = (1 << _SLOT_BITS) - 1
+# More than rounding can add to an overlap.
+_LEEWAY = 1e-4
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -35,6 +44,7 @@ class Item:
     """A benchmark item as word hashes, with each word's IDF and the words of its answer."""
 
     def __init__(self, words: Sequence[int], weights: Sequence[float], answer: Sequence[int]):
+        self.words = np.array(words, np.uint64)
         self.size = len(words)
         self.answer_size = len(answer)
         self._places = _places(words)
@@ -42,6 +52,11 @@ class Item:
         self._weights = dict(zip(words, weights))
         self._total_weight = sum(self._weights.values())
 
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct words, and each one's share of the item's weight."""
+        weights = np.fromiter(self._weights.values(), np.float64)
+        return np.fromiter(self._weights, np.uint64), weights / self._total_weight
+
     def check(self, stretch: Sequence[int], rules: LeakRules) -> tuple[float, bool] | None:
         """The overlap and whether the answer was found, if ``stretch`` leaks the item."""
         matches = [self._places.get(word, 0) for word in stretch]
@@ -58,6 +73,50 @@ class Item:
         return (overlap, answered) if copied or answered or overlap >= rules.min_overlap else None
 
 
+class Screen:
+    """Rules out, many at a time, stretches that ``Item.check`` is bound to reject.
+
+    A leak has enough of the item's weight, or enough of its pairs of neighbouring words in a row.
+    Words or pairs that fall on the same slot only let more stretches through.
+    """
+
+    def __init__(self, items: Sequence[Item]):
+        self.sizes = np.array([item.size for item in items])
+        self.answer_sizes = np.array([item.answer_size for item in items])
+        self._shares = np.zeros(1 << _SLOT_BITS, np.float32)
+        self._has_pair = np.zeros(1 << _SLOT_BITS, bool)
+        for number, item in enumerate(items):
+            words, shares = item.shares()
+            np.add.at(self._shares, _slots(words, number), shares)
+            self._has_pair[_slots(_pairs(item.words), number)] = True
+
+    def may_leak(
+        self,
+        hashes: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        numbers: np.ndarray,
+        rules: LeakRules,
+    ) -> np.ndarray:
+        """Whether each ``hashes[start:start + length]`` may leak the item of its number."""
+        stretches, words = owners(lengths), hashes.take(ranges(starts, lengths))
+        items = np.repeat(numbers, lengths)
+
+        slots = _slots(words, items)
+        places = np.flatnonzero(self._shares.take(slots) > 0)
+        found = np.sort(stretches[places] << _SLOT_BITS | slots[places])
+        found = found[run_heads(found)]
+        weight = np.bincount(found >> _SLOT_BITS, self._shares[found & _SLOT_MASK], len(starts))
+
+        places = np.flatnonzero(self._has_pair.take(_slots(_pairs(words), items[:-1])))
+        runs = run_offsets(run_heads(stretches[places], places - np.arange(len(places))))
+        longest = (weight > 0).astype(np.int64)
+        np.maximum.at(longest, stretches[places[runs[:-1]]], np.diff(runs) + 1)
+
+        has_run = longest >= np.minimum(self.sizes[numbers], rules.min_run)
+        return has_run | (weight + _LEEWAY >= rules.min_overlap_with_answer)
+
+
 def common_subsequence(matches: Sequence[int], size: int) -> int:
     """The length of the longest common subsequence, bit-parallel (Crochemore et al., 2001).
 
@@ -82,6 +141,14 @@ def common_run(matches: Sequence[int]) -> int:
     return longest
 
 
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * GOLDEN_RATIO + hashes[1:]
+
+
+def _slots(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
+    return ((hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64) + numbers) & _SLOT_MASK
+
+
 def _places(words: Sequence[int]) -> dict[int, int]:
     places: dict[int, int] = {}
     for place, word in enumerate(words):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.leaks.checks import Item, LeakRules
+from shelfwise.llm.leaks.checks import Item, LeakRules, Screen
 from shelfwise.llm.leaks.latent import (
     PASSAGE_WORDS,
     STRIDE,
@@ -27,7 +27,8 @@ from shelfwise.llm.leaks.latent import (
     fit_index,
     weighted_passages,
 )
-from shelfwise.llm.support.batches import Batches, Columns, map_batches, portions
+from shelfwise.llm.support.arrays import run_heads
+from shelfwise.llm.support.batches import Batches, Columns, map_batches, portions, slices_by_size
 from shelfwise.llm.support.corpus import KEY, doc_id_of, keyed, pick, readable, without
 from shelfwise.llm.support.scale import broadcast_if_small
 from shelfwise.llm.support.scratch import Scratch, stored
@@ -46,6 +47,7 @@ _HITS = (
 class _Block:
     item_ids: pa.Array
     items: Sequence[Item]
+    screen: Screen
     queries: Passages
     index: LatentIndex
 
@@ -154,7 +156,7 @@ def _prepare(
             np.split(hashes, words.offsets[1:-1]), np.split(answers.hashes(), answers.offsets[1:-1])
         )
     ]
-    return _Block(table["item_id"], items, queries, index)
+    return _Block(table["item_id"], items, Screen(items), queries, index)
 
 
 def _search(corpus: DataFrame, blocks: Sequence[_Block], rules: LeakRules) -> DataFrame:
@@ -176,21 +178,32 @@ def _hits(
     words: Words, hashes: np.ndarray, passages: Passages, block: _Block, rules: LeakRules
 ) -> Iterator[tuple]:
     """``(row, item, overlap, answered, cosine)`` of each candidate that passes the checks."""
-    sizes = np.array([item.size for item in block.items])[block.queries.rows]
+    rows, numbers, starts, lengths, cosines = _candidates(words, passages, block, rules)
+    for part in slices_by_size(lengths * hashes.itemsize):
+        possible = block.screen.may_leak(hashes, starts[part], lengths[part], numbers[part], rules)
+        for each in part.start + np.flatnonzero(possible):
+            stretch = hashes[starts[each] : starts[each] + lengths[each]].tolist()
+            if verdict := block.items[numbers[each]].check(stretch, rules):
+                yield rows[each], numbers[each], *verdict, round(float(cosines[each]), 3)
+
+
+def _candidates(
+    words: Words, passages: Passages, block: _Block, rules: LeakRules
+) -> list[np.ndarray]:
+    """The row, item, start among ``words``, length and cosine of every stretch to check."""
+    sizes = block.screen.sizes[block.queries.rows]
     # An item shorter than a stride makes up less of a passage, and so reaches a lower cosine.
     min_cosines = rules.min_cosine * np.sqrt(np.minimum(sizes / STRIDE, 1), dtype=np.float32)
+    found, queries, cosines = block.index.search(passages, min_cosines)
+    rows, numbers, sizes = passages.rows[found], block.queries.rows[queries], sizes[queries]
 
     # Candidates that put the start of an item into the same stretch of a text are checked once.
-    candidates: dict[tuple[int, int, int, int], float] = {}
-    for passage, query, cosine in zip(*block.index.search(passages, min_cosines)):
-        slack = max(sizes[query] // 2, STRIDE)
-        start = (passages.starts[passage] - block.queries.starts[query]) // slack * slack
-        place = (passages.rows[passage], block.queries.rows[query], start, slack)
-        candidates[place] = max(cosine, candidates.get(place, 0))
-
-    for (row, number, start, slack), cosine in candidates.items():
-        item = block.items[number]
-        text = hashes[words.offsets[row] : words.offsets[row + 1]]
-        end = start + 2 * slack + PASSAGE_WORDS + item.size + item.answer_size
-        if verdict := item.check(text[max(start - slack, 0) : end].tolist(), rules):
-            yield row, number, *verdict, round(min(float(cosine), 1), 3)
+    slacks = np.maximum(sizes // 2, STRIDE)
+    starts = (passages.starts[found] - block.queries.starts[queries]) // slacks * slacks
+    order = np.lexsort((-cosines, starts, numbers, rows))
+    best = order[run_heads(rows[order], numbers[order], starts[order])]
+
+    ends = starts + 2 * slacks + PASSAGE_WORDS + sizes + block.screen.answer_sizes[numbers]
+    starts, ends = np.maximum(starts - slacks, 0), np.minimum(ends, words.counts[rows])
+    stretches = rows, numbers, words.offsets[rows] + starts, ends - starts, cosines.clip(0, 1)
+    return [each[best] for each in stretches]

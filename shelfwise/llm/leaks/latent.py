@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.support.arrays import GOLDEN_RATIO, offsets_of, owners, ranges
+from shelfwise.llm.leaks.gram import gram_product, gram_strips
+from shelfwise.llm.support.arrays import (
+    GOLDEN_RATIO,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+    run_offsets,
+)
 from shelfwise.llm.support.batches import Batches, Columns, binaries, map_batches, portions, unpack
 from shelfwise.llm.support.scale import summed
 from shelfwise.llm.support.scratch import Scratch
@@ -35,9 +43,10 @@ _RUN_BITS = 20
 _SHARE_STEP = 2.0**-20
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_PASSAGES_AT_ONCE = 1024
+_PASSAGES_AT_ONCE = 512
 _PASSAGES_PER_VALUE = 16
-_MATRIX_BYTES_AT_ONCE = 2 << 20
+# Widens a bound on cosines by far more than their rounding errors.
+_LEEWAY = 1.001
 _SEED = 7
 
 
@@ -81,12 +90,11 @@ class Passages:
         terms.sort(axis=1)
         return cls(rows, starts, terms)
 
-    def distinct_terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each passage's distinct terms are in ``terms.ravel()``, and their counts."""
-        heads = np.ones(self.terms.shape, bool)
-        heads[:, 1:] = self.terms[:, 1:] != self.terms[:, :-1]
-        places = np.flatnonzero(heads)
-        return places, np.diff(places, append=heads.size)
+    def repeats(self) -> np.ndarray:
+        """Which of ``terms`` equal the one before them in their passage."""
+        repeats = ~run_heads(self.terms.ravel()).reshape(self.terms.shape)
+        repeats[:, 0] = False
+        return repeats
 
 
 @dataclass(frozen=True)
@@ -115,13 +123,15 @@ class TermSpace:
 
     def vectors(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """A sparse matrix with a row per passage: ``PASSAGE_WORDS`` columns and their weights."""
-        places, counts = passages.distinct_terms()
-        weights = np.zeros(passages.terms.shape, np.float32)
-        frequency = 1 + np.log(counts, dtype=np.float32)
-        weights.ravel()[places] = frequency * self.idf[passages.terms.ravel()[places]]
-        weights /= np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
-        columns = self.columns[passages.terms]
-        return columns, weights * (columns > 0)
+        terms, repeats = passages.terms.astype(np.intp), np.flatnonzero(passages.repeats())
+        weights = self.idf.take(terms)
+        runs = run_offsets(run_heads(repeats - np.arange(len(repeats))))
+        weights.ravel()[repeats[runs[:-1]] - 1] *= 1 + np.log(np.diff(runs) + 1, dtype=np.float32)
+        weights.ravel()[repeats] = 0
+        weights /= _lengths(weights)[:, None]
+        columns = self.columns.take(terms)
+        weights *= columns > 0
+        return columns, weights
 
 
 @dataclass(frozen=True)
@@ -154,15 +164,20 @@ class LatentIndex:
 
     def search(self, passages: Passages, min_cosines: np.ndarray) -> list[np.ndarray]:
         """The passage, query and cosine of every pair that reaches the query's threshold."""
-        columns, weights = self.space.vectors(passages)
-        hits, found = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
-        for start in range(0, len(columns), _PASSAGES_AT_ONCE):
-            part = slice(start, start + _PASSAGES_AT_ONCE)
-            cosines = _project(columns[part], weights[part], self.basis) @ self.probes.T
-            places = np.flatnonzero(cosines >= min_cosines)
-            hits.append(places + start * len(self.probes))
-            found.append(cosines.take(places))
-        return [*np.divmod(np.concatenate(hits), len(self.probes)), np.concatenate(found)]
+        rows, columns, weights = _compacted(*self.space.vectors(passages))
+        latent = _project(columns, weights, self.basis)
+        lengths, reach = _lengths(latent), _lengths(self.probes) * _LEEWAY
+        order = np.argsort(lengths)
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        for start in range(0, len(order), _PASSAGES_AT_ONCE):
+            part = order[start : start + _PASSAGES_AT_ONCE]
+            # The product of two vectors is at most that of their lengths.
+            queries = np.flatnonzero(lengths[part[-1]] * reach >= min_cosines)
+            cosines = latent[part] @ self.probes[queries].T
+            places = np.flatnonzero(cosines >= min_cosines[queries])
+            passage, query = np.divmod(places, len(queries))
+            hits.append((rows[part[passage]], queries[query], cosines.take(places)))
+        return list(map(np.concatenate, zip(*hits)))
 
 
 def count_corpus(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +189,7 @@ def count_corpus(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             words = bare_words(batch["text"])
             hashes = words.hashes()
             passages = Passages.of_corpus(hashes, words.counts)
-            np.add.at(terms, passages.terms.ravel()[passages.distinct_terms()[0]], 1)
+            np.add.at(terms, passages.terms.take(np.flatnonzero(~passages.repeats())), 1)
             terms[-1] += len(passages.rows)
             np.add.at(runs, _runs(hashes, words.counts)[0], 1)
         yield np.append(terms, runs)
@@ -218,7 +233,7 @@ def discount_repeats(idf: np.ndarray, weighted: DataFrame) -> tuple[np.ndarray,
     def count(batches: Batches) -> Iterator[np.ndarray]:
         counts = np.zeros(_NO_TERM + 2)
         for passages, shares in _stored_passages(batches):
-            places, shares = passages.distinct_terms()[0], shares.astype(np.float64)
+            places, shares = np.flatnonzero(~passages.repeats()), shares.astype(np.float64)
             np.add.at(counts, passages.terms.ravel()[places], shares[places // PASSAGE_WORDS])
             counts[-1] += shares.sum()
         yield counts
@@ -245,7 +260,9 @@ def fit_index(
     space = TermSpace.of(queries, idf)
 
     def as_rows(columns: np.ndarray, weights: np.ndarray) -> Columns:
-        return [_as_bytes(each) for each in _compacted(columns, weights)]
+        _, columns, weights = _compacted(columns, weights)
+        empty = np.count_nonzero(weights[:, 0] == 0)
+        return [_as_bytes(each[empty:]) for each in (columns, weights)]
 
     def vectorise(batches: Batches) -> Iterator[Columns]:
         for passages, shares in _stored_passages(batches):
@@ -265,8 +282,8 @@ def fit_index(
 def randomised_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors and singular values of a tall sparse matrix.
 
-    Each pass multiplies a thin sketch by AᵀA across the cluster. Only the sketch, of ``width``
-    rows, is broadcast and collected.
+    AᵀA is summed once over all rows, and each step multiplies a thin sketch by it across the
+    cluster. Only the sketch, of ``width`` rows, is broadcast and collected.
 
     Args:
         matrix: Rows of ``PASSAGE_WORDS`` 32-bit ``columns`` and ``weights``, as bytes. A value
@@ -275,27 +292,18 @@ def randomised_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray
         rank: How many vectors to return, at most.
     """
     sketch = np.random.default_rng(_SEED).standard_normal((width, rank + _OVERSAMPLING))
-    for _ in range(_POWER_STEPS + 2):
-        frame = np.linalg.qr(sketch).Q
-        sketch = _gram_product(matrix, frame.astype(np.float32))
+    with Scratch(matrix.sparkSession) as scratch:
+        strips = scratch.store(gram_strips(matrix, PASSAGE_WORDS, width))
+        for _ in range(_POWER_STEPS + 2):
+            frame = np.linalg.qr(sketch).Q
+            sketch = gram_product(strips, frame.astype(np.float32))
     squares, rotation = np.linalg.eigh(frame.T @ sketch)
     basis = frame @ rotation[:, ::-1][:, :rank]
     return basis.astype(np.float32), np.sqrt(np.maximum(squares[::-1][:rank], 0))
 
 
-def _gram_product(matrix: DataFrame, frame: np.ndarray) -> np.ndarray:
-    shared = matrix.sparkSession.sparkContext.broadcast(frame)
-
-    def multiply(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in portions(batches, "columns", _MATRIX_BYTES_AT_ONCE):
-            columns = unpack(batch["columns"])[0].view(np.int32).reshape(-1, PASSAGE_WORDS)
-            weights = unpack(batch["weights"])[0].view(np.float32).reshape(-1, PASSAGE_WORDS)
-            latent = _project(columns, weights, shared.value)
-            yield _project_back(columns, weights, latent, len(shared.value))
-
-    product = summed(matrix, multiply, frame.shape)
-    shared.unpersist()
-    return product
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
 def _project(columns: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -310,37 +318,18 @@ def _project(columns: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
     return latent[:, 0]
 
 
-def _project_back(
-    columns: np.ndarray, weights: np.ndarray, latent: np.ndarray, width: int
-) -> np.ndarray:
-    """The transpose of a sparse matrix times a dense one. A long column becomes several rows."""
-    places = np.flatnonzero(weights != 0)
-    entries = np.sort(columns.take(places).astype(np.int64) << 32 | places)
-    places, counts = entries & 0xFFFFFFFF, np.bincount(entries >> 32, minlength=width)
-    lines = -(-counts // PASSAGE_WORDS)
-    firsts = offsets_of(lines)
-    slots = ranges(firsts[:-1] * PASSAGE_WORDS, counts)
-    rows = np.zeros((firsts[-1], PASSAGE_WORDS), np.int32)
-    values = np.zeros(rows.shape, np.float32)
-    rows.ravel()[slots], values.ravel()[slots] = places // PASSAGE_WORDS, weights.take(places)
-    sums = _project(rows, values, latent)
-    product = np.zeros((width, latent.shape[1]), np.float32)
-    product[lines == 1] = sums[firsts[:-1][lines == 1]]
-    for column in np.flatnonzero(lines > 1).tolist():
-        product[column] = sums[firsts[column] : firsts[column + 1]].sum(axis=0)
-    return product
-
-
 def _compacted(columns: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-    """The non-zero rows of a sparse matrix, shortest first and with their padding at the end."""
+    """The numbers of a sparse matrix's rows, shortest first, and those rows with padding last."""
     filled = weights != 0
-    places, sizes = np.flatnonzero(filled), np.count_nonzero(filled, axis=1)
-    slots = ranges(np.arange(len(sizes)) * PASSAGE_WORDS, sizes)
-    order = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+    places, sizes = np.flatnonzero(filled), np.einsum("ij->i", filled.view(np.int8))
+    order = np.argsort(sizes, kind="stable")
+    firsts = np.empty_like(order)
+    firsts[order] = np.arange(len(order)) * PASSAGE_WORDS
+    slots = ranges(firsts, sizes.astype(np.int64))
     packed = [np.zeros_like(columns), np.zeros_like(weights)]
     for target, values in zip(packed, (columns, weights)):
         target.ravel()[slots] = values.take(places)
-    return [each[order] for each in packed]
+    return [order, *packed]
 
 
 def _as_bytes(rows: np.ndarray) -> pa.Array:

@@ -8,10 +8,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwise.llm.leaks import decontamination
-from shelfwise.llm.leaks.checks import common_run, common_subsequence
+from shelfwise.llm.leaks.checks import Item, LeakRules, Screen, common_run, common_subsequence
 from shelfwise.llm.leaks.decontamination import contamination, find_leaks
-from shelfwise.llm.leaks.latent import PASSAGE_WORDS, randomised_svd
+from shelfwise.llm.leaks.gram import BAND_BYTES, gram_product, gram_strips
+from shelfwise.llm.leaks.latent import (
+    PASSAGE_WORDS,
+    TERM_BITS,
+    LatentIndex,
+    Passages,
+    TermSpace,
+    randomised_svd,
+)
 from shelfwise.llm.queries import read_benchmark, read_documents
+from shelfwise.llm.support.arrays import mix
 from tests.llm.samples import bag, edited, odd_rows, prose, table
 
 WORDS = st.lists(st.integers(0, 3), max_size=25)
@@ -45,6 +54,73 @@ def test_randomised_svd_agrees_with_the_exact_one(spark):
     assert np.abs(np.diag(exact.Vh[:3] @ vectors)).min() > 0.99
 
 
+def sparse_matrix(spark, height, width):
+    """Random rows of all lengths, with holes and repeated columns, and the same as an array."""
+    draw = np.random.default_rng(1)
+    columns = draw.integers(0, width, (height, PASSAGE_WORDS), np.int32)
+    weights = draw.random(columns.shape, np.float32) * (draw.random(columns.shape) < 0.9)
+    weights *= np.arange(PASSAGE_WORDS) < np.arange(height)[:, None] % (PASSAGE_WORDS + 1)
+    dense = np.zeros((height, width))
+    np.add.at(dense, (np.arange(height)[:, None], columns), weights)
+    rows = [(columns[at::20].tobytes(), weights[at::20].tobytes()) for at in range(20)]
+    return spark.createDataFrame(rows, "columns binary, weights binary"), dense
+
+
+def test_randomised_svd_reads_its_matrix_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    matrix, _ = sparse_matrix(spark, 100, 70)
+    randomised_svd(matrix.mapInArrow(counted, matrix.schema), 70, 3)
+    assert rows_read.value == matrix.count()
+
+
+@pytest.mark.parametrize("band_bytes", [BAND_BYTES, 80_000])
+def test_gram_strips_agree_with_the_dense_product(spark, band_bytes):
+    matrix, dense = sparse_matrix(spark, 400, 300)
+    strips = gram_strips(matrix, PASSAGE_WORDS, 300, band_bytes)
+    np.testing.assert_allclose(gram_product(strips, np.eye(300)), dense.T @ dense, rtol=1e-6)
+
+
+@pytest.mark.parametrize("min_cosine", [0, 0.25, 1.5, 100])
+def test_the_search_agrees_with_all_cosines(min_cosine):
+    def dense(passages):
+        columns, weights = space.vectors(passages)
+        rows = np.zeros((len(columns), len(basis)))
+        np.add.at(rows, (np.arange(len(columns))[:, None], columns), weights)
+        return rows
+
+    draw = np.random.default_rng(2)
+    hashes = mix(draw.integers(1, 3000, 40_000))
+    queries = Passages.of_queries(hashes[:320], np.full(10, 32))
+    passages = Passages.of_corpus(hashes, np.full(200, 200))
+    space = TermSpace.of(queries, np.append(np.ones(1 << TERM_BITS), 0).astype(np.float32))
+    basis = draw.standard_normal((space.columns.max() + 1, 4))
+    index = LatentIndex.of(queries, space, basis, np.ones(4))
+    cosines = dense(passages) @ index.basis @ index.probes.T
+    rows, columns, found = index.search(passages, np.full(20, min_cosine, np.float32))
+    assert sorted(zip(rows, columns)) == list(zip(*np.nonzero(cosines >= min_cosine)))
+    np.testing.assert_allclose(found, cosines[rows, columns], atol=1e-5)
+
+
+@given(st.lists(st.lists(st.integers(1, 14), min_size=1, max_size=12), min_size=1, max_size=6))
+def test_the_screen_keeps_every_leak_and_no_unrelated_stretch(texts):
+    rules, hashed = LeakRules(min_run=3), [mix(np.array(text)).tolist() for text in texts]
+    items = [Item(words, text, words[-1:]) for words, text in zip(hashed, texts)]
+    stretches = [*hashed, *(words[:3] for words in hashed), mix(np.arange(20, 40)).tolist()]
+    hashes = np.array([word for stretch in stretches for word in stretch], np.uint64)
+    lengths, screen = np.array(list(map(len, stretches))), Screen(items)
+    for number, item in enumerate(items):
+        numbers = np.full(len(lengths), number)
+        kept = screen.may_leak(hashes, lengths.cumsum() - lengths, lengths, numbers, rules)
+        assert kept[[item.check(each, rules) is not None for each in stretches]].all()
+        assert not kept[-1]
+
+
 def test_copies_paraphrases_answers_and_odd_rows(spark):
     def around(seed, middle):
         return f"{prose(f'{seed}a', 37)} {middle} {prose(f'{seed}b', 60)}"
