@@ -84,24 +84,28 @@ def _extend(
 ) -> tuple[int, int, int, int]:
     """The best extension over the given places: words used of each, matches and edits."""
     best, best_score, edits = (0, 0, 0, 0), 0.0, 0
+    first, step, offset = places.start, places.step, source_places.start - places.start
+    room, source_room, drop = len(places), len(source_places), _DROP_EDITS * penalty
     # For each diagonal, the furthest (words used, matches) that this many edits reach.
     front = {0: (0, 0)}
     while front:
         following: dict[int, tuple[int, int]] = {}
+        cost = penalty * edits
         for diagonal, (used, matches) in front.items():
-            for here, there in zip(places[used:], source_places[used - diagonal :]):
-                if words[here] != source[there]:
-                    break
-                used += 1
-                matches += 1
-            score = matches - penalty * edits
+            here, shift = first + step * used, offset - step * diagonal
+            limit = room if room < source_room + diagonal else source_room + diagonal
+            while used < limit and words[here] == source[here + shift]:
+                here, used, matches = here + step, used + 1, matches + 1
+            score = matches - cost
             if score > best_score:
                 best, best_score = (used, used - diagonal, matches, edits), score
-            has_room = used < len(places) and used - diagonal < len(source_places)
-            if has_room and score > best_score - _DROP_EDITS * penalty:
-                for turn, step in ((-1, 0), (0, 1), (1, 1)):
-                    reached = (used + step, matches)
-                    if reached > following.get(diagonal + turn, ()):
-                        following[diagonal + turn] = reached
+            if used < limit and score > best_score - drop:
+                stayed, moved = (used, matches), (used + 1, matches)
+                if diagonal - 1 not in following or stayed > following[diagonal - 1]:
+                    following[diagonal - 1] = stayed
+                if diagonal not in following or moved > following[diagonal]:
+                    following[diagonal] = moved
+                if diagonal + 1 not in following or moved > following[diagonal + 1]:
+                    following[diagonal + 1] = moved
         front, edits = following, edits + 1
     return best

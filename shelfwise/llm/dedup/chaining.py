@@ -49,6 +49,9 @@ def collinear_chains(
     A chain scores the words that its fragments cover, less ``gap_cost`` per skipped word.
     """
     fragments = sorted(fragments)
+    if len(fragments) == 1:
+        yield _score(fragments, seed_words, gap_cost), fragments
+        return
     ends = [(each.start + each.span, each.source_start + each.span) for each in fragments]
     source_ends = sorted({source_end for _, source_end in ends})
     unfinished = sorted(range(len(fragments)), key=ends.__getitem__, reverse=True)

@@ -43,6 +43,7 @@ from shelfwise.llm.support.scale import (
     MAX_HEAVY_KEYS,
     ROWS_PER_LANE,
     join_in_lanes,
+    sieve,
 )
 from shelfwise.llm.support.scratch import Scratch, stored
 from shelfwise.llm.support.words import Words, spaced_words
@@ -127,8 +128,9 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         found = found.union(_passages(remaining, corpus, rules, scratch))
         passage = F.struct(*_PASSAGE)
         gathered = stored(found.groupBy(*KEY).agg(F.collect_list(passage).alias("found")))
-    rows = corpus.join(gathered, list(KEY), "left").drop(*KEY)
-    cleaned = map_batches(rows, _cut_passages, _RESULT)
+    copies, others = sieve(corpus, gathered.select(*KEY))
+    rows = copies.join(gathered, list(KEY), "left").unionByName(others, allowMissingColumns=True)
+    cleaned = map_batches(rows.drop(*KEY), _cut_passages, _RESULT)
     passages = F.transform("passages", lambda p: p.withField("source_id", doc_id_of(p.source_id)))
     return cleaned.withColumns({"passages": passages, "text": F.col("text").cast("string")})
 
@@ -140,7 +142,8 @@ def _shared_sites(
     site = F.struct(*_SITE)
     with Scratch(corpus.sparkSession) as own:
         schema = "doc_key long, text_hash long, start int, seed long, context int"
-        seeds = own.store(map_batches(corpus.drop("doc_id"), partial(_seeds, rules=rules), schema))
+        # Made twice: stored, the seeds would lie on disk beside their own shuffle, the largest.
+        seeds = map_batches(corpus.drop("doc_id"), partial(_seeds, rules=rules), schema)
         counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), F.min(site).alias("first"))
         shared = own.store(counted.where(F.col("count") > 1))
         sites = join_in_lanes(seeds, shared, ["seed"], "count", KEY).drop("lane")
@@ -183,17 +186,20 @@ def _remaining_matches(
 ) -> DataFrame:
     """Match the ``open`` occurrences, which lie in no passage yet, against all earlier ones."""
     spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    if found.count() <= MAX_BROADCAST_ROWS:
+        spans = F.broadcast(spans)
     start = F.col("start")
     inside = F.exists("spans", lambda span: start.between(span.start, span.end - rules.seed_words))
     is_open = (~F.coalesce(inside, F.lit(False))).cast("int").alias("open")
-    is_later = F.expr("first.doc_key < doc_key OR first.text_hash != text_hash").alias("later")
+
+    def marked(some: DataFrame) -> DataFrame:
+        return some.join(spans, list(KEY), "left").select(*_SITE, "seed", is_open)
+
+    later = sites.where("first.doc_key < doc_key OR first.text_hash != text_hash")
     with Scratch(corpus.sparkSession) as own:
-        marked = sites.join(spans, list(KEY), "left")
-        marked = own.store(marked.select(*_SITE, "seed", is_open, is_later))
-        unsettled = own.store(marked.where("open = 1 AND later").select("seed").distinct())
+        unsettled = own.store(marked(later).where("open = 1").select("seed").distinct())
         wanted = scratch.store(
-            KeySet(unsettled)
-            .matching(marked)
+            marked(KeySet(unsettled).matching(sites))
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("start", "open")).alias("wanted"))
         )
@@ -222,19 +228,17 @@ def _passages(
     with Scratch(corpus.sparkSession) as own:
         ordered = matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, "shift", "start")
         chains = own.store(map_batches(ordered, partial(_chain_pairs, rules=rules), _CHAINS))
-        chains = _with_source_text(chains, corpus, own)
         chain = F.struct("source_key", "first", "fragments", "stretch")
-        gathered = own.store(chains.groupBy(*KEY).agg(F.collect_list(chain).alias("chains")))
-        copies = _with_text(gathered, corpus)
+        by_copy = _with_source_text(chains, corpus, own).groupBy(*KEY)
+        copies = _with_text(by_copy.agg(F.collect_list(chain).alias("chains")), corpus, chains)
         return scratch.store(map_batches(copies, partial(_align, rules=rules), _PASSAGES))
 
 
-def _with_text(facts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add the ``text`` to a stored table that has one row per document."""
-    if facts.count() <= MAX_BROADCAST_ROWS:
-        # Texts that nobody asks for then stay out of the shuffle.
-        corpus = corpus.join(F.broadcast(facts.select(*KEY)), list(KEY), "left_semi")
-    return corpus.drop("doc_id").join(facts, list(KEY)).dropDuplicates(list(KEY))
+def _with_text(facts: DataFrame, corpus: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Add the ``text`` to one row per document. Either those rows or their ``keys`` are stored."""
+    # Texts that nobody asks for stay out of the shuffle.
+    asked, _ = sieve(corpus.drop("doc_id"), (facts if keys is None else keys).select(*KEY))
+    return asked.join(facts, list(KEY)).dropDuplicates(list(KEY))
 
 
 def _crowds(seeds: DataFrame, shared: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ _PLACE_MASK = np.uint64((1 << 26) - 1)
 _COMMON_KEY = 16
 _ZONE_WORDS = 16
 _SOURCES_AT_ONCE = 256
+# Up to so many columns, running sums are quicker than sums of doubling length.
+_FEW_COLUMNS = 24
 
 
 def sketches_around(
@@ -82,18 +84,18 @@ class Surroundings:
     def fragments(self, row: int, source: int) -> list[Fragment]:
         """The k-mers that two rows share. One that recurs is matched in order of occurrence."""
         own, other = self._sketches[row].tobytes(), self._sketches[source].tobytes()
-        places: dict[bytes, list[int]] = {}
-        for place in reversed(range(self._width)):
-            places.setdefault(other[place : place + self._k], []).append(place)
-        runs, following = [], None
+        unmatched: dict[bytes, int] = {}
+        runs, k, last_start, last_place = [], self._k, -2, -2
         for start in range(self._width):
-            kmer = own[start : start + self._k]
-            if places.get(kmer) and _OUTSIDE not in kmer:
-                place = places[kmer].pop()
-                if (start, place) != following:
-                    runs.append([start, place, 0])
-                runs[-1][2] += 1
-                following = start + 1, place + 1
+            kmer = own[start : start + k]
+            place = other.find(kmer, unmatched.get(kmer, 0))
+            if place >= 0 and _OUTSIDE not in kmer:
+                unmatched[kmer] = place + 1
+                if start - last_start == place - last_place == 1:
+                    runs[-1][2] += 1
+                else:
+                    runs.append([start, place, 1])
+                last_start, last_place = start, place
         return list(map(Fragment._make, runs))
 
     def words(self, row: int) -> list[int]:
@@ -195,6 +197,10 @@ class Surroundings:
 
 def _most_in_a_window(marks: np.ndarray, size: int) -> np.ndarray:
     """For each column, the most marks that ``size`` consecutive rows hold."""
+    if marks.shape[1] <= _FEW_COLUMNS:
+        sums = np.zeros((marks.shape[1], len(marks) + 1), np.int32)
+        marks.T.cumsum(axis=1, out=sums[:, 1:])
+        return (sums[:, size:] - sums[:, : len(marks) + 1 - size]).max(axis=1)
     sums = marks.astype(np.min_scalar_type(size))
     totals = np.zeros((len(marks) - size + 1, marks.shape[1]), sums.dtype)
     done, step = 0, 1

@@ -1,6 +1,7 @@
 """Joins, numbering and sums that stay even when one key holds much of the data."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 _SLICE_VALUES = 1 << 14
 _ROW_BITS = 33
+_BITS_PER_KEY = 3
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -29,6 +31,25 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def sieve(
+    rows: DataFrame, keys: DataFrame, words: int = MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have one of the keys and the rest.
+
+    The keys are broadcast as a Bloom filter of at most so many 64-bit ``words``. The more keys
+    share a word, the more rows land in the first part without having one.
+    """
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * each).bitwiseAND(63) for each in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)
+    table = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
+    passes = mask.bitwiseAND(F.col("_bits")).eqNullSafe(mask)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def join_in_lanes(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str, salt: Sequence[str]
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """Seeding, chaining and aligning, against quadratic versions and planted passages."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfwise.llm.dedup import passages
 from shelfwise.llm.dedup.alignment import align_chain
 from shelfwise.llm.dedup.chaining import Fragment, collinear_chains
 from shelfwise.llm.dedup.passages import PassageRules, _seeds, _sketch, remove_copied_passages
 from shelfwise.llm.queries import read_documents
-from tests.llm.samples import edited, odd_rows, prose, table, words_of
+from tests.llm.samples import bag, edited, odd_rows, prose, table, words_of
+from tests.support.plans import rows_shuffled
 
 FRAGMENTS = st.builds(Fragment, st.integers(0, 60), st.integers(0, 60), st.integers(1, 12))
 
@@ -162,5 +166,31 @@ def test_an_edited_copy_of_stutters_is_found_among_others_of_the_same_words(spar
     assert dict(changed.collect()) == {50: 61}
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_texts_without_a_passage_are_not_shuffled_to_be_cut(spark, no_automatic_broadcasts):
+    rows = [(no, prose(no % 398, 60)) for no in range(400)]
+    result = remove_copied_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = sorted((row.doc_id, row.text) for row in result.collect())
+    assert kept == [*rows[:398], (398, ""), (399, "")]
+    assert rows_shuffled(result) < 20
+
+
+def test_passages_are_found_when_too_many_to_broadcast(spark, monkeypatch, no_automatic_broadcasts):
+    monkeypatch.setattr(passages, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(passages, "sieve", partial(passages.sieve, words=1))
+    rows = [(no, prose(no % 60, 60)) for no in [*range(100), 0, 99]]
+    result = remove_copied_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = bag(result, "doc_id", "n_removed")
+    assert sorted(removed.elements()) == sorted((no, 60 * (no >= 60)) for no, _ in rows)
+
+
 def test_empty_table(spark):
     assert remove_copied_passages(table(spark, [])).collect() == []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.support import arrays
 from shelfwise.llm.support.batches import pools, portions, whole_groups
-from shelfwise.llm.support.scale import join_in_lanes, numbered, summed
+from shelfwise.llm.support.scale import join_in_lanes, numbered, sieve, summed
 from shelfwise.llm.support.scratch import Scratch, published
 from shelfwise.llm.support.words import bare_words, spaced_words
 from tests.llm.samples import words_of
@@ -93,3 +93,12 @@ def test_arrays_are_summed_over_all_partitions(spark):
         return (np.bincount(batch["id"].to_numpy() % 20_000, minlength=40_000) for batch in batches)
 
     assert summed(spark.range(60_000), terms, (2, 20_000)).tolist() == [[3] * 20_000, [0] * 20_000]
+
+
+@pytest.mark.parametrize("words, most", [(1, 2002), (20, 200), (100_000, 102)])
+def test_a_sieve_loses_no_row_and_no_key(spark, words, most):
+    ids, wanted = [*range(2000), 0, None], [*range(0, 2000, 20), None]
+    rows, keys = (spark.createDataFrame(zip(each), "id long") for each in (ids, wanted))
+    possible, rest = ([row.id for row in part.collect()] for part in sieve(rows, keys, words))
+    assert sorted(possible + rest, key=str) == sorted(ids, key=str)
+    assert not set(wanted) & set(rest) and len(possible) <= most
