@@ -55,7 +55,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 def repeated_windows(
     data: np.ndarray, borders: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Judge the window of ``length`` bytes at each position, if it lies inside one text.
+    """Judge the window of ``length`` symbols at each position, if it lies inside one text.
 
     Returns:
         Whether it also starts elsewhere, and whether it is the one that stands for all its equals.

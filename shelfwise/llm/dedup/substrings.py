@@ -13,6 +13,9 @@ are dealt to shards by their content, and the difference-cover algorithm sorts e
    longer seeds. At the last level a seed is the whole window, so every shard is small.
 
 Hashes only route windows. Whether they repeat is always decided on their bytes.
+
+The same steps find repeated passages, with words in the place of bytes. Every row says in which
+``unit`` it is searched, so both searches share their jobs.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.dedup.cutting import cut_out
 from shelfwise.llm.dedup.difference_cover import repeated_windows
+from shelfwise.llm.dedup.units import ByteUnits, WordUnits
 from shelfwise.llm.support import arrays
 from shelfwise.llm.support.batches import (
     Batches,
@@ -41,16 +45,18 @@ from shelfwise.llm.support.batches import (
 from shelfwise.llm.support.corpus import KEY, keyed
 from shelfwise.llm.support.scale import broadcast_if_small, join_in_lanes
 from shelfwise.llm.support.scratch import Scratch, stored
-from shelfwise.llm.support.words import span_hashes
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
 MAX_SHARD_BYTES = 1 << 20
 SEGMENT_WINDOWS = 1 << 20
 
-# A piece of text is known by its document and the byte at which it begins there.
-_PLACE = (*KEY, "origin")
-_PLACE_SCHEMA = "doc_key long, text_hash long, origin int"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+# A piece of text is known by its document, its unit and the byte at which it begins there.
+_SOURCE = (*KEY, "unit")
+_PLACE = (*_SOURCE, "origin")
+_PLACE_SCHEMA = "doc_key long, text_hash long, unit int, origin int"
+_SPANS = "array<struct<start:long,end:long>>"
+_RESULT = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
 
 # Arrays over this much text stay in the processor's cache.
 _CACHED_BYTES = 64 << 10
@@ -59,15 +65,16 @@ _REGION_BITS = 16
 
 @dataclass(frozen=True)
 class _Level:
-    """How windows of ``length`` bytes are dealt out: each picks one of ``choices`` seeds."""
+    """How windows of ``length`` units are dealt out: each picks one of ``choices`` seeds."""
 
+    units: type[ByteUnits | WordUnits]
     length: int
     choices: int
     max_shard_bytes: int
     is_first: bool = True
 
     @property
-    def seed_bytes(self) -> int:
+    def seed_length(self) -> int:
         return self.length - self.choices + 1
 
     @property
@@ -84,6 +91,7 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     max_shard_bytes: int = MAX_SHARD_BYTES,
     segment_windows: int = SEGMENT_WINDOWS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte of any ``min_bytes`` string that also starts somewhere else.
 
@@ -98,20 +106,37 @@ def remove_repeats(
         max_shard_bytes: How much text one task sorts at a time. The result doesn't depend on it.
         segment_windows: A long text is searched in overlapping segments of so many windows, which
             bounds the memory of a task. The result doesn't depend on this either.
+        passage_words: Also report every run of so many words that starts somewhere else too, even
+            if it has too few bytes to be removed. Words lie between ASCII white space, and the
+            case of A-Z doesn't count. This takes a second search and removes nothing more.
 
     Returns:
         ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive ``end``),
-        and ``kept``: the remaining bytes, whose cuts may fall inside a character.
+        and ``kept``: the remaining bytes, whose cuts may fall inside a character. With
+        ``passage_words`` also ``passages``: the maximal byte ranges of the input in such runs.
     """
     if min_bytes < 2:
         raise ValueError("A repeat is at least two bytes long")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("A passage is at least two words long")
     corpus = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    level = _Level(min_bytes, 2 * min_bytes // 3, max_shard_bytes)
+    levels = {"spans": _Level(ByteUnits, min_bytes, 2 * min_bytes // 3, max_shard_bytes)}
+    segments, schema = _segments(corpus, min_bytes, segment_windows), _RESULT
+    if passage_words is not None:
+        choices = 2 * passage_words // 3
+        levels["passages"] = _Level(WordUnits, passage_words, choices, max_shard_bytes)
+        split = partial(_word_segments, length=passage_words, windows=segment_windows)
+        segments = segments.union(map_batches(corpus, split, f"{_PLACE_SCHEMA}, text binary"))
+        schema += f", passages {_SPANS}"
     with Scratch(docs.sparkSession) as scratch:
-        found = _repeats(_segments(corpus, min_bytes, segment_windows), level, scratch)
+        found = _repeats(segments, list(levels.values()), scratch)
         span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")))
-        spans = stored(found.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
-    return map_batches(corpus.join(spans, list(KEY), "left").drop(*KEY), _remove, _RESULT)
+        collected = (
+            F.collect_set(F.when(F.col("unit") == level.units.CODE, span)).alias(name)
+            for name, level in levels.items()
+        )
+        spans = stored(found.groupBy(*KEY).agg(*collected))
+    return map_batches(corpus.join(spans, list(KEY), "left").drop(*KEY), _remove, schema)
 
 
 def _segments(corpus: DataFrame, length: int, windows: int) -> DataFrame:
@@ -119,52 +144,73 @@ def _segments(corpus: DataFrame, length: int, windows: int) -> DataFrame:
     last_window = F.octet_length("text") - length
     origins = F.explode(F.sequence(F.lit(0), last_window, F.lit(windows)))
     part = F.substring("text", F.col("origin") + 1, windows + length - 1).alias("text")
-    return corpus.where(last_window >= 0).withColumn("origin", origins).select(*_PLACE, part)
+    place = {"unit": F.lit(ByteUnits.CODE), "origin": origins}
+    return corpus.where(last_window >= 0).withColumns(place).select(*_PLACE, part)
+
+
+def _word_segments(batches: Batches, length: int, windows: int) -> Iterator[Columns]:
+    """Like ``_segments``, for windows of ``length`` words."""
+    for batch in portions(batches, max_bytes=4 * _CACHED_BYTES):
+        units = WordUnits(batch["text"])
+        counts = np.maximum((np.diff(units.offsets) - length) // windows + 1, 0)
+        rows = arrays.owners(counts)
+        starts = units.offsets[rows] + arrays.ranges(0, counts) * windows
+        ends = np.minimum(starts + windows + length - 1, units.offsets[rows + 1])
+        starts, ends = units.in_bytes(starts, ends)
+        yield (
+            *batch.select(KEY).take(rows).columns,
+            np.full(len(rows), WordUnits.CODE),
+            starts - units.borders[rows],
+            excerpts(units.data, starts, ends),
+        )
 
 
-def _repeats(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
+def _repeats(texts: DataFrame, levels: list[_Level], scratch: Scratch) -> DataFrame:
     """Ranges, each counted from its ``origin``, that cover exactly the repeated windows."""
-    pieces = _deal_to_shards(texts, level, scratch)
-    content = ["shard", "digest"]
+    pieces = _deal_to_shards(texts, levels, scratch)
+    content = ["unit", "shard", "digest"]
     # Of identical pieces, any one stands for all.
     distinct = scratch.store(
         pieces.groupBy(*content, "text").agg(
-            F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
+            F.count("*").alias("copies"), *(F.first(name).alias(name) for name in (*KEY, "origin"))
         )
     )
     twins = distinct.where(F.col("copies") > 1).select(*content, "copies")
     found = join_in_lanes(pieces.drop("text"), twins, content, "copies", _PLACE).select(
         *_PLACE, F.lit(0).alias("start"), F.col("size").alias("end")
     )
-    needed = F.ceil(F.sum(F.octet_length("text")) / level.max_shard_bytes)
-    sizes = distinct.groupBy("shard").agg(needed.alias("chunks"))
-    oversized = scratch.store(sizes.where((F.col("chunks") > 1) & F.lit(level.choices > 1)))
+    needed = F.ceil(F.sum(F.octet_length("text")) / levels[0].max_shard_bytes)
+    sizes = distinct.groupBy("unit", "shard").agg(needed.alias("chunks"))
+    divisible = F.col("unit").isin([level.units.CODE for level in levels if level.choices > 1])
+    oversized = scratch.store(sizes.where((F.col("chunks") > 1) & divisible))
     chunks = (
-        distinct.join(broadcast_if_small(oversized), "shard", "left")
+        distinct.join(broadcast_if_small(oversized), ["unit", "shard"], "left")
         .fillna({"chunks": 1})
         .withColumn("chunk", F.xxhash64("shard", F.pmod(F.xxhash64("digest"), F.col("chunks"))))
-        .drop(*content)
+        .drop("shard", "digest")
         .repartition("chunk")
         .sortWithinPartitions("chunk")
     )
     schema = f"{_PLACE_SCHEMA}, start int, end int, text binary"
-    judged = scratch.store(map_batches(chunks, partial(_sort_chunks, length=level.length), schema))
+    judged = scratch.store(map_batches(chunks, partial(_sort_chunks, levels=levels), schema))
     found = found.union(judged.where(F.col("text").isNull()).drop("text"))
     if oversized.isEmpty():
         return found
     passed_on = judged.where(F.col("text").isNotNull())
-    passed_on = passed_on.select(*KEY, (F.col("origin") + F.col("start")).alias("origin"), "text")
-    return found.union(_repeats(passed_on, level.finer(), scratch))
+    origin = (F.col("origin") + F.col("start")).alias("origin")
+    finer = [level.finer() for level in levels]
+    return found.union(_repeats(passed_on.select(*_SOURCE, origin, "text"), finer, scratch))
 
 
-def _deal_to_shards(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
+def _deal_to_shards(texts: DataFrame, levels: list[_Level], scratch: Scratch) -> DataFrame:
     """The pieces that hold all windows with a shared seed, each under its ``shard``."""
     # At first a seed follows one region that has it. Long copied stretches then stay in one piece.
-    region = F.xxhash64("text_hash", F.shiftright(F.col("origin") + F.col("start"), _REGION_BITS))
-    shard = F.min(region if level.is_first else F.col("seed")).alias("shard")
+    stretch = F.shiftright(F.col("origin") + F.col("start"), _REGION_BITS)
+    region = F.xxhash64("text_hash", "unit", stretch)
+    shard = F.min(region if levels[0].is_first else F.col("seed")).alias("shard")
     with Scratch(texts.sparkSession) as own:
         schema = f"{_PLACE_SCHEMA}, start int, end int, seed long, sites int"
-        runs = own.store(map_batches(texts, partial(_seed_runs, level=level), schema))
+        runs = own.store(map_batches(texts, partial(_seed_runs, levels=levels), schema))
         counted = runs.groupBy("seed").agg(F.sum("sites").alias("count"), shard)
         shared = own.store(counted.where(F.col("count") > 1))
         wanted = own.store(
@@ -173,31 +219,38 @@ def _deal_to_shards(texts: DataFrame, level: _Level, scratch: Scratch) -> DataFr
             .agg(F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("runs"))
         )
         schema = f"{_PLACE_SCHEMA}, shard long, text binary"
-        pieces = map_batches(texts.join(wanted, list(_PLACE)), partial(_cut, level=level), schema)
+        cut = partial(_cut, levels=levels)
+        pieces = map_batches(texts.join(wanted, list(_PLACE)), cut, schema)
         digest = F.unhex(F.sha2("text", 256))
         return scratch.store(pieces.withColumns({"digest": digest, "size": F.octet_length("text")}))
 
 
-def _seed_runs(batches: Batches, level: _Level) -> Iterator[Columns]:
+def _by_unit(batches: Batches, levels: list[_Level]) -> Iterator[tuple[pa.RecordBatch, _Level]]:
+    """The rows of each batch that have the same unit, with the level for that unit."""
+    for batch in batches:
+        for level in levels:
+            if (chosen := batch["unit"].to_numpy() == level.units.CODE).any():
+                yield batch if chosen.all() else batch.filter(chosen), level
+
+
+def _seed_runs(batches: Batches, levels: list[_Level]) -> Iterator[Columns]:
     """Runs of windows with the same seed, and at how many ``sites`` that seed begins in each."""
-    for batch in portions(batches, max_bytes=4 * _CACHED_BYTES):
-        data, borders = unpack(batch["text"])
-        grams = arrays.eight_bytes(np.append(data, np.zeros(7, np.uint8)))
-        grams = grams << np.uint64(64 - 8 * min(level.seed_bytes, 8))
-        picks = arrays.minimizers(grams * arrays.GOLDEN_RATIO, level.choices)
+    for batch, level in _by_unit(portions(batches, max_bytes=4 * _CACHED_BYTES), levels):
+        units = level.units(batch["text"])
+        picks = arrays.minimizers(units.ranks(level.seed_length), level.choices)
         heads = arrays.run_heads(picks)
-        heads[borders[:-1]] = True
+        heads[units.offsets[:-1]] = True
 
         edges = arrays.run_offsets(heads)
-        rows = np.searchsorted(borders, edges[:-1], "right") - 1
-        ends = np.minimum(edges[1:], borders[rows + 1] - level.length + 1)
+        rows = np.searchsorted(units.offsets, edges[:-1], "right") - 1
+        ends = np.minimum(edges[1:], units.offsets[rows + 1] - level.length + 1)
         whole = edges[:-1] < ends
         rows, starts, ends = rows[whole], edges[:-1][whole], ends[whole]
-        seeds = span_hashes(data, picks[starts], np.full(len(starts), level.seed_bytes))
+        seeds = units.hashes(picks[starts], level.seed_length)
 
         runs = arrays.run_offsets(arrays.run_heads(rows, seeds))
         first, last = runs[:-1], runs[1:] - 1
-        shift = borders[rows[first]]
+        shift = units.offsets[rows[first]]
         yield (
             *batch.select(_PLACE).take(rows[first]).columns,
             starts[first] - shift,
@@ -207,10 +260,10 @@ def _seed_runs(batches: Batches, level: _Level) -> Iterator[Columns]:
         )
 
 
-def _cut(batches: Batches, level: _Level) -> Iterator[Columns]:
+def _cut(batches: Batches, levels: list[_Level]) -> Iterator[Columns]:
     """Join neighbouring runs of one shard, and cut out their text in pieces of a bounded size."""
-    for batch in portions(batches, max_bytes=_CACHED_BYTES):
-        data, borders = unpack(batch["text"])
+    for batch, level in _by_unit(portions(batches, max_bytes=_CACHED_BYTES), levels):
+        units = level.units(batch["text"])
         rows, starts, ends, shards = flattened(batch["runs"], "start", "end", "shard")
         heads = arrays.run_heads(rows, shards)
         heads[1:] |= starts[1:] != ends[:-1]
@@ -221,29 +274,33 @@ def _cut(batches: Batches, level: _Level) -> Iterator[Columns]:
         rows = rows[heads][runs]
         starts = starts[runs] + arrays.ranges(0, counts) * level.piece_windows
         ends = np.minimum(ends[runs], starts + level.piece_windows) + level.length - 1
+        starts, ends = units.in_bytes(units.offsets[rows] + starts, units.offsets[rows] + ends)
         yield (
-            *batch.select(KEY).take(rows).columns,
-            batch["origin"].to_numpy()[rows] + starts,
+            *batch.select(_SOURCE).take(rows).columns,
+            batch["origin"].to_numpy()[rows] + starts - units.borders[rows],
             shards[heads][runs],
-            excerpts(data, borders[rows] + starts, borders[rows] + ends),
+            excerpts(units.data, starts, ends),
         )
 
 
-def _sort_chunks(batches: Batches, length: int) -> Iterator[Columns]:
+def _sort_chunks(batches: Batches, levels: list[_Level]) -> Iterator[Columns]:
     """The repeated ranges of each chunk, without a text, and the ranges to pass on, with theirs.
 
     Small chunks share a suffix array.
     """
-    for batch in whole_groups(portions(batches, max_bytes=_CACHED_BYTES), ["chunk"]):
+    whole_chunks = whole_groups(portions(batches, max_bytes=_CACHED_BYTES), ["chunk"])
+    for batch, level in _by_unit(whole_chunks, levels):
         chunk, chunks, copies = (batch[name].to_numpy() for name in ("chunk", "chunks", "copies"))
         # In a whole shard of pieces that each have a twin, there is nothing more to find.
         batch = batch.filter(np.isin(chunk, chunk[(copies == 1) | (chunks > 1)]))
-        data, borders = unpack(batch["text"])
-        repeated, leads = repeated_windows(data, borders, length)
-        leads &= np.repeat(batch["chunks"].to_numpy() > 1, np.diff(borders))
+        units = level.units(batch["text"])
+        data, borders = units.data, units.borders
+        repeated, leads = repeated_windows(units.symbols(), units.offsets, level.length)
+        leads &= np.repeat(batch["chunks"].to_numpy() > 1, np.diff(units.offsets))
         for marks in (repeated, leads):
             starts, ends = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
-            rows, ends = np.searchsorted(borders, starts, "right") - 1, ends + length - 1
+            starts, ends = units.in_bytes(starts, ends + level.length - 1)
+            rows = np.searchsorted(borders, starts, "right") - 1
             text = excerpts(data, starts, ends) if marks is leads else pa.nulls(len(rows))
             places = batch.select(_PLACE).take(rows).columns
             yield *places, starts - borders[rows], ends - borders[rows], text
@@ -251,10 +308,17 @@ def _sort_chunks(batches: Batches, length: int) -> Iterator[Columns]:
 
 def _remove(batches: Batches) -> Iterator[Columns]:
     for batch in portions(batches):
-        rows, starts, ends = arrays.merge_intervals(*flattened(batch["spans"], "start", "end"))
+        spans = _merged(batch["spans"])
+        passages = [_merged(batch["passages"])] if "passages" in batch.schema.names else []
         yield (
             batch["doc_id"],
             np.diff(unpack(batch["text"])[1]),
-            nested(np.bincount(rows, minlength=len(batch)), start=starts, end=ends),
-            cut_out(batch["text"], rows, starts, ends),
+            spans,
+            cut_out(batch["text"], *flattened(spans, "start", "end")),
+            *passages,
         )
+
+
+def _merged(spans: pa.Array) -> pa.Array:
+    rows, starts, ends = arrays.merge_intervals(*flattened(spans, "start", "end"))
+    return nested(np.bincount(rows, minlength=len(spans)), start=starts, end=ends)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.dedup.exact import exact_duplicates
 from shelfwise.llm.dedup.passages import remove_copied_passages
 from shelfwise.llm.dedup.simhash import near_duplicates
-from shelfwise.llm.dedup.substrings import remove_repeats
+from shelfwise.llm.dedup.substrings import PASSAGE_WORDS, remove_repeats
 from shelfwise.llm.language.identify import identify_languages, train_languages
 from shelfwise.llm.leaks.decontamination import contamination, find_leaks
 from shelfwise.llm.ngrams.model import train_and_score
@@ -98,16 +98,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of each document lie in long repeats, and a digest of what is left."""
+    """How many bytes of each document lie in long repeats, and a digest of what is left.
+
+    Repeated passages of over 50 words are counted too, also those with too few bytes to be removed.
+    """
+    docs = spread(read_documents(spark, data_dir))
     zero = F.lit(0).cast("long")
     removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(spread(read_documents(spark, data_dir))).select(
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("spans") > 0).alias("has_repeat"),
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

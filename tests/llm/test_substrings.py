@@ -95,3 +95,80 @@ def test_the_summary_flags_the_documents_that_lost_a_repeat(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     flags = suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "has_repeat")
     assert dict(flags.collect()) == {1: True, 2: True, 3: False, 4: False}
+
+
+def expected_passages(rows, length):
+    words = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for _, text in rows]
+    windows = [
+        [of_text[at : at + length] for at in range(len(of_text) - length + 1)] for of_text in words
+    ]
+
+    def spelled(window):
+        return b" ".join(word[0] for word in window)
+
+    counts = Counter(spelled(window) for of_text in windows for window in of_text)
+    result = Counter()
+    for (doc_id, text), of_text in zip(rows, windows):
+        covered = np.zeros(len((text or "").encode()), bool)
+        for window in of_text:
+            if counts[spelled(window)] > 1:
+                covered[window[0].start() : window[-1].end()] = True
+        result[doc_id, tuple(match.span() for match in re.finditer(b"\1+", covered.tobytes()))] += 1
+    return result
+
+
+def found_passages(result):
+    return Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in result.collect())
+
+
+def test_the_summary_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    passage, phrase = prose("passage", 51), prose("phrase", 50)
+    assert len(passage) < 390 and len(phrase) < 390
+    texts = [f"a {passage} b", f"c {passage} d", f"e {phrase} f", f"g {phrase} h", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(suffix_array_dedup(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in rows] == [0] * 5
+    assert [row.n_passages for row in rows] == [1, 1, 0, 0, 0]
+    assert [row.has_repeated_passage for row in rows] == [True, True, False, False, False]
+
+
+def test_passages_are_found_by_their_words_and_remove_nothing(spark):
+    passage, other, page = prose("passage", 51), prose("other", 60), prose("page", 4000, "aéz")
+    rows = [
+        (1, passage),
+        (2, "é " + passage.upper().replace(" ", " \n\t")),
+        (3, f"x{passage}"),
+        (4, other),
+        (5, " ".join(other.split()[:30])),
+        (6, " ".join(other.split()[30:])),
+        (7, "y " * 51),
+        (8, "z " * 52),
+        (9, "a b c " * 5000),
+        (10, page),
+        (11, edited(page, 70)),
+        *odd_rows(),
+    ]
+    result = remove_repeats(table(spark, rows), passage_words=51)
+    passages = found_passages(result)
+    assert passages == expected_passages(rows, 51)
+    assert found(result) == expected(rows, 400)
+    spans = dict(passages.keys())
+    assert [spans[no] for no in (1, 3, 4, 7, 8)] == [((0, len(passage)),), (), (), (), ((0, 103),)]
+
+
+def test_passages_in_oversized_shards_and_across_segments(spark):
+    draw = random.Random(0)
+
+    def noise():
+        return " ".join(draw.choices(["a", "bb"], k=draw.randint(0, 50)))
+
+    rows = [(no, " ".join([noise(), *[prose("hot", 15)] * (no % 3), noise()])) for no in range(90)]
+    result = remove_repeats(
+        table(spark, rows), max_shard_bytes=200, segment_windows=16, passage_words=24
+    )
+    assert found_passages(result) == expected_passages(rows, 24)
+
+
+def test_passages_of_an_empty_table(spark):
+    assert remove_repeats(table(spark, []), passage_words=51).collect() == []
