stream_demand_surges: reuse a batch instead of reading it back

Symptom: Each micro-batch stored its sales, read them back to find alerts, and counted its heavy items twice.
Evidence: On 0.05 GB (6,996,449 invoice lines) the job read 8,943,591 rows in 99 stages, and its shuffles wrote 248 MB and read 251 MB.
Fix: Sum the batch once into a checkpoint, look up earlier sales before storing it, and take its own rows from the cached join; a batch delivered again after a stop still counts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 1006 s, shuffle 2.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.26 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 270 -> 235 MB; at 6 GB of input CPU 4578 -> 3564 s, shuffle 18.96 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 5.83 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1565 -> 701 s, shuffle 2.57 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 270 -> 218 MB.

@@ -13,7 +13,7 @@ from shelfwise.operators.frames import add_up, keep_prefix, require_present
 from shelfwise.operators.ordered import running_sum
 from shelfwise.operators.period import Period
 from shelfwise.operators.skew import KeySet, salted_join
-from shelfwise.session import cached
+from shelfwise.session import cached, materialize
 from shelfwise.state import Feed
 from shelfwise.streaming.job import StreamJob
 
@@ -91,23 +91,33 @@ class DemandSurges(StreamJob):
         self.watched.upsert("load", limits.where(F.col("reorder_qty") > 0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sold = (
+        sold = materialize(
             require_present(batch, "item", "invoice_ts")
             .where(finite(F.col("quantity")) > 0)
             .groupBy("item", month_bucket(F.col("invoice_ts")).alias("month"), "invoice_ts")
             .agg(exact_sum(F.col("quantity")).alias("quantity"))
         )
-        with cached(sold):
-            self.instants.upsert(batch_id, salted_join(sold, self.watched.read(), "item", "inner"))
-            with cached(self.instants.lookup(KeySet(sold.select("item", "month")))) as touched:
-                self.alerts.upsert(batch_id, find_surges(touched))
+        # Earlier sales are looked up before the batch is stored, so that it isn't read back.
+        if applied := self.instants.batch_count():
+            touched = self.instants.lookup(KeySet(sold.select("item", "month")))
+        else:
+            touched = self.instants.read()
+        with cached(salted_join(sold, self.watched.read(), "item", "inner")) as fresh:
+            self.instants.upsert(batch_id, fresh)
+            # A batch that was stored just before a stop is among the earlier sales already.
+            if self.instants.batch_count() > applied:
+                touched = touched.unionByName(fresh)
+            self.alerts.upsert(batch_id, find_surges(touched))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
 def find_surges(instants: DataFrame) -> DataFrame:
-    """The item months whose sales per instant add up to more than ``reorder_qty``, and when."""
+    """The item months whose sales per instant add up to more than ``reorder_qty``, and when.
+
+    An instant may have several rows. No quantity is negative, so their order doesn't matter.
+    """
     by_minute = minute_number(F.col("invoice_ts"))
     keys = ["item", "month"]
     running = running_sum(instants, keys, "invoice_ts", by_minute, so_far=F.col("quantity"))

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.jobs import all_jobs
 from shelfwise.sources import files
 from shelfwise.sources.folders import follow_input
+from shelfwise.sources.keyed_table import KeyedTable
 from shelfwise.specs import spec_sql
-from shelfwise.streaming.reordering import stream_demand_surges
+from shelfwise.streaming.reordering import DemandSurges, stream_demand_surges
 from shelfwise.streaming.sales_totals import SlidingDemand, stream_monthly_sales
 from shelfwise.streaming.stock import stream_current_stock, stream_stockout_spells
 from shelfwise.streaming.supply import stream_quote_workbooks
@@ -97,6 +98,36 @@ def test_alert_is_stored_at_once_and_corrected_by_a_late_line(spark, tmp_path):
     assert rows_of(alerts) == [("a", date(2024, 6, 1), 6, 7.5, at("2024-06-10"))]
 
 
+def sales_lines(spark, *rows):
+    return spark.createDataFrame(rows, "item string, invoice_ts timestamp_ntz, quantity double")
+
+
+def test_alerts_do_not_read_back_the_batch_just_stored(spark, tmp_path, monkeypatch):
+    job, scan, read = DemandSurges(spark, str(tmp_path)), KeyedTable._scan, []
+
+    def record(table, commits):
+        read.extend(commit.batch for commit in commits if table is job.instants)
+        return scan(table, commits)
+
+    monkeypatch.setattr(KeyedTable, "_scan", record)
+    job.load(sales_lines(spark, line("a", "2024-01-05", 2.0)))
+    for batch_id in range(2):
+        job.apply(sales_lines(spark, line("a", "2024-06-10", 4.0)), batch_id)
+    assert rows_of(job.result()) == [("a", date(2024, 6, 1), 6, 8, at("2024-06-10"))]
+    assert read == ["0"]
+
+
+def test_alerts_count_repeats_but_no_odd_line_or_redelivered_batch(spark, tmp_path):
+    job = DemandSurges(spark, str(tmp_path))
+    job.load(sales_lines(spark, line("", "2024-01-05", 2.0), line(None, "2024-01-05", 1.0)))
+    odd = [line(None, "2024-06-01", 9.0), line("", None, 9.0), line("new", "2024-06-01", 9.0)]
+    odd += [line("", "2024-06-01", value) for value in (None, float("nan"), float("inf"), -9.0)]
+    lines = sales_lines(spark, *odd, *[line("", "2024-06-10", 3.5)] * 2)
+    for batch_id, batch in [(0, sales_lines(spark)), (1, lines), (1, lines)]:
+        job.apply(batch, batch_id)
+    assert rows_of(job.result()) == [("", date(2024, 6, 1), 6, 7, at("2024-06-10"))]
+
+
 def test_incomplete_lines_are_quarantined(spark, tmp_path):
     landing = Landing(tmp_path, "invoice_recent")
     landing.add(line("a", "2024-06-10", 1), line(None, "2024-06-10", 2), line("a", None, 3))
