items_sold_together: shuffle most lines once before pairing

Symptom: Invoice lines went through four shuffles before any pair was formed: to drop repeats, size the baskets, number the items and gather the baskets.
Evidence: On 0.05 GB, shuffles wrote 384 MB and read 385 MB; those four took 215 MB and the partner lists 145 MB; a task peaked at 219 MB.
Fix: Drop repeats while gathering a basket (large baskets lose theirs first), and number items by sales rank, so the lists hold ints and a broadcast of at most 50,000 best sellers spares their lines the salted join.
Effect: at 1 GB of input CPU 1559 -> 1022 s, shuffle 4.47 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 405 -> 237 MB; at 6 GB of input CPU 6400 -> 5887 s, shuffle 31.06 -> 18.20 GB, spill 0.00 -> 0.12 GB, read 4.90 -> 2.45 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 740 -> 909 MB; with hot keys, at 1 GB of input CPU 1162 -> 1218 s, shuffle 3.25 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 371 -> 218 MB.

@@ -78,7 +78,7 @@ class KeySet:
         return salted_join(rows, self._keys, self._keys.columns, "inner")
 
 
-def deal(df: DataFrame, keys: Sequence[str], rows: int, rows_per_task: int) -> DataFrame:
+def deal(df: DataFrame, keys: Sequence[Column | str], rows: int, rows_per_task: int) -> DataFrame:
     """Partition by ``keys`` for a step that holds ``rows`` rows, in as many tasks as that needs.
 
     Spark merges small shuffle partitions, but never splits those of an aggregation or a window.

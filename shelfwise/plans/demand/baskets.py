@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import finite
+from shelfwise.functions.numbers import finite, or_zero
 from shelfwise.inputs import Inputs
 from shelfwise.operators.frames import require_present
+from shelfwise.operators.ordered import cumulative_ranking
 from shelfwise.operators.skew import GROUPS_PER_TASK, MAX_BROADCAST_KEYS, deal, salted_join
 from shelfwise.session import materialize
 
 MIN_BASKETS = 5
 TILE_ITEMS = 256
 LANE_BASKETS = 20_000
+BROADCAST_ITEMS = 50_000
 
 _MASK_BITS = 63
 
@@ -21,8 +23,9 @@ def frequent_pairs(
     min_baskets: int = MIN_BASKETS,
     tile_items: int = TILE_ITEMS,
     lane_baskets: int = LANE_BASKETS,
+    broadcast_items: int = BROADCAST_ITEMS,
 ) -> DataFrame:
-    """The item pairs that share at least ``min_baskets``, from distinct ``(basket, item)`` rows.
+    """The item pairs that share at least ``min_baskets``, from ``(basket, item)`` rows.
 
     Every basket counts, but the few largest are never paired out, in case a placeholder number has
     gathered much of the catalogue. They are fewer than ``min_baskets``, so each frequent pair also
@@ -30,18 +33,20 @@ def frequent_pairs(
 
     Pairs are not shuffled. An item goes to its task with a list of its partners' numbers, and rare
     pairs are dropped there. One in over ``lane_baskets`` baskets is counted in several lanes.
+
+    Rows may repeat. Most repeats show only once a basket is gathered. They are counted as the
+    item's pair with itself, and taken off its number of lines at the end.
     """
-    baskets = materialize(baskets)
-    sizes = materialize(baskets.groupBy("basket").count())
+    baskets, sizes = _sized(baskets, tile_items)
     ranked = sizes.orderBy(F.desc("count"), "basket").limit(min(min_baskets - 1, _MASK_BITS))
     bit = F.lit(0).cast("long")
     for place, row in enumerate(ranked.collect()):
         bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
 
-    per_item = baskets.groupBy("item").agg(F.count("*").alias("count"), F.sum(bit).alias("mask"))
-    items = per_item.where(F.col("count") >= min_baskets)
-    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
-    members = salted_join(baskets.where(bit == 0), items, "item", "inner", sizes=items)
+    lines = F.count_if(bit == 0) + F.bit_count(F.bit_or(bit))
+    per_item = baskets.groupBy("item").agg(lines.alias("count"), F.bit_or(bit).alias("mask"))
+    items = _numbered(per_item.where(F.col("count") >= min_baskets))
+    members = _with_items(baskets.where(bit == 0), items, broadcast_items)
     lanes = F.ceil(F.col("count") / lane_baskets).cast("int").alias("lanes")
     members = members.select("basket", "id", lanes, F.bit_count("mask").alias("unpaired"))
 
@@ -49,23 +54,29 @@ def frequent_pairs(
     totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size * (size - 1) / 2)).first()
     all_baskets, all_members, all_pairs = (int(total or 0) for total in totals)
     lists = _partners(members, sizes, tile_items, all_members)
-    may_be_frequent = (F.col("lanes") > 1) | (F.col("count") + F.col("unpaired") >= min_baskets)
-    pairs = (
-        deal(lists, ["a", "lane"], all_pairs, GROUPS_PER_TASK)
-        .withColumn("b", F.explode("partners"))
+    member, partners = F.col("ids")[0], F.slice("ids", 2, F.size("ids"))
+    needed = (F.col("a") == F.col("b")) | (F.col("count") + F.col("unpaired") >= min_baskets)
+    pairs = materialize(
+        deal(lists, [member, "lane"], all_pairs, GROUPS_PER_TASK)
+        .withColumn("a", member)
+        .withColumn("b", F.explode(partners))
         .groupBy("a", "b", "lane", "lanes", "unpaired")
         .count()
-        .where(may_be_frequent)
+        .where(needed | (F.col("lanes") > 1))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("count"), F.max("unpaired").alias("unpaired"))
-        .where(F.col("count") + F.col("unpaired") >= min_baskets)
+        .where(needed)
     )
 
-    named = items.select("id", F.struct("item", "count", "mask"))
+    repeats = pairs.where("a = b").selectExpr("a AS id", "count AS repeats")
+    holding = (F.col("count") - or_zero("repeats")).alias("baskets")
+    details = F.struct("item", holding, "mask")
+    named = materialize(items.join(repeats, "id", "left").select("id", details))
     in_largest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     together, left, right = F.col("together"), F.col("baskets_a"), F.col("baskets_b")
     return (
-        pairs.join(named.toDF("a", "one"), "a")
+        pairs.where("a != b")
+        .join(named.toDF("a", "one"), "a")
         .join(named.toDF("b", "other"), "b")
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "count")
         .select("a.*", "b.*", "count")
@@ -91,37 +102,78 @@ def items_sold_together(
     sold = Inputs(spark, data_dir).period_sales().where(finite(F.col("quantity")) > 0)
     lines = require_present(sold, "invoice_no", "item")
     lines = lines.select(F.col("invoice_no").alias("basket"), "item")
-    baskets = deal(lines, lines.columns, lines.count(), GROUPS_PER_TASK).distinct()
-    return frequent_pairs(baskets, min_baskets)
+    return frequent_pairs(lines, min_baskets)
 
 
-def _partners(members: DataFrame, sizes: DataFrame, tile_items: int, rows: int) -> DataFrame:
-    """Each member ``a`` of a basket with the ``partners`` after it. Best sellers come last.
+def _sized(lines: DataFrame, tile_items: int) -> tuple[DataFrame, DataFrame]:
+    """The lines without the repeats in large baskets, and each basket's ``count`` of lines left.
 
-    A large basket is cut into tiles.
+    Only those repeats are worth a shuffle of their own, since they would multiply a basket's tiles.
     """
-    large = sizes.where(F.col("count") > tile_items)
-    chunks = F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1))
+    lines = materialize(lines)
+    counts = materialize(lines.groupBy("basket").count())
+    is_large = F.col("basket").isNotNull() & (F.col("count") > tile_items)
+    large_counts = materialize(counts.where(is_large))
+    marked = _with_count(lines, large_counts)
+    small = marked.where(F.col("count").isNull()).drop("count")
+    large = require_present(marked, "count").drop("count")
+    rows = large_counts.agg(F.sum("count")).first()[0] or 0
+    large = materialize(deal(large, large.columns, rows, GROUPS_PER_TASK).distinct())
+    sizes = counts.where(~is_large).unionByName(materialize(large.groupBy("basket").count()))
+    return small.unionByName(large), sizes
+
+
+def _with_count(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the ``count`` of the baskets listed in ``large``; null for all others."""
     if large.count() <= MAX_BROADCAST_KEYS:
-        sized = members.join(F.broadcast(large), "basket", "left")
-    else:
-        sized = salted_join(members, large, "basket", sizes=large)
+        return rows.join(F.broadcast(large), "basket", "left")
+    return salted_join(rows, large, "basket", sizes=large)
+
+
+def _numbered(items: DataFrame) -> DataFrame:
+    """Add each item's place by ``count`` as its ``id``, which is shorter than its text."""
+    items = materialize(items)
+    place = F.col("place").cast("int" if items.count() < 2**31 else "long")
+    ranked = cumulative_ranking(items, "count", [F.desc("count"), "item"])
+    return materialize(ranked.select(*items.columns, place.alias("id")))
+
+
+def _with_items(lines: DataFrame, items: DataFrame, broadcast_items: int) -> DataFrame:
+    """Join lines to their items. Only those outside a fixed number of best sellers are shuffled."""
+    best = F.broadcast(items.where(F.col("id") <= broadcast_items))
+    rest = items.where(F.col("id") > broadcast_items)
+    others = salted_join(lines.join(best, "item", "left_anti"), rest, "item", "inner", sizes=rest)
+    return lines.join(best, "item").unionByName(others)
+
+
+def _partners(members: DataFrame, sizes: DataFrame, tile_items: int, rows: int) -> DataFrame:
+    """The ``ids`` of each member of a basket and of the partners after it. Best sellers come last.
+
+    A large basket is cut into tiles. A repeat has only its own item as a partner.
+    """
+    sized = _with_count(members, sizes.where(F.col("count") > tile_items))
+    own, tile = F.pmod(F.xxhash64("id"), "chunks"), ["basket", "chunks", "row", "column"]
     placed = (
-        sized.withColumn("own", F.pmod(F.xxhash64("id"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        sized.withColumn("chunks", F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
+        .select("id", *tile, "lanes", "unpaired")
     )
-    tile = ["basket", "row", "column"]
-    in_order = F.sort_array(F.collect_list(F.struct("lanes", "id", "unpaired", "own")))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "lanes", "unpaired")), asc=False)
     tiles = deal(placed, tile, rows, GROUPS_PER_TASK).groupBy(*tile).agg(in_order.alias("members"))
 
-    later = F.slice("members", F.col("place") + 2, F.size("members"))
-    across = F.filter(later, lambda other: other["own"] != F.col("own"))
-    partners = F.when(F.col("row") == F.col("column"), later["id"]).otherwise(across["id"])
+    later = F.slice("ids", F.col("place") + 2, F.size("ids"))
+    across = F.filter(later, lambda other: F.pmod(F.xxhash64(other), "chunks") != own)
+    partners = (
+        F.when(F.col("row") != F.col("column"), across)
+        .when(F.get("ids", F.col("place") + 1) == F.col("id"), F.array("id"))
+        .otherwise(F.array_distinct(later))
+    )
     lane = F.pmod(F.xxhash64("basket"), F.col("lanes")).alias("lane")
     return (
-        tiles.select("*", F.posexplode("members").alias("place", "member"))
-        .select(*tile, "members", "place", "member.*")
-        .where(F.col("place") + 1 < F.size("members"))
-        .select(F.col("id").alias("a"), lane, "lanes", "unpaired", partners.alias("partners"))
+        tiles.withColumn("ids", F.col("members.id"))
+        .select(*tile, "ids", F.posexplode("members").alias("place", "member"))
+        .select(*tile, "ids", "place", "member.*")
+        .where(F.col("place") + 1 < F.size("ids"))
+        .select(lane, "lanes", "unpaired", F.concat(F.array("id"), partners).alias("ids"))
     )

@@ -4,10 +4,26 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from shelfwise.plans.demand.baskets import frequent_pairs
+from shelfwise.session import materialize
 from tests.support.plans import rows_shuffled
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """The intermediate results that were stored on the way to the pairs."""
+    stored = []
+
+    def record(df):
+        stored.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr("shelfwise.plans.demand.baskets.materialize", record)
+    return stored
+
+
 def random_baskets(spark, items, sizes):
     draw = random.Random(0)
     baskets = [sorted(map(str, draw.sample(range(items), size))) for size in sizes]
@@ -17,14 +33,45 @@ def random_baskets(spark, items, sizes):
     return spark.createDataFrame(rows, "basket long, item string"), frequent, len(counts)
 
 
-def test_rare_pairs_are_never_shuffled(spark):
+def test_rare_pairs_are_never_shuffled(spark, steps):
     baskets, frequent, pairs = random_baskets(spark, 1000, [80] * 120)
     found = frequent_pairs(baskets)
     assert frequent and sorted(row[:3] for row in found.collect()) == frequent
-    assert rows_shuffled(found) < pairs / 4
+    assert sum(map(rows_shuffled, [*steps, found])) < pairs / 4
 
 
 def test_pairs_add_up_over_lanes_and_tiles(spark):
     baskets, frequent, _ = random_baskets(spark, 40, [1, 2, 5, 12] * 20)
     found = frequent_pairs(baskets, tile_items=5, lane_baskets=9)
     assert frequent and sorted(row[:3] for row in found.collect()) == frequent
+
+
+def test_lines_are_shuffled_once_into_baskets_and_once_as_lists(spark, steps):
+    session, count = spark.newSession(), 30_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = session.range(count).selectExpr("id div 3 AS basket", "string(id % 30) AS item")
+    found = frequent_pairs(lines)
+    assert len(found.collect()) == 30
+    assert sum(map(rows_shuffled, [*steps, found])) < 2.5 * count
+
+
+@pytest.mark.parametrize(("min_baskets", "broadcast_items"), [(1, 100), (3, 6), (5, 0)])
+def test_repeated_and_incomplete_lines_change_no_count(spark, min_baskets, broadcast_items):
+    draw, items = random.Random(1), ["", " ", "a", "A", "é", *map(str, range(12))]
+    sizes = [1, 2, 4, 4, 9, 30] * 8
+    rows = [(no, item) for no, size in enumerate(sizes) for item in draw.choices(items, k=size)]
+    rows += [(0, None), *[(1, "one basket")] * 200, *[(None, "a"), (None, "")] * 5]
+    holding = {item: {no for no, other in rows if other == item} for item in [*items, "one basket"]}
+    all_baskets, expected = len({no for no, _ in rows}), []
+    for a, b in combinations(sorted(holding), 2):
+        both, left, right = len(holding[a] & holding[b]), len(holding[a]), len(holding[b])
+        if both >= min_baskets:
+            lift = both * all_baskets / (left * right)
+            expected.append((a, b, both, left, right, both / left, both / right, lift))
+    lines = spark.createDataFrame(rows, "basket long, item string")
+    found = frequent_pairs(lines, min_baskets, 4, 9, broadcast_items)
+    assert expected and sorted(map(tuple, found.collect())) == expected
+
+
+def test_no_lines_give_no_pairs(spark):
+    assert frequent_pairs(spark.createDataFrame([], "basket long, item string")).isEmpty()
