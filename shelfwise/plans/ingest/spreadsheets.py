spreadsheet_intake: count a day's items from one row per item and month

Symptom: The control totals shuffled a row of sums for every item and day, just to count each day's distinct items.
Evidence: On 0.05 GB, that step wrote 85 MB in 4.0 million rows; all shuffles wrote 148 MB and read 124 MB; a task peaked at 84 MB.
Fix: In the same scan, sum the lines per day and reduce each item to one row per month that flags its days of sale; count the flags after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3003 -> 2887 s, shuffle 5.16 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 90 -> 99 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 13406 -> 11702 s, shuffle 4.79 -> 1.85 GB, spill 2.77 -> 0.00 GB, read 5.71 -> 5.71 GB, longest task 137 -> 122 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 2893 -> 2841 s, shuffle 4.70 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 100 -> 90 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_RULES, Rules
+from shelfwise.functions.dates import month_bucket
 from shelfwise.functions.numbers import exact_sum
 from shelfwise.inputs import Inputs
 from shelfwise.operators.frames import require_present, stack
@@ -34,11 +35,7 @@ def load_workbooks(
 def intake_totals(loaded: Inputs) -> DataFrame:
     """Control totals: sales per source and day of the period, and each listed order and reject."""
     lines = require_present(filter_window(loaded.sales_by_source(), loaded.period), "item")
-    days = lines.groupBy("source", F.to_date("invoice_ts").cast("string").alias("entry")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("item").alias("item_count"),
-        exact_sum(F.col("quantity")).cast("double").alias("quantity"),
-    )
+    days = _daily_totals(lines)
     lists = {"orders": loaded.table("selected_orders").toDF("entry")}
     if loaded.has("reject_list"):
         lists["rejects"] = loaded.table("reject_list").toDF("entry")
@@ -57,3 +54,33 @@ def spreadsheet_intake(
     names = [name for name in WORKBOOK_HEADERS if name != "reject_list" or inputs.has(name)]
     files = {name: read_files(spark, inputs.location(name), "xlsx") for name in names}
     return intake_totals(load_workbooks(files, f"{output_folder(spark, out_dir)}/tables", rules))
+
+
+def _daily_totals(lines: DataFrame) -> DataFrame:
+    """The rows, distinct items and quantity per source and day, of lines that have an item.
+
+    A distinct count would shuffle a row of sums per item and day. Here each line goes into two
+    groups: its item's month, which only flags the days of sale, and its day, which has the sums.
+    """
+    date, whole_day = F.to_date("invoice_ts"), F.col("item").isNull()
+    groups = (
+        lines.withColumns({"month": month_bucket(date), "day": F.dayofmonth(date) - 1})
+        .withColumn("item", F.explode(F.array("item", F.lit(None))))
+        .groupBy("source", F.when(whole_day, F.col("day")), "month", "item")
+        .agg(
+            F.count_if(whole_day).alias("row_count"),
+            exact_sum(F.when(whole_day, F.col("quantity"))).alias("quantity"),
+            F.expr("bit_or(shiftleft(1, day))").alias("days"),
+        )
+    )
+    return (
+        groups.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", "day") == 1)
+        .groupBy("source", F.date_add("month", "day").alias("entry"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("item").alias("item_count"),
+            F.sum("quantity").cast("double").alias("quantity"),
+        )
+        .withColumn("entry", F.col("entry").cast("string"))
+    )

@@ -7,12 +7,13 @@ import pytest
 
 from shelfwise import Rules
 from shelfwise.inputs import Inputs
-from shelfwise.plans.ingest.spreadsheets import spreadsheet_intake
+from shelfwise.plans.ingest.spreadsheets import intake_totals, spreadsheet_intake
 from shelfwise.plans.replenishment.landed import raw_replenishment_run
 from shelfwise.plans.replenishment.report import replenishment_report
 from shelfwise.sources.pages import read_item_pages
-from tests.support.rows import at, band, detail
-from tests.support.tables import rows_of
+from tests.support.plans import rows_scanned, rows_shuffled
+from tests.support.rows import at, band, detail, line
+from tests.support.tables import rows_of, write_inputs
 from tests.support.xlsx import workbook
 
 DAY_FIRST = Rules(date_formats=("dd/MM/yyyy", "dd/MM/yyyy HH:mm:ss"))
@@ -101,6 +102,35 @@ def test_spreadsheets_with_cover_sheets_day_first_dates_and_the_1904_system(spar
     assert rows_of(loaded.select("item", "invoice_ts"))[0] == ("", at("2024-09-29 02:30"))
 
 
+def test_daily_totals_shuffle_an_item_once_a_month(spark, tmp_path):
+    days = [f"2024-01-{day:02}" for day in range(1, 32)]
+    history = [line(str(no), day, 1) for day in days for no in range(100)]
+    totals = intake_totals(Inputs(spark, write_inputs(tmp_path, invoice_history=history)))
+    assert sorted(totals.collect()) == [("history", day, 100, 100, 100) for day in days]
+    assert rows_scanned(totals) == len(history)
+    assert rows_shuffled(totals) < len(history) / 10
+
+
+def test_daily_totals_of_repeated_and_incomplete_lines(spark, tmp_path):
+    history = [
+        *[line("a", "2023-12-31 23:59:59", 0.1)] * 3,
+        *(line(code, "2024-02-29", None) for code in ("a", "A", "a ", "")),
+        line("a", "2024-01-01", float("nan")),
+        line("a", "2023-01-01", -2),
+        line(None, "2024-01-01", 5),
+        line(None, "2024-01-02", 5),
+        line("a", None, 5),
+    ]
+    data_dir = write_inputs(tmp_path, invoice_history=history, invoice_recent=history[:1])
+    assert rows_of(intake_totals(Inputs(spark, data_dir))) == [
+        ("history", "2023-01-01", 1, 1, -2),
+        ("history", "2023-12-31", 3, 1, 0.3),
+        ("history", "2024-01-01", 1, 1, 0),
+        ("history", "2024-02-29", 4, 4, 0),
+        ("recent", "2023-12-31", 1, 1, 0.1),
+    ]
+
+
 def test_raw_run_takes_in_what_has_landed_since(spark, tmp_path):
     landed = CONTROLS | {
         "workbook_files/sales/a.xlsx": sales(["23-1", 4, "2024-01-06"], ["23-1", "TBA", 45300]),
